@@ -1,0 +1,50 @@
+"""Intermediate results, kept on shared storage so that they survive the loss of an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from answergauge.errors import ConfigurationError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a single-machine session that names none falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
+        folder = tempfile.mkdtemp(prefix="answergauge-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path under the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage. Suits aggregates that are read again whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table.
+
+    Unlike a checkpoint it is read with column pruning, and its true size is known when Spark
+    chooses how to join it.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
