@@ -108,7 +108,8 @@ def run_check(spark: SparkSession, args: Namespace) -> bool:
 
 def run_profile(spark: SparkSession, args: Namespace) -> bool:
     """Profile the raw tables into a JSON receipt."""
-    write_receipt(profile.source_profile(HistoryModels.prepare(read_snapshot(spark, args.data))), args.receipt)
+    models = HistoryModels.prepare(read_snapshot(spark, args.data))
+    write_receipt(checkpoint(profile.source_profile(models)), args.receipt)
     return True
 
 
@@ -197,7 +198,7 @@ def run_query(spark: SparkSession, args: Namespace) -> bool:
         print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in queries.items()))
         return True
     if args.name not in queries or not args.data:
-        raise ConfigurationError("pass --data and a --name from the list that this command prints without one")
+        raise ConfigurationError("pass --data, and a --name that this command lists when given none")
     query = queries[args.name]
     options = {"output": args.output} if args.output else {}
     if options and "output" not in inspect.signature(query).parameters:
@@ -208,7 +209,8 @@ def run_query(spark: SparkSession, args: Namespace) -> bool:
 def run_show(spark: SparkSession, args: Namespace) -> bool:
     """Show a published table."""
     store = Store(spark, args.store)
-    maintained = {name: table for name, opener in MAINTAINED_TABLES.items() if (table := opener(store)).exists()}
+    tables = {name: open_table(store) for name, open_table in MAINTAINED_TABLES.items()}
+    maintained = {name: table for name, table in tables.items() if table.exists()}
     if args.name is None:
         print("\n".join(sorted({*store.names(), *maintained})))
         return True
@@ -216,6 +218,8 @@ def run_show(spark: SparkSession, args: Namespace) -> bool:
     return _show(_saved(rows, args.save))
 
 
+_PACE = ["--every", "--files-per-batch"]
+
 # Each command with its required and its optional options.
 COMMANDS = {
     "load": (run_load, ["--files", "--output"], []),
@@ -230,8 +234,8 @@ COMMANDS = {
     "extracts": (run_extracts, ["--marts", "--output"], []),
     "backfill": (run_backfill, ["--data", "--output"], ["--week"]),
     "update": (run_update, ["--table", "--data", "--output"], []),
-    "stream": (run_stream, ["--table", "--feeds", "--output"], ["--data", "--every", "--files-per-batch"]),
-    "stream-warnings": (run_stream_warnings, ["--feeds", "--data", "--output"], ["--every", "--files-per-batch"]),
+    "stream": (run_stream, ["--table", "--feeds", "--output"], ["--data", *_PACE]),
+    "stream-warnings": (run_stream_warnings, ["--feeds", "--data", "--output"], _PACE),
     "query": (run_query, [], ["--name", "--data", "--output", "--save"]),
     "show": (run_show, ["--store"], ["--name", "--save"]),
 }

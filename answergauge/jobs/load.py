@@ -75,5 +75,6 @@ def _cut_into_records(delivery: CsvFiles, sources: Sequence[str]) -> Store:
         **dict.fromkeys(sources, ("file_id", "line_number", "record")),
     }
     cut = Store(records.sparkSession)
-    cut.write_split("records", records.selectExpr("*", "if(is_header, 'headers', source_name) as table"), tables)
+    routed = records.selectExpr("*", "if(is_header, 'headers', source_name) as table")
+    cut.write_split("records", routed, tables)
     return cut

@@ -43,8 +43,9 @@ class Histogram:
 def shrunk_rates(facts: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Each known workspace's counts, the fitted prior and the resulting rate."""
     votes = ["valid_feedback_count", "positive_feedback_count"]
+    known = workspaces.select("workspace_id")
     rated = tally(facts, ["workspace_id"], votes)
-    counts = checkpoint(workspaces.select("workspace_id").join(rated, "workspace_id", "left").fillna(0, votes))
+    counts = checkpoint(known.join(rated, "workspace_id", "left").fillna(0, votes))
 
     outcomes = counts.selectExpr(
         "positive_feedback_count as ups",

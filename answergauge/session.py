@@ -35,6 +35,7 @@ def in_parallel(*actions: Callable[[], T]) -> list[T]:
 
     Results come in the order of ``actions``. Each inherits the caller's job group and pool.
     """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

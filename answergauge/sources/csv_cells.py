@@ -25,7 +25,8 @@ def parse_records(records: DataFrame, headers: DataFrame, columns: Mapping[str,
     A file's header binds its cells by exact name. An absent column and an empty cell are null;
     nothing is trimmed.
     """
-    layouts = headers.selectExpr("*", f"{_cells('record')} as names").selectExpr(
+    names = f"transform({_cells('record')}, cell -> {_text('cell')})"
+    layouts = headers.selectExpr("*", f"{names} as names").selectExpr(
         "file_id",
         "file_name",
         "size(names) as width",

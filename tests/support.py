@@ -14,6 +14,8 @@ from answergauge.plain_sql import PlainSql
 from answergauge.sources.schemas import SOURCES, TABLE_COLUMNS, ddl
 from answergauge.sources.tables import literal_table
 
+Rows = DataFrame | Iterable[Sequence]
+
 MONDAY = datetime(2025, 3, 24)
 
 ARROW_TYPES = {
@@ -113,7 +115,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result, cursor.fetchall())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows in any order. Fractions may differ in their last digits."""
     left, right = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(left, right):
@@ -135,7 +137,7 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted_rows(rows: Rows) -> list[tuple]:
     def order(row: tuple):
         exact = [repr(None if isinstance(value, float) else value) for value in row]
         return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
