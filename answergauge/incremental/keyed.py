@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.operators.dedup import keep_first
-from answergauge.operators.joins import join_null_safe, stack
+from answergauge.operators.joins import join_null_safe, key_filter, stack
 from answergauge.sources.store import Store
 
-# Changes are folded into the base once they exceed this share of it, and this many bytes.
-FOLD_AT_SHARE = 0.25
-FOLD_AT_BYTES = 64 * 1024**2
-# Short of that, change folders are combined into one when there are more than this many.
+# With more change folders than this they are combined into one, or, once they have reached this
+# share of the base's size, folded into the base.
 MAX_CHANGE_FOLDERS = 16
+FOLD_AT_SHARE = 0.25
 
 
 class KeyedTable:
@@ -49,18 +48,26 @@ class KeyedTable:
             return base
         changes = self._stored(self._changes)
         unchanged = join_null_safe(base, changes.select(self.key), [self.key], "left_anti")
-        return stack([unchanged, self._latest(changes)])
+        return stack([unchanged, self.latest(changes)])
+
+    def revisions(self) -> DataFrame:
+        """All stored rows, superseded ones included, as a plain scan. The base is ``_revision`` 0."""
+        stored = [self._stored(self._base).selectExpr("*", "0 as _revision")]
+        if self._changes in self.store:
+            stored.append(self._stored(self._changes))
+        return stack(stored)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        return self._latest(self._revisions(keys))
+    def latest(self, revisions: DataFrame) -> DataFrame:
+        """The current row of each key among the given revisions."""
+        return keep_first(revisions, [self.key], [F.desc("_revision")]).drop("_revision")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, one per key, and return them as stored."""
         revision = len(self.store.folders(self._changes)) + 1 if self._changes in self.store else 1
         numbered = rows.withColumn("_revision", F.lit(revision))
         stored = self.store.append(self._changes, numbered, self.partition_by)
-        self._compact()
+        if revision > MAX_CHANGE_FOLDERS:
+            self._compact()
         return stored.drop("_revision")
 
     def merge(self, batch: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -68,28 +75,16 @@ class KeyedTable:
 
         The stored row wins a tie, so a row that is delivered again changes nothing.
         """
-        candidates = stack([self._revisions(batch), batch])
+        candidates = stack([key_filter(batch, [self.key])(self.revisions()), batch])
         winners = keep_first(candidates, [self.key], [*order, F.desc_nulls_last("_revision")])
         return self.upsert(winners.where("_revision is null"))
 
     def _stored(self, name: str) -> DataFrame:
         return self.store.read(name).where(self.retention)
 
-    def _revisions(self, keys: DataFrame) -> DataFrame:
-        """All stored rows of the keys, superseded ones included. The base is revision 0."""
-        stored = [self._stored(self._base).withColumn("_revision", F.lit(0))]
-        if self._changes in self.store:
-            stored.append(self._stored(self._changes))
-        wanted = keys.select(self.key).distinct()
-        return join_null_safe(stack(stored), wanted, [self.key], "left_semi")
-
-    def _latest(self, revisions: DataFrame) -> DataFrame:
-        return keep_first(revisions, [self.key], [F.desc("_revision")]).drop("_revision")
-
     def _compact(self) -> None:
-        base_bytes, change_bytes = map(self.store.size_in_bytes, (self._base, self._changes))
-        if change_bytes > max(FOLD_AT_SHARE * base_bytes, FOLD_AT_BYTES):
+        if self.store.size_in_bytes(self._changes) >= FOLD_AT_SHARE * self.store.size_in_bytes(self._base):
             self.create(self.read())
-        elif len(self.store.folders(self._changes)) > MAX_CHANGE_FOLDERS:
-            combined = self._latest(self._stored(self._changes)).withColumn("_revision", F.lit(1))
+        else:
+            combined = self.latest(self._stored(self._changes)).withColumn("_revision", F.lit(1))
             self.store.write(self._changes, combined, self.partition_by)

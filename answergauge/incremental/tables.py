@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.incremental.keyed import KeyedTable
-from answergauge.operators.joins import stack
+from answergauge.operators.joins import key_filter, stack
 from answergauge.plans import marts, staging
 from answergauge.plans.deliveries import DIMENSIONS, arrival_order
-from answergauge.plans.enrichment import attach_context, attach_feedback, feedback_by_event
+from answergauge.plans.enrichment import attach_context, attach_feedback, busy_parents, feedback_by_event
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
 from answergauge.plans.tallies import COPIES, roll_up
 from answergauge.session import in_parallel
@@ -112,18 +112,18 @@ class EventFacts(Maintained):
         those ratings belonged to until now.
         """
         ratings = batch["feedback"].drop("free_text")
-        mentions = [batch["events"], ratings, self.ratings.rows.lookup(ratings), *also_touched]
-        ids = stack(rows.select("event_id") for rows in mentions).distinct()
+        earlier = key_filter(ratings, ["feedback_id"])(self.ratings.rows.revisions())
+        ids = stack(rows.select("event_id") for rows in (batch["events"], ratings, earlier, *also_touched))
         touched, _ = in_parallel(
-            lambda: self.store.write("touched_events", ids),
+            lambda: key_filter(self.store.write("touched_events", ids.distinct()), ["event_id"]),
             lambda: self.ratings.apply({"feedback": ratings}),
         )
 
-        before = self.rows.lookup(touched)
-        versions = stack([before.selectExpr(*staging.EVENT_COLUMNS), staging.clean_events(batch["events"])])
-        counts = feedback_by_event(self.ratings.read()).join(touched, "event_id", "left_semi")
-        after = self._derive(staging.latest_versions(versions, "events"), counts)
-        return before, self.rows.upsert(after)
+        stored = touched(self.rows.revisions())
+        versions = stack([stored.selectExpr(*staging.EVENT_COLUMNS), staging.clean_events(batch["events"])])
+        counts = touched(feedback_by_event(self.ratings.read()))
+        current = self._derive(staging.latest_versions(versions, "events"), counts)
+        return self.rows.latest(stored), self.rows.upsert(current)
 
     def read(self) -> DataFrame:
         return self.rows.read()
@@ -141,7 +141,10 @@ class EnrichedEvents(EventFacts):
         self.dimensions = {source: StagedSource(store, source) for source in DIMENSIONS}
 
     def start(self, raw: Tables) -> None:
-        in_parallel(*[partial(dimension.start, raw) for dimension in self.dimensions.values()])
+        self.store.notes["busy_parents"], *_ = in_parallel(
+            partial(busy_parents, raw["events"]),
+            *[partial(dimension.start, raw) for dimension in self.dimensions.values()],
+        )
         super().start(raw)
 
     def apply(self, batch: Tables) -> DataFrame:
@@ -149,14 +152,15 @@ class EnrichedEvents(EventFacts):
         delivered = [source for source in DIMENSIONS if source in batch]
         changes = in_parallel(*[partial(self.dimensions[source].apply, batch) for source in delivered])
         affected = [
-            self.read().join(changed, SOURCE_KEYS[source], "left_semi")
+            self.rows.revisions().join(changed, SOURCE_KEYS[source], "left_semi")
             for source, changed in zip(delivered, changes)
         ]
         return self.restate(batch, *affected)[1]
 
     def _derive(self, events: DataFrame, counts: DataFrame) -> DataFrame:
         users, workspaces = (dimension.read() for dimension in self.dimensions.values())
-        return attach_context(attach_feedback(events, counts), users, workspaces)
+        busy = self.store.notes["busy_parents"]
+        return attach_context(attach_feedback(events, counts), users, workspaces, busy)
 
 
 class CurrentMart(Maintained):

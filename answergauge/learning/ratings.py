@@ -75,5 +75,7 @@ def _fit(enriched: DataFrame, yes: str, no: str) -> PipelineModel | None:
     if examples.select("label").distinct().count() < 2:
         return None
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="weight", regParam=REGULARIZATION)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=REGULARIZATION, rawPredictionCol="", predictionCol=""
+    )
     return Pipeline(stages=[hasher, regression]).fit(examples)

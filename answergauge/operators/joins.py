@@ -1,6 +1,6 @@
 """Join and union shapes that recur in the jobs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from answergauge.sources.scratch import checkpoint
 
+# Up to this many key hashes, of eight bytes each, are broadcast.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -38,6 +41,18 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return join_summary(children, parents.select(key).distinct(), key, "left_anti")
 
 
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a large table to the rows whose keys occur in ``wanted``.
+
+    Keys are compared by hash, so null matches null, and very rarely another row gets through as
+    well. Few enough hashes are broadcast, which leaves the large table where it is.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    hashes = wanted.selectExpr(f"{digest} as _wanted")
+    hashes = F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_KEYS else hashes.distinct()
+    return lambda rows: rows.join(hashes, F.expr(f"{digest} = _wanted"), "left_semi")
+
+
 def with_share(groups: DataFrame, within: Sequence[str], count: str, name: str) -> DataFrame:
     """Add each row's share of the total ``count`` of the rows with the same ``within`` values.
 

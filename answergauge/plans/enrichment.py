@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.functions.times import week_start
+from answergauge.operators.skew import BusyKeys, busy_keys, salted_lookup
 
 # Each count, and the staged feedback that it counts. A critical reason counts even on a thumbs up.
 FEEDBACK_COUNTS = {
@@ -42,17 +43,21 @@ def attach_feedback(events: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def attach_workspace(events: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """Add the context of the event's own workspace; null where that is unknown."""
-    return events.join(workspaces.select("workspace_id", *WORKSPACE_CONTEXT), "workspace_id", "left")
+def busy_parents(events: DataFrame) -> BusyKeys:
+    """The users and workspaces with the most events, whose rows the joins below spread out."""
+    return busy_keys(events, ["user_id", "workspace_id"])
+
 
+def attach_workspace(events: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()) -> DataFrame:
+    """Add the context of the event's own workspace; null where that is unknown."""
+    firms = workspaces.select("workspace_id", *WORKSPACE_CONTEXT)
+    return salted_lookup(events, firms, "workspace_id", "event_id", busy)
 
-def attach_context(events: DataFrame, users: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """Add user and workspace context, and flag broken links and impossible times.
 
-    Both dimensions grow with the data, so neither is hinted: Spark broadcasts one while it is
-    small, and otherwise splits the partition of a very active user or workspace.
-    """
+def attach_context(
+    events: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()
+) -> DataFrame:
+    """Add user and workspace context, and flag broken links and impossible times."""
     accounts = users.selectExpr(
         "user_id",
         "user_role",
@@ -61,7 +66,8 @@ def attach_context(events: DataFrame, users: DataFrame, workspaces: DataFrame) -
         "true as has_user",
     )
     firms = workspaces.selectExpr("workspace_id", *WORKSPACE_CONTEXT, "true as has_workspace")
-    joined = events.join(accounts, "user_id", "left").join(firms, "workspace_id", "left")
+    joined = salted_lookup(events, accounts, "user_id", "event_id", busy)
+    joined = salted_lookup(joined, firms, "workspace_id", "event_id", busy)
     return joined.selectExpr(
         *events.columns,
         "user_role",

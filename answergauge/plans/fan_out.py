@@ -9,9 +9,12 @@ keep a ``copies`` column in place of the multiplied rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.operators.joins import join_summary, stack
+from answergauge.operators.joins import stack
 from answergauge.operators.ranking import with_later_count
+from answergauge.operators.skew import BusyKeys, salted_lookup
+from answergauge.plans.enrichment import TIMING_FLAGS
 from answergauge.plans.tallies import COPIES
+from answergauge.sources.scratch import checkpoint
 
 
 def has_repeated_keys(users: DataFrame, workspaces: DataFrame) -> bool:
@@ -20,12 +23,12 @@ def has_repeated_keys(users: DataFrame, workspaces: DataFrame) -> bool:
     return not keys.groupBy(*keys.columns).count().where("count > 1").isEmpty()
 
 
-def with_copies(events: DataFrame, users: DataFrame, workspaces: DataFrame) -> DataFrame:
+def with_copies(events: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys) -> DataFrame:
     """Add to each event the number of enriched rows it becomes, and ``is_missing_user``."""
     columns = events.columns
     for key, dimension in (("user_id", users), ("workspace_id", workspaces)):
         sizes = dimension.groupBy(key).agg(F.expr(f"count(*) as {key}_rows"))
-        events = join_summary(events, sizes, key)
+        events = salted_lookup(events, sizes, key, "event_id", busy)
     return events.selectExpr(
         *columns,
         "user_id_rows is null as is_missing_user",
@@ -33,33 +36,43 @@ def with_copies(events: DataFrame, users: DataFrame, workspaces: DataFrame) -> D
     )
 
 
-def timing_copies(events: DataFrame, users: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """For each event, how many of its enriched rows have each combination of the timing flags."""
+def early_copies(events: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys) -> DataFrame:
+    """The events that precede some row of their user or workspace.
+
+    Each comes once per combination of the two timing flags, with the number of enriched rows
+    that have it.
+    """
     rows = events.selectExpr(
         "event_id", "user_id", "workspace_id", "created_at", "event_date", f"1L as {COPIES}"
     )
-    rows = _split(rows, "created_at", users, "created_at", "user_id", "is_before_user_created_at")
-    return _split(
-        rows, "event_date", workspaces, "signup_date", "workspace_id", "is_before_workspace_signup"
-    )
+    parents = {
+        "user_id": users.selectExpr("user_id", "created_at as since"),
+        "workspace_id": workspaces.selectExpr("workspace_id", "signup_date as since"),
+    }
+    for key, dated in parents.items():
+        summary = dated.groupBy(key).agg(
+            F.expr(f"count(*) as {key}_rows"),
+            F.expr(f"count(since) as {key}_dated_rows"),
+            F.expr(f"max(since) as {key}_latest"),
+        )
+        rows = salted_lookup(rows, summary, key, "event_id", busy)
+    rows = checkpoint(rows.where("created_at < user_id_latest or event_date < workspace_id_latest"))
 
+    for (key, dated), time, flag in zip(parents.items(), ("created_at", "event_date"), TIMING_FLAGS):
+        rows = _split(with_later_count(rows, time, dated, "since", key, "later"), key, time, flag)
+    return rows
 
-def _split(
-    rows: DataFrame, time: str, parents: DataFrame, parent_time: str, key: str, flag: str
-) -> DataFrame:
-    """Divide each row's copies among the parents that are later, not later and not comparable."""
-    sizes = parents.groupBy(key).agg(
-        F.expr("count(*) as parents"), F.expr(f"count({parent_time}) as dated")
-    )
-    counted = join_summary(with_later_count(rows, time, parents, parent_time, key, "later"), sizes, key)
-    comparable = f"if({time} is null, 0, coalesce(dated, 0))"
+
+def _split(rows: DataFrame, key: str, time: str, flag: str) -> DataFrame:
+    """Divide each row's copies among its parents that are later, not later and not comparable."""
+    comparable = f"if({time} is null, 0, coalesce({key}_dated_rows, 0))"
     shares = {
         "true": "later",
         "false": f"{comparable} - later",
-        "boolean(null)": f"coalesce(parents, 1) - {comparable}",
+        "boolean(null)": f"coalesce({key}_rows, 1) - {comparable}",
     }
     outcomes = ", ".join(
         f"struct({value} as {flag}, {COPIES} * ({share}) as {COPIES})" for value, share in shares.items()
     )
-    kept = [column for column in rows.columns if column not in (key, time, COPIES)]
-    return counted.selectExpr(*kept, f"inline(array({outcomes}))").where(f"{COPIES} > 0")
+    kept = [column for column in rows.columns if column not in ("later", COPIES)]
+    return rows.selectExpr(*kept, f"inline(array({outcomes}))").where(f"{COPIES} > 0")

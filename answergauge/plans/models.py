@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answergauge.operators.skew import BusyKeys
 from answergauge.plans import enrichment, fan_out, marts, staging
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
@@ -54,6 +55,11 @@ class Models:
             return ReportingWindow(self._anchor_date)
         return ReportingWindow.of(self.raw["events"])
 
+    @cached_property
+    def busy(self) -> BusyKeys:
+        """The users and workspaces whose events the dimension joins spread out."""
+        return enrichment.busy_parents(self.raw["events"])
+
     @cached_property
     def events(self) -> DataFrame:
         """Staged events."""
@@ -101,29 +107,33 @@ class Models:
 
     @cached_property
     def window_facts(self) -> DataFrame:
-        """The facts of the reporting window."""
-        return enrichment.attach_feedback(self.events_since(PREVIOUS_START), self.feedback_counts)
+        """The facts of the reporting window, which the marts are made from."""
+        facts = self._facts_in_window()
+        return self.with_copies(facts) if self.repeated_keys else facts
 
     def events_since(self, offset: int) -> DataFrame:
         """Staged events from a day of the reporting window through the anchor date."""
         staged = staging.stage_events(self.window.since(self.raw["events"], offset))
         return staged.where(f"event_date <= {self.window.anchor}")
 
+    def with_workspace(self, events: DataFrame) -> DataFrame:
+        """The given events with workspace context."""
+        return enrichment.attach_workspace(events, self.workspaces, self.busy)
+
     def with_context(self, events: DataFrame) -> DataFrame:
         """The given events with user and workspace context."""
-        return enrichment.attach_context(events, self.users, self.workspaces)
+        return enrichment.attach_context(events, self.users, self.workspaces, self.busy)
 
     def with_copies(self, events: DataFrame) -> DataFrame:
         """The given events with the number of enriched rows that each becomes."""
-        return fan_out.with_copies(events, self.users, self.workspaces)
+        return fan_out.with_copies(events, self.users, self.workspaces, self.busy)
 
     def store_marts(self, store: Store) -> None:
         """Write the three marts side by side, unpublished. From then on they are read as stored."""
-        window = self.window
-        tallies = {name: self._tally(name) for name in MARTS}
+        facts = self.window_facts
 
         def write(name: str) -> DataFrame:
-            return store.write(name, marts.from_tally(name, tallies[name], window, lambda: self.workspaces))
+            return store.write(name, self._mart(name, facts))
 
         self.marts = dict(zip(MARTS, in_parallel(*[partial(write, name) for name in MARTS])))
 
@@ -156,17 +166,17 @@ class Models:
         }
         if self.repeated_keys:
             openers["enrich_events"] = lambda: self.with_copies(self.facts)
-            openers["event_timing"] = lambda: fan_out.timing_copies(
-                self.events, self.users, self.workspaces
+            openers["event_timing"] = lambda: fan_out.early_copies(
+                self.events, self.users, self.workspaces, self.busy
             )
         return LazyTables(openers)
 
-    def _tally(self, name: str) -> DataFrame:
-        events = self.with_copies(self.window_facts) if self.repeated_keys else self.window_facts
-        return MARTS[name].tally(events)
+    def _facts_in_window(self) -> DataFrame:
+        return enrichment.attach_feedback(self.events_since(PREVIOUS_START), self.feedback_counts)
 
-    def _mart(self, name: str) -> DataFrame:
-        return marts.from_tally(name, self._tally(name), self.window, lambda: self.workspaces)
+    def _mart(self, name: str, facts: DataFrame | None = None) -> DataFrame:
+        counts = MARTS[name].tally(self.window_facts if facts is None else facts)
+        return marts.from_tally(name, counts, self.window, lambda: self.workspaces)
 
 
 class WindowModels(Models):
@@ -186,9 +196,10 @@ class HistoryModels(Models):
         """Open all four sources, deduplicate, and find out whether a dimension repeats a key."""
         in_parallel(*[partial(getitem, raw, source) for source in SOURCES])
         models = cls(raw, anchor_date)
-        models.repeated_keys, _, _ = in_parallel(
+        models.repeated_keys, *_ = in_parallel(
             lambda: fan_out.has_repeated_keys(models.users, models.workspaces),
             lambda: models.window,
+            lambda: models.busy,
             lambda: models.facts,
         )
         return models
@@ -210,7 +221,6 @@ class HistoryModels(Models):
     def events_in_context(self) -> DataFrame:
         return self.enriched
 
-    @cached_property
-    def window_facts(self) -> DataFrame:
+    def _facts_in_window(self) -> DataFrame:
         first_day = self.window.day(PREVIOUS_START)
         return self.facts.where(f"event_date between {first_day} and {self.window.anchor}")

@@ -71,15 +71,14 @@ def _violations(rule: Rule, models: Tables) -> DataFrame:
 
 def _suspects(model: DataFrame, rules: Mapping[int, Rule], key_columns: Sequence[str]) -> DataFrame:
     """One row for each rule that a row of the model is suspect under, with its group's key."""
-
-    def finding(rule_no: int, rule: Rule) -> str:
-        values = [*rule.per, *["null"] * len(key_columns)]
-        keys = [f"string({value}) as {name}" for name, value in zip(key_columns, values)]
-        return f"struct({', '.join([f'{rule_no} as rule_no', f'({rule.where}) as suspect', *keys])})"
-
-    findings = ", ".join(finding(rule_no, rule) for rule_no, rule in rules.items())
-    rows = model.selectExpr(f"{_copies(model)} as row_count", f"inline(array({findings}))")
-    return rows.where("suspect").drop("suspect")
+    flagged = ", ".join(f"if({rule.where}, {rule_no}, null)" for rule_no, rule in rules.items())
+    rows = model.selectExpr("*", f"explode(array({flagged})) as rule_no").where("rule_no is not null")
+    keys = []
+    for index, name in enumerate(key_columns):
+        cases = [f"when {no} then string({rule.per[index]})" for no, rule in rules.items() if rule.per[index:]]
+        if cases:
+            keys.append(f"case rule_no {' '.join(cases)} end as {name}")
+    return rows.selectExpr("rule_no", *keys, f"{_copies(model)} as row_count")
 
 
 def _orphan_counts(rule_no: int, rule: Rule, models: Tables) -> DataFrame:

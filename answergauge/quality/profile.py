@@ -32,19 +32,21 @@ Findings = Mapping[str, tuple[DataFrame, str]]
 def profile_keys(raw: Tables) -> DataFrame:
     """Per source: rows, distinct ids, surplus rows, and ids whose rows contradict each other.
 
-    Exact copies are folded first and then the versions of an id, each time before the shuffle.
+    Rows are compared by a 64-bit hash, so only ids and three numbers per id are shuffled.
     """
 
     def summary(source: str) -> DataFrame:
         rows, key = raw[source], SOURCE_KEYS[source]
-        versions = rows.groupBy(*rows.columns).agg(F.expr("count(*) as copies"))
-        ids = versions.groupBy(key).agg(F.expr("sum(copies) as copies"), F.expr("count(*) as versions"))
+        content = f"xxhash64({', '.join(f'isnull({column}), {column}' for column in rows.columns)})"
+        ids = rows.groupBy(key).agg(
+            F.expr("count(*) as copies"), F.expr(f"min({content}) < max({content}) as is_conflicting")
+        )
         return ids.selectExpr(
             f"'{source}' as source_name",
             "coalesce(sum(copies), 0) as raw_rows",
             f"count({key}) as unique_rows",
             "coalesce(sum(copies - 1), 0) as duplicate_rows",
-            f"count_if({key} is not null and versions > 1) as conflicting_groups",
+            f"count_if({key} is not null and is_conflicting) as conflicting_groups",
         )
 
     return stack(map(summary, SOURCES))
@@ -148,7 +150,7 @@ def _linked(models: Models, events: DataFrame) -> DataFrame:
     if models.repeated_keys:
         users = keep_first(users, ["user_id"], newest_first("created_at", users.columns))
         workspaces = keep_first(workspaces, ["workspace_id"], newest_first("signup_date", []))
-    return attach_context(events, users, workspaces)
+    return attach_context(events, users, workspaces, models.busy)
 
 
 def _value_findings(models: Models) -> Findings:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.plans.deliveries import appended
-from answergauge.plans.models import Models
+from answergauge.plans.models import Models, WindowModels
 from answergauge.quality import monitors, profile, quarantine
 from answergauge.quality.checks import violations
 from answergauge.sources.store import Store
@@ -129,4 +129,4 @@ def _warnings(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
 
 def _unscreened_models(spark: SparkSession, data_dir: str) -> Models:
     raw = appended(read_snapshot(spark, data_dir), read_deliveries(spark, data_dir))
-    return Models(raw, repeated_keys=True)
+    return WindowModels(raw, repeated_keys=True)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from answergauge.functions import proportions
 from answergauge.operators.ranking import with_position, with_running
-from answergauge.plans.enrichment import attach_workspace
 from answergauge.plans.periods import ReportingWindow
 from answergauge.plans.tallies import figures, side_by_side, tally
 from answergauge.reports.answers import TIE_DECIMALS
@@ -67,7 +66,8 @@ def compare_countries(facts: DataFrame, workspaces: DataFrame, window: Reporting
     Events are summed per workspace before the country is looked up, so the join has no hot key.
     """
     weekly = tally(facts, ["week_start", "workspace_id", "module_tag"], COMPARED_MEASURES)
-    return compare_periods(attach_workspace(weekly, workspaces), ["country", "module_tag"], window)
+    located = weekly.join(workspaces.select("workspace_id", "country"), "workspace_id", "left")
+    return compare_periods(located, ["country", "module_tag"], window)
 
 
 def positive_rate_intervals(facts: DataFrame, window: ReportingWindow) -> DataFrame:

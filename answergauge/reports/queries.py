@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answergauge.plans.enrichment import attach_workspace
 from answergauge.plans.models import Models
 from answergauge.plans.periods import PREVIOUS_START, RECENT_END, RECENT_START
 from answergauge.plans.tallies import tally
@@ -131,7 +130,7 @@ def review_sample(
 ) -> DataFrame:
     """Publish a weighted sample of recent answers per country and module, for legal experts."""
     models = Models.of(spark, data_dir)
-    events = attach_workspace(models.events_since(RECENT_START), models.workspaces)
+    events = models.with_workspace(models.events_since(RECENT_START))
     sample = sharing.stratified_sample(events, seed)
     documented = sample.selectExpr(
         "*",
@@ -148,7 +147,7 @@ def pseudonymized_export(
     """Publish all events with stable pseudonyms for users and workspaces, and no free text."""
     secret = secret or sharing.secret_from_environment()
     models = Models.of(spark, data_dir)
-    export = sharing.pseudonymize(attach_workspace(models.facts, models.workspaces), secret)
+    export = sharing.pseudonymize(models.with_workspace(models.facts), secret)
     return publish_table(export, "pseudonymized_events", output)
 
 

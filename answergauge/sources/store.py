@@ -89,7 +89,8 @@ class Store:
 
         ``tables`` gives the columns of each; one that gets no row becomes empty.
         """
-        folder = self._write_folder(label, rows, "table")
+        folder = self.unused_folder(label)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy="table")
         schema = rows.schema
         for name, columns in tables.items():
             part = f"{folder}/table={name}"
@@ -128,7 +129,10 @@ class Store:
         return reader.parquet(*folders)
 
     def _write_folder(self, label: str, rows: DataFrame, partition_by: str | None) -> str:
+        """Write a new folder. Rebalancing keeps each task from adding a small file to every partition."""
         folder = self.unused_folder(label)
+        if partition_by:
+            rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return folder
 

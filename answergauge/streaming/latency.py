@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from answergauge.definitions import SLO_MS
 from answergauge.functions.times import hour_start
 from answergauge.incremental.tables import Maintained
-from answergauge.operators.joins import join_null_safe, stack
+from answergauge.operators.joins import key_filter, stack
 from answergauge.plans.staging import clean_events
 from answergauge.sources.schemas import RAW_COLUMNS
 from answergauge.sources.store import Store
@@ -61,11 +61,9 @@ class HourlyLatency(Maintained):
         dated = events.where("created_at is not null").selectExpr(
             *columns, "trunc(date(created_at), 'week') as week_start"
         )
-        responses = dated.distinct()
         if RESPONSES not in self.store:
-            return responses
+            return dated.distinct()
         weeks = [row[0] for row in dated.select("week_start").distinct().collect()]
-        stored = self.store.read(RESPONSES).where(F.col("week_start").isin(weeks))
-        # Narrowing the stored rows to the batch's first lets Spark broadcast a small batch.
-        seen = join_null_safe(stored, responses.select(*columns), columns, "left_semi")
-        return join_null_safe(responses, seen.select(*columns), columns, "left_anti")
+        seen = key_filter(dated, columns)(self.store.read(RESPONSES).where(F.col("week_start").isin(weeks)))
+        copies = stack([dated, seen.selectExpr("*", "true as is_seen")]).groupBy(*dated.columns)
+        return copies.agg(F.expr("count(is_seen) as times_seen")).where("times_seen = 0").drop("times_seen")

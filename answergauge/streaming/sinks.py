@@ -31,20 +31,16 @@ def follow(
     store = table.store
 
     def take_in(rows: DataFrame, _batch_id: int) -> None:
-        rows.persist()
-        try:
-            batch = {
-                source: rows.where(f"source = '{source}'").selectExpr(*stream.columns)
-                for source, stream in streams.items()
-            }
-            store.reload()
-            if table.exists():
-                table.apply(batch)
-            else:
-                table.start({**(static or {}), **batch})
-            store.publish()
-        finally:
-            rows.unpersist()
+        batch = {
+            source: rows.where(f"source = '{source}'").selectExpr(*stream.columns)
+            for source, stream in streams.items()
+        }
+        store.reload()
+        if table.exists():
+            table.apply(batch)
+        else:
+            table.start({**(static or {}), **batch})
+        store.publish()
 
     together = stack(stream.withColumn("source", F.lit(source)) for source, stream in streams.items())
     writer = together.writeStream.foreachBatch(take_in)

@@ -9,15 +9,25 @@ from answergauge.incremental.tables import CurrentMart, EnrichedEvents, StagedSo
 from answergauge.plain_sql import PlainSql
 from answergauge.sources.store import Store
 from answergauge.sources.tables import literal_table, read_deliveries, read_snapshot
-from tests.support import assert_matches_sql, assert_same_rows, at, delivered, event, rating, snapshot, table, user
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    delivered,
+    event,
+    rating,
+    snapshot,
+    table,
+    user,
+)
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"MAX_CHANGE_FOLDERS": 2}, {"FOLD_AT_BYTES": 0}], ids=["appended", "combined", "folded"]
+    ("folders", "share"), [(9, 0), (2, 1000), (1, 0)], ids=["appended", "combined", "folded"]
 )
-def test_a_keyed_table_behaves_like_a_dictionary(spark, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(keyed, name, value)
+def test_a_keyed_table_behaves_like_a_dictionary(spark, monkeypatch, folders, share):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", folders)
+    monkeypatch.setattr(keyed, "FOLD_AT_SHARE", share)
 
     def rows(mapping):
         return literal_table(spark, list(mapping.items()), "key string, week int").coalesce(1)
@@ -30,7 +40,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, monkeypatch, limits):
         stored.upsert(rows(changes))
         expected |= changes
         assert_same_rows(stored.read(), expected.items())
-    assert_same_rows(stored.lookup(rows({None: 0, "missing": 0})), [(None, expected[None])])
+    assert_same_rows(stored.latest(stored.revisions()), expected.items())
 
 
 def test_a_merge_resumes_after_a_stop_and_ignores_replays(spark, messy_dir, tmp_path, monkeypatch):

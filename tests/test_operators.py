@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -6,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from answergauge.functions import proportions, scoring, times
+from answergauge.operators import joins
 from answergauge.operators.compare import differences
 from answergauge.operators.joins import orphans, with_share
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.ranking import top_rows, with_later_count, with_position, with_running
+from answergauge.operators.skew import busy_keys, salted_lookup
 from answergauge.sources.tables import literal_table
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, executed_plan
 
 
 @pytest.fixture
@@ -83,6 +86,27 @@ def test_a_null_key_is_an_orphan_even_if_a_parent_has_one(spark):
     assert_same_rows(orphans(children, parents, "key"), [("A",), ("",), (None,)])
 
 
+@pytest.mark.parametrize(("limit", "strategy"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_keys_are_broadcast_only_up_to_the_limit(spark, configure, monkeypatch, limit, strategy):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    wanted = literal_table(spark, [("a",), ("a",), (None,)], "key string")
+    rows = literal_table(spark, [("a", 1), ("a", 2), ("", 3), (None, 4)], "key string, n int")
+    narrowed = joins.key_filter(wanted, ["key"])(rows)
+    assert strategy in executed_plan(narrowed)
+    assert_same_rows(narrowed, [("a", 1), ("a", 2), (None, 4)])
+
+
+def test_a_busy_key_is_spread_over_the_tasks_of_a_join_without_changing_it(spark, configure, many_slices):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.skewJoin.enabled": False})
+    rows = spark.range(60_000).selectExpr("id", "elt(int(id % 3) + 1, '0', null, string(id % 900)) as key")
+    dimension = spark.range(500).selectExpr("string(id) as key", "id * 2 as value")
+    joined = salted_lookup(rows, dimension, "key", "id", busy_keys(rows, ["key"]))
+    assert_same_rows(joined, rows.join(dimension, "key", "left"))
+    tasks = Counter(row.task for row in joined.selectExpr("spark_partition_id() as task", "value").collect())
+    assert max(tasks.values()) < 1.3 * tasks.total() / 8
+
+
 def test_null_is_a_group_with_shares_of_its_own(spark):
     groups = literal_table(spark, [("a", 1), ("a", 3), (None, 5)], "key string, n bigint")
     expected = [("a", 1, 0.25), ("a", 3, 0.75), (None, 5, 1.0)]

@@ -40,11 +40,11 @@ def test_ranking_all_workspaces_needs_no_single_partition(spark, medium_dir, as_
     assert ranked.selectExpr("spark_partition_id()").distinct().count() > 8
 
 
-def test_a_user_and_a_workspace_with_a_third_of_the_events_are_split(spark, medium_dir, as_if_large):
+def test_hot_keys_that_no_sample_foresaw_are_still_split(spark, medium_dir, as_if_large):
     models = Models.of(spark, medium_dir)
     skewed = spark.range(30_000, numPartitions=8).selectExpr(
         "sha(string(id)) as event_id",
-        "if(id % 3 = 0, null, string(id)) as user_id",
+        "if(id % 3 = 0, 'keen', string(id)) as user_id",
         "if(id % 3 = 1, 'busy', string(id)) as workspace_id",
         "localtimestamp() as created_at",
         "current_date() as event_date",
