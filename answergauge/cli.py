@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.errors import ConfigurationError, JobError
 from answergauge.incremental.batches import apply_deliveries
-from answergauge.incremental.tables import CurrentMart, EnrichedEvents, Maintained, StagedSource
+from answergauge.incremental.tables import MAINTAINED_NOTE, CurrentMart, EnrichedEvents, Maintained, StagedSource
 from answergauge.jobs import backfill, build, extracts, load, validate
 from answergauge.jobs.audit import STAGES, Audit
 from answergauge.plans.deliveries import DIMENSIONS, next_snapshot, without_future_events
@@ -67,7 +67,8 @@ OPTIONS = {
     "--accept": {"action": "store_true", "help": "first keep the last audit's receipts as the right ones"},
     "--with-deliveries": {"action": "store_true", "help": "add the incoming tables to the snapshot"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
-    "--files-per-batch": {"type": int},
+    "--files-per-batch": {"type": int, "help": "most files of each source in one micro-batch"},
+    "--keep": {"type": int, "default": 3, "help": "number of latest releases that must stay readable"},
 }
 
 
@@ -87,10 +88,8 @@ def run_build(spark: SparkSession, args: Namespace) -> bool:
 
 
 def run_build_from_files(spark: SparkSession, args: Namespace) -> bool:
-    """Load a folder of CSV exports, then build, check and publish from it."""
-    run_load(spark, args)
-    store = Store(spark, args.output)
-    built = build.refresh(load.loaded_tables(store), store, args.anchor_date)
+    """Load a folder of CSV exports into OUTPUT/raw, then build, check and publish OUTPUT/marts."""
+    built = build.refresh_from_files(CsvFiles.in_folder(spark, args.files), args.output, args.anchor_date)
     _show(north_star(built.models.marts["quality_weekly"]))
     return not built.is_blocked
 
@@ -209,15 +208,20 @@ def run_query(spark: SparkSession, args: Namespace) -> bool:
 def run_show(spark: SparkSession, args: Namespace) -> bool:
     """Show a published table."""
     store = Store(spark, args.store)
-    tables = {name: open_table(store) for name, open_table in MAINTAINED_TABLES.items()}
-    maintained = {name: table for name, table in tables.items() if table.exists()}
+    maintained = store.notes.get(MAINTAINED_NOTE)
     if args.name is None:
-        print("\n".join(sorted({*store.names(), *maintained})))
+        print("\n".join(sorted({*store.names(), maintained} - {None})))
         return True
-    rows = maintained[args.name].read() if args.name in maintained else store.read(args.name)
+    rows = MAINTAINED_TABLES[maintained](store).read() if args.name == maintained else store.read(args.name)
     return _show(_saved(rows, args.save))
 
 
+def run_superseded(spark: SparkSession, args: Namespace) -> bool:
+    """List the folders of a store that only old releases use. Nothing is deleted."""
+    print("\n".join(Store(spark, args.store).superseded_folders(args.keep)))
+    return True
+
+
 _PACE = ["--every", "--files-per-batch"]
 
 # Each command with its required and its optional options.
@@ -238,6 +242,7 @@ COMMANDS = {
     "stream-warnings": (run_stream_warnings, ["--feeds", "--data", "--output"], _PACE),
     "query": (run_query, [], ["--name", "--data", "--output", "--save"]),
     "show": (run_show, ["--store"], ["--name", "--save"]),
+    "superseded": (run_superseded, ["--store"], ["--keep"]),
 }
 
 

@@ -42,22 +42,26 @@ def apply_deliveries(
     applied is applied again, which is harmless for the ones already in.
     """
     store = table.store
-    store.reload()
-    if not table.exists():
-        table.start(raw)
-        store.publish()
-
+    is_started = table.resume()
     applied = store.notes.setdefault("applied_days", {})
-    days = _fingerprints(incoming, table.sources)
-    runs = cadence(sorted(day for day in days if applied.get(day) != days[day]))
-    if not runs:
-        return table.read()
 
-    if "events" in table.sources:
+    def start() -> None:
+        if not is_started:
+            table.start(raw)
+            store.publish()
+
+    def pending() -> list[tuple[dict[str, str], Tables]]:
+        days = _fingerprints(incoming, table.sources)
+        runs = cadence(sorted(day for day in days if applied.get(day) != days[day]))
+        batches = _batches(without_future_events(incoming), table.sources, runs) if runs else []
+        return [({day: days[day] for day in run}, batch) for run, batch in zip(runs, batches)]
+
+    _, runs = in_parallel(start, pending)
+    if runs and "events" in table.sources:
         _set_aside_future_events(incoming["events"], store)
-    for run, batch in zip(runs, _batches(without_future_events(incoming), table.sources, runs)):
+    for days, batch in runs:
         table.apply(batch)
-        applied.update({day: days[day] for day in run})
+        applied.update(days)
         store.publish()
     return table.read()
 

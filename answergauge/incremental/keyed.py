@@ -32,10 +32,6 @@ class KeyedTable:
         self._base = f"{name}_base"
         self._changes = f"{name}_changes"
 
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self._base in self.store
-
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with these rows."""
         self.store.write(self._base, rows, self.partition_by)

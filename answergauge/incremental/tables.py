@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.errors import ConfigurationError
 from answergauge.incremental.keyed import KeyedTable
 from answergauge.operators.joins import key_filter, stack
 from answergauge.plans import marts, staging
@@ -23,17 +24,28 @@ from answergauge.sources.schemas import DELIVERY_COLUMNS, SOURCE_KEYS, SOURCES
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables
 
+MAINTAINED_NOTE = "maintained_table"
+
 
 class Maintained(ABC):
     """A table in a store that takes in batches of raw rows. The caller publishes the store."""
 
-    def __init__(self, store: Store, sources: tuple[str, ...]):
+    def __init__(self, store: Store, name: str, sources: tuple[str, ...]):
         self.store = store
+        self.name = name
         self.sources = sources
 
-    @abstractmethod
-    def exists(self) -> bool:
-        """Whether the table has been started."""
+    def resume(self) -> bool:
+        """Go to the latest release, and tell whether the table has been started there.
+
+        A store remembers one table's progress, so the store of another table is refused.
+        """
+        self.store.reload()
+        is_started = MAINTAINED_NOTE in self.store.notes
+        owner = self.store.notes.setdefault(MAINTAINED_NOTE, self.name)
+        if owner != self.name:
+            raise ConfigurationError(f"{self.store.root} holds {owner}; {self.name} needs its own folder")
+        return is_started
 
     @abstractmethod
     def start(self, raw: Tables) -> None:
@@ -52,12 +64,9 @@ class StagedSource(Maintained):
     """One staged source. It also stores the columns that decide between versions of a record."""
 
     def __init__(self, store: Store, source: str):
-        super().__init__(store, (source,))
+        super().__init__(store, f"stage_{source}", (source,))
         self.source = source
-        self.rows = KeyedTable(store, f"stage_{source}", SOURCE_KEYS[source])
-
-    def exists(self) -> bool:
-        return self.rows.exists()
+        self.rows = KeyedTable(store, self.name, SOURCE_KEYS[source])
 
     def start(self, raw: Tables) -> None:
         rows = raw[self.source]
@@ -90,13 +99,10 @@ class EventFacts(Maintained):
     """Staged events with their feedback counts, stored by week. No free text is stored."""
 
     def __init__(self, store: Store, name: str = "event_facts"):
-        super().__init__(store, ("events", "feedback"))
+        super().__init__(store, name, ("events", "feedback"))
         self.ratings = StagedSource(store, "feedback")
         self.rows = KeyedTable(store, name, "event_id", partition_by="week_start")
 
-    def exists(self) -> bool:
-        return self.rows.exists()
-
     def start(self, raw: Tables) -> None:
         self.ratings.start({"feedback": raw["feedback"].drop("free_text")})
         counts = feedback_by_event(self.ratings.read())
@@ -172,14 +178,11 @@ class CurrentMart(Maintained):
 
     def __init__(self, store: Store, name: str):
         dimensions = ["workspaces"] if name == "workspace_health" else []
-        super().__init__(store, ("events", "feedback", *dimensions))
+        super().__init__(store, name, ("events", "feedback", *dimensions))
         self.name = name
         self.facts = EventFacts(store)
         self.workspaces = StagedSource(store, "workspaces")
 
-    def exists(self) -> bool:
-        return f"{self.name}_tally" in self.store
-
     def start(self, raw: Tables) -> None:
         window = self._advance_window(raw["events"])
         self.facts.start({"events": window.since(raw["events"]), "feedback": raw["feedback"]})

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from answergauge.definitions import RISK_WEIGHTS
 from answergauge.errors import JobError
+from answergauge.plans.enrichment import attach_feedback
 from answergauge.plans.marts import MARTS, with_period_metrics, with_risk
 from answergauge.plans.models import Models
-from answergauge.plans.periods import PREVIOUS_START, RECENT_START
+from answergauge.plans.periods import PREVIOUS_START, RECENT_START, ReportingWindow
+from answergauge.plans.staging import stage_events
 from answergauge.plans.tallies import side_by_side
 from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
@@ -28,7 +30,9 @@ def backfill_risk(models: Models, store: Store, anchor_weeks: Iterable[date] | N
     weeks = None if anchor_weeks is None else sorted(set(anchor_weeks))
     if weeks and any(week.weekday() for week in weeks):
         raise JobError("an anchor week is named by its Monday")
-    weekly = checkpoint(MARTS["workspace_health"].tally(models.facts.where("week_start is not null")))
+    events = ReportingWindow(weeks[0]).since(models.raw["events"]) if weeks else models.raw["events"]
+    facts = attach_feedback(stage_events(events.where("created_at is not null")), models.feedback_counts)
+    weekly = checkpoint(MARTS["workspace_health"].tally(facts))
     if weeks is None:
         weeks = _weeks_with_history(weekly)
 

@@ -9,12 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from answergauge.jobs.load import load_files, loaded_tables
 from answergauge.operators.joins import stack
 from answergauge.plans.marts import MARTS
 from answergauge.plans.models import MODEL_LAYERS, HistoryModels
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.checks import check_report
 from answergauge.sources import files
+from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables, literal_table
 
@@ -73,6 +75,14 @@ def refresh(raw: Tables, store: Store, anchor_date: date | None = None) -> Build
     return build_marts(HistoryModels.prepare(raw, anchor_date), store)
 
 
+def refresh_from_files(delivery: CsvFiles, folder: str, anchor_date: date | None = None) -> Build:
+    """Load CSV exports into ``raw`` and refresh ``marts`` from them. Only ``raw`` holds free text."""
+    spark = delivery.lines.sparkSession
+    raw = Store(spark, f"{folder}/raw")
+    load_files(delivery, raw)
+    return refresh(loaded_tables(raw), Store(spark, f"{folder}/marts"), anchor_date)
+
+
 def build_summary(build: Build, store: Store) -> DataFrame:
     """One row per model: the rows built and, for a published mart, the rows read back."""
 

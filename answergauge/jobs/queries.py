@@ -41,6 +41,23 @@ def load_feedback_files(spark: SparkSession, data_dir: str, output: str | None =
     return _load_source(spark, data_dir, "feedback", output)
 
 
+def load_user_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The user exports as typed rows."""
+    return _load_source(spark, data_dir, "users", output)
+
+
+def load_workspace_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The workspace exports as typed rows."""
+    return _load_source(spark, data_dir, "workspaces", output)
+
+
+def rejected_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The file, line and problem of each unreadable CSV record, without its possibly private text."""
+    store = Store(spark, output)
+    load.load_files(CsvFiles.in_table(read_table(spark, data_dir, "source_files")), store)
+    return load.rejected_records(store).drop("record")
+
+
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models without publishing, and report each of the forty checks."""
     models = HistoryModels.prepare(read_snapshot(spark, data_dir))
@@ -56,9 +73,8 @@ def build_marts(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def build_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From delivered CSV files to published marts; returns the weekly score and the run's status."""
-    store = Store(spark, output)
-    load.load_files(CsvFiles.in_table(read_table(spark, data_dir, "source_files")), store)
-    built = build.refresh(load.loaded_tables(store), store)
+    delivery = CsvFiles.in_table(read_table(spark, data_dir, "source_files"))
+    built = build.refresh_from_files(delivery, output or new_folder(spark, "build"))
     return built.models.marts["quality_weekly"].withColumn("run_status", F.lit(built.run_status))
 
 

@@ -10,17 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.plans.marts import with_quality_score
-from answergauge.plans.tallies import MEASURES
+from answergauge.plans.tallies import MEASURES, SCORE_COUNTS
 
 RESAMPLES = 4_000
 BOUNDS = {"score_lower": 0.025, "score_upper": 0.975}
-SCORE_COUNTS = (
-    "valid_feedback_count",
-    "positive_feedback_count",
-    "critical_issue_count",
-    "valid_latency_count",
-    "latency_slo_event_count",
-)
 
 
 def score_intervals(facts: DataFrame, seed: int, resamples: int = RESAMPLES) -> DataFrame:

@@ -33,6 +33,15 @@ MEASURES = {
     "chunk_total": "cast(coalesce(retrieved_chunks, 0) as decimal(20, 0))",
 }
 
+# The counts that the quality score is made of.
+SCORE_COUNTS = (
+    "valid_feedback_count",
+    "positive_feedback_count",
+    "critical_issue_count",
+    "valid_latency_count",
+    "latency_slo_event_count",
+)
+
 # A rate with nothing to divide by is null.
 RATES = {
     "feedback_coverage": "try_divide(rated_event_count, event_count)",

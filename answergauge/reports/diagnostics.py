@@ -1,18 +1,42 @@
-"""Drill-downs that explain a change in quality: reasons, retrieval, caching and the latency target."""
+"""Drill-downs that explain a change in quality, and that test the assumptions behind the score."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.operators.joins import with_share
+from answergauge.definitions import QUALITY_WEIGHTS, TIMEOUT_MS
+from answergauge.functions.times import week_start
+from answergauge.operators.joins import join_summary, with_share
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.plans.marts import with_quality_score
 from answergauge.plans.periods import ReportingWindow
-from answergauge.plans.tallies import MEASURES, figures, tally
+from answergauge.plans.tallies import MEASURES, SCORE_COUNTS, figures, roll_up, side_by_side, tally
+from answergauge.sources.scratch import checkpoint
 
 CANDIDATE_SLOS_MS = (2_000, 3_000, 5_000, 8_000, 10_000)
 
+# Doubtful events that stay in the marts, by the name of the scenario that leaves them out.
+EXCLUSIONS = {
+    "nothing": "false",
+    "deleted_users": "is_deleted_user",
+    "unknown_workspaces": "is_missing_workspace",
+    "impossible_times": "is_before_user_created_at or is_before_workspace_signup",
+    "timeouts": f"response_latency_ms >= {TIMEOUT_MS}",
+    "cached_answers": "is_cached",
+    "repeatedly_rated": "feedback_record_count > 1",
+}
+
+# Each component of the score rises (1) or falls (-1) with one count over another.
+_COMPONENT_COUNTS = {
+    "positive_feedback_rate": (1, "positive_feedback_count", "valid_feedback_count"),
+    "critical_issue_avoidance_rate": (-1, "critical_issue_count", "valid_feedback_count"),
+    "latency_slo_rate": (1, "latency_slo_event_count", "valid_latency_count"),
+}
+
+# Hours after an answer by which its ratings are counted.
+RATING_AGES_HOURS = (1, 24, 72, 168)
+
 
 def reason_breakdown(events: DataFrame, ratings: DataFrame, window: ReportingWindow) -> DataFrame:
     """Valid ratings of the window's events by period, module and reason.
@@ -59,12 +83,7 @@ def retrieval_cache_diagnostics(facts: DataFrame, window: ReportingWindow) -> Da
 
 def slo_sensitivity(facts: DataFrame, slos_ms: Sequence[int] = CANDIDATE_SLOS_MS) -> DataFrame:
     """The weekly score under other latency targets, as the five-second one is provisional."""
-    shared = (
-        "valid_feedback_count",
-        "positive_feedback_count",
-        "critical_issue_count",
-        "valid_latency_count",
-    )
+    shared = [name for name in SCORE_COUNTS if name != "latency_slo_event_count"]
     within = ", ".join(f"{slo}, count_if(response_latency_ms <= {slo})" for slo in slos_ms)
     weeks = facts.groupBy("week_start").agg(
         *[F.expr(f"sum({MEASURES[name]}) as {name}") for name in shared],
@@ -74,3 +93,85 @@ def slo_sensitivity(facts: DataFrame, slos_ms: Sequence[int] = CANDIDATE_SLOS_MS
     return with_quality_score(counts).select(
         "week_start", "slo_ms", "latency_slo_event_count", "latency_slo_rate", "quality_score"
     )
+
+
+def exclusion_sensitivity(enriched: DataFrame) -> DataFrame:
+    """The weekly score without each kind of doubtful event, to see whether keeping them matters.
+
+    Events are tallied once by their flags, and the scenarios are added up from that tally.
+    """
+    flags = [F.expr(f"({is_doubtful}) is true as {name}") for name, is_doubtful in EXCLUSIONS.items()]
+    counts = ["event_count", *SCORE_COUNTS]
+    scenarios = tally(enriched, ["week_start", *flags], counts).unpivot(
+        ["week_start", *counts], list(EXCLUSIONS), "excluded", "is_left_out"
+    )
+    weeks = with_quality_score(roll_up(scenarios.where("not is_left_out"), ["week_start", "excluded"]))
+    published = "max(if(excluded = 'nothing', quality_score, null)) over (partition by week_start)"
+    return weeks.selectExpr(
+        "week_start", "excluded", "event_count", "quality_score", f"quality_score - {published} as score_change"
+    )
+
+
+def score_change_attribution(facts: DataFrame, window: ReportingWindow) -> DataFrame:
+    """Each module's part in the change of the score between the periods (Kitagawa 1955).
+
+    ``rate_points`` come from the module's own answers getting better or worse. ``mix_points`` come
+    from the module gaining or losing weight while it lies above or below the platform. Over all
+    modules the two add up to the whole change. They are null if a period has no score.
+    """
+    weekly = tally(facts, ["week_start", "module_tag"], ["event_count", *SCORE_COUNTS])
+    modules = checkpoint(side_by_side(weekly, ["module_tag"], window.is_recent("week_start")))
+    totals = modules.selectExpr(*[f"coalesce(sum({c}), 0) as {c}" for c in modules.columns[1:]]).first()
+
+    def parts(period: str, hits: str, trials: str) -> tuple[str, str, str]:
+        """SQL for the module's weight and rate in a period, and for the platform's rate."""
+        hits, trials = f"{period}_{hits}", f"{period}_{trials}"
+        ratios = ((trials, totals[trials]), (hits, trials), (totals[hits], totals[trials]))
+        return tuple(f"try_divide({above}, {below})" for above, below in ratios)
+
+    rate_points, mix_points = [], []
+    for component, (sign, hits, trials) in _COMPONENT_COUNTS.items():
+        (old_weight, old, old_all), (new_weight, new, new_all) = (
+            parts(period, hits, trials) for period in ("previous", "recent")
+        )
+        # A module that is absent from one period only changes the mix.
+        old, new = f"coalesce({old}, {new}, 0)", f"coalesce({new}, {old}, 0)"
+        points = f"{100 * sign * QUALITY_WEIGHTS[component]}D"
+        lead = f"({old} + {new} - {old_all} - {new_all}) / 2"
+        rate_points.append(f"{points} * ({old_weight} + {new_weight}) / 2 * ({new} - {old})")
+        mix_points.append(f"{points} * ({new_weight} - {old_weight}) * {lead}")
+    return modules.selectExpr(
+        "module_tag",
+        "previous_event_count",
+        "recent_event_count",
+        f"{' + '.join(rate_points)} as rate_points",
+        f"{' + '.join(mix_points)} as mix_points",
+    )
+
+
+def feedback_maturity(events: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How many of each week's valid ratings had been given some hours after their answer.
+
+    The latest week has had the least time to be rated. This shows how soon a week is complete,
+    and whether early ratings are kinder than later ones. Undated ratings count only in the total.
+    """
+    answers = events.select("event_id", week_start("event_date").alias("week_start"), "created_at")
+    votes = ratings.where("is_valid_thumbs").selectExpr("event_id", "thumbs", "created_at as rated_at")
+
+    def counts(hours: int) -> str:
+        in_time = f"rated_at <= created_at + interval {hours} hours"
+        return f"struct({hours}, count_if({in_time}), count_if({in_time} and thumbs = 1))"
+
+    return (
+        join_summary(votes, answers, "event_id", "inner")
+        .groupBy("week_start")
+        .agg(F.expr("count(*) as total"), F.expr(f"array({', '.join(map(counts, RATING_AGES_HOURS))}) as ages"))
+        .selectExpr("week_start", "total", "inline(ages) as (age_hours, valid_feedback_count, positive)")
+        .selectExpr(
+            "week_start",
+            "age_hours",
+            "valid_feedback_count",
+            "valid_feedback_count / total as share_of_feedback",
+            "try_divide(positive, valid_feedback_count) as positive_feedback_rate",
+        )
+    )

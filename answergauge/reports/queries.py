@@ -98,6 +98,24 @@ def slo_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.slo_sensitivity(Models.of(spark, data_dir).window_facts)
 
 
+def exclusion_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly quality score without each kind of doubtful event that the marts keep."""
+    models = Models.of(spark, data_dir)
+    return diagnostics.exclusion_sensitivity(models.with_context(models.window_facts))
+
+
+def score_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change of the score between the periods, split by module into rate and mix effects."""
+    models = Models.of(spark, data_dir)
+    return diagnostics.score_change_attribution(models.window_facts, models.window)
+
+
+def feedback_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after the answers each week's ratings were given."""
+    models = Models.of(spark, data_dir)
+    return diagnostics.feedback_maturity(models.events_since(PREVIOUS_START), models.ratings)
+
+
 def segment_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption in the recent period by country, plan and firm size, with subtotals."""
     models = Models.of(spark, data_dir)

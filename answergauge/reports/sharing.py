@@ -14,6 +14,8 @@ STRATUM = ("country", "module_tag")
 DRAWS_PER_STRATUM = 20
 
 SECRET_VARIABLE = "ANSWERGAUGE_PSEUDONYM_SECRET"
+# 128 bits: among a trillion ids, two share a pseudonym with a chance of about 1e-15.
+PSEUDONYM_HEX_DIGITS = 32
 EXPORTED_COLUMNS = (
     "event_date",
     "module_tag",
@@ -55,7 +57,7 @@ def pseudonymize(events: DataFrame, secret: str) -> DataFrame:
 
     def pseudonym(column: str) -> Column:
         digest = F.unhex(F.sha2(F.concat(inner, F.col(column).cast("binary")), 256))
-        return F.sha2(F.concat(outer, digest), 256)
+        return F.sha2(F.concat(outer, digest), 256).substr(1, PSEUDONYM_HEX_DIGITS)
 
     return events.select(
         "event_id",

@@ -27,11 +27,12 @@ def url_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toUri().getRawPath()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern."""
+def last_matches(spark: SparkSession, pattern: str, count: int | None = None) -> list[str]:
+    """The paths that match a glob pattern in alphabetical order: the last ``count``, or all."""
     file_system, target = _locate(spark, pattern)
-    matches = file_system.globStatus(target)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    matches = file_system.globStatus(target) or []
+    wanted = range(len(matches))[-count if count else None :]
+    return [matches[index].getPath().toString() for index in wanted]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

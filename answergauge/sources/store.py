@@ -7,8 +7,8 @@ folders to read::
     <root>/releases/000000007.json
     <root>/<table>/000000007-<random>/part-*.parquet
 
-Readers follow the highest release. Nothing is ever deleted: folders that no recent release names
-are left to the retention rules of the storage.
+Readers follow the highest release. Nothing is ever deleted here, so a reader can finish on an
+older release; :meth:`Store.superseded_folders` tells an operator what may go.
 """
 
 import json
@@ -41,8 +41,7 @@ class Store:
 
     def reload(self) -> None:
         """Go to the latest release, abandoning any writes that were not published."""
-        latest = files.last_match(self.spark, f"{self.root}/releases/*.json")
-        release = json.loads(files.read_text(self.spark, latest)) if latest else {}
+        (release,) = self._releases(1) or [{}]
         self.release_no: int = release.get("release_no", 0)
         self.notes: dict[str, Any] = release.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = release.get("tables", {})
@@ -113,6 +112,19 @@ class Store:
         files.write_text(self.spark, path, [json.dumps(release)], replace=False)
         self.release_no = release_no
 
+    def superseded_folders(self, keep: int) -> list[str]:
+        """The folders that were written before the latest ``keep`` releases and that none of them uses."""
+        releases = self._releases(max(keep, 1))
+        oldest_kept = min((release["release_no"] for release in releases), default=0)
+        mentioned = json.dumps(releases)
+        written = files.last_matches(self.spark, f"{self.root}/*/{'[0-9]' * 9}-*")
+        names = {path: path.rpartition("/")[2] for path in written}
+        return [path for path, name in names.items() if int(name[:9]) < oldest_kept and name not in mentioned]
+
+    def _releases(self, count: int) -> list[dict[str, Any]]:
+        paths = files.last_matches(self.spark, f"{self.root}/releases/*.json", count)
+        return [json.loads(files.read_text(self.spark, path)) for path in paths]
+
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self:
             raise MissingTableError(f"no table {name} has been published under {self.root}")

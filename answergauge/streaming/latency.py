@@ -13,7 +13,6 @@ from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables
 
 RESPONSES = "responses"
-HOURLY_LATENCY = "hourly_latency"
 
 
 class HourlyLatency(Maintained):
@@ -24,10 +23,7 @@ class HourlyLatency(Maintained):
     """
 
     def __init__(self, store: Store):
-        super().__init__(store, ("events",))
-
-    def exists(self) -> bool:
-        return HOURLY_LATENCY in self.store
+        super().__init__(store, "hourly_latency", ("events",))
 
     def start(self, raw: Tables) -> None:
         self.apply(raw)
@@ -43,7 +39,7 @@ class HourlyLatency(Maintained):
             f"if(response_latency_ms <= {SLO_MS}, 1L, 0L) as latency_slo_count",
             "response_latency_ms as max_latency_ms",
         )
-        hours = stack([counted, self.read()]) if self.exists() else counted
+        hours = stack([counted, self.read()]) if self.name in self.store else counted
         figures = hours.groupBy("hour_start", "module_tag").agg(
             F.expr("sum(response_count) as response_count"),
             F.expr("sum(valid_latency_count) as valid_latency_count"),
@@ -51,10 +47,10 @@ class HourlyLatency(Maintained):
             F.expr("try_divide(sum(latency_slo_count), sum(valid_latency_count)) as latency_slo_rate"),
             F.expr("max(max_latency_ms) as max_latency_ms"),
         )
-        return self.store.write(HOURLY_LATENCY, figures)
+        return self.store.write(self.name, figures)
 
     def read(self) -> DataFrame:
-        return self.store.read(HOURLY_LATENCY)
+        return self.store.read(self.name)
 
     def _unseen(self, events: DataFrame) -> DataFrame:
         columns = list(RAW_COLUMNS["events"])

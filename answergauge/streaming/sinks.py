@@ -35,8 +35,7 @@ def follow(
             source: rows.where(f"source = '{source}'").selectExpr(*stream.columns)
             for source, stream in streams.items()
         }
-        store.reload()
-        if table.exists():
+        if table.resume():
             table.apply(batch)
         else:
             table.start({**(static or {}), **batch})
@@ -50,7 +49,7 @@ def follow(
 def catch_up(table: Maintained, streams: Mapping[str, DataFrame], static: Tables | None = None) -> DataFrame:
     """Take in all that the streams hold now, and return the table."""
     follow(table, streams, static).awaitTermination()
-    if not table.exists():
+    if not table.resume():
         spark = table.store.spark
         nothing = {name: literal_table(spark, [], rows.schema.toDDL()) for name, rows in streams.items()}
         table.start({**(static or {}), **nothing})

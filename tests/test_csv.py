@@ -13,7 +13,7 @@ from answergauge.jobs.load import file_outcomes, load_files, loaded_tables, reje
 from answergauge.sources.csv_records import BYTE_ORDER_MARK, CsvFiles
 from answergauge.sources.schemas import RAW_COLUMNS, SOURCES
 from answergauge.sources.store import Store
-from tests.support import assert_same_rows, plain_rows, table, write_data_dir
+from tests.support import assert_same_rows, by_key, plain_rows, table, write_data_dir
 
 REJECTED = object()
 
@@ -97,13 +97,24 @@ def test_each_file_is_reported_as_a_plain_reader_counts_it(spark, medium_dir, ex
 
 
 @pytest.mark.parametrize(
-    ("query", "source"), [(queries.load_event_files, "events"), (queries.load_feedback_files, "feedback")]
+    ("query", "source"),
+    [
+        (queries.load_event_files, "events"),
+        (queries.load_feedback_files, "feedback"),
+        (queries.load_user_files, "users"),
+        (queries.load_workspace_files, "workspaces"),
+    ],
 )
 def test_typed_rows_are_those_of_a_plain_reader(spark, medium_dir, exports, query, source):
     expected = [(file["file_id"], *row.values()) for file, row in records_of(exports, source)]
     assert_same_rows(query(spark, medium_dir), expected)
 
 
+def test_each_rejected_record_is_listed_once(spark, medium_dir, exports):
+    listed = by_key(queries.rejected_records(spark, medium_dir), "file_id", "line_number")
+    assert Counter(file_id for file_id, _ in listed) == Counter({f["file_id"]: f["counts"][1] for f in exports})
+
+
 def test_a_build_from_files_equals_a_build_from_their_rows(spark, medium_dir, exports, tmp_path):
     raw = {f"raw_{source}": [row for _, row in records_of(exports, source)] for source in SOURCES}
     data_dir = write_data_dir(tmp_path, **raw)
@@ -174,7 +185,7 @@ def test_a_folder_round_trips_when_its_files_are_cut_into_many_blocks(spark, con
 
     configure({"spark.sql.files.maxPartitionBytes": 1_500})
     delivery, store = CsvFiles.in_folder(spark, str(folder)), Store(spark)
-    assert Counter(row.file_id for row in delivery.lines.drop("line", "sequence").distinct().collect()).total() > 30
+    assert delivery.lines.select("block").distinct().count() > 30
     for _ in range(2):
         load_files(delivery, store)
     assert_same_rows(loaded_tables(store)["feedback"].select("feedback_id", "free_text"), rows)

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from answergauge.errors import ConfigurationError
 from answergauge.incremental import keyed
 from answergauge.incremental.batches import FUTURE_EVENTS, apply_deliveries
 from answergauge.incremental.keyed import KeyedTable
@@ -9,17 +10,7 @@ from answergauge.incremental.tables import CurrentMart, EnrichedEvents, StagedSo
 from answergauge.plain_sql import PlainSql
 from answergauge.sources.store import Store
 from answergauge.sources.tables import literal_table, read_deliveries, read_snapshot
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    at,
-    delivered,
-    event,
-    rating,
-    snapshot,
-    table,
-    user,
-)
+from tests.support import assert_matches_sql, assert_same_rows, at, delivered, event, rating, snapshot, table, user
 
 
 @pytest.mark.parametrize(
@@ -77,6 +68,13 @@ def test_a_day_that_gains_deliveries_is_applied_again_without_undoing_later_days
     assert_same_rows(current.select("user_id", "user_role"), [("u1", None), ("u2", "late")])
 
 
+def test_the_store_of_another_table_is_refused(spark, tmp_path):
+    nothing = {"users": table(spark, "incoming_users", [])}
+    apply_deliveries(StagedSource(Store(spark, str(tmp_path)), "users"), snapshot(spark), nothing)
+    with pytest.raises(ConfigurationError):
+        StagedSource(Store(spark, str(tmp_path)), "events").resume()
+
+
 def test_stored_feedback_competes_with_its_raw_reason(spark):
     feedback = StagedSource(Store(spark), "feedback")
     feedback.start(snapshot(spark, feedback=[rating("f", "e", reason_tag=" Slow")]))

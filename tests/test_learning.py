@@ -30,7 +30,8 @@ def column(rows, name: str) -> np.ndarray:
 def test_score_intervals_match_resampling_the_events_themselves(spark, data_dir):
     intervals = queries.quality_score_intervals(spark, data_dir).collect()
     weeks = plain_rows("quality_weekly", data_dir)
-    assert_same_rows([row[:3] for row in intervals], [(w["week_start"], w["event_count"], w["quality_score"]) for w in weeks])
+    observed = [(week["week_start"], week["event_count"], week["quality_score"]) for week in weeks]
+    assert_same_rows([row[:3] for row in intervals], observed)
 
     events, random = plain_rows("window_events", data_dir), np.random.default_rng(0)
     for week in intervals:

@@ -13,7 +13,17 @@ from answergauge.reports import queries, sharing
 from answergauge.reports.sketches import LATENCY_PERCENTILES, REACH
 from answergauge.sources.schemas import SOURCES
 from answergauge.sources.store import Store
-from tests.support import assert_same_rows, by_key, event, executed_plan, plain_rows, snapshot
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    event,
+    executed_plan,
+    plain_rows,
+    rating,
+    snapshot,
+    write_data_dir,
+)
 
 # Made up for the tests.
 SECRET = "correct horse battery staple"
@@ -44,6 +54,31 @@ def test_q_values_match_their_definition(spark, configure, data_dir):
     assert_same_rows(queries.workspace_change_significance(spark, data_dir), expected)
 
 
+def test_the_modules_parts_add_up_to_the_change_of_the_score(spark, data_dir):
+    def score(period):
+        rows = [row for row in plain_rows("window_events", data_dir) if row["period"] == period]
+        credit = sum(50 * row["positive_feedback_count"] - 30 * row["critical_issue_count"] for row in rows)
+        in_time = [row["response_latency_ms"] <= 5000 for row in rows if row["is_valid_latency"]]
+        return credit / sum(row["valid_feedback_count"] for row in rows) + 20 * sum(in_time) / len(in_time)
+
+    parts = [row.rate_points + row.mix_points for row in queries.score_change_attribution(spark, data_dir).collect()]
+    assert len(parts) == len(plain_rows("module_period_comparison", data_dir))
+    assert not parts or sum(parts) == pytest.approx(score("recent_4w") - score("previous_4w"))
+
+
+def test_more_traffic_for_a_disliked_module_is_a_mix_effect_only(spark, tmp_path):
+    answers = [("civile", -30), ("penale", -30), ("civile", 0), *[("penale", 0)] * 3]
+    data_dir = write_data_dir(
+        tmp_path,
+        raw_events=[event(str(no), module_tag=tag, created_at=at(day)) for no, (tag, day) in enumerate(answers)],
+        raw_feedback=[
+            rating(str(no), str(no), thumbs=1 if tag == "civile" else -1) for no, (tag, _) in enumerate(answers)
+        ],
+    )
+    expected = [("civile", 1, 1, 0.0, -7.8125), ("penale", 1, 3, 0.0, -4.6875)]
+    assert_same_rows(queries.score_change_attribution(spark, data_dir), expected)
+
+
 def test_estimated_percentiles_are_close_in_rank(spark, data_dir):
     groups = defaultdict(list)
     for row in plain_rows("enrich_events", data_dir):
@@ -109,20 +144,23 @@ def test_the_draw_depends_on_the_seed_alone_and_favours_no_event(spark):
     assert all(190 < count < 310 for count in Counter(number % 4 for number in first).values())
 
 
-def test_pseudonyms_are_keyed_hashes_and_nothing_else_changes(spark, data_dir):
-    def key(identifier):
-        return None if identifier is None else hmac.digest(SECRET.encode(), identifier.encode(), "sha256").hex()
+def key(identifier: str | None, secret: str = SECRET) -> str | None:
+    if identifier is None:
+        return None
+    return hmac.digest(secret.encode(), identifier.encode(), "sha256")[:16].hex()
 
+
+def test_pseudonyms_are_keyed_hashes_and_nothing_else_changes(spark, data_dir):
     expected = [
-        (row["event_id"], key(row["user_id"]), key(row["workspace_id"]), *map(row.get, sharing.EXPORTED_COLUMNS))
-        for row in plain_rows("enrich_events", data_dir)
+        (e["event_id"], key(e["user_id"]), key(e["workspace_id"]), *map(e.get, sharing.EXPORTED_COLUMNS))
+        for e in plain_rows("enrich_events", data_dir)
     ]
     assert_same_rows(queries.pseudonymized_export(spark, data_dir, secret=SECRET), expected)
 
 
 def test_a_long_secret_works_and_no_key_shows_in_the_plan(spark):
     export = sharing.pseudonymize(Models(snapshot(spark, events=[event("e")])).enriched, SECRET * 5)
-    assert export.first().user_key == hmac.digest(SECRET.encode() * 5, b"u1", "sha256").hex()
+    assert export.first().user_key == key("u1", SECRET * 5)
     assert "0x" not in executed_plan(export)
 
 

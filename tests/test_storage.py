@@ -27,6 +27,18 @@ def test_readers_see_all_tables_of_a_release_or_none(spark, tmp_path):
     assert [table.count() for table in (opened_earlier, reader.read("first"), reader.read("second"))] == [1, 2, 3]
 
 
+def test_only_folders_that_no_kept_release_or_running_job_uses_are_superseded(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.write("written_once", spark.range(1))
+    versions = []
+    for _ in range(3):
+        store.write("replaced", spark.range(1))
+        store.publish()
+        versions += store.folders("replaced")
+    store.write("replaced", spark.range(1))
+    assert Store(spark, str(tmp_path)).superseded_folders(keep=2) == [f"file:{versions[0]}"]
+
+
 def test_of_two_concurrent_writers_the_second_fails(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.publish()
