@@ -21,6 +21,7 @@ from answergauge.incremental.batches import apply_deliveries
 from answergauge.incremental.tables import MAINTAINED_NOTE, CurrentMart, EnrichedEvents, Maintained, StagedSource
 from answergauge.jobs import backfill, build, extracts, load, validate
 from answergauge.jobs.audit import STAGES, Audit
+from answergauge.jobs.recompute import recompute_marts
 from answergauge.plans.deliveries import DIMENSIONS, next_snapshot, without_future_events
 from answergauge.plans.marts import MARTS
 from answergauge.plans.models import HistoryModels, Models, WindowModels
@@ -98,17 +99,17 @@ def run_check(spark: SparkSession, args: Namespace) -> bool:
     """Run the forty checks without publishing. Only errors fail, never warnings."""
     models = HistoryModels.prepare(read_snapshot(spark, args.data), args.anchor_date)
     models.store_marts(Store(spark))
-    report = checkpoint(checks.check_report(models.for_checks()))
-    _show(report.orderBy("check_name", "target"))
+    results = checks.run_checks(models.for_checks())
+    _show(checks.as_report(spark, results))
     if args.list:
         _show(checks.violations(args.list, models.for_checks()))
-    return report.where("status = 'error'").isEmpty()
+    return all(result.status != "error" for result in results)
 
 
 def run_profile(spark: SparkSession, args: Namespace) -> bool:
     """Profile the raw tables into a JSON receipt."""
     models = HistoryModels.prepare(read_snapshot(spark, args.data))
-    write_receipt(checkpoint(profile.source_profile(models)), args.receipt)
+    write_receipt(profile.source_profile(models), args.receipt)
     return True
 
 
@@ -123,8 +124,9 @@ def run_drift(spark: SparkSession, args: Namespace) -> bool:
 
 def run_validate(spark: SparkSession, args: Namespace) -> bool:
     """Recompute the published marts independently, and write a receipt if they agree."""
-    raw, store = read_snapshot(spark, args.data), Store(spark, args.marts)
-    return _is_empty(validate.validate_marts(raw, store, args.receipt, args.anchor_date).differences)
+    published = validate.read_marts(Store(spark, args.marts))
+    expected = recompute_marts(read_snapshot(spark, args.data), args.anchor_date)
+    return _is_empty(validate.validate_marts(published, expected, args.receipt).differences)
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> bool:

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.jobs import validate
 from answergauge.jobs.build import build_marts
+from answergauge.jobs.recompute import recompute_marts
 from answergauge.plans.models import HistoryModels
 from answergauge.quality import profile
 from answergauge.sources import files
 from answergauge.sources.receipts import read_receipt, write_receipt
-from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
 from answergauge.sources.tables import literal_table, read_snapshot, snapshot_fingerprint
 
@@ -71,7 +71,7 @@ class Audit:
 
     def profile(self) -> Outcome:
         """Write the profile receipt. Findings are the kinds of defect that occur."""
-        receipt = checkpoint(profile.source_profile(self._models))
+        receipt = profile.source_profile(self._models)
         write_receipt(receipt, self._new(PROFILE_RECEIPT))
         return True, receipt.where("section = 'quality_findings' and number_value > 0").count()
 
@@ -82,7 +82,8 @@ class Audit:
 
     def validate(self) -> Outcome:
         """Write the validation receipt. Findings are differences from the recomputed marts."""
-        validation = validate.validate_marts(self.raw, self._marts(), self._new(VALIDATION_RECEIPT))
+        published = validate.read_marts(self._marts())
+        validation = validate.validate_marts(published, recompute_marts(self.raw), self._new(VALIDATION_RECEIPT))
         return validation.difference_count == 0, validation.difference_count
 
     def check_receipts(self) -> Outcome:

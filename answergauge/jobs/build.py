@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.jobs.load import load_files, loaded_tables
@@ -14,7 +14,7 @@ from answergauge.operators.joins import stack
 from answergauge.plans.marts import MARTS
 from answergauge.plans.models import MODEL_LAYERS, HistoryModels
 from answergauge.plans.tallies import COPIES
-from answergauge.quality.checks import check_report
+from answergauge.quality.checks import CheckResult, run_checks
 from answergauge.sources import files
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.store import Store
@@ -27,12 +27,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Build:
-    """The models of a finished build, published or not, and the rows of its check report."""
+    """The models of a finished build, published or not, and the results of its checks."""
 
     models: HistoryModels
-    checks: list[Row]
+    checks: list[CheckResult]
 
-    def checks_with(self, status: str) -> list[Row]:
+    def checks_with(self, status: str) -> list[CheckResult]:
         """The checks that ended as ``pass``, ``warn`` or ``error``."""
         return [check for check in self.checks if check.status == status]
 
@@ -55,9 +55,9 @@ def build_marts(models: HistoryModels, store: Store, run_no: int | None = None)
     """
     models.register_views()
     models.store_marts(store)
-    build = Build(models, sorted(check_report(models.for_checks()).collect()))
+    build = Build(models, run_checks(models.for_checks()))
 
-    report = json.dumps([check.asDict() for check in build.checks], indent=2)
+    report = json.dumps([check._asdict() for check in build.checks], indent=2)
     files.write_text(store.spark, f"{store.root}/{CHECK_REPORT_FILE}", [report], replace=True)
     for check in build.checks_with("error"):
         log.warning("blocked by %s on %s: %d", check.check_name, check.target, check.violation_count)

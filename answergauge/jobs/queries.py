@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from answergauge.errors import JobError
 from answergauge.jobs import backfill, build, extracts, load, validate
 from answergauge.jobs.audit import PROFILE_RECEIPT, VALIDATION_RECEIPT, Audit
+from answergauge.jobs.recompute import recompute_marts
 from answergauge.plans.deliveries import appended, next_snapshot, without_future_events
 from answergauge.plans.models import HistoryModels, Models, WindowModels
 from answergauge.quality import checks, profile
 from answergauge.session import in_parallel
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.receipts import read_receipt, write_receipt
-from answergauge.sources.scratch import checkpoint, new_folder
+from answergauge.sources.scratch import new_folder
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables, read_deliveries, read_snapshot, read_table
 
@@ -62,7 +63,7 @@ def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models without publishing, and report each of the forty checks."""
     models = HistoryModels.prepare(read_snapshot(spark, data_dir))
     models.store_marts(Store(spark))
-    return checks.check_report(models.for_checks())
+    return checks.as_report(spark, checks.run_checks(models.for_checks()))
 
 
 def build_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,8 +105,8 @@ def receipt_drift(spark: SparkSession, data_dir: str, output: str | None = None)
 def validate_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the marts, validate them against a recomputation, and return the receipt."""
     raw = read_snapshot(spark, data_dir)
-    store = _publish_unchecked(raw, Store(spark, output))
-    validation = validate.validate_marts(raw, store, f"{store.root}/{VALIDATION_RECEIPT}")
+    store, expected = in_parallel(lambda: _publish_unchecked(raw, Store(spark, output)), lambda: recompute_marts(raw))
+    validation = validate.validate_marts(validate.read_marts(store), expected, f"{store.root}/{VALIDATION_RECEIPT}")
     if validation.receipt is None:
         raise JobError(f"the marts differ from their recomputation in {validation.difference_count} places")
     return validation.receipt
@@ -152,7 +153,7 @@ def _load_source(spark: SparkSession, data_dir: str, source: str, output: str |
 
 
 def _profile(raw: Tables) -> DataFrame:
-    return checkpoint(profile.source_profile(HistoryModels.prepare(raw)))
+    return profile.source_profile(HistoryModels.prepare(raw))
 
 
 def _publish_unchecked(raw: Tables, store: Store) -> Store:

@@ -1,20 +1,21 @@
 """Confirming that published marts and kept receipts still say what the data says."""
 
 from dataclasses import dataclass
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from answergauge.definitions import QUALITY_WEIGHTS
-from answergauge.jobs.recompute import recompute_marts
+from answergauge.jobs.recompute import Recomputation
 from answergauge.operators.compare import differences
 from answergauge.operators.joins import join_null_safe, stack
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import ReportingWindow
 from answergauge.reports.answers import top_risk_signals
 from answergauge.reports.comparisons import compare_periods
+from answergauge.session import in_parallel
 from answergauge.sources.receipts import path_columns, write_receipt
 from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
@@ -54,16 +55,12 @@ def reconcile(actual: Tables, expected: Tables) -> DataFrame:
         grain = [f"string({column}) as grain_{no}" for no, column in zip((1, 2), (*key, "null"))]
         return found.selectExpr(f"'{name}' as mart", *grain, *found.columns[len(key) :])
 
-    return stack(map(of_mart, MARTS))
+    return stack(in_parallel(*[partial(checkpoint, of_mart(name)) for name in MARTS]))
 
 
-def validate_marts(
-    raw: Tables, store: Store, receipt_path: str, anchor_date: date | None = None
-) -> Validation:
-    """Compare the published marts with a recomputation; write the receipt only if they agree."""
-    published = read_marts(store)
-    expected = recompute_marts(raw, anchor_date)
-    found = checkpoint(reconcile(published, expected.marts))
+def validate_marts(published: Tables, expected: Recomputation, receipt_path: str) -> Validation:
+    """Compare the published marts with their recomputation; write the receipt only if they agree."""
+    found = reconcile(published, expected.marts)
     if difference_count := found.count():
         return Validation(found, difference_count, None)
 

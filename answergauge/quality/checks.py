@@ -1,59 +1,62 @@
 """Running the checks: listing one check's violations, or counting those of all at once."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answergauge.operators.joins import orphans, stack
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.rules import RULES, Rule
+from answergauge.session import in_parallel
 from answergauge.sources.tables import Tables, literal_table
 
 
+class CheckResult(NamedTuple):
+    """The outcome of one check. ``status`` is ``pass``, or else the check's severity."""
+
+    check_name: str
+    target: str
+    severity: str
+    violation_count: int
+    status: str
+
+
 def violations(check: str, models: Tables) -> DataFrame:
     """The offending rows of one check. No rows means a pass."""
     return stack(_violations(rule, models) for rule in RULES if rule.check == check)
 
 
-def check_report(models: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One row per check with its number of violations and ``pass``, ``warn`` or ``error``.
+def run_checks(models: Tables, rules: Sequence[Rule] = RULES) -> list[CheckResult]:
+    """Count the violations of every check. A failing check never stops the others.
 
-    Each model is scanned once for all its rules, and one aggregation serves them all. Only rules
-    that look for a parent take a scan of their own, of the key column.
+    The models are scanned side by side, each once for all its rules. Only a rule that looks for a
+    parent takes a scan of its own, of the key column.
     """
-    key_columns = [f"key_{index}" for index in range(max(len(rule.per) for rule in rules))]
-    suspects, by_model = [], defaultdict(dict)
-    for rule_no, rule in enumerate(rules):
-        if rule.parent:
-            suspects.append(_orphan_counts(rule_no, rule, models))
-        else:
-            by_model[models[rule.model]][rule_no] = rule
-    suspects += [_suspects(model, numbered, key_columns) for model, numbered in by_model.items()]
-
-    catalog = literal_table(
-        suspects[0].sparkSession,
-        [
-            (rule_no, rule.check, rule.target, rule.severity, rule.min_rows if rule.per else None)
-            for rule_no, rule in enumerate(rules)
-        ],
-        "rule_no int, check_name string, target string, severity string, min_rows int",
-    )
-    passing = catalog.selectExpr("rule_no", "0L as row_count")
-    return (
-        stack([*suspects, passing])
-        .groupBy("rule_no", *key_columns)
-        .agg(F.expr("sum(row_count) as row_count"))
-        .join(F.broadcast(catalog), "rule_no")
-        .groupBy("check_name", "target", "severity")
-        .agg(F.expr("sum(nvl2(min_rows, int(row_count >= min_rows), row_count)) as violation_count"))
-        .selectExpr("*", "if(violation_count = 0, 'pass', severity) as status")
-    )
-
-
-def _copies(model: DataFrame) -> str:
-    return COPIES if COPIES in model.columns else "1L"
+    by_model = defaultdict(list)
+    for rule in rules:
+        if not rule.parent:
+            by_model[models[rule.model]].append(rule)
+    scans = [partial(_count_in_one_scan, model, its_rules) for model, its_rules in by_model.items()]
+    scans += [partial(_count_orphans, rule, models) for rule in rules if rule.parent]
+    found = sum(in_parallel(*scans), Counter())
+
+    checks = defaultdict(int)
+    for rule in rules:
+        checks[rule.check, rule.target, rule.severity] += found[rule]
+    return [
+        CheckResult(check, target, severity, count, severity if count else "pass")
+        for (check, target, severity), count in checks.items()
+    ]
+
+
+def as_report(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
+    """The results as a table."""
+    schema = "check_name string, target string, severity string, violation_count bigint, status string"
+    return literal_table(spark, results, schema)
 
 
 def _violations(rule: Rule, models: Tables) -> DataFrame:
@@ -62,29 +65,37 @@ def _violations(rule: Rule, models: Tables) -> DataFrame:
         parent, key = rule.parent
         rows = orphans(rows, models[parent], key)
     if rule.per:
-        rows = rows.groupBy(*rule.per).agg(F.expr(f"sum({_copies(rows)}) as row_count"))
-        rows = rows.where(f"row_count >= {rule.min_rows}")
+        rows = _group_sizes(rows, *rule.per).where(f"row_count >= {rule.min_rows}")
     elif COPIES in rows.columns:
         rows = rows.selectExpr("*", f"explode(sequence(1, {COPIES}))")
     return rows.selectExpr(*rule.shows)
 
 
-def _suspects(model: DataFrame, rules: Mapping[int, Rule], key_columns: Sequence[str]) -> DataFrame:
-    """One row for each rule that a row of the model is suspect under, with its group's key."""
-    flagged = ", ".join(f"if({rule.where}, {rule_no}, null)" for rule_no, rule in rules.items())
-    rows = model.selectExpr("*", f"explode(array({flagged})) as rule_no").where("rule_no is not null")
-    keys = []
-    for index, name in enumerate(key_columns):
-        cases = [f"when {no} then string({rule.per[index]})" for no, rule in rules.items() if rule.per[index:]]
-        if cases:
-            keys.append(f"case rule_no {' '.join(cases)} end as {name}")
-    return rows.selectExpr("rule_no", *keys, f"{_copies(model)} as row_count")
+def _count_in_one_scan(model: DataFrame, rules: Sequence[Rule]) -> Counter[Rule]:
+    """Emit each row once per rule that suspects it, and let one aggregation count for all rules."""
 
+    def per_rule(expressions: Sequence[str]) -> str:
+        return f"case rule_no {' '.join(f'when {no} then {sql}' for no, sql in enumerate(expressions))} end"
 
-def _orphan_counts(rule_no: int, rule: Rule, models: Tables) -> DataFrame:
+    suspected = ", ".join(f"if({rule.where}, {no}, null)" for no, rule in enumerate(rules))
+    suspects = model.selectExpr("*", f"explode(array({suspected})) as rule_no").where("rule_no is not null")
+    group_keys = [
+        per_rule([f"string({rule.per[index]})" if index < len(rule.per) else "null" for rule in rules])
+        for index in range(max(len(rule.per) for rule in rules))
+    ]
+    found = per_rule([f"int(row_count >= {rule.min_rows})" if rule.per else "row_count" for rule in rules])
+    counts = _group_sizes(suspects, "rule_no", *group_keys).groupBy("rule_no").agg(F.expr(f"sum({found})"))
+    return Counter({rules[rule_no]: count for rule_no, count in counts.collect()})
+
+
+def _count_orphans(rule: Rule, models: Tables) -> Counter[Rule]:
     """Suspects are counted per key first, so the join sees each key once."""
     parent, key = rule.parent
-    rows = models[rule.model].where(rule.where)
-    per_key = rows.groupBy(key).agg(F.expr(f"sum({_copies(rows)}) as row_count"))
+    per_key = _group_sizes(models[rule.model].where(rule.where), key)
     unmatched = per_key.join(models[parent].select(key).distinct(), key, "left_anti")
-    return unmatched.selectExpr(f"{rule_no} as rule_no", "row_count")
+    return Counter({rule: unmatched.selectExpr("coalesce(sum(row_count), 0)").first()[0]})
+
+
+def _group_sizes(rows: DataFrame, *keys: str) -> DataFrame:
+    size = f"sum({COPIES})" if COPIES in rows.columns else "count(*)"
+    return rows.groupBy(*map(F.expr, keys)).agg(F.expr(f"{size} as row_count"))

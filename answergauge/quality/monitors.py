@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.functions.times import microseconds_between
-from answergauge.operators.joins import join_summary, stack
+from answergauge.operators.joins import join_summary, key_filter, stack
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.plans.periods import PREVIOUS_START, RECENT_END, ReportingWindow
 from answergauge.plans.staging import event_dates
@@ -80,7 +80,8 @@ def late_arrivals(raw: Tables, incoming: Tables) -> DataFrame:
 
 def _with_lag(source: str, raw: Tables, incoming: Tables) -> DataFrame:
     key, deliveries = SOURCE_KEYS[source], incoming[source]
-    known = raw[source].select(key).distinct().selectExpr(key, "true as is_known")
+    redelivered = key_filter(deliveries, [key])(raw[source].select(key))
+    known = redelivered.distinct().selectExpr(key, "true as is_known")
     return join_summary(deliveries, known, key).select(
         F.lit(source).alias("source_name"),
         F.expr("date(ingested_at) as ingested_date"),

@@ -5,7 +5,8 @@ uncleaned values.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from answergauge.operators.joins import orphans, stack
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.ranking import with_position
 from answergauge.plans.enrichment import attach_context
-from answergauge.plans.models import Models
+from answergauge.plans.models import HistoryModels, Models
 from answergauge.plans.staging import latest_versions
+from answergauge.session import in_parallel
 from answergauge.sources.schemas import SOURCE_KEYS, SOURCES
+from answergauge.sources.scratch import checkpoint
 from answergauge.sources.tables import Tables
 
 RECEIPT_LEVELS = ("section", "metric")
@@ -104,44 +107,51 @@ def ranked_value_counts(models: Models) -> DataFrame:
     return ranked.select("section", "value", "row_count", "position")
 
 
-def source_profile(models: Models) -> DataFrame:
-    """All profiles as one flat receipt: ``section``, ``metric`` and a number or a text."""
+def source_profile(models: HistoryModels) -> DataFrame:
+    """Compute all profiles as one flat receipt: ``section``, ``metric`` and a number or a text."""
+
+    def computed(entries: Callable[[Models], DataFrame]) -> DataFrame:
+        return checkpoint(entries(models))
+
+    parts = (_key_entries, _finding_entries, _latency_entries, _value_entries)
+    return stack(in_parallel(*[partial(computed, entries) for entries in parts]))
+
+
+def _key_entries(models: Models) -> DataFrame:
+    record = "case source_name when 'events' then 'event' when 'feedback' then 'feedback' end"
+    return _entries(
+        profile_keys(models.raw),
+        _entry("'raw_rows'", "source_name", number="raw_rows"),
+        _entry("'unique_rows'", "source_name", number="unique_rows"),
+        _entry("'quality_findings'", f"'duplicate_' || {record} || '_rows'", number="duplicate_rows"),
+        _entry("'quality_findings'", f"'conflicting_duplicate_' || {record} || '_groups'", number="conflicting_groups"),
+    )
+
+
+def _finding_entries(models: Models) -> DataFrame:
     linked = _linked(models, models.facts)
-    findings = _with_orphan_count(
-        _evaluate({**_value_findings(models), **_link_findings(models, linked), **_time_findings(linked)})
+    asked = {**_value_findings(models), **_link_findings(models, linked), **_time_findings(linked)}
+    findings = _with_orphan_count(_evaluate(asked))
+    times = {"first_event_at": "min", "last_event_at": "max"}
+    return _entries(
+        findings.withColumns({name: iso_utc(name) for name in times}),
+        *[_entry("'quality_findings'", f"'{name}'", number=name) for name in findings.columns if name not in times],
+        *[_entry("'event_date_range'", f"'{metric}'", text=name) for name, metric in times.items()],
     )
-    span = {"min": "first_event_at", "max": "last_event_at"}
-    counts = [name for name in findings.columns if name not in span.values()]
-    record = "case source_name when 'events' then 'event' when 'feedback' then 'feedback' end"
+
+
+def _latency_entries(models: Models) -> DataFrame:
     latency = profile_latency(models.events)
+    return _entries(latency, *[_entry("'latency_diagnostics'", f"'{name}'", number=name) for name in latency.columns])
+
+
+def _value_entries(models: Models) -> DataFrame:
     is_unexpected = f"section = 'canonical_module_counts' and value not in {sql_list(MODULES)}"
-    parts = [
-        _entries(
-            profile_keys(models.raw),
-            _number("'raw_rows'", "source_name", "raw_rows"),
-            _number("'unique_rows'", "source_name", "unique_rows"),
-            _number("'quality_findings'", f"'duplicate_' || {record} || '_rows'", "duplicate_rows"),
-            _number(
-                "'quality_findings'",
-                f"'conflicting_duplicate_' || {record} || '_groups'",
-                "conflicting_groups",
-            ),
-        ),
-        _entries(
-            findings.withColumns({name: iso_utc(name) for name in span.values()}),
-            *[_number("'quality_findings'", f"'{name}'", name) for name in counts],
-            *[_text("'event_date_range'", f"'{metric}'", name) for metric, name in span.items()],
-        ),
-        _entries(
-            latency, *[_number("'latency_diagnostics'", f"'{name}'", name) for name in latency.columns]
-        ),
-        _entries(
-            value_counts(models),
-            _number("section", "value", "row_count"),
-            _number("'unexpected_canonical_modules'", f"if({is_unexpected}, value, null)", "row_count"),
-        ),
-    ]
-    return stack(parts).where("metric is not null")
+    return _entries(
+        value_counts(models),
+        _entry("section", "value", number="row_count"),
+        _entry("'unexpected_canonical_modules'", f"if({is_unexpected}, value, null)", number="row_count"),
+    )
 
 
 def _linked(models: Models, events: DataFrame) -> DataFrame:
@@ -201,15 +211,11 @@ def _evaluate(findings: Findings) -> DataFrame:
     return partial_rows.selectExpr(*[f"max({name}) as {name}" for name in findings])
 
 
-def _number(section: str, metric: str, value: str) -> str:
-    return f"struct({section} as s, {metric} as m, double({value}) as n, string(null) as t)"
-
-
-def _text(section: str, metric: str, value: str) -> str:
-    return f"struct({section} as s, {metric} as m, double(null) as n, {value} as t)"
+def _entry(section: str, metric: str, number: str = "null", text: str = "null") -> str:
+    """SQL for one receipt row, from the SQL of its fields. A row with a null metric is left out."""
+    return f"struct({section} as s, {metric} as m, double({number}) as n, string({text}) as t)"
 
 
 def _entries(table: DataFrame, *entries: str) -> DataFrame:
-    return table.selectExpr(
-        f"inline(array({', '.join(entries)})) as (section, metric, number_value, text_value)"
-    )
+    rows = table.selectExpr(f"inline(array({', '.join(entries)})) as (section, metric, number_value, text_value)")
+    return rows.where("metric is not null")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from answergauge.plans.models import Models
-from answergauge.quality.checks import check_report, violations
+from answergauge.quality.checks import run_checks, violations
 from answergauge.quality.queries import quarantine_deliveries
 from answergauge.quality.rules import RULES
 from answergauge.sources.schemas import SOURCES
@@ -49,16 +49,16 @@ def healthy(spark):
 
 
 def test_healthy_models_pass_all_forty_checks(healthy):
-    outcomes = Counter((row.severity, row.status) for row in check_report(healthy).collect())
+    outcomes = Counter((row.severity, row.status) for row in run_checks(healthy))
     assert outcomes == {("error", "pass"): 32, ("warn", "pass"): 8}
 
 
 @pytest.mark.parametrize(("model", "column", "value", "check", "count"), FAULTS)
 def test_a_fault_is_listed_and_counted(healthy, model, column, value, check, count):
     faulty = {**healthy, model: healthy[model].withColumn(column, F.expr(value))}
-    report = check_report(faulty, [rule for rule in RULES if rule.check == check])
+    report = run_checks(faulty, [rule for rule in RULES if rule.check == check])
     assert violations(check, faulty).count() == count
-    assert [row.violation_count for row in report.collect() if row.status == "error"] == [count]
+    assert [row.violation_count for row in report if row.status == "error"] == [count]
 
 
 def test_every_delivery_is_either_accepted_or_quarantined_even_after_a_rerun(spark, messy_dir, tmp_path):
