@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.operators.dedup import keep_first
-from answergauge.operators.joins import join_null_safe, key_filter, stack
+from answergauge.operators.joins import join_null_safe, stack
+from answergauge.operators.narrowing import Narrowing, key_filter
 from answergauge.sources.store import Store
 
 # With more change folders than this they are combined into one, or, once they have reached this
@@ -37,14 +38,14 @@ class KeyedTable:
         self.store.write(self._base, rows, self.partition_by)
         self.store.forget(self._changes)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        base = self._stored(self._base)
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that ``narrow`` keeps. It is applied to the base before any join."""
+        base = narrow(self._stored(self._base))
         if self._changes not in self.store:
             return base
         changes = self._stored(self._changes)
         unchanged = join_null_safe(base, changes.select(self.key), [self.key], "left_anti")
-        return stack([unchanged, self.latest(changes)])
+        return stack([unchanged, narrow(self.latest(changes))])
 
     def revisions(self) -> DataFrame:
         """All stored rows, superseded ones included, as a plain scan. The base is ``_revision`` 0."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from answergauge.errors import ConfigurationError
 from answergauge.incremental.keyed import KeyedTable
-from answergauge.operators.joins import key_filter, stack
+from answergauge.operators.joins import stack
+from answergauge.operators.narrowing import key_filter
 from answergauge.plans import marts, staging
 from answergauge.plans.deliveries import DIMENSIONS, arrival_order
 from answergauge.plans.enrichment import attach_context, attach_feedback, busy_parents, feedback_by_event
@@ -127,7 +128,7 @@ class EventFacts(Maintained):
 
         stored = touched(self.rows.revisions())
         versions = stack([stored.selectExpr(*staging.EVENT_COLUMNS), staging.clean_events(batch["events"])])
-        counts = touched(feedback_by_event(self.ratings.read()))
+        counts = feedback_by_event(self.ratings.rows.read(touched))
         current = self._derive(staging.latest_versions(versions, "events"), counts)
         return self.rows.latest(stored), self.rows.upsert(current)
 

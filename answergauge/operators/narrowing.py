@@ -1,0 +1,47 @@
+"""Finding a batch's keys in a much larger table without shuffling that table."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most that is ever broadcast: this many key hashes, or a Bloom filter of this many 64-bit words.
+MAX_BROADCAST_KEYS = 2_000_000
+MAX_BLOOM_WORDS = 8_000_000
+KEYS_PER_BLOOM_WORD = 4
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Narrowing:
+    """A function that narrows a table to the rows whose keys occur in ``wanted``.
+
+    Keys are compared by a 64-bit hash, so null matches null, and very rarely another row gets through too.
+    Few enough hashes are broadcast. More are joined, after a Bloom filter has turned most other rows away;
+    it still stops about four in five of them at 150 million keys. Spark's own runtime filter does not apply
+    to that many.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    hashes = wanted.selectExpr(f"{digest} as _wanted")
+    is_wanted = F.expr(f"{digest} = _wanted")
+    count = hashes.count()
+    if count <= MAX_BROADCAST_KEYS:
+        return lambda rows: rows.join(F.broadcast(hashes), is_wanted, "left_semi")
+
+    words = min(count // KEYS_PER_BLOOM_WORD + 1, MAX_BLOOM_WORDS)
+    bloom = hashes.groupBy(F.expr(f"pmod(_wanted, {words}) as _word")).agg(
+        F.expr(f"bit_or({_three_bits('_wanted')}) as _bits")
+    )
+    may_be_wanted = F.expr(f"pmod({digest}, {words}) = _word and bit_count({_three_bits(digest)} & ~_bits) = 0")
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        candidates = rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+        return candidates.join(hashes.distinct(), is_wanted, "left_semi")
+
+    return narrow
+
+
+def _three_bits(digest: str) -> str:
+    """SQL for the bits that a hash sets in its word, chosen by three of its upper bytes."""
+    bits = [f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56)]
+    return f"({' | '.join(bits)})"

@@ -89,10 +89,14 @@ def _count_in_one_scan(model: DataFrame, rules: Sequence[Rule]) -> Counter[Rule]
 
 
 def _count_orphans(rule: Rule, models: Tables) -> Counter[Rule]:
-    """Suspects are counted per key first, so the join sees each key once."""
+    """Suspects are counted per key first, so the join sees each key once.
+
+    It is an outer join because Spark may push an anti-join below the aggregation, hot keys and all.
+    """
     parent, key = rule.parent
     per_key = _group_sizes(models[rule.model].where(rule.where), key)
-    unmatched = per_key.join(models[parent].select(key).distinct(), key, "left_anti")
+    parents = models[parent].select(key).distinct().selectExpr(key, "true as has_parent")
+    unmatched = per_key.join(parents, key, "left").where("has_parent is null")
     return Counter({rule: unmatched.selectExpr("coalesce(sum(row_count), 0)").first()[0]})
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.functions.times import microseconds_between
-from answergauge.operators.joins import join_summary, key_filter, stack
+from answergauge.operators.joins import join_summary, stack
+from answergauge.operators.narrowing import key_filter
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.plans.periods import PREVIOUS_START, RECENT_END, ReportingWindow
 from answergauge.plans.staging import event_dates

@@ -15,6 +15,7 @@ SESSION_SETTINGS = {
     # One workspace or user can hold a third of the events. Split its partition in the
     # dimension joins even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

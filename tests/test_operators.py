@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from answergauge.functions import proportions, scoring, times
-from answergauge.operators import joins
+from answergauge.operators import narrowing
 from answergauge.operators.compare import differences
 from answergauge.operators.joins import orphans, with_share
 from answergauge.operators.percentiles import exact_percentiles
@@ -86,15 +86,18 @@ def test_a_null_key_is_an_orphan_even_if_a_parent_has_one(spark):
     assert_same_rows(orphans(children, parents, "key"), [("A",), ("",), (None,)])
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_keys_are_broadcast_only_up_to_the_limit(spark, configure, monkeypatch, limit, strategy):
+@pytest.mark.parametrize(
+    ("max_keys", "max_words", "shuffles"), [(200, 0, False), (0, 100, True), (0, 1, True)], ids=["few", "many", "full"]
+)
+def test_narrowing_is_exact_whatever_may_be_broadcast(spark, configure, monkeypatch, max_keys, max_words, shuffles):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    wanted = literal_table(spark, [("a",), ("a",), (None,)], "key string")
-    rows = literal_table(spark, [("a", 1), ("a", 2), ("", 3), (None, 4)], "key string, n int")
-    narrowed = joins.key_filter(wanted, ["key"])(rows)
-    assert strategy in executed_plan(narrowed)
-    assert_same_rows(narrowed, [("a", 1), ("a", 2), (None, 4)])
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr(narrowing, "MAX_BLOOM_WORDS", max_words)
+    wanted = [(None,), *[(str(number),) for number in range(0, 1000, 20)]]
+    rows = literal_table(spark, [(None,), ("",), *[(str(number),) for number in range(1000)]], "key string")
+    narrowed = narrowing.key_filter(literal_table(spark, wanted * 2, "key string"), ["key"])(rows.union(rows))
+    assert ("SortMergeJoin" in executed_plan(narrowed)) == shuffles
+    assert_same_rows(narrowed, wanted * 2)
 
 
 def test_a_busy_key_is_spread_over_the_tasks_of_a_join_without_changing_it(spark, configure, many_slices):
