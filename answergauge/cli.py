@@ -23,6 +23,7 @@ from answergauge.jobs import backfill, build, extracts, load, validate
 from answergauge.jobs.audit import STAGES, Audit
 from answergauge.jobs.recompute import recompute_marts
 from answergauge.plans.deliveries import DIMENSIONS, next_snapshot, without_future_events
+from answergauge.plans.enrichment import busy_parents
 from answergauge.plans.marts import MARTS
 from answergauge.plans.models import HistoryModels, Models, WindowModels
 from answergauge.quality import checks, profile
@@ -186,8 +187,10 @@ def run_stream(spark: SparkSession, args: Namespace) -> bool:
 def run_stream_warnings(spark: SparkSession, args: Namespace) -> bool:
     """Log warnings on landing files of event deliveries."""
     models = Models.of(spark, args.data)
-    deliveries = read_feed(spark, f"{args.feeds}/events", "incoming_events", args.files_per_batch)
-    warnings = alerts.source_warnings(deliveries, models.users, models.workspaces)
+    folder = f"{args.feeds}/events"
+    deliveries = read_feed(spark, folder, "incoming_events", args.files_per_batch)
+    busy = busy_parents(spark.read.schema(deliveries.schema).parquet(folder, recursiveFileLookup=True))
+    warnings = alerts.source_warnings(deliveries, models.users, models.workspaces, busy)
     alerts.log_warnings(warnings, args.output, args.every).awaitTermination()
     return True
 

@@ -38,6 +38,15 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return join_summary(children, parents.select(key).distinct(), key, "left_anti")
 
 
+def orphan_groups(groups: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The orphans of an aggregate by ``key``.
+
+    This is an outer join because Spark may push an anti-join below the aggregation, hot keys and all.
+    """
+    known = parents.select(key).distinct().selectExpr(key, "true as _has_parent")
+    return groups.join(known, key, "left").where("_has_parent is null").drop("_has_parent")
+
+
 def with_share(groups: DataFrame, within: Sequence[str], count: str, name: str) -> DataFrame:
     """Add each row's share of the total ``count`` of the rows with the same ``within`` values.
 

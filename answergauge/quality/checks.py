@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answergauge.operators.joins import orphans, stack
+from answergauge.operators.joins import orphan_groups, orphans, stack
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.rules import RULES, Rule
 from answergauge.session import in_parallel
@@ -89,14 +89,9 @@ def _count_in_one_scan(model: DataFrame, rules: Sequence[Rule]) -> Counter[Rule]
 
 
 def _count_orphans(rule: Rule, models: Tables) -> Counter[Rule]:
-    """Suspects are counted per key first, so the join sees each key once.
-
-    It is an outer join because Spark may push an anti-join below the aggregation, hot keys and all.
-    """
+    """Suspects are counted per key first, so the join sees each key once."""
     parent, key = rule.parent
-    per_key = _group_sizes(models[rule.model].where(rule.where), key)
-    parents = models[parent].select(key).distinct().selectExpr(key, "true as has_parent")
-    unmatched = per_key.join(parents, key, "left").where("has_parent is null")
+    unmatched = orphan_groups(_group_sizes(models[rule.model].where(rule.where), key), models[parent], key)
     return Counter({rule: unmatched.selectExpr("coalesce(sum(row_count), 0)").first()[0]})
 
 

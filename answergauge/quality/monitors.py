@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.functions.times import microseconds_between
-from answergauge.operators.joins import join_summary, stack
+from answergauge.operators.joins import stack
 from answergauge.operators.narrowing import key_filter
 from answergauge.operators.percentiles import exact_percentiles
+from answergauge.operators.skew import busy_keys, salted_lookup
 from answergauge.plans.periods import PREVIOUS_START, RECENT_END, ReportingWindow
 from answergauge.plans.staging import event_dates
 from answergauge.sources.schemas import SOURCE_KEYS
@@ -83,7 +84,7 @@ def _with_lag(source: str, raw: Tables, incoming: Tables) -> DataFrame:
     key, deliveries = SOURCE_KEYS[source], incoming[source]
     redelivered = key_filter(deliveries, [key])(raw[source].select(key))
     known = redelivered.distinct().selectExpr(key, "true as is_known")
-    return join_summary(deliveries, known, key).select(
+    return salted_lookup(deliveries, known, key, "delivery_id", busy_keys(deliveries, [key])).select(
         F.lit(source).alias("source_name"),
         F.expr("date(ingested_at) as ingested_date"),
         microseconds_between("created_at", "ingested_at").alias("lag"),

@@ -15,7 +15,7 @@ from answergauge.definitions import MODULES, TIMEOUT_MS
 from answergauge.functions.text import sql_list
 from answergauge.functions.times import iso_utc
 from answergauge.operators.dedup import keep_first, newest_first
-from answergauge.operators.joins import orphans, stack
+from answergauge.operators.joins import orphan_groups, stack
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.ranking import with_position
 from answergauge.plans.enrichment import attach_context
@@ -174,11 +174,11 @@ def _value_findings(models: Models) -> Findings:
 
 
 def _link_findings(models: Models, linked: DataFrame) -> Findings:
-    homeless_users = orphans(models.users, models.workspaces, "workspace_id")
+    unknown_homes = orphan_groups(models.users.groupBy("workspace_id").count(), models.workspaces, "workspace_id")
     return {
         "all_feedback": (models.ratings, "count(*)"),
         "matched_feedback": (linked, "coalesce(sum(feedback_record_count), 0)"),
-        "users_with_missing_workspace": (homeless_users, "count(*)"),
+        "users_with_missing_workspace": (unknown_homes, "coalesce(sum(count), 0)"),
         "events_with_missing_workspace": (linked, "count_if(is_missing_workspace)"),
         "events_with_multiple_feedback": (linked, "count_if(feedback_record_count > 1)"),
         "events_from_deleted_users": (linked, "count_if(is_deleted_user)"),

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.definitions import COUNTRIES, MODULES
-from answergauge.operators.joins import join_summary, stack
+from answergauge.operators.joins import stack
+from answergauge.operators.skew import busy_keys, salted_lookup
 from answergauge.plans.deliveries import IS_FUTURE_DATED
 from answergauge.plans.staging import clean_country, clean_module
 from answergauge.session import in_parallel
@@ -67,7 +68,8 @@ def _sort_out(source: str, raw: Tables, incoming: Tables, store: Store) -> None:
     columns = deliveries.columns
     if source == "events":
         users = stack(tables["users"].select("user_id") for tables in (raw, incoming)).distinct()
-        deliveries = join_summary(deliveries, users.selectExpr("*", "true as has_user"), "user_id")
+        known = users.selectExpr("*", "true as has_user")
+        deliveries = salted_lookup(deliveries, known, "user_id", "delivery_id", busy_keys(deliveries, ["user_id"]))
 
     findings = [
         F.when(is_broken, F.expr(f"struct('{rule}' as rule, string({shown or 'null'}) as raw_value)"))

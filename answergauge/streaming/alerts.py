@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from answergauge.operators.skew import BusyKeys
 from answergauge.plans.enrichment import attach_context
 from answergauge.plans.staging import clean_events
 from answergauge.sources.schemas import DELIVERY_COLUMNS
@@ -17,9 +18,9 @@ WARNINGS = {
 LOG_SCHEMA = "delivery_id bigint, warning string, event_id string, ingested_at timestamp_ntz"
 
 
-def source_warnings(deliveries: DataFrame, users: DataFrame, workspaces: DataFrame) -> DataFrame:
+def source_warnings(deliveries: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()) -> DataFrame:
     """One row per delivered event and warning that applies. ``deliveries`` may be a stream."""
-    events = attach_context(clean_events(deliveries, *DELIVERY_COLUMNS), users, workspaces)
+    events = attach_context(clean_events(deliveries, *DELIVERY_COLUMNS), users, workspaces, busy)
     raised = ", ".join(f"if({applies}, '{name}', null)" for name, applies in WARNINGS.items())
     warning = f"explode(array({raised})) as warning"
     return events.selectExpr("delivery_id", warning, "event_id", "ingested_at").where("warning is not null")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.incremental.tables import CurrentMart, EnrichedEvents, StagedSource
 from answergauge.plans.deliveries import DIMENSIONS
+from answergauge.plans.enrichment import busy_parents
 from answergauge.plans.models import Models
 from answergauge.session import in_parallel
 from answergauge.sources.scratch import new_folder
 from answergauge.sources.store import Store
-from answergauge.sources.tables import read_snapshot
+from answergauge.sources.tables import read_deliveries, read_snapshot
 from answergauge.streaming import alerts
 from answergauge.streaming.feeds import replay
 from answergauge.streaming.latency import HourlyLatency
@@ -45,7 +46,8 @@ def stream_source_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.of(spark, data_dir)
     deliveries = replay(spark, data_dir, "incoming_events")
     folder = new_folder(spark, "warnings")
-    warnings = alerts.source_warnings(deliveries, models.users, models.workspaces)
+    busy = busy_parents(read_deliveries(spark, data_dir)["events"])
+    warnings = alerts.source_warnings(deliveries, models.users, models.workspaces, busy)
     alerts.log_warnings(warnings, folder).awaitTermination()
     return alerts.read_warning_log(spark, folder)
 
