@@ -189,7 +189,7 @@ def run_stream_warnings(spark: SparkSession, args: Namespace) -> bool:
     models = Models.of(spark, args.data)
     folder = f"{args.feeds}/events"
     deliveries = read_feed(spark, folder, "incoming_events", args.files_per_batch)
-    busy = busy_parents(spark.read.schema(deliveries.schema).parquet(folder, recursiveFileLookup=True))
+    busy = busy_parents(spark.read.schema(deliveries.schema).parquet(folder))
     warnings = alerts.source_warnings(deliveries, models.users, models.workspaces, busy)
     alerts.log_warnings(warnings, args.output, args.every).awaitTermination()
     return True

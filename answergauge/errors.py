@@ -15,3 +15,7 @@ class MissingTableError(JobError):
 
 class ConfigurationError(JobError):
     """A required setting is absent."""
+
+
+class ConcurrentWriteError(JobError):
+    """Two jobs published into the same folder at once. The later one published nothing."""

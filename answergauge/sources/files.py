@@ -6,6 +6,8 @@ from itertools import batched
 
 from pyspark.sql import SparkSession
 
+from answergauge.errors import ConcurrentWriteError
+
 PIECES_PER_WRITE = 10_000
 
 
@@ -48,7 +50,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str], *, replace: bool) -> None:
     """Stream text into a hidden file and rename it, so readers see all of it or none.
 
-    Without ``replace`` the rename fails if the file exists, also if another writer just made it.
+    Without ``replace`` it is an error if the file exists by then.
     """
     folder, _, name = path.rpartition("/")
     file_system, draft = _locate(spark, f"{folder or '.'}/.{name}.{uuid.uuid4().hex}")
@@ -60,10 +62,14 @@ def write_text(spark: SparkSession, path: str, pieces: Iterable[str], *, replace
         stream.close()
 
     hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, hadoop.Path(path), options)
+    target = hadoop.Path(path)
+    is_taken = file_system.exists(target)
+    if is_taken and replace:
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, options)
+    elif is_taken or not file_system.rename(draft, target):
+        raise ConcurrentWriteError(f"another job has written {path} meanwhile")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -48,10 +48,15 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> Tables:
     return per_source(lambda source: read_table(spark, data_dir, f"incoming_{source}"))
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file, or folder of files, that holds an input table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with exactly its declared columns and types. One that lacks a column is refused."""
     declared = TABLE_COLUMNS[name]
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(table_path(data_dir, name))
     missing = [column for column in declared if column not in table.columns]
     if missing:
         raise MissingColumnError(f"{name} lacks the declared columns: {', '.join(missing)}")
@@ -61,7 +66,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def snapshot_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """Text that changes when a file of the snapshot does. Only the listing is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    snapshot_files = listing.load([f"{data_dir}/raw_{source}.parquet" for source in SOURCES])
+    snapshot_files = listing.load([table_path(data_dir, f"raw_{source}") for source in SOURCES])
     digest = "count(*) || ':' || bit_xor(xxhash64(path, length, modificationTime))"
     return snapshot_files.selectExpr(digest).collect()[0][0]
 

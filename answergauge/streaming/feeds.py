@@ -6,28 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.sources.schemas import TABLE_COLUMNS, ddl
 from answergauge.sources.scratch import new_folder
-from answergauge.sources.tables import read_table
+from answergauge.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared columns."""
-    reader = spark.readStream.schema(ddl(TABLE_COLUMNS[table])).option("recursiveFileLookup", True)
+    columns = TABLE_COLUMNS[table]
+    reader = spark.readStream.schema(ddl(columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).selectExpr(*columns)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table, without free text, as a stream of about ``batches`` micro-batches.
 
-    Neighbouring rows are dealt to different batches, so versions of a record arrive out of order
-    and ratings come before their answers, as they can in a live feed.
+    A micro-batch takes whole files, so a table of too few is first dealt out into more.
     """
-    folder = new_folder(spark, "feed")
+    folder = table_path(data_dir, table)
     rows = read_table(spark, data_dir, table).drop("free_text")
-    dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {batches} as hand")
-    dealt.write.parquet(folder, partitionBy="hand")
-    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table, math.ceil(file_count / batches)).select(*rows.columns)
+    if len(rows.inputFiles()) < batches:
+        folder = new_folder(spark, "feed")
+        dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {batches} as hand")
+        dealt.write.parquet(folder, partitionBy="hand")
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).drop("free_text")

@@ -2,9 +2,8 @@ import json
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from answergauge.errors import ConfigurationError, MissingColumnError, MissingTableError
+from answergauge.errors import ConcurrentWriteError, ConfigurationError, MissingColumnError, MissingTableError
 from answergauge.sources.receipts import read_receipt, write_receipt
 from answergauge.sources.scratch import materialize, shared_folder
 from answergauge.sources.store import Store, publish_table
@@ -42,7 +41,7 @@ def test_only_folders_that_no_kept_release_or_running_job_uses_are_superseded(sp
 def test_of_two_concurrent_writers_the_second_fails(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.publish()
-    with pytest.raises(Py4JJavaError, match="already exists"):
+    with pytest.raises(ConcurrentWriteError):
         second.publish()
 
 

@@ -5,10 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from answergauge.cli import MAINTAINED_TABLES, main
 from answergauge.plain_sql import PlainSql
+from answergauge.plans.staging import stage_events
 from answergauge.sources.store import Store
 from answergauge.streaming.alerts import read_warning_log
+from answergauge.streaming.queries import stream_stage_events
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, write_data_dir, write_table
+from tests.support import assert_matches_sql, assert_same_rows, table, write_data_dir, write_table
 
 TABLES = messy_tables(seed=11)
 
@@ -37,7 +39,7 @@ def test_a_batch_that_was_published_but_not_recorded_counts_once(spark, tmp_path
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Store, "publish", publish_and_stop)
         main(command, spark)
-    assert_current({table: rows[::2] for table, rows in TABLES.items()}, "half")
+    assert_current({source: rows[::2] for source, rows in TABLES.items()}, "half")
 
     land(1)
     assert main(command, spark) == 0
@@ -51,3 +53,10 @@ def test_a_restarted_warning_log_gains_only_the_new_deliveries(spark, tmp_path):
         write_table(tmp_path / "events" / f"{half}.parquet", "incoming_events", TABLES["incoming_events"][half::2])
         assert main(command, spark) == 0
     assert_matches_sql(read_warning_log(spark, output), PlainSql().statement("stream_source_warnings"), data)
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, monkeypatch):
+    events = table(spark, "raw_events", TABLES["raw_events"])
+    events.write.parquet(str(tmp_path / "raw_events.parquet"), partitionBy="is_cached")
+    monkeypatch.delattr("answergauge.streaming.feeds.new_folder")
+    assert_same_rows(stream_stage_events(spark, str(tmp_path)), stage_events(events))
