@@ -274,6 +274,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("answergauge").setLevel(logging.INFO)
     try:
         return 0 if args.run(spark or get_spark(), args) else 1
     except (JobError, AnalysisException) as error:

@@ -180,7 +180,6 @@ class CurrentMart(Maintained):
     def __init__(self, store: Store, name: str):
         dimensions = ["workspaces"] if name == "workspace_health" else []
         super().__init__(store, name, ("events", "feedback", *dimensions))
-        self.name = name
         self.facts = EventFacts(store)
         self.workspaces = StagedSource(store, "workspaces")
 

@@ -57,7 +57,7 @@ def risk_by_anchor_week(weekly: DataFrame, workspaces: DataFrame, weeks: Sequenc
     Events are read once however many weeks there are: each tally row is handed to the at most
     eight windows that contain it. The platform totals that are broadcast are one row per week.
     """
-    anchors = F.lit(list(weeks)).cast("array<date>")
+    anchors = F.lit([week.isoformat() for week in weeks]).cast("array<date>")
     in_windows = (
         weekly.selectExpr("*", f"explode(sequence({PREVIOUS_START}, 0, 7)) as days_from_anchor")
         .withColumn(ANCHOR, F.expr("date_sub(week_start, days_from_anchor)"))

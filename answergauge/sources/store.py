@@ -12,6 +12,7 @@ older release; :meth:`Store.superseded_folders` tells an operator what may go.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -25,6 +26,8 @@ from answergauge.sources import files
 from answergauge.sources.scratch import new_folder
 from answergauge.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 
 class Store:
     """The latest release under ``root``, plus whatever this object has written since.
@@ -111,6 +114,7 @@ class Store:
         path = f"{self.root}/releases/{release_no:09d}.json"
         files.write_text(self.spark, path, [json.dumps(release)], replace=False)
         self.release_no = release_no
+        log.info("published release %d under %s", release_no, self.root)
 
     def superseded_folders(self, keep: int) -> list[str]:
         """The folders that were written before the latest ``keep`` releases and that none of them uses."""

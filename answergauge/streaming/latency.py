@@ -60,7 +60,8 @@ class HourlyLatency(Maintained):
         )
         if RESPONSES not in self.store:
             return dated.distinct()
-        weeks = [row[0] for row in dated.select("week_start").distinct().collect()]
-        seen = key_filter(dated, columns)(self.store.read(RESPONSES).where(F.col("week_start").isin(weeks)))
+        week_no = F.unix_date("week_start")
+        weeks = [row[0] for row in dated.select(week_no).distinct().collect()]
+        seen = key_filter(dated, columns)(self.store.read(RESPONSES).where(week_no.isin(weeks)))
         copies = stack([dated, seen.selectExpr("*", "true as is_seen")]).groupBy(*dated.columns)
         return copies.agg(F.expr("count(is_seen) as times_seen")).where("times_seen = 0").drop("times_seen")

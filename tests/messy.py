@@ -12,8 +12,8 @@ MODULES = ["civile", " Civil ", f"PENALE{NO_BREAK}", "penale", "lavoro", "lavoro
 REASONS = ["wrong_answer", " Hallucination", "hallucination", "slow", NO_BREAK, "", "odd", "<null>", None, None]
 LATENCIES = [-1, 0, 5000, 5001, 900_000, 2**33, LARGEST, None]
 COMMENTS = ["wrong deadline quoted", "Far too SLOW today", "遅すぎる", "🙂", " ", "", None, None]
-# The first of these does not exist in New York, and the last is the last instant of a week.
-AWKWARD_TIMES = [datetime(2025, 3, 9, 2, 30), at(-49), at(-21), datetime(2025, 3, 2, 23, 59, 59, 999_999)]
+# A time that does not exist in New York, the edges of weeks and periods, and a placeholder for "unknown".
+AWKWARD_TIMES = [datetime(2025, 3, 9, 2, 30), at(-49), at(-21), datetime(2025, 3, 2, 23, 59, 59, 999_999), datetime.min]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:

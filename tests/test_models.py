@@ -89,6 +89,12 @@ def test_a_chosen_anchor_ignores_an_event_from_the_future(spark):
     assert_same_rows(weeks.select("week_start", "is_calendar_complete_week"), [(at(0).date(), True)])
 
 
+def test_no_earlier_week_stands_in_for_an_unrated_latest_week(spark):
+    raw = snapshot(spark, events=[event("rated", created_at=at(-7)), event("new")], feedback=[rating("f", "rated")])
+    (headline,) = answers.headline_metrics(Models(raw).marts["quality_weekly"]).collect()
+    assert (headline.quality_score, headline.score_change, headline.feedback_coverage) == (None, None, 0.0)
+
+
 def test_an_empty_list_selects_no_workspace(spark, small_dir):
     health = Models.of(spark, small_dir).marts["workspace_health"]
     selections = {"none": answers.Selection(plan=[]), "pro": answers.Selection(plan=["pro"])}
