@@ -97,12 +97,12 @@ class StagedSource(Maintained):
 
 
 class EventFacts(Maintained):
-    """Staged events with their feedback counts, stored by week. No free text is stored."""
+    """Staged events with their feedback counts. No free text is stored."""
 
-    def __init__(self, store: Store, name: str = "event_facts"):
+    def __init__(self, store: Store, name: str = "event_facts", partition_by: str | None = None):
         super().__init__(store, name, ("events", "feedback"))
         self.ratings = StagedSource(store, "feedback")
-        self.rows = KeyedTable(store, name, "event_id", partition_by="week_start")
+        self.rows = KeyedTable(store, name, "event_id", partition_by)
 
     def start(self, raw: Tables) -> None:
         self.ratings.start({"feedback": raw["feedback"].drop("free_text")})
@@ -140,10 +140,10 @@ class EventFacts(Maintained):
 
 
 class EnrichedEvents(EventFacts):
-    """The event-level table. Old events follow changes of their user and workspace."""
+    """The event-level table, stored by week. Old events follow changes of their user and workspace."""
 
     def __init__(self, store: Store):
-        super().__init__(store, "enrich_events")
+        super().__init__(store, "enrich_events", partition_by="week_start")
         self.sources = SOURCES
         self.dimensions = {source: StagedSource(store, source) for source in DIMENSIONS}
 

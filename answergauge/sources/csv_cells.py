@@ -8,8 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-_QUOTED = '"(?:[^"]++|"")*+"'
-_WELL_QUOTED_RECORD = rf'^(?:,(?:{_QUOTED}|[^,"]*+))*+\z'
+from answergauge.sources.csv_records import CELL, QUOTED_CELL
+
+_WELL_QUOTED_RECORD = rf"^(?:,{CELL})*+\z"
 
 # The forms that a cell of each type may take.
 _INTEGER = r"-?[0-9]+(\.0)?"
@@ -54,7 +55,7 @@ def parse_records(records: DataFrame, headers: DataFrame, columns: Mapping[str,
 
 def _cells(record: str) -> str:
     """SQL for the cells of a record, still quoted. Most records have no quote and need no pattern."""
-    quoted = f"regexp_extract_all(',' || {record}, r',({_QUOTED}|[^,]*+)')"
+    quoted = f"regexp_extract_all(',' || {record}, r',({QUOTED_CELL}|[^,]*+)')"
     return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 

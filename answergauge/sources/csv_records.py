@@ -22,11 +22,19 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A file's source is the start of its relative path: events/march.csv, or raw_events_2025.csv.
 SOURCE_OF_PATH = rf"^(?:raw_)?({'|'.join(SOURCES)})[/._-]"
 
-# What each line adds to the running counts of its file.
+# The forms of a cell, and of the first and the last line of a record that spans lines.
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+QUOTED_CELL = f'"{_INSIDE_QUOTES}"'
+CELL = f'(?:{QUOTED_CELL}|[^,"]*+)'
+_OPENS_OR_CLOSES = rf'^(?:(?:{CELL},)*+"{_INSIDE_QUOTES}|{_INSIDE_QUOTES}"(?:,{CELL})*+\r?)\z'
+
+# What each line adds to the running counts of its file. A stray quote in mid-cell switches nothing.
 _LINE_COUNTS = {
     "lines": "1",
     "filled_lines": r"int(line not in ('', '\r'))",
-    "quote_switches": """(octet_length(line) - octet_length(replace(line, '"'))) % 2""",
+    "quote_switches": f"""int(
+        (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 and line rlike r'{_OPENS_OR_CLOSES}'
+    )""",
 }
 
 

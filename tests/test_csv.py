@@ -170,6 +170,11 @@ def test_layouts_may_differ_and_bad_records_are_set_aside_with_their_place(spark
     assert_same_rows(outcomes, [(0, 1, 0), (1, 1, 3), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
 
 
+def test_stray_quotes_spoil_only_their_own_records(spark):
+    _, store = load(spark, ("users", 'user_id,role\nu1,5" disk\nu2,"two\nlines"\nu3,plain\nu4,3" disk\n'))
+    assert_same_rows(loaded_tables(store)["users"].select("user_id", "role"), [("u2", "two\nlines"), ("u3", "plain")])
+
+
 def test_a_folder_round_trips_when_its_files_are_cut_into_many_blocks(spark, configure, tmp_path):
     # Made-up comments of nothing but awkward characters, and one very long one.
     draw = random.Random(4)
