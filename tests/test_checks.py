@@ -5,15 +5,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from answergauge.jobs.build import build_summary, refresh
+from answergauge.plain_sql import PlainSql
 from answergauge.plans.models import Models
-from answergauge.quality.checks import run_checks, violations
+from answergauge.quality.checks import as_report, run_checks, violations
 from answergauge.quality.queries import quarantine_deliveries
 from answergauge.quality.rules import RULES
 from answergauge.sources.schemas import SOURCES
 from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
-from answergauge.sources.tables import read_deliveries
-from tests.support import assert_same_rows, at, event, rating, snapshot
+from answergauge.sources.tables import read_deliveries, read_snapshot
+from tests.messy import messy_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, event, rating, snapshot, write_data_dir
 
 # The model, the column and its wrong value, then the check that must notice and in how many rows.
 FAULTS = [
@@ -61,6 +64,18 @@ def test_a_fault_is_listed_and_counted(healthy, model, column, value, check, cou
     assert [row.violation_count for row in report if row.status == "error"] == [count]
 
 
+def test_counting_multiplied_events_gives_what_producing_them_would(spark, tmp_path):
+    tables = messy_tables(seed=5)
+    for source in ("users", "workspaces"):
+        tables[f"raw_{source}"] += tables[f"incoming_{source}"]
+    data_dir = write_data_dir(tmp_path, **tables)
+    store = Store(spark)
+    build = refresh(read_snapshot(spark, data_dir), store)
+    results = {"check_report": as_report(spark, build.checks), "build_marts": build_summary(build, store)}
+    for name, result in (results | build.models.marts).items():
+        assert_matches_sql(result, PlainSql().statement(name), data_dir)
+
+
 def test_every_delivery_is_either_accepted_or_quarantined_even_after_a_rerun(spark, messy_dir, tmp_path):
     for _ in range(2):
         quarantine_deliveries(spark, messy_dir, str(tmp_path))
