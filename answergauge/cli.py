@@ -62,6 +62,7 @@ OPTIONS = {
     "--save": {"help": "new folder for the whole result as Parquet"},
     "--table": {"choices": list(MAINTAINED_TABLES)},
     "--name": {"help": "leave out to list the names"},
+    "--statement": {"help": "a query that names models, such as enrich_events or quality_weekly"},
     "--list": {"choices": CHECKS, "metavar": "CHECK", "help": "also show this check's violations"},
     "--anchor-date": {"type": date.fromisoformat, "help": "last day reported; default: of the latest event"},
     "--week": {"type": date.fromisoformat, "action": "append", "help": "Monday of an anchor week"},
@@ -210,6 +211,16 @@ def run_query(spark: SparkSession, args: Namespace) -> bool:
     return _show(_saved(query(spark, args.data, **options), args.save))
 
 
+def run_sql(spark: SparkSession, args: Namespace) -> bool:
+    """Run Spark SQL over the staged and enriched models of a data folder, and over published marts."""
+    if args.data:
+        Models.of(spark, args.data).register_views()
+    if args.marts:
+        for name, mart in validate.read_marts(Store(spark, args.marts)).items():
+            mart.createOrReplaceTempView(name)
+    return _show(_saved(spark.sql(args.statement), args.save))
+
+
 def run_show(spark: SparkSession, args: Namespace) -> bool:
     """Show a published table."""
     store = Store(spark, args.store)
@@ -246,6 +257,7 @@ COMMANDS = {
     "stream": (run_stream, ["--table", "--feeds", "--output"], ["--data", *_PACE]),
     "stream-warnings": (run_stream_warnings, ["--feeds", "--data", "--output"], _PACE),
     "query": (run_query, [], ["--name", "--data", "--output", "--save"]),
+    "sql": (run_sql, ["--statement"], ["--data", "--marts", "--save"]),
     "show": (run_show, ["--store"], ["--name", "--save"]),
     "superseded": (run_superseded, ["--store"], ["--keep"]),
 }

@@ -128,7 +128,28 @@ def test_a_backfill_replaces_only_its_own_weeks(spark, run, tmp_path):
 def test_any_query_can_be_run_saved_and_shown(spark, run, tmp_path, capsys):
     data, output = data_dir(tmp_path / "data"), tmp_path / "out"
     assert run("query", "--name", "merge_feedback", "--data", data, "--output", output) == 0
+    assert run("update", "--table", "stage_feedback", "--data", data, "--output", output) == 0
     assert run("show", "--store", output, "--name", "stage_feedback", "--save", tmp_path / "copy") == 0
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 5
     assert run("query") == 0 and "north_star: " in capsys.readouterr().out
     assert run("query", "--name", "south_star", "--data", data) == 2
+
+
+def test_from_a_folder_of_exports_to_extracts_and_own_sql(spark, run, tmp_path):
+    exports = {
+        "raw_events.csv": "event_id,user_id,module_tag,response_latency_ms,created_at\ne1,u1,Civil,9000,2025-03-24",
+        "raw_feedback.csv": "feedback_id,event_id,thumbs\nf1,e1,1.0\nf2,e1,down",
+        "raw_users.csv": "user_id,workspace_id\nu1,w1",
+    }
+    (tmp_path / "csv").mkdir()
+    for name, content in exports.items():
+        (tmp_path / "csv" / name).write_text(content)
+    assert run("load", "--files", tmp_path / "csv", "--output", tmp_path / "raw") == 0
+    assert run("build-from-files", "--files", tmp_path / "csv", "--output", tmp_path) == 0
+    assert Store(spark, str(tmp_path / "raw")).read("rejected_feedback").first().problem == "unreadable thumbs"
+
+    marts, statement = ("--marts", tmp_path / "marts"), "select module_tag, event_count from module_weekly"
+    assert run("extracts", *marts, "--output", tmp_path / "extracts") == 0
+    assert Store(spark, str(tmp_path / "extracts")).read("north_star").first().quality_score == 80
+    assert run("sql", *marts, "--statement", statement, "--save", tmp_path / "answer") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("civile", 1)])
