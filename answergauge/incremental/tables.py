@@ -17,7 +17,14 @@ from answergauge.operators.joins import stack
 from answergauge.operators.narrowing import key_filter
 from answergauge.plans import marts, staging
 from answergauge.plans.deliveries import DIMENSIONS, arrival_order
-from answergauge.plans.enrichment import attach_context, attach_feedback, busy_parents, feedback_by_event
+from answergauge.plans.enrichment import (
+    attach_context,
+    attach_feedback,
+    busy_parents,
+    feedback_by_event,
+    user_context,
+    workspace_context,
+)
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
 from answergauge.plans.tallies import COPIES, roll_up
 from answergauge.session import in_parallel
@@ -156,14 +163,19 @@ class EnrichedEvents(EventFacts):
 
     def apply(self, batch: Tables) -> DataFrame:
         """A batch may leave out a dimension that has not changed."""
-        delivered = [source for source in DIMENSIONS if source in batch]
-        changes = in_parallel(*[partial(self.dimensions[source].apply, batch) for source in delivered])
-        affected = [
-            self.rows.revisions().join(changed, SOURCE_KEYS[source], "left_semi")
-            for source, changed in zip(delivered, changes)
-        ]
+        affected = in_parallel(*[partial(self._change, source, batch) for source in DIMENSIONS if source in batch])
         return self.restate(batch, *affected)[1]
 
+    def _change(self, source: str, batch: Tables) -> DataFrame:
+        """Apply a dimension's deliveries, and return the events that now show outdated values of it."""
+        context = user_context if source == "users" else workspace_context
+        current = context(self.dimensions[source].apply(batch))
+        key, *columns = current.columns
+        values = f"struct({', '.join(columns)})"
+        is_outdated = F.expr(f"{key} = _key and not {values} <=> _values")
+        delivered = current.selectExpr(f"{key} as _key", f"{values} as _values")
+        return self.rows.revisions().join(delivered, is_outdated, "left_semi")
+
     def _derive(self, events: DataFrame, counts: DataFrame) -> DataFrame:
         users, workspaces = (dimension.read() for dimension in self.dimensions.values())
         busy = self.store.notes["busy_parents"]

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.sources.scratch import materialize
+
 # The most that is ever broadcast: this many key hashes, or a Bloom filter of this many 64-bit words.
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_BLOOM_WORDS = 8_000_000
@@ -28,6 +30,8 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Narrowing:
     if count <= MAX_BROADCAST_KEYS:
         return lambda rows: rows.join(F.broadcast(hashes), is_wanted, "left_semi")
 
+    # As a stored table, rather than an aggregate, the hashes let adaptive execution split a hot key of the join.
+    hashes = materialize(hashes.distinct())
     words = min(count // KEYS_PER_BLOOM_WORD + 1, MAX_BLOOM_WORDS)
     bloom = hashes.groupBy(F.expr(f"pmod(_wanted, {words}) as _word")).agg(
         F.expr(f"bit_or({_three_bits('_wanted')}) as _bits")
@@ -36,7 +40,7 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Narrowing:
 
     def narrow(rows: DataFrame) -> DataFrame:
         candidates = rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
-        return candidates.join(hashes.distinct(), is_wanted, "left_semi")
+        return candidates.join(hashes, is_wanted, "left_semi")
 
     return narrow
 

@@ -54,27 +54,33 @@ def attach_workspace(events: DataFrame, workspaces: DataFrame, busy: BusyKeys =
     return salted_lookup(events, firms, "workspace_id", "event_id", busy)
 
 
-def attach_context(
-    events: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()
-) -> DataFrame:
-    """Add user and workspace context, and flag broken links and impossible times."""
-    accounts = users.selectExpr(
+def user_context(users: DataFrame) -> DataFrame:
+    """What each staged user adds to their events."""
+    return users.selectExpr(
         "user_id",
         "user_role",
         "created_at as user_created_at",
         "is_deleted as is_deleted_user",
-        "true as has_user",
+        "false as is_missing_user",
     )
-    firms = workspaces.selectExpr("workspace_id", *WORKSPACE_CONTEXT, "true as has_workspace")
-    joined = salted_lookup(events, accounts, "user_id", "event_id", busy)
-    joined = salted_lookup(joined, firms, "workspace_id", "event_id", busy)
+
+
+def workspace_context(workspaces: DataFrame) -> DataFrame:
+    """What each staged workspace adds to its events."""
+    return workspaces.selectExpr("workspace_id", *WORKSPACE_CONTEXT, "false as is_missing_workspace")
+
+
+def attach_context(events: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()) -> DataFrame:
+    """Add user and workspace context, and flag broken links and impossible times."""
+    joined = salted_lookup(events, user_context(users), "user_id", "event_id", busy)
+    joined = salted_lookup(joined, workspace_context(workspaces), "workspace_id", "event_id", busy)
     return joined.selectExpr(
         *events.columns,
         "user_role",
         "user_created_at",
         "is_deleted_user",
         *WORKSPACE_CONTEXT,
-        "has_user is null as is_missing_user",
-        "has_workspace is null as is_missing_workspace",
+        "coalesce(is_missing_user, true) as is_missing_user",
+        "coalesce(is_missing_workspace, true) as is_missing_workspace",
         *[f"{rule} as {name}" for name, rule in TIMING_FLAGS.items()],
     )

@@ -109,6 +109,9 @@ def test_enriched_events_follow_moved_feedback_moved_events_and_changed_users(sp
     assert list(tmp_path.glob("enrich_events_*/*/week_start=2025-03-31"))
     assert not any("free_text" in enriched.store.read(name).columns for name in enriched.store.names())
 
+    sent_again = table(spark, "incoming_users", [delivered(2, 2, user("u1", role=" Partner"))])
+    assert enriched.apply({**snapshot(spark), "users": sent_again}).isEmpty()
+
 
 def test_a_mart_starts_without_an_anchor_and_loses_emptied_and_expired_groups(spark):
     mart = CurrentMart(Store(spark), "module_weekly")

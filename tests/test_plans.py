@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from answergauge.operators import narrowing
 from answergauge.operators.joins import orphans
 from answergauge.plans.models import Models
 from answergauge.reports import answers
@@ -40,7 +41,7 @@ def test_ranking_all_workspaces_needs_no_single_partition(spark, medium_dir, as_
     assert ranked.selectExpr("spark_partition_id()").distinct().count() > 8
 
 
-def test_hot_keys_that_no_sample_foresaw_are_still_split(spark, medium_dir, as_if_large):
+def test_hot_keys_that_no_sample_foresaw_are_still_split(spark, medium_dir, as_if_large, monkeypatch):
     models = Models.of(spark, medium_dir)
     skewed = spark.range(30_000, numPartitions=8).selectExpr(
         "sha(string(id)) as event_id",
@@ -51,3 +52,5 @@ def test_hot_keys_that_no_sample_foresaw_are_still_split(spark, medium_dir, as_i
     )
     assert executed_plan(models.with_context(skewed)).count("SortMergeJoin(skew=true)") == 2
     assert "skew=true" in executed_plan(orphans(skewed, models.workspaces, "workspace_id"))
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", 0)
+    assert "skew=true" in executed_plan(narrowing.key_filter(skewed, ["user_id"])(skewed))
