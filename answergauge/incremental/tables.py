@@ -29,6 +29,7 @@ from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
 from answergauge.plans.tallies import COPIES, roll_up
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import DELIVERY_COLUMNS, SOURCE_KEYS, SOURCES
+from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables
 
@@ -167,14 +168,12 @@ class EnrichedEvents(EventFacts):
         return self.restate(batch, *affected)[1]
 
     def _change(self, source: str, batch: Tables) -> DataFrame:
-        """Apply a dimension's deliveries, and return the events that now show outdated values of it."""
+        """Apply a dimension's deliveries, and return the events of the records that really changed."""
+        dimension = self.dimensions[source]
         context = user_context if source == "users" else workspace_context
-        current = context(self.dimensions[source].apply(batch))
-        key, *columns = current.columns
-        values = f"struct({', '.join(columns)})"
-        is_outdated = F.expr(f"{key} = _key and not {values} <=> _values")
-        delivered = current.selectExpr(f"{key} as _key", f"{values} as _values")
-        return self.rows.revisions().join(delivered, is_outdated, "left_semi")
+        before = context(dimension.read())
+        changed = checkpoint(context(dimension.apply(batch)).subtract(before))
+        return key_filter(changed, [SOURCE_KEYS[source]])(self.rows.revisions())
 
     def _derive(self, events: DataFrame, counts: DataFrame) -> DataFrame:
         users, workspaces = (dimension.read() for dimension in self.dimensions.values())

@@ -29,9 +29,8 @@ def exact_percentiles(
     """Roll a histogram up to ``keys``, with linearly interpolated percentiles of ``value``.
 
     ``histogram`` has one row per key and value. Values are non-negative integers; a null value
-    is left out of the percentiles. Its other columns, ``frequency`` included, are summed, except
-    that the largest value is kept of ``maxima``.
-    ``fractions`` maps each output column to its fraction, such as ``{"p95": 0.95}``.
+    is left out of the percentiles. ``fractions`` names the output columns, as in ``{"p95": 0.95}``.
+    Of the columns in ``maxima`` the largest value is kept. All others, ``frequency`` too, are summed.
     """
     histogram = checkpoint(histogram)
     others = [name for name in histogram.columns if name not in (*keys, value)]
