@@ -29,11 +29,11 @@ from answergauge.plans.models import HistoryModels, Models, WindowModels
 from answergauge.quality import checks, profile
 from answergauge.quality.rules import CHECKS
 from answergauge.reports.answers import north_star
+from answergauge.scratch import checkpoint
 from answergauge.session import get_spark
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.receipts import read_receipt, write_receipt
 from answergauge.sources.schemas import SOURCES
-from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_deliveries, read_snapshot
 from answergauge.streaming import alerts

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.frames import stack
 from answergauge.functions.text import sql_list
 from answergauge.incremental.tables import Maintained
-from answergauge.operators.joins import stack
 from answergauge.plans.deliveries import IS_FUTURE_DATED, without_future_events
 from answergauge.session import in_parallel
 from answergauge.sources.store import Store
@@ -83,10 +83,7 @@ def _set_aside_future_events(deliveries: DataFrame, store: Store) -> None:
 
 
 def _batches(incoming: Tables, sources: Sequence[str], runs: list[list[str]]) -> list[Tables]:
-    """Each run's deliveries as tables of their own, from one pass over each source.
-
-    Spark then knows a batch's true size, and broadcasts its keys only if they are small.
-    """
+    """Each run's deliveries as tables of their own, so that no run has to scan those of the others."""
     inbox = Store(incoming[sources[0]].sparkSession)
 
     def split(source: str) -> None:

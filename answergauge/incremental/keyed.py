@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.frames import stack
 from answergauge.operators.dedup import keep_first
-from answergauge.operators.joins import join_null_safe, stack
+from answergauge.operators.joins import join_null_safe
 from answergauge.operators.narrowing import Narrowing, key_filter
 from answergauge.sources.store import Store
 

@@ -8,9 +8,9 @@ changes up gives every version at once, from one pass over the data.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from answergauge.frames import literal_table, stack
 from answergauge.functions.times import week_start
 from answergauge.operators.dedup import keep_first
-from answergauge.operators.joins import stack
 from answergauge.plans.deliveries import without_future_events
 from answergauge.plans.enrichment import FEEDBACK_COUNTS
 from answergauge.plans.marts import with_quality_score
@@ -18,7 +18,7 @@ from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
 from answergauge.plans.staging import clean_events, clean_feedback, version_order
 from answergauge.plans.tallies import MEASURES, roll_up
 from answergauge.sources.schemas import DELIVERY_COLUMNS, SOURCE_KEYS
-from answergauge.sources.tables import Tables, literal_table
+from answergauge.sources.tables import Tables
 
 _EVENT_COUNTS = ("event_count", "valid_latency_count", "latency_slo_event_count")
 _VOTE_COUNTS = ("valid_feedback_count", "positive_feedback_count", "critical_issue_count")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.errors import ConfigurationError
+from answergauge.frames import stack
 from answergauge.incremental.keyed import KeyedTable
-from answergauge.operators.joins import stack
 from answergauge.operators.narrowing import key_filter
 from answergauge.plans import marts, staging
 from answergauge.plans.deliveries import DIMENSIONS, arrival_order
@@ -27,9 +27,9 @@ from answergauge.plans.enrichment import (
 )
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
 from answergauge.plans.tallies import COPIES, roll_up
+from answergauge.scratch import checkpoint
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import DELIVERY_COLUMNS, SOURCE_KEYS, SOURCES
-from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables
 

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answergauge.frames import literal_table
 from answergauge.jobs import validate
 from answergauge.jobs.build import build_marts
 from answergauge.jobs.recompute import recompute_marts
@@ -21,7 +22,7 @@ from answergauge.quality import profile
 from answergauge.sources import files
 from answergauge.sources.receipts import read_receipt, write_receipt
 from answergauge.sources.store import Store
-from answergauge.sources.tables import literal_table, read_snapshot, snapshot_fingerprint
+from answergauge.sources.tables import read_snapshot, snapshot_fingerprint
 
 STAGES = ("profile", "build", "validate", "check_receipts")
 REPORT_SCHEMA = "stage string, position int, status string, finding_count bigint"

@@ -14,7 +14,7 @@ from answergauge.plans.models import Models
 from answergauge.plans.periods import PREVIOUS_START, RECENT_START, ReportingWindow
 from answergauge.plans.staging import stage_events
 from answergauge.plans.tallies import side_by_side
-from answergauge.sources.scratch import checkpoint
+from answergauge.scratch import checkpoint
 from answergauge.sources.store import Store
 
 ANCHOR = "anchor_week_start"

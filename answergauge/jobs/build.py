@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.frames import literal_table, stack
 from answergauge.jobs.load import load_files, loaded_tables
-from answergauge.operators.joins import stack
 from answergauge.plans.marts import MARTS
 from answergauge.plans.models import MODEL_LAYERS, HistoryModels
 from answergauge.plans.tallies import COPIES
@@ -18,7 +18,7 @@ from answergauge.quality.checks import CheckResult, run_checks
 from answergauge.sources import files
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.store import Store
-from answergauge.sources.tables import Tables, literal_table
+from answergauge.sources.tables import Tables
 
 CHECK_REPORT_FILE = "latest_check_report.json"
 

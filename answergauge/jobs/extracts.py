@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from answergauge.frames import literal_table
 from answergauge.jobs.validate import read_marts
 from answergauge.reports import answers
 from answergauge.session import in_parallel
 from answergauge.sources.store import Store
-from answergauge.sources.tables import literal_table
 
 # Each extract, the mart it is made from, and how.
 EXTRACTS = {

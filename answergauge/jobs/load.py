@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.frames import stack
 from answergauge.functions.text import sql_list
-from answergauge.operators.joins import stack
 from answergauge.session import in_parallel
 from answergauge.sources.csv_cells import parse_records
 from answergauge.sources.csv_records import CsvFiles

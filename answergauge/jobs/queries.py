@@ -16,10 +16,10 @@ from answergauge.jobs.recompute import recompute_marts
 from answergauge.plans.deliveries import appended, next_snapshot, without_future_events
 from answergauge.plans.models import HistoryModels, Models, WindowModels
 from answergauge.quality import checks, profile
+from answergauge.scratch import new_folder
 from answergauge.session import in_parallel
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.receipts import read_receipt, write_receipt
-from answergauge.sources.scratch import new_folder
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables, read_deliveries, read_snapshot, read_table
 

@@ -19,7 +19,7 @@ from answergauge.definitions import (
     RISK_WEIGHTS,
     SLO_MS,
 )
-from answergauge.sources.scratch import materialize
+from answergauge.scratch import materialize
 from answergauge.sources.tables import Tables
 
 

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from answergauge.definitions import QUALITY_WEIGHTS
+from answergauge.frames import stack
 from answergauge.jobs.recompute import Recomputation
 from answergauge.operators.compare import differences
-from answergauge.operators.joins import join_null_safe, stack
+from answergauge.operators.joins import join_null_safe
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import ReportingWindow
 from answergauge.reports.answers import top_risk_signals
 from answergauge.reports.comparisons import compare_periods
+from answergauge.scratch import checkpoint
 from answergauge.session import in_parallel
 from answergauge.sources.receipts import path_columns, write_receipt
-from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables
 

@@ -18,7 +18,7 @@ from answergauge.functions.text import sql_list
 from answergauge.operators.dedup import keep_first
 from answergauge.operators.joins import join_summary
 from answergauge.plans.periods import RECENT_START, ReportingWindow
-from answergauge.sources.scratch import materialize
+from answergauge.scratch import materialize
 
 # A word is a run of letters; in scripts that are written without spaces, a single character.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
@@ -47,16 +47,20 @@ def fit_reason_tagger(training: DataFrame) -> PipelineModel | None:
     Words are hashed, so the stored model holds no vocabulary and needs no language.
     """
     indexer = StringIndexer(inputCol="reason_tag", outputCol="label", stringOrderType="alphabetAsc")
-    tags = indexer.fit(training)
-    if not tags.labels:
-        return None
-    stages = [
-        RegexTokenizer(inputCol="comment", outputCol="words", pattern=WORD, gaps=False, toLowercase=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="suggested_tag", labels=tags.labels),
-    ]
-    return Pipeline(stages=stages).fit(tags.transform(training))
+    training.persist()
+    try:
+        tags = indexer.fit(training)
+        if not tags.labels:
+            return None
+        stages = [
+            RegexTokenizer(inputCol="comment", outputCol="words", pattern=WORD, gaps=False, toLowercase=False),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
+            NaiveBayes(modelType="complement"),
+            IndexToString(inputCol="prediction", outputCol="suggested_tag", labels=tags.labels),
+        ]
+        return Pipeline(stages=stages).fit(tags.transform(training))
+    finally:
+        training.unpersist()
 
 
 def suggest_reasons(comments: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.operators.percentiles import exact_percentiles
-from answergauge.sources.scratch import checkpoint
+from answergauge.scratch import checkpoint
 
 # A cached answer is not generated, so neither its length nor its retrieval takes time.
 _GENERATED = "int(is_cached is not true)"

@@ -13,7 +13,7 @@ from answergauge.definitions import SLO_MS
 from answergauge.errors import JobError
 from answergauge.operators.joins import join_summary
 from answergauge.plans.tallies import roll_up, tally
-from answergauge.sources.scratch import checkpoint, materialize
+from answergauge.scratch import checkpoint, materialize
 
 TRAITS = {
     "module_level": "module_tag",

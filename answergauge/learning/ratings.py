@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.definitions import SLO_MS
-from answergauge.sources.scratch import checkpoint
+from answergauge.scratch import checkpoint
 
 # Length in half-octaves around 360 tokens. Its square lets very short and very long answers
 # both fare badly.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.plans.tallies import tally
-from answergauge.sources.scratch import checkpoint
+from answergauge.scratch import checkpoint
 
 PRIOR_LIMITS = (0.01, 1000.0)
 

@@ -1,17 +1,11 @@
-"""Join and union shapes that recur in the jobs."""
+"""Join shapes that recur in the jobs."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.sources.scratch import checkpoint
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+from answergauge.scratch import checkpoint
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.sources.scratch import materialize
+from answergauge.scratch import materialize
 
 # The most that is ever broadcast: this many key hashes, or a Bloom filter of this many 64-bit words.
 MAX_BROADCAST_KEYS = 2_000_000

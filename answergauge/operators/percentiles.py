@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answergauge.operators.joins import join_null_safe
-from answergauge.sources.scratch import checkpoint
+from answergauge.scratch import checkpoint
 
 # Up to this many histogram rows in all, no group can strain a task.
 MAX_DIRECT_ROWS = 500_000

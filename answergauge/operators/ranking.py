@@ -14,9 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answergauge.operators.joins import stack
-from answergauge.sources.scratch import checkpoint
-from answergauge.sources.tables import literal_table
+from answergauge.frames import literal_table, stack
+from answergauge.scratch import checkpoint
 
 # For each running aggregate: within a slice, across slices, and of the two together.
 _RUNNING = {

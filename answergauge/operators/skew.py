@@ -18,7 +18,10 @@ BusyKeys = Sequence[int]
 
 
 def busy_keys(rows: DataFrame, columns: Sequence[str]) -> BusyKeys:
-    """The most frequent values of the columns. ``rows`` should be cheap to read, such as a scan."""
+    """The most frequent values of the columns. ``rows`` should be cheap to read, such as a scan.
+
+    The sample only finds the keys to spread. Every row still takes part in the join.
+    """
     sampled = rows.select(*columns).sample(SAMPLE_FRACTION, seed=0)
     counts = sampled.select(F.explode(F.array(*map(F.hash, columns))).alias("key")).groupBy("key").count()
     busy = counts.where(f"count >= {MIN_BUSY_ROWS * SAMPLE_FRACTION}")

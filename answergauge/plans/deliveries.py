@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.definitions import MAX_HOURS_AHEAD
+from answergauge.frames import stack
 from answergauge.operators.dedup import keep_first
-from answergauge.operators.joins import stack
 from answergauge.sources.schemas import DELIVERY_COLUMNS
 from answergauge.sources.tables import Tables, per_source
 

@@ -9,12 +9,12 @@ keep a ``copies`` column in place of the multiplied rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.operators.joins import stack
+from answergauge.frames import stack
 from answergauge.operators.ranking import with_later_count
 from answergauge.operators.skew import BusyKeys, salted_lookup
 from answergauge.plans.enrichment import TIMING_FLAGS
 from answergauge.plans.tallies import COPIES
-from answergauge.sources.scratch import checkpoint
+from answergauge.scratch import checkpoint
 
 
 def has_repeated_keys(users: DataFrame, workspaces: DataFrame) -> bool:

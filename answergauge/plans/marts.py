@@ -12,7 +12,7 @@ from answergauge.operators.percentiles import exact_percentiles
 from answergauge.plans.enrichment import WORKSPACE_CONTEXT
 from answergauge.plans.periods import ReportingWindow
 from answergauge.plans.tallies import MEASURES, figures, side_by_side, tally
-from answergauge.sources.scratch import checkpoint
+from answergauge.scratch import checkpoint
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,9 @@ from answergauge.operators.skew import BusyKeys
 from answergauge.plans import enrichment, fan_out, marts, staging
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
+from answergauge.scratch import materialize
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import SOURCES
-from answergauge.sources.scratch import materialize
 from answergauge.sources.store import Store
 from answergauge.sources.tables import LazyTables, Tables, read_snapshot
 

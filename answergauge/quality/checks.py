@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answergauge.operators.joins import orphan_groups, orphans, stack
+from answergauge.frames import literal_table, stack
+from answergauge.operators.joins import orphan_groups, orphans
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.rules import RULES, Rule
 from answergauge.session import in_parallel
-from answergauge.sources.tables import Tables, literal_table
+from answergauge.sources.tables import Tables
 
 
 class CheckResult(NamedTuple):

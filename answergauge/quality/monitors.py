@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.frames import stack
 from answergauge.functions.times import microseconds_between
-from answergauge.operators.joins import stack
 from answergauge.operators.narrowing import key_filter
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.skew import busy_keys, salted_lookup

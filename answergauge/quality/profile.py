@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.definitions import MODULES, TIMEOUT_MS
+from answergauge.frames import stack
 from answergauge.functions.text import sql_list
 from answergauge.functions.times import iso_utc
 from answergauge.operators.dedup import keep_first, newest_first
-from answergauge.operators.joins import orphan_groups, stack
+from answergauge.operators.joins import orphan_groups
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.ranking import with_position
 from answergauge.plans.enrichment import attach_context
 from answergauge.plans.models import HistoryModels, Models
 from answergauge.plans.staging import latest_versions
+from answergauge.scratch import checkpoint
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import SOURCE_KEYS, SOURCES
-from answergauge.sources.scratch import checkpoint
 from answergauge.sources.tables import Tables
 
 RECEIPT_LEVELS = ("section", "metric")

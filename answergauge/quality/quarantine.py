@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.definitions import COUNTRIES, MODULES
-from answergauge.operators.joins import stack
+from answergauge.frames import stack
 from answergauge.operators.skew import busy_keys, salted_lookup
 from answergauge.plans.deliveries import IS_FUTURE_DATED
 from answergauge.plans.staging import clean_country, clean_module

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.operators.joins import stack
+from answergauge.frames import stack
 from answergauge.plans.periods import ReportingWindow
 
 SEGMENT = ("country", "plan", "firm_size_bucket")

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.definitions import CONFIDENCE_TIERS, QUALITY_WEIGHTS, RISK_WEIGHTS, SLO_MS, TOP_RISK_COUNT
-from answergauge.operators.joins import stack
+from answergauge.frames import literal_table, stack
 from answergauge.operators.ranking import top_rows, with_position
-from answergauge.sources.scratch import checkpoint
-from answergauge.sources.tables import literal_table
+from answergauge.scratch import checkpoint
 
 COMPONENT_LABELS = {
     "positive_feedback_rate": "Positive feedback",

@@ -12,7 +12,7 @@ from answergauge.operators.percentiles import exact_percentiles
 from answergauge.plans.marts import with_quality_score
 from answergauge.plans.periods import ReportingWindow
 from answergauge.plans.tallies import MEASURES, SCORE_COUNTS, figures, roll_up, side_by_side, tally
-from answergauge.sources.scratch import checkpoint
+from answergauge.scratch import checkpoint
 
 CANDIDATE_SLOS_MS = (2_000, 3_000, 5_000, 8_000, 10_000)
 

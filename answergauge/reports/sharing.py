@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answergauge.errors import ConfigurationError
+from answergauge.frames import literal_table
 from answergauge.operators.joins import join_null_safe
-from answergauge.sources.tables import literal_table
 
 STRATUM = ("country", "module_tag")
 DRAWS_PER_STRATUM = 20

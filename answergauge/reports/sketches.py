@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.frames import stack
 from answergauge.functions.times import week_start
-from answergauge.operators.joins import stack
 from answergauge.sources.tables import Tables
 
 # A percentile's rank is off by about one part in this many.

@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from answergauge.operators.joins import stack
+from answergauge.frames import literal_table, stack
 from answergauge.sources import files
 from answergauge.sources.schemas import SOURCES
-from answergauge.sources.tables import literal_table
 
 LINES_PER_BLOCK = 200_000
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"

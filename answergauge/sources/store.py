@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from answergauge.errors import MissingTableError
-from answergauge.operators.joins import stack
+from answergauge.frames import literal_table, stack
+from answergauge.scratch import new_folder
 from answergauge.sources import files
-from answergauge.sources.scratch import new_folder
-from answergauge.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 

@@ -1,12 +1,9 @@
 """Opening the input tables of a data folder, in which each table is ``<name>.parquet``."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache, partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from answergauge.errors import MissingColumnError
 from answergauge.sources.schemas import SOURCES, TABLE_COLUMNS
@@ -69,10 +66,3 @@ def snapshot_fingerprint(spark: SparkSession, data_dir: str) -> str:
     snapshot_files = listing.load([table_path(data_dir, f"raw_{source}") for source in SOURCES])
     digest = "count(*) || ':' || bit_xor(xxhash64(path, length, modificationTime))"
     return snapshot_files.selectExpr(digest).collect()[0][0]
-
-
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few summary rows as a DataFrame. Going through Arrow starts no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answergauge.scratch import new_folder
 from answergauge.sources.schemas import TABLE_COLUMNS, ddl
-from answergauge.sources.scratch import new_folder
 from answergauge.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.definitions import SLO_MS
+from answergauge.frames import stack
 from answergauge.functions.times import hour_start
 from answergauge.incremental.tables import Maintained
-from answergauge.operators.joins import stack
 from answergauge.operators.narrowing import key_filter
 from answergauge.plans.staging import clean_events
 from answergauge.sources.schemas import RAW_COLUMNS

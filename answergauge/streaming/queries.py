@@ -8,8 +8,8 @@ from answergauge.incremental.tables import CurrentMart, EnrichedEvents, StagedSo
 from answergauge.plans.deliveries import DIMENSIONS
 from answergauge.plans.enrichment import busy_parents
 from answergauge.plans.models import Models
+from answergauge.scratch import new_folder
 from answergauge.session import in_parallel
-from answergauge.sources.scratch import new_folder
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_deliveries, read_snapshot
 from answergauge.streaming import alerts

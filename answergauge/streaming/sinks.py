@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from answergauge.frames import literal_table, stack
 from answergauge.incremental.tables import Maintained
-from answergauge.operators.joins import stack
-from answergauge.sources.tables import Tables, literal_table
+from answergauge.sources.tables import Tables
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:

@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from answergauge.frames import literal_table
 from answergauge.plain_sql import PlainSql
 from answergauge.sources.schemas import SOURCES, TABLE_COLUMNS, ddl
-from answergauge.sources.tables import literal_table
 
 Rows = DataFrame | Iterable[Sequence]
 

@@ -11,8 +11,8 @@ from answergauge.plans.models import Models
 from answergauge.quality.checks import as_report, run_checks, violations
 from answergauge.quality.queries import quarantine_deliveries
 from answergauge.quality.rules import RULES
+from answergauge.scratch import checkpoint
 from answergauge.sources.schemas import SOURCES
-from answergauge.sources.scratch import checkpoint
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_deliveries, read_snapshot
 from tests.messy import messy_tables

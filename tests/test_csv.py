@@ -1,3 +1,5 @@
+"""Reading CSV exports. The file contents written out here are made up, and many are broken on purpose."""
+
 import csv
 import io
 import random

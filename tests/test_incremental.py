@@ -3,13 +3,14 @@ import random
 import pytest
 
 from answergauge.errors import ConfigurationError
+from answergauge.frames import literal_table
 from answergauge.incremental import keyed
 from answergauge.incremental.batches import FUTURE_EVENTS, apply_deliveries
 from answergauge.incremental.keyed import KeyedTable
 from answergauge.incremental.tables import CurrentMart, EnrichedEvents, StagedSource
 from answergauge.plain_sql import PlainSql
 from answergauge.sources.store import Store
-from answergauge.sources.tables import literal_table, read_deliveries, read_snapshot
+from answergauge.sources.tables import read_deliveries, read_snapshot
 from tests.support import assert_matches_sql, assert_same_rows, at, delivered, event, rating, snapshot, table, user
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from answergauge.frames import literal_table
 from answergauge.functions import proportions, scoring, times
 from answergauge.operators import narrowing
 from answergauge.operators.compare import differences
@@ -13,7 +14,6 @@ from answergauge.operators.joins import orphans, with_share
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.ranking import top_rows, with_later_count, with_position, with_running
 from answergauge.operators.skew import busy_keys, salted_lookup
-from answergauge.sources.tables import literal_table
 from tests.support import assert_same_rows, by_key, executed_plan
 
 

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from answergauge.errors import ConcurrentWriteError, ConfigurationError, MissingColumnError, MissingTableError
+from answergauge.frames import literal_table
+from answergauge.scratch import materialize, shared_folder
 from answergauge.sources.receipts import read_receipt, write_receipt
-from answergauge.sources.scratch import materialize, shared_folder
 from answergauge.sources.store import Store, publish_table
-from answergauge.sources.tables import literal_table, read_table
+from answergauge.sources.tables import read_table
 from tests.support import assert_same_rows
 
 

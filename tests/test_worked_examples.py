@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
+from answergauge.frames import literal_table
 from answergauge.plans.marts import MARTS, workspace_health
 from answergauge.plans.periods import ReportingWindow
 from answergauge.plans.staging import stage_workspaces
 from answergauge.reports.comparisons import compare_modules
-from answergauge.sources.tables import literal_table
 from tests.support import by_key, table, workspace
 
 WINDOW = ReportingWindow(date(2026, 4, 19))
