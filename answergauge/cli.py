@@ -104,7 +104,7 @@ def run_check(spark: SparkSession, args: Namespace) -> bool:
     results = checks.run_checks(models.for_checks())
     _show(checks.as_report(spark, results))
     if args.list:
-        _show(checks.violations(args.list, models.for_checks()))
+        _show(checks.violations(args.list, models.for_checks(), [*models.busy, *models.much_rated]))
     return all(result.status != "error" for result in results)
 
 

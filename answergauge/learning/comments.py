@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from answergauge.definitions import REASON_TAGS
 from answergauge.functions.text import sql_list
 from answergauge.operators.dedup import keep_first
-from answergauge.operators.joins import join_summary
+from answergauge.operators.skew import BusyKeys, busy_keys, salted_lookup
 from answergauge.plans.periods import RECENT_START, ReportingWindow
 from answergauge.scratch import materialize
 
@@ -74,6 +74,7 @@ def comment_themes(
     feedback: DataFrame,
     events: DataFrame,
     window: ReportingWindow,
+    much_rated: BusyKeys = (),
     min_workspaces: int = MIN_THEME_WORKSPACES,
 ) -> DataFrame:
     """Recurring themes of the comments on the given events, counted per period and module.
@@ -83,12 +84,9 @@ def comment_themes(
     phrase make one theme. ``unexplained_count`` is the negative comments that no specific reason
     tag accounts for: a theme with many of those is a candidate for a new tag.
     """
-    comments = join_summary(
-        feedback.where("trim(free_text) <> ''"),
-        events.select("event_id", "workspace_id", "module_tag", window.period()),
-        "event_id",
-        "inner",
-    )
+    answers = events.select("event_id", "workspace_id", "module_tag", window.period())
+    written = feedback.where("trim(free_text) <> ''")
+    comments = salted_lookup(written, answers, "event_id", "feedback_id", much_rated, "inner")
     mentions = materialize(_word_pairs(comments))
     themes = (
         mentions.groupBy("theme")
@@ -96,7 +94,7 @@ def comment_themes(
         .where(f"spread >= {min_workspaces}")
     )
     clauses = keep_first(
-        join_summary(mentions, themes, "theme", "inner"),
+        salted_lookup(mentions, themes, "theme", "feedback_id", busy_keys(mentions, ["theme"]), "inner"),
         ["feedback_id", "clause_no"],
         [F.desc("spread"), F.asc("theme")],
     )

@@ -68,7 +68,8 @@ def reason_tag_suggestions(spark: SparkSession, data_dir: str, output: str | Non
 def feedback_text_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes in the comments, as keyword pairs counted per period and module."""
     models = Models.of(spark, data_dir)
-    return comments.comment_themes(models.feedback, models.events_since(PREVIOUS_START), models.window)
+    events = models.events_since(PREVIOUS_START)
+    return comments.comment_themes(models.feedback, events, models.window, models.much_rated)
 
 
 def _score_recent(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from answergauge.definitions import SLO_MS
 from answergauge.errors import JobError
-from answergauge.operators.joins import join_summary
+from answergauge.operators.skew import busy_keys, salted_lookup
 from answergauge.plans.tallies import roll_up, tally
 from answergauge.scratch import checkpoint, materialize
 
@@ -81,6 +81,7 @@ def _fit_in_memory(cells: DataFrame) -> DataFrame:
 
 def _fit_by_joins(cells: DataFrame) -> DataFrame:
     cells = cells.withColumn("weight", F.lit(1.0))
+    busy, cell_id = busy_keys(cells, list(TRAITS)), f"struct({', '.join(TRAITS)})"
     adjusted = {"weight": F.expr("weight * factor"), "move": F.expr("greatest(move, abs(factor - 1))")}
     for _ in range(MAX_SWEEPS):
         cells = cells.withColumn("move", F.lit(0.0))
@@ -88,7 +89,8 @@ def _fit_by_joins(cells: DataFrame) -> DataFrame:
             factors = cells.groupBy(level).agg(
                 F.expr("sum(event_count) / sum(weight * valid_feedback_count) as factor")
             )
-            cells = materialize(join_summary(cells, factors, level).withColumns(adjusted).drop("factor"))
+            scaled = salted_lookup(cells, factors, level, cell_id, busy).withColumns(adjusted)
+            cells = materialize(scaled.drop("factor"))
         if cells.where(f"move >= {CONVERGENCE}").isEmpty():
             return cells.select(*TRAITS, "weight")
     raise JobError(f"raking did not converge in {MAX_SWEEPS} sweeps")

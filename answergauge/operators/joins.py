@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.operators.skew import BusyKeys, salted_lookup
 from answergauge.scratch import checkpoint
 
 
@@ -18,18 +19,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join rows to an aggregate that has one row per ``key``. A null key matches nothing.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A plain
-    match would reuse the aggregate's partitioning and so prevent that; a null-safe one does not.
-    """
-    return join_null_safe(rows, summary.where(f"{key} is not null"), [key], how)
-
-
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Child rows whose key is null or belongs to no parent."""
-    return join_summary(children, parents.select(key).distinct(), key, "left_anti")
+def orphans(children: DataFrame, parents: DataFrame, key: str, busy: BusyKeys = ()) -> DataFrame:
+    """Child rows whose key is null or belongs to no parent. Their first column identifies them."""
+    return salted_lookup(children, parents.select(key).distinct(), key, children.columns[0], busy, "left_anti")
 
 
 def orphan_groups(groups: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.functions.text import sql_list
-
 # A key is busy if it is among the most frequent of a sample and stands for this many rows.
 SAMPLE_FRACTION = 0.01
 MAX_BUSY_KEYS = 32
@@ -28,14 +26,16 @@ def busy_keys(rows: DataFrame, columns: Sequence[str]) -> BusyKeys:
     return [row.key for row in busy.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS).collect()]
 
 
-def salted_lookup(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, busy: BusyKeys) -> DataFrame:
-    """Left-join a dimension, spreading the rows of each busy key and of the null key by ``row_id``.
+def salted_lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, row_id: str, busy: BusyKeys, how: str = "left"
+) -> DataFrame:
+    """Join a dimension, spreading the rows of each busy key and of the null key by ``row_id``.
 
     The dimension grows by at most ``MAX_BUSY_KEYS * SALTS`` rows. It is not hinted: Spark
     broadcasts it while it is small, and adaptive execution splits whatever skew is left.
     """
-    is_busy = f"hash({key}) in {sql_list(busy)}" if busy else "false"
-    salt = F.expr(f"if({is_busy} or {key} is null, pmod(hash({row_id}), {SALTS}), 0)")
+    is_busy = f"hash({key}) in ({', '.join(['hash(null)', *map(str, busy)])})"
+    salt = F.expr(f"if({is_busy}, pmod(hash({row_id}), {SALTS}), 0)")
     salts = F.expr(f"explode(sequence(0, if({is_busy}, {SALTS - 1}, 0)))")
     salted, copied = rows.withColumn("_salt", salt), dimension.withColumn("_salt", salts)
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")

@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answergauge.operators.skew import BusyKeys
+from answergauge.operators.skew import BusyKeys, busy_keys
 from answergauge.plans import enrichment, fan_out, marts, staging
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
@@ -60,6 +60,11 @@ class Models:
         """The users and workspaces whose events the dimension joins spread out."""
         return enrichment.busy_parents(self.raw["events"])
 
+    @cached_property
+    def much_rated(self) -> BusyKeys:
+        """The events whose ratings a join to the events spreads out."""
+        return busy_keys(self.raw["feedback"], ["event_id"])
+
     @cached_property
     def events(self) -> DataFrame:
         """Staged events."""

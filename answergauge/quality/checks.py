@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from answergauge.frames import literal_table, stack
 from answergauge.operators.joins import orphan_groups, orphans
+from answergauge.operators.skew import BusyKeys
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.rules import RULES, Rule
 from answergauge.session import in_parallel
@@ -26,9 +27,9 @@ class CheckResult(NamedTuple):
     status: str
 
 
-def violations(check: str, models: Tables) -> DataFrame:
-    """The offending rows of one check. No rows means a pass."""
-    return stack(_violations(rule, models) for rule in RULES if rule.check == check)
+def violations(check: str, models: Tables, busy: BusyKeys = ()) -> DataFrame:
+    """The offending rows of one check. No rows means a pass. ``busy`` are parent keys to spread out."""
+    return stack(_violations(rule, models, busy) for rule in RULES if rule.check == check)
 
 
 def run_checks(models: Tables, rules: Sequence[Rule] = RULES) -> list[CheckResult]:
@@ -60,11 +61,11 @@ def as_report(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
     return literal_table(spark, results, schema)
 
 
-def _violations(rule: Rule, models: Tables) -> DataFrame:
+def _violations(rule: Rule, models: Tables, busy: BusyKeys) -> DataFrame:
     rows = models[rule.model].where(rule.where)
     if rule.parent:
         parent, key = rule.parent
-        rows = orphans(rows, models[parent], key)
+        rows = orphans(rows, models[parent], key, busy)
     if rule.per:
         rows = _group_sizes(rows, *rule.per).where(f"row_count >= {rule.min_rows}")
     elif COPIES in rows.columns:

@@ -33,7 +33,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         "stage_users": models.users,
         "enrich_events": models.with_copies(models.events),
     }
-    return violations("check_relationships", without_feedback)
+    return violations("check_relationships", without_feedback, models.busy)
 
 
 def warn_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def warn_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warn_missing_workspace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and events that refer to no known workspace."""
-    return _warnings(spark, data_dir, "warn_missing_workspace")
+    models = Models.of(spark, data_dir)
+    return violations("warn_missing_workspace", models.for_checks(), models.busy)
 
 
 def warn_negative_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def warn_negative_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warn_orphan_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback that refers to no known event, and so reaches no metric."""
-    return _warnings(spark, data_dir, "warn_orphan_feedback")
+    models = Models.of(spark, data_dir)
+    return violations("warn_orphan_feedback", models.for_checks(), models.much_rated)
 
 
 def warn_temporal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.frames import stack
+from answergauge.operators.skew import BusyKeys, salted_lookup
 from answergauge.plans.periods import ReportingWindow
 
 SEGMENT = ("country", "plan", "firm_size_bucket")
 
 
-def segment_adoption(events: DataFrame, workspaces: DataFrame) -> DataFrame:
+def segment_adoption(events: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()) -> DataFrame:
     """Active workspaces, events and exact distinct users per segment, with subtotals.
 
     ``depth`` is the number of segment columns grouped on, which tells a subtotal from a group
@@ -17,7 +18,8 @@ def segment_adoption(events: DataFrame, workspaces: DataFrame) -> DataFrame:
     """
     segments = workspaces.select("workspace_id", *SEGMENT)
     activity = events.groupBy("workspace_id", "user_id").agg(F.expr("count(*) as events"))
-    rows = stack([segments.drop("workspace_id"), activity.join(segments, "workspace_id")])
+    located = salted_lookup(activity, segments, "workspace_id", "user_id", busy, "inner")
+    rows = stack([segments.drop("workspace_id"), located])
     groups = rows.rollup(*SEGMENT).agg(
         F.expr(f"{len(SEGMENT)} - bit_count(grouping_id()) as depth"),
         F.expr("count_if(events is null) as workspace_count"),

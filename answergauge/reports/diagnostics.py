@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from answergauge.definitions import QUALITY_WEIGHTS, TIMEOUT_MS
 from answergauge.functions.times import week_start
-from answergauge.operators.joins import join_summary, with_share
+from answergauge.operators.joins import with_share
 from answergauge.operators.percentiles import exact_percentiles
+from answergauge.operators.skew import BusyKeys, salted_lookup
 from answergauge.plans.marts import with_quality_score
 from answergauge.plans.periods import ReportingWindow
 from answergauge.plans.tallies import MEASURES, SCORE_COUNTS, figures, roll_up, side_by_side, tally
@@ -149,21 +150,21 @@ def score_change_attribution(facts: DataFrame, window: ReportingWindow) -> DataF
     )
 
 
-def feedback_maturity(events: DataFrame, ratings: DataFrame) -> DataFrame:
+def feedback_maturity(events: DataFrame, ratings: DataFrame, much_rated: BusyKeys = ()) -> DataFrame:
     """How many of each week's valid ratings had been given some hours after their answer.
 
     The latest week has had the least time to be rated. This shows how soon a week is complete,
     and whether early ratings are kinder than later ones. Undated ratings count only in the total.
     """
     answers = events.select("event_id", week_start("event_date").alias("week_start"), "created_at")
-    votes = ratings.where("is_valid_thumbs").selectExpr("event_id", "thumbs", "created_at as rated_at")
+    votes = ratings.where("is_valid_thumbs").selectExpr("feedback_id", "event_id", "thumbs", "created_at as rated_at")
 
     def counts(hours: int) -> str:
         in_time = f"rated_at <= created_at + interval {hours} hours"
         return f"struct({hours}, count_if({in_time}), count_if({in_time} and thumbs = 1))"
 
     return (
-        join_summary(votes, answers, "event_id", "inner")
+        salted_lookup(votes, answers, "event_id", "feedback_id", much_rated, "inner")
         .groupBy("week_start")
         .agg(F.expr("count(*) as total"), F.expr(f"array({', '.join(map(counts, RATING_AGES_HOURS))}) as ages"))
         .selectExpr("week_start", "total", "inline(ages) as (age_hours, valid_feedback_count, positive)")

@@ -113,13 +113,13 @@ def score_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after the answers each week's ratings were given."""
     models = Models.of(spark, data_dir)
-    return diagnostics.feedback_maturity(models.events_since(PREVIOUS_START), models.ratings)
+    return diagnostics.feedback_maturity(models.events_since(PREVIOUS_START), models.ratings, models.much_rated)
 
 
 def segment_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption in the recent period by country, plan and firm size, with subtotals."""
     models = Models.of(spark, data_dir)
-    return adoption.segment_adoption(models.events_since(RECENT_START), models.workspaces)
+    return adoption.segment_adoption(models.events_since(RECENT_START), models.workspaces, models.busy)
 
 
 def silent_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
