@@ -15,7 +15,7 @@ import numpy as np
 MAX_CUES = 512
 MIN_EVIDENCE = 10.83
 
-LASSO = 0.1
+LASSO = 0.5
 RIDGE = 0.01
 SWEEPS = 25
 

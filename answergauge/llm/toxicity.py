@@ -1,8 +1,8 @@
 """Scoring toxicity with a chain of linear classifiers, one per category.
 
-The *features* of a text are its lower-cased words without punctuation and their stems, so that an
-inflection unseen in training still counts. Spark extracts them from a bounded sample of labelled texts and
-keeps as *cues* those that lean most towards any category. The chain is fitted on that bounded matrix and
+The *features* of a text say which lower-cased words and stems it uses at all, and which again. Stems let an
+inflection count that training never saw. Spark extracts the features from a bounded sample of labelled texts
+and keeps as *cues* those that lean most towards any category. The chain is fitted on that bounded matrix and
 then scores whole texts where they lie, without a shuffle.
 """
 
@@ -16,16 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answergauge.llm.arrays import Ragged, list_lengths, nest, run_bounds, text_slices
+from answergauge.llm.arrays import Ragged, list_lengths, nest, ranges, run_bounds, text_bytes, text_slices
 from answergauge.llm.chains import Link, fit_chain, predict_chain
 from answergauge.llm.documents import doc_id
 from answergauge.llm.tables import stored
 from answergauge.llm.tokens import encodable_text
 from answergauge.llm.words import Words, hash_strings
 
-STEM_LENGTHS = (4, 5)
+STEM_BYTES = range(4, 10)
 VOCABULARY_SIZE = 2048
 
+# The constants of the 64-bit FNV hash.
+_FNV_OFFSET = np.uint64(0xCBF29CE484222325)
+_FNV_PRIME = np.uint64(0x100000001B3)
+
 # Everyday English words that tell which kind of abuse a toxic text contains.
 KINDS_OF_ABUSE = {
     "threat": ("die", "hurt", "kill", "murder", "shoot", "stab"),
@@ -90,7 +94,7 @@ def train(sample: DataFrame, categories: Sequence[str], n_folds: int = 4) -> Tox
     @F.arrow_udf("array<long>")
     def cues_among(hashes: pa.Array) -> pa.Array:
         found = Ragged.of(hashes)
-        return found.where(pd.Index(cues).get_indexer(found.values) >= 0).to_arrow()
+        return found.where(_is_among(found.values, cues)).to_arrow()
 
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(n_folds)).alias("fold")
     matrix = examples.select("doc_id", fold, "labels", cues_among("features").alias("cues")).toArrow().sort_by("doc_id")
@@ -149,21 +153,35 @@ def _parts(texts: pa.Array) -> list[pa.Array]:
 
 
 def _features(texts: pa.Array, among: np.ndarray | None = None) -> Ragged:
-    """The distinct feature hashes of each text, ascending; optionally only those ``among`` some."""
+    """The features of each text, ascending; optionally only those ``among`` some.
+
+    A feature is the hash of a word or stem, with a lowest bit that is 0 for its first use and 1 for its second.
+    """
     words = Words.of(texts)
-    terms = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+")
-    forms = [hash_strings(terms.flatten())]
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(terms.flatten(), 0, length).dictionary_encode()
-        forms.append(~hash_strings(stems.dictionary)[stems.indices.to_numpy()])
-    per_word = Ragged(np.column_stack(forms).view(np.int64).ravel(), list_lengths(terms) * len(forms))
-
-    is_wanted = (pc.utf8_length(terms.flatten()).to_numpy()[:, None] >= (1, *STEM_LENGTHS)).ravel()
+    per_word = _forms(words.vocabulary)
     if among is not None:
-        is_wanted &= pd.Index(among).get_indexer(per_word.values) >= 0
-    per_word = per_word.where(is_wanted)
+        per_word = per_word.where(_is_among(per_word.values, np.unique(among & ~1)))
     distinct, numbers = np.unique(per_word.values, return_inverse=True)
     used = Ragged(numbers, per_word.lengths).take(words.ids.values)
-    pairs = np.sort(np.repeat(words.ids.rows, used.lengths) << 32 | used.values)
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return Ragged(distinct[pairs & 0xFFFFFFFF], np.bincount(pairs >> 32, minlength=len(texts)))
+    uses = np.sort(np.repeat(words.ids.rows, used.lengths) << 32 | used.values)
+    earlier_uses = ranges(0, np.diff(run_bounds(uses)))
+    features = Ragged(distinct[uses & 0xFFFFFFFF] + earlier_uses, words.ids.sums(used.lengths)).where(earlier_uses < 2)
+    return features if among is None else features.where(_is_among(features.values, among))
+
+
+def _forms(words: pa.Array) -> Ragged:
+    """Per word, the hashes of its terms and of their stems. A stem's hash is a state of the FNV-1a hash."""
+    split = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+")
+    terms = text_bytes(split.flatten())
+    padded, starts = np.pad(terms.values, (0, STEM_BYTES.stop)), terms.offsets[:-1]
+    forms, state = [hash_strings(split.flatten())], np.full(len(starts), _FNV_OFFSET)
+    for length in range(1, STEM_BYTES.stop):
+        state = (state ^ padded[starts + length - 1]) * _FNV_PRIME
+        if length in STEM_BYTES:
+            forms.append(state)
+    hashes = Ragged(np.column_stack(forms).view(np.int64).ravel() & ~1, list_lengths(split) * len(forms))
+    return hashes.where((terms.lengths[:, None] >= (1, *STEM_BYTES)).ravel())
+
+
+def _is_among(values: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    return pd.Index(distinct).get_indexer(values) >= 0
