@@ -85,7 +85,7 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text repeats fifty words of an earlier one, and a digest of the words that are left."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir))
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"), "removed")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
