@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answergauge.llm.arrays import Batches, Ragged, nest, offsets_of, ranges, text_bytes, text_slices
-from answergauge.llm.documents import doc_id
+from answergauge.llm.documents import doc_id, valid_text
 from answergauge.llm.shared_files import create, open_input
 from answergauge.llm.tables import total, write_table
-from answergauge.llm.tokens import TOKENIZED_BYTES, Tokenizer, encodable_text
+from answergauge.llm.tokens import TOKENIZED_BYTES, Tokenizer
 
 _MANIFEST = "shard long, file string, n_sequences long, n_segments long, n_tokens long"
 _SEQUENCES = (
@@ -98,7 +98,7 @@ def write_packed(
     if length < 1:
         raise ValueError("length must be positive")
     folder = _absolute(folder)
-    rows = docs.select(doc_id(), encodable_text())
+    rows = docs.select(doc_id(), valid_text())
     n_shards = total(docs, "coalesce(octet_length(text), 0) + 16") // shard_bytes + 1
 
     def split(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -70,7 +70,8 @@ def _fit_link(
 
     link.chain_weights[0] = np.log(truth.sum() / (len(truth) - truth.sum() + 1))
     log_odds = np.full(len(truth), link.chain_weights[0])
-    columns = [(link.cue_weights, cue, rows[cues == cue], 1.0) for cue in _telling_cues(cues, truth[rows], truth, n_cues)]
+    telling = _telling_cues(cues, truth[rows], truth, n_cues)
+    columns = [(link.cue_weights, cue, rows[cues == cue], 1.0) for cue in telling]
     columns += [(link.chain_weights, place, slice(None), values) for place, values in enumerate(dense)]
     for _ in range(SWEEPS):
         for weights, place, texts, values in columns:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from answergauge.llm.arrays import Ragged, ranges, text_bytes
 from answergauge.llm.documents import doc_id, text
-from answergauge.llm.key_weights import Weights, count_keys, with_totals
+from answergauge.llm.key_weights import Keys, Weights, count_keys, with_totals
 from answergauge.llm.tables import stored
 from answergauge.llm.words import Words, split_words
 
@@ -81,8 +81,13 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, depth: int = 4)
     )
 
 
+def _training_counts(rows: DataFrame, keys_of: Keys) -> DataFrame:
+    """Every ``key`` of the corpus with its ``frequency``, and how often it was ``trained`` on."""
+    return stored(count_keys(rows, keys_of, "not held_out").withColumnRenamed("marked", "trained"))
+
+
 def _word_scores(rows: DataFrame) -> tuple[Weights, int]:
-    counts = count_keys(rows, _tokens)
+    counts = _training_counts(rows, _tokens)
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(trained), 0)", "count_if(trained > 0)").first()
     chance = (F.col("trained") + WORD_SMOOTHING) / (n_tokens + WORD_SMOOTHING * (n_distinct + 1))
     weights = {"n_tokens": F.lit(1.0), "n_known": F.signum("trained"), "base_score": F.log10(chance)}
@@ -92,7 +97,7 @@ def _word_scores(rows: DataFrame) -> tuple[Weights, int]:
 def _code_lengths(rows: DataFrame, depth: int) -> Weights:
     """The bits that the trained model spends on each gram of the corpus."""
     grams_of = partial(_grams, depth=depth)
-    grams = count_keys(rows, grams_of)
+    grams = _training_counts(rows, grams_of)
     subtree = F.shiftright("key", 8 * (depth - SUBTREE_DEPTH)) % 256**SUBTREE_DEPTH
     n_shards = grams.count() // SHARD_GRAMS + rows.sparkSession.sparkContext.defaultParallelism
     shards = grams.withColumn("shard", F.pmod(F.xxhash64(subtree), F.lit(n_shards))).groupBy("shard")

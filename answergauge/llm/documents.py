@@ -1,8 +1,10 @@
 """Telling the rows of a corpus apart when their ids may repeat or be null."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answergauge.operators.dedup import keep_first
+
 # Stands in for a null id wherever ids are compared, so that it comes last.
 LAST_ID = 2**63 - 1
 
@@ -17,6 +19,11 @@ def text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """The text, empty for a null and with the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text()).alias("text")
+
+
 def digest(content: Column) -> Column:
     """The first 128 bits of the SHA-256 digest."""
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
@@ -28,17 +35,11 @@ def row_key(docs: DataFrame) -> Column:
     return digest(F.concat_ws("", F.to_json(F.struct(*others)), F.sha2("text", 256))).alias("row_key")
 
 
-def distinct_rows(keyed: DataFrame) -> DataFrame:
-    """One row per ``row_key``. Spark drops repeats before the shuffle as well as after it."""
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return keyed.withColumn("place", place).where("place = 1").drop("place")
-
-
 def take_rows(docs: DataFrame, decisions: DataFrame, copies: str = "1") -> DataFrame:
     """Carry out an operator's decisions on the rows it was given, keeping their columns.
 
     Each row of ``decisions`` asks for ``copies`` (SQL over its columns) of the row with its ``row_key``.
     """
     wanted = decisions.groupBy("row_key").agg(F.expr(f"sum({copies}) as copies")).where("copies > 0")
-    rows = distinct_rows(docs.select(row_key(docs), F.struct("*").alias("row")))
+    rows = keep_first(docs.select(row_key(docs), F.struct("*").alias("row")), ["row_key"], [F.col("row_key")])
     return rows.join(wanted, "row_key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from answergauge.frames import literal_table
 from answergauge.llm.arrays import Batches, offsets_of, text_slices
-from answergauge.llm.documents import LAST_ID, doc_id, row_key, take_rows, text
+from answergauge.llm.documents import doc_id, row_key, take_rows, text
 from answergauge.llm.tables import spread_join, stored, total, write_table
 from answergauge.sources.store import Store
 
@@ -272,5 +272,9 @@ def _linked(chain: dict[bytes, dict]) -> list[dict]:
 def _merge(entries: dict[bytes, dict], entry: dict) -> None:
     """Add an entry, or combine it with the one that has the same bytes."""
     if (same := entries.setdefault(entry["content"], entry)) is not entry:
-        best = min(same, entry, key=lambda e: (-e["keep_length"], LAST_ID + 1 if e["keep_id"] is None else e["keep_id"]))
+        best = min(same, entry, key=_precedence)
         entries[entry["content"]] = best | {"group_size": same["group_size"] + entry["group_size"]}
+
+
+def _precedence(entry: dict) -> tuple:
+    return -entry["keep_length"], entry["keep_id"] is None, entry["keep_id"] or 0

@@ -11,20 +11,18 @@ most texts are ruled out by the shingles that they alone have.
 """
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.llm.arrays import Ragged, nest, ranges, run_bounds
+from answergauge.llm.arrays import nest, ranges
 from answergauge.llm.components import connected_components
 from answergauge.llm.documents import LAST_ID, digest, doc_id, row_key, take_rows, text
 from answergauge.llm.frequencies import ROW_BYTES, Counts, map_with_counts
 from answergauge.llm.tables import spread_join, stored, total
-from answergauge.llm.words import Words, window_hashes
+from answergauge.llm.words import shingle_sets
 
 # The sets under one shingle are paired in tiles with about this many on each side.
 TILE_SIDE = 512
@@ -132,19 +130,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return take_rows(docs, SimilarityJoin(docs, width, percent).components().where("is_first"))
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """The distinct shingle fingerprints of each text, ascending."""
-    words = Words.of(pc.ascii_lower(texts)).hashes()
-    padding = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    padded = Ragged(np.insert(words.values, np.repeat(words.offsets[1:], padding), 0), words.lengths + padding)
-    shingles = window_hashes(padded, width)
-    for start, stop in pairwise(shingles.offsets.tolist()):
-        shingles.values[start:stop].sort()
-    is_new = np.zeros(len(shingles.values), bool)
-    is_new[run_bounds(shingles.rows, shingles.values)[:-1]] = True
-    return shingles.where(is_new)
-
-
 def _partitioned_sets(block: pa.RecordBatch, count: Counts, width: int, percent: int, fragments: int) -> pa.Table:
     """Each set's size and, if it can link at all, its prefix and its segments, without private shingles."""
     sets = shingle_sets(block["text"], width)

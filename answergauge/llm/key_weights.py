@@ -33,24 +33,25 @@ class Weights:
     columns: tuple[str, ...]
 
 
-def count_keys(rows: DataFrame, keys_of: Keys) -> DataFrame:
-    """Per ``key``: its ``frequency`` in all texts, and how often it was ``trained`` on, in rows not ``held_out``."""
+def count_keys(rows: DataFrame, keys_of: Keys, is_marked: str) -> DataFrame:
+    """Per ``key``: its ``frequency`` in all texts, and how often it occurs in the rows ``marked`` by a condition."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for trains, chosen in ((0, batch["held_out"]), (1, pc.invert(batch["held_out"]))):
+            for mark, chosen in ((1, batch["is_marked"]), (0, pc.invert(batch["is_marked"]))):
                 for part in text_slices([batch.filter(chosen)]):
                     keys, counts = np.unique(keys_of(part["text"]).values, return_counts=True)
-                    held.append(pa.table({"key": keys, "frequency": counts, "trained": counts * trains}))
+                    held.append(pa.table({"key": keys, "frequency": counts, "marked": counts * mark}))
                     if sum(map(len, held)) > HELD_COUNTS:
                         yield from _added(held)
                         held = []
         if held:
             yield from _added(held)
 
-    counts = rows.select("text", "held_out").mapInArrow(count, "key long, frequency long, trained long")
-    return stored(counts.groupBy("key").agg(F.expr("sum(frequency) as frequency"), F.expr("sum(trained) as trained")))
+    marked = rows.selectExpr("text", f"{is_marked} as is_marked")
+    counts = marked.mapInArrow(count, "key long, frequency long, marked long")
+    return counts.groupBy("key").agg(F.expr("sum(frequency) as frequency"), F.expr("sum(marked) as marked"))
 
 
 def with_totals(rows: DataFrame, *weights: Weights) -> DataFrame:
@@ -85,9 +86,9 @@ def with_totals(rows: DataFrame, *weights: Weights) -> DataFrame:
 
 
 def _added(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-    sums = [("frequency", "sum"), ("trained", "sum")]
+    sums = [("frequency", "sum"), ("marked", "sum")]
     added = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate(sums)
-    return added.select(["key", "frequency_sum", "trained_sum"]).rename_columns(counts[0].column_names).to_batches()
+    return added.select(["key", "frequency_sum", "marked_sum"]).rename_columns(counts[0].column_names).to_batches()
 
 
 def _head(weights: Weights) -> dict[str, np.ndarray]:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from answergauge.frames import literal_table
 from answergauge.llm.arrays import Batches, text_slices
-from answergauge.llm.documents import doc_id
+from answergauge.llm.documents import doc_id, valid_text
 from answergauge.llm.tables import stored
-from answergauge.llm.tokens import TOKENIZED_BYTES, Tokenizer, encodable_text
+from answergauge.llm.tokens import TOKENIZED_BYTES, Tokenizer
 from answergauge.operators.ranking import with_position
 
 
@@ -48,7 +48,7 @@ def plan_batches(
         for part in text_slices(batches, TOKENIZED_BYTES):
             yield pa.record_batch({"doc_id": part["doc_id"], "length": encode(part["text"]).lengths})
 
-    lengths = docs.select(doc_id(), encodable_text()).mapInArrow(measure, "doc_id long, length long")
+    lengths = docs.select(doc_id(), valid_text()).mapInArrow(measure, "doc_id long, length long")
     stretches = lengths.selectExpr("*", f"explode(sequence(0, length - 1, {max_length})) as doc_offset")
     sequences = stored(
         stretches.selectExpr("doc_id", "doc_offset", f"least(length - doc_offset, {max_length}) as n_tokens"), "row"

@@ -25,7 +25,7 @@ from answergauge.llm.arrays import Batches, Ragged, nest, ranges, run_bounds, te
 from answergauge.llm.documents import LAST_ID, digest, doc_id, text
 from answergauge.llm.frequencies import ROW_BYTES, Counts, map_with_counts
 from answergauge.llm.tables import stored, total
-from answergauge.llm.words import Words, window_hashes, within_rows
+from answergauge.llm.words import Words, is_space, window_hashes, within_rows
 
 # ``packed`` occurs at each of ``starts`` in the document ``key``; its ``route`` is split over ``splits`` buckets.
 # A row without ``packed`` is a verdict: ``length`` words go from each start.
@@ -160,10 +160,10 @@ def _judge_windows(strings: pa.RecordBatch, window: int) -> Iterator[pa.RecordBa
 def _cut(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Merge each text's sorted spans and take their words out of it."""
     data = text_bytes(rows["text"])
-    is_space = (data.values == 32) | (data.values - 9 <= 4)
-    may_begin = np.append(True, is_space)
+    spaces = is_space(data.values)
+    may_begin = np.append(True, spaces)
     may_begin[data.offsets] = True
-    words = Ragged(np.arange(len(is_space)), data.lengths).where(may_begin[:-1] & ~is_space)
+    words = Ragged(np.arange(len(spaces)), data.lengths).where(may_begin[:-1] & ~spaces)
 
     spans = rows["spans"].flatten()
     row = pc.list_parent_indices(rows["spans"]).to_numpy()
@@ -175,7 +175,7 @@ def _cut(rows: pa.RecordBatch) -> pa.RecordBatch:
     row, starts, stops = row[bounds[:-1]], starts[bounds[:-1]], stops[bounds[1:] - 1]
     merged = Ragged(stops - starts, np.bincount(row, minlength=len(rows)))
 
-    word_starts = np.append(words.values, len(is_space))
+    word_starts = np.append(words.values, len(spaces))
     first_bytes = word_starts[words.offsets[row] + starts]
     n_bytes = np.minimum(word_starts[words.offsets[row] + stops], data.offsets[row + 1]) - first_bytes
     kept = Ragged(np.delete(data.values, ranges(first_bytes, n_bytes)), data.lengths - merged.sums(n_bytes))

@@ -66,7 +66,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         ),
         "row",
     )
-    revisits = captures.where("is_full = 0").select("row", "record_id", "url", "canonical_url", "captured_at", "headers")
+    revisits = captures.where("is_full = 0").drop("payload", "is_full", "content_hash")
     pointed = stored(revisits.join(_preceding_responses(captures), "row", "left"))
     originals = captures.where("is_full = 1").selectExpr(
         "row as original_row", "struct(record_id, captured_at, headers, payload) as original"

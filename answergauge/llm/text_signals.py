@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from answergauge.llm.arrays import Ragged, text_bytes, text_slices
+from answergauge.llm.arrays import text_bytes, text_slices
 from answergauge.llm.documents import doc_id, text
 from answergauge.llm.words import Words, within_rows
 

@@ -8,20 +8,22 @@ then scores whole texts where they lie, without a shuffle.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.llm.arrays import Ragged, list_lengths, nest, ranges, run_bounds, text_bytes, text_slices
 from answergauge.llm.chains import Link, fit_chain, predict_chain
-from answergauge.llm.documents import doc_id
+from answergauge.llm.documents import doc_id, valid_text
+from answergauge.llm.key_weights import Keys, count_keys
 from answergauge.llm.tables import stored
-from answergauge.llm.tokens import encodable_text
-from answergauge.llm.words import Words, hash_strings
+from answergauge.llm.words import Words, hash_strings, shingle_sets
+from answergauge.operators.dedup import keep_first
 
 STEM_BYTES = range(4, 10)
 VOCABULARY_SIZE = 2048
@@ -64,8 +66,8 @@ def labelled_sample(
     verdicts = [F.max(F.signum(F.col(name).cast("double"))).alias(name) for name in categories]
     known = labels.where("doc_id is not null").dropna(how="all", subset=categories).groupBy(doc_id()).agg(*verdicts)
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    sample = docs.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id").withColumn("text", encodable_text())
-    return _first(sample, [F.col("doc_id")], F.xxhash64("text"))
+    sample = docs.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id").withColumn("text", valid_text())
+    return keep_first(sample, ["doc_id"], [F.xxhash64("text")])
 
 
 def with_kinds(sample: DataFrame, overall: str, kinds: Mapping[str, Sequence[str]] = KINDS_OF_ABUSE) -> DataFrame:
@@ -81,23 +83,15 @@ def train(sample: DataFrame, categories: Sequence[str], n_folds: int = 4) -> Tox
     Near copies with the same labels mostly count once, or they would pass for independent evidence and
     leak between folds. A category without a positive example gets probability 0 for every text.
     """
-
-    @F.arrow_udf("array<long>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_features(part).to_arrow() for part in _parts(texts)])
-
     labels = F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(np.nan)) for name in categories])
-    featured = sample.select("doc_id", labels.alias("labels"), features("text").alias("features"))
-    examples = stored(_first(featured, [F.col("labels"), F.slice("features", 1, 6)], F.col("doc_id")))
+    signature = _per_text(_least_shingles).alias("signature")
+    signed = sample.select("doc_id", "text", labels.alias("labels"), signature)
+    examples = stored(keep_first(signed, ["labels", "signature"], [F.col("doc_id")]))
     cues = _choose_cues(examples)
 
-    @F.arrow_udf("array<long>")
-    def cues_among(hashes: pa.Array) -> pa.Array:
-        found = Ragged.of(hashes)
-        return found.where(_is_among(found.values, cues)).to_arrow()
-
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(n_folds)).alias("fold")
-    matrix = examples.select("doc_id", fold, "labels", cues_among("features").alias("cues")).toArrow().sort_by("doc_id")
+    cued = examples.select("doc_id", fold, "labels", _per_text(partial(_features, among=cues)).alias("cues"))
+    matrix = cued.toArrow().sort_by("doc_id")
     found, truth = Ragged.of(matrix["cues"]), Ragged.of(matrix["labels"]).values.reshape(-1, len(categories))
     links = fit_chain(found.rows, np.searchsorted(cues, found.values), len(cues), truth, matrix["fold"].to_numpy())
     return ToxicityModel(tuple(categories), cues, links)
@@ -125,27 +119,33 @@ def _probabilities(model: ToxicityModel) -> Column:
         scores = np.concatenate([model.predict(part) for part in _parts(texts)])
         return nest(scores.ravel(), np.full(len(scores), len(model.links)))
 
-    return predict(encodable_text())
+    return predict(valid_text())
+
+
+def _per_text(hashes_of: Keys) -> Column:
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([hashes_of(part).to_arrow() for part in _parts(texts)])
+
+    return hashes("text")
 
 
-def _first(rows: DataFrame, keys: list[Column], order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
+def _least_shingles(texts: pa.Array) -> Ragged:
+    """Two min-hashes, which near copies mostly share and other texts rarely do."""
+    sets = shingle_sets(texts, 3)
+    return Ragged(sets.values.view(np.int64), sets.lengths).where(ranges(0, sets.lengths) < 2)
 
 
 def _choose_cues(examples: DataFrame) -> np.ndarray:
     """The features, ascending, whose texts are positive most surprisingly often (by the Poisson deviance)."""
-    marked = examples.selectExpr("array_contains(labels, 1D) as is_positive", "features")
-    rate = marked.selectExpr("coalesce(avg(int(is_positive)), 0)").first()[0]
-    counts = (
-        marked.select("is_positive", F.explode("features").alias("feature"))
-        .groupBy("feature")
-        .agg(F.count_if("is_positive").alias("seen"), (F.count("*") * rate).alias("expected"))
-        .where("seen > 1 and seen > expected")
+    is_positive = "array_contains(labels, 1D)"
+    rate = examples.selectExpr(f"coalesce(avg(int({is_positive})), 0)").first()[0]
+    counts = count_keys(examples, _features, is_positive).select(
+        "key", F.col("marked").alias("seen"), (F.col("frequency") * rate).alias("expected")
     )
     deviance = F.expr("seen * ln(seen / expected) - seen + expected")
-    chosen = counts.orderBy(deviance.desc(), "feature").limit(VOCABULARY_SIZE).collect()
-    return np.array(sorted(row.feature for row in chosen), np.int64)
+    chosen = counts.where("seen > greatest(1, expected)").orderBy(deviance.desc(), "key").limit(VOCABULARY_SIZE)
+    return np.array(sorted(row.key for row in chosen.collect()), np.int64)
 
 
 def _parts(texts: pa.Array) -> list[pa.Array]:

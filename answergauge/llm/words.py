@@ -1,13 +1,14 @@
 """The words of a slice of texts, as numbers."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from answergauge.llm.arrays import Ragged, list_lengths, ranges
+from answergauge.llm.arrays import Ragged, list_lengths, ranges, run_bounds
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -35,6 +36,11 @@ class Words:
         return Ragged(hash_strings(self.vocabulary)[self.ids.values], self.ids.lengths)
 
 
+def is_space(byte: np.ndarray) -> np.ndarray:
+    """Whether each byte is ASCII white space."""
+    return (byte == 0x20) | (byte >= 0x09) & (byte <= 0x0D)
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text; null where there are none."""
     trimmed = pc.ascii_trim_whitespace(texts)
@@ -54,9 +60,25 @@ def window_hashes(words: Ragged, width: int) -> Ragged:
     for shift in range(width):
         hashes += words.values[shift : shift + count]
         hashes *= _STEP
-    hashes ^= hashes >> 32
-    hashes *= _SCRAMBLE
-    return within_rows(hashes, words, width)
+    return within_rows(scrambled(hashes), words, width)
+
+
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """A one-to-one mapping after which the high bits depend on all bits."""
+    return (hashes ^ hashes >> 32) * _SCRAMBLE
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Ragged:
+    """The distinct shingle fingerprints of each text, ascending."""
+    words = Words.of(pc.ascii_lower(texts)).hashes()
+    padding = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
+    padded = Ragged(np.insert(words.values, np.repeat(words.offsets[1:], padding), 0), words.lengths + padding)
+    shingles = window_hashes(padded, width)
+    for start, stop in pairwise(shingles.offsets.tolist()):
+        shingles.values[start:stop].sort()
+    is_new = np.zeros(len(shingles.values), bool)
+    is_new[run_bounds(shingles.rows, shingles.values)[:-1]] = True
+    return shingles.where(is_new)
 
 
 def within_rows(per_window: np.ndarray, items: Ragged, width: int) -> Ragged:

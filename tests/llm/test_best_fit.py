@@ -23,7 +23,7 @@ def coders(tokenizer):
     return tokenizer.encoder(), tokenizer.encoding()
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, max_examples=500)
 @given(texts=st.lists(st.text(" \n\t ab'sé1.漢", max_size=40), min_size=1, max_size=5))
 def test_encoding_run_by_run_gives_the_ids_of_the_whole_text(tokenizer, coders, texts):
     encode, encoding = coders

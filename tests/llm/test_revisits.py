@@ -59,7 +59,7 @@ def test_urls_are_canonicalised(spark):
 def test_each_revisit_gets_the_latest_earlier_response_even_on_a_hot_url(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rng = random.Random(1)
-    captures = [(f"r{n:03}", max(rng.randrange(-20, 20), 0), rng.randrange(60), rng.random() < 0.15) for n in range(600)]
+    captures = [(f"r{n:03}", max(rng.randint(-20, 19), 0), rng.randrange(60), rng.random() < 0.15) for n in range(600)]
     archives = [(response if full else revisit)(id_, f"http://h/{page}", at) for id_, page, at, full in captures]
 
     def latest(page, before):
@@ -94,8 +94,8 @@ def test_validators_decide_the_outcome(spark):
 def test_only_permitted_headers_are_merged(spark):
     body = b"\x00\xff\r\n\r\nWARC/1.1\r\n" * 100_000
     old = ["Content-Length: 9", "Content-Encoding: gzip", "Vary: a", "Vary: b", "X-Hop: old", "Server: s"]
-    new = ["Content-Length: 0", "content-encoding: br", "vary: c,\r\n d", "Connection: close, X-Hop", "X-Hop: 1", "Age: 3"]
-    archive = response("a", "http://h", 1, *old, body=body) + revisit("b", "http://h", 2, *new)
+    new = ["Content-Length: 0", "content-encoding: br", "vary: c,\r\n d", "Connection: close, X-Hop", "X-Hop: 1"]
+    archive = response("a", "http://h", 1, *old, body=body) + revisit("b", "http://h", 2, *new, "Age: 3")
     (row,) = resolved(spark, [archive]).collect()
     assert [": ".join(header) for header in row.headers] == [*old[:2], *old[4:], "vary: c, d", "Age: 3"]
     assert row.payload == body
@@ -130,4 +130,5 @@ def test_files_are_read_plain_or_gzipped_and_damage_is_reported(spark, tmp_path)
     assert records.where("record_type = 'malformed'").count() == 2
     found = by_key(records.where("record_id is not null"), "record_id")
     assert {id_: row.is_truncated for id_, row in found.items()} == {"a": False, "b": False, "c": False, "d": True}
-    assert (found["a"].captured_at, found["a"].status, found["a"].payload) == (datetime(2025, 3, 9, 2, 0, 1), 200, b"body")
+    assert found["a"].captured_at == datetime(2025, 3, 9, 2, 0, 1)
+    assert (found["a"].status, found["a"].payload) == (200, b"body")

@@ -15,7 +15,8 @@ LABELS = "doc_id long, insult int, threat int, toxic int"
 @pytest.fixture(scope="module")
 def model(spark):
     """Trained on made-up texts in which "zorgle" insults and "blargh" threatens."""
-    rows, labels = odd_rows(), [(9001, 0, 0, 0), (9007, 0, None, 0), (9007, 0, 0, None), (None, 1, 1, 1), (77777, 1, 1, 1)]
+    rows = odd_rows()
+    labels = [(9001, 0, 0, 0), (9007, 0, None, 0), (9007, 0, 0, None), (None, 1, 1, 1), (77777, 1, 1, 1)]
     for id_ in range(400):
         insults, threatens = id_ % 7 == 0, id_ % 11 == 0
         rows.append((id_, prose(id_, 40, vocabulary=300) + " zorgle" * insults + " blargh" * threatens))
