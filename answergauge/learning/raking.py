@@ -1,19 +1,24 @@
-"""Weighting ratings to match the mix of all answers (raking; Deming and Stephan 1940).
+"""Weighting ratings to match the mix of all answers (raking; Deville and Särndal 1992).
 
 Some users and some answers are rated far more often than others, so the plain positive rate
-describes those who chose to rate. Weights are fitted on cells, one per combination of traits.
+describes those who chose to rate. A rating's weight is a product of one factor per trait level.
+
+The logarithms of the factors minimise a convex function whose gradient is each level's excess
+weight. Newton's method finds them in a few steps, even where two traits nearly coincide and
+proportional fitting would crawl. Each step is one aggregation, in Spark, of the weights per pair
+of levels; the combinations of traits never leave the cluster.
 """
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.definitions import SLO_MS
-from answergauge.errors import JobError
-from answergauge.operators.skew import busy_keys, salted_lookup
 from answergauge.plans.tallies import roll_up, tally
-from answergauge.scratch import checkpoint, materialize
+from answergauge.scratch import checkpoint
 
 TRAITS = {
     "module_level": "module_tag",
@@ -22,27 +27,25 @@ TRAITS = {
     "speed_level": f"response_latency_ms > {SLO_MS}",
 }
 
-# The fit ends when a whole sweep moves no weight by more than this, relatively.
-CONVERGENCE = 1e-11
-MAX_SWEEPS = 100_000
-# Up to this many cells, of seven numbers each, are fitted in memory; more are fitted by joins.
-MAX_LOCAL_CELLS = 200_000
+# Once every level's weights are this close to its events, relatively, one last step ends the fit.
+MARGIN_ERROR = 1e-10
+
+# Factors of different traits can cancel out. This much extra curvature makes a step unique.
+_DAMPING = 1e-12
 
 
-def raked_positive_rate(enriched: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def raked_positive_rate(enriched: DataFrame) -> DataFrame:
     """Each week's plain and weighted positive rate, with one set of weights for all the weeks.
 
     Null is a level of each trait. A combination of traits that nobody rated cannot be
     represented, so its events are left out of the targets.
     """
-    levels = [F.expr(f"xxhash64(isnull({trait}), {trait}) as {name}") for name, trait in TRAITS.items()]
+    levels = [F.expr(f"xxhash64('{name}', isnull({trait}), {trait}) as {name}") for name, trait in TRAITS.items()]
     counts = ["event_count", "valid_feedback_count", "positive_feedback_count"]
     weekly = checkpoint(tally(enriched, ["week_start", *levels], counts))
-    cells = roll_up(weekly, list(TRAITS)).where("valid_feedback_count > 0")
-    fit = _fit_in_memory if cells.count() <= max_local_cells else _fit_by_joins
-
+    cells = checkpoint(roll_up(weekly, list(TRAITS)).where("valid_feedback_count > 0"))
     return (
-        weekly.join(fit(cells), list(TRAITS), "left")
+        _weighted(weekly, *_fit(cells))
         .groupBy("week_start")
         .agg(
             F.expr("sum(valid_feedback_count) as valid"),
@@ -60,37 +63,51 @@ def raked_positive_rate(enriched: DataFrame, max_local_cells: int = MAX_LOCAL_CE
     )
 
 
-def _fit_in_memory(cells: DataFrame) -> DataFrame:
-    table = cells.toArrow().sort_by([(name, "ascending") for name in TRAITS])
-    events, ratings = (table[name].to_numpy() for name in ("event_count", "valid_feedback_count"))
-    levels = [np.unique(table[name].to_numpy(), return_inverse=True)[1] for name in TRAITS]
-    targets = [np.bincount(level, events) for level in levels]
-
-    weights = np.ones(table.num_rows)
-    for _ in range(MAX_SWEEPS):
-        largest_move = 0.0
-        for level, target in zip(levels, targets):
-            factors = target / np.bincount(level, weights * ratings)
-            weights *= factors[level]
-            largest_move = np.abs(factors - 1).max(initial=largest_move)
-        if largest_move < CONVERGENCE:
-            fitted = table.select(list(TRAITS)).append_column("weight", pa.array(weights))
-            return F.broadcast(cells.sparkSession.createDataFrame(fitted))
-    raise JobError(f"raking did not converge in {MAX_SWEEPS} sweeps")
-
-
-def _fit_by_joins(cells: DataFrame) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(1.0))
-    busy, cell_id = busy_keys(cells, list(TRAITS)), f"struct({', '.join(TRAITS)})"
-    adjusted = {"weight": F.expr("weight * factor"), "move": F.expr("greatest(move, abs(factor - 1))")}
-    for _ in range(MAX_SWEEPS):
-        cells = cells.withColumn("move", F.lit(0.0))
-        for level in TRAITS:
-            factors = cells.groupBy(level).agg(
-                F.expr("sum(event_count) / sum(weight * valid_feedback_count) as factor")
-            )
-            scaled = salted_lookup(cells, factors, level, cell_id, busy).withColumns(adjusted)
-            cells = materialize(scaled.drop("factor"))
-        if cells.where(f"move >= {CONVERGENCE}").isEmpty():
-            return cells.select(*TRAITS, "weight")
-    raise JobError(f"raking did not converge in {MAX_SWEEPS} sweeps")
+def _fit(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The levels, ascending, and the logarithm of each one's factor."""
+    per_level = cells.select(F.explode(F.array(*TRAITS)).alias("level"), "event_count", "valid_feedback_count")
+    levels, events, ratings = (c.to_numpy() for c in roll_up(per_level, ["level"]).toArrow().sort_by("level").columns)
+    log_factors = np.log(events / ratings) / len(TRAITS)
+    pairs = F.array(*[F.array(*pair) for pair in combinations_with_replacement(TRAITS, 2)])
+
+    error = np.inf
+    while error > MARGIN_ERROR:
+        paired = _weighted(cells, levels, log_factors).withColumn("pair", F.explode(pairs))
+        sums = paired.groupBy(F.col("pair")[0], F.col("pair")[1]).agg(F.expr("sum(weight * valid_feedback_count)"))
+        first, second, weight = (column.to_numpy() for column in sums.toArrow().columns)
+        step, error = _newton_step(np.searchsorted(levels, first), np.searchsorted(levels, second), weight, events)
+        # Curvature changes by at most e ** reach along the step, so this much of it is sure to descend.
+        reach = max(np.sort(np.abs(step))[-len(TRAITS) :].sum(), np.finfo(float).tiny)
+        log_factors = log_factors + step * np.log1p(reach) / reach
+    return levels, log_factors
+
+
+def _weighted(cells: DataFrame, levels: np.ndarray, log_factors: np.ndarray) -> DataFrame:
+    """Add each cell's ``weight``. Spark knows the size of the factors and broadcasts them while they are few."""
+    factors = cells.sparkSession.createDataFrame(pa.table({"level": levels, "log_factor": log_factors}))
+    for name in TRAITS:
+        cells = cells.join(factors.toDF(name, f"log_{name}"), name, "left")
+    return cells.withColumn("weight", F.exp(sum(F.col(f"log_{name}") for name in TRAITS)))
+
+
+def _newton_step(
+    first: np.ndarray, second: np.ndarray, weight: np.ndarray, targets: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The step, by conjugate gradients on the weights per pair of levels, and the margins' error before it."""
+    own = np.bincount(first, weight * (first == second), len(targets))
+
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        both_ways = (np.bincount(a, weight * direction[b], len(own)) for a, b in ((first, second), (second, first)))
+        return sum(both_ways) - (1 - _DAMPING) * own * direction
+
+    def worst(missing: np.ndarray) -> float:
+        return np.abs(missing / targets).max(initial=0)
+
+    missing = targets - own
+    error, step, direction = worst(missing), np.zeros(len(own)), missing / own
+    while worst(missing) > max(1e-6 * error, 1e-14):
+        bent, progress = curvature(direction), missing @ (missing / own)
+        length = progress / (direction @ bent)
+        step, missing = step + length * direction, missing - length * bent
+        direction = missing / own + missing @ (missing / own) / progress * direction
+    return step, error
