@@ -26,6 +26,11 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def sql_literal(value: str | int) -> str:
+    """A constant as SQL."""
+    return str(value) if isinstance(value, int) else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def sql_list(values: Iterable[str | int]) -> str:
     """Constants as the right-hand side of a SQL ``IN``."""
-    return f"({', '.join(map(repr, values))})"
+    return f"({', '.join(map(sql_literal, values))})"

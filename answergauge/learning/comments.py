@@ -2,36 +2,18 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    HashingTF,
-    IndexToString,
-    NGram,
-    RegexTokenizer,
-    StopWordsRemover,
-    StringIndexer,
-)
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from answergauge.definitions import REASON_TAGS
 from answergauge.functions.text import sql_list
-from answergauge.operators.dedup import keep_first
-from answergauge.operators.skew import BusyKeys, busy_keys, salted_lookup
 from answergauge.plans.periods import RECENT_START, ReportingWindow
-from answergauge.scratch import materialize
 
 # A word is a run of letters; in scripts that are written without spaces, a single character.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
 WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
 HASHED_WORDS = 2**15
 
-LANGUAGES = ("italian", "german", "spanish", "english")
-# Mail addresses, paths, links and anything with a digit may identify somebody.
-IDENTIFIER = r"(?<!\S)[^\s@/\\0-9]*+[@/\\0-9]\S*+"
-CLAUSE_BREAK = r'[.,;:!?¡¿()"\n]+| - '
-# A theme is shown only if this many firms have used its words, so it points to none of them.
-MIN_THEME_WORKSPACES = 3
-
 
 def complaints(feedback: DataFrame, window: ReportingWindow) -> DataFrame:
     """Negative ratings with a comment. ``is_training`` marks the tagged ones of earlier weeks."""
@@ -68,69 +50,3 @@ def suggest_reasons(comments: DataFrame, model: PipelineModel | None) -> DataFra
     if model is None:
         return comments.selectExpr("feedback_id", "reason_tag", "string(null) as suggested_tag")
     return model.transform(comments).select("feedback_id", "reason_tag", "suggested_tag")
-
-
-def comment_themes(
-    feedback: DataFrame,
-    events: DataFrame,
-    window: ReportingWindow,
-    much_rated: BusyKeys = (),
-    min_workspaces: int = MIN_THEME_WORKSPACES,
-) -> DataFrame:
-    """Recurring themes of the comments on the given events, counted per period and module.
-
-    A theme is a pair of neighbouring content words that several firms use. Each clause of a
-    comment counts for its most widespread pair only, so the overlapping pairs of one stock
-    phrase make one theme. ``unexplained_count`` is the negative comments that no specific reason
-    tag accounts for: a theme with many of those is a candidate for a new tag.
-    """
-    answers = events.select("event_id", "workspace_id", "module_tag", window.period())
-    written = feedback.where("trim(free_text) <> ''")
-    comments = salted_lookup(written, answers, "event_id", "feedback_id", much_rated, "inner")
-    mentions = materialize(_word_pairs(comments))
-    themes = (
-        mentions.groupBy("theme")
-        .agg(F.expr("count(distinct workspace_id) as spread"))
-        .where(f"spread >= {min_workspaces}")
-    )
-    clauses = keep_first(
-        salted_lookup(mentions, themes, "theme", "feedback_id", busy_keys(mentions, ["theme"]), "inner"),
-        ["feedback_id", "clause_no"],
-        [F.desc("spread"), F.asc("theme")],
-    )
-    return (
-        clauses.drop("clause_no")
-        .distinct()
-        .groupBy("period", "module_tag", "theme")
-        .agg(
-            F.expr("count(*) as comment_count"),
-            F.expr("count_if(is_negative) as negative_count"),
-            F.expr("count_if(is_negative and not has_reason) as unexplained_count"),
-            F.expr("count(distinct workspace_id) as workspace_count"),
-        )
-    )
-
-
-def _word_pairs(comments: DataFrame) -> DataFrame:
-    """One row per clause of a comment and pair of neighbouring content words in it."""
-    specific_tags = [tag for tag in REASON_TAGS if tag != "other"]
-    scrubbed = F.regexp_replace(F.lower("free_text"), IDENTIFIER, ".")
-    clauses = comments.select(
-        "feedback_id",
-        "workspace_id",
-        "module_tag",
-        "period",
-        F.expr("thumbs <=> -1 as is_negative"),
-        F.expr(f"(reason_tag in {sql_list(specific_tags)}) is true as has_reason"),
-        F.posexplode(F.split(scrubbed, CLAUSE_BREAK)).alias("clause_no", "clause"),
-    )
-    stop_words = [word for name in LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)]
-    steps = [
-        RegexTokenizer(inputCol="clause", outputCol="words", pattern=r"[\p{L}\p{M}]{3,}", gaps=False),
-        StopWordsRemover(inputCol="words", outputCol="content", stopWords=stop_words, caseSensitive=True),
-        NGram(inputCol="content", outputCol="pairs", n=2),
-    ]
-    pairs = PipelineModel(steps).transform(clauses).withColumn("pair", F.explode(F.array_distinct("pairs")))
-    # The two words are listed alphabetically: a theme is a pair of keywords, not a quotation.
-    theme = "array_join(sort_array(split(pair, ' ')), ' + ') as theme"
-    return pairs.selectExpr(*clauses.drop("clause").columns, theme)

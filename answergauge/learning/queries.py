@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from answergauge.learning import bootstrap, comments, latency, raking, ratings, shrinkage
+from answergauge.learning import bootstrap, comments, latency, raking, ratings, shrinkage, themes
 from answergauge.learning.registry import load_model, publish_model
 from answergauge.plans.enrichment import attach_feedback
 from answergauge.plans.models import Models, WindowModels
@@ -66,10 +66,10 @@ def reason_tag_suggestions(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def feedback_text_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring themes in the comments, as keyword pairs counted per period and module."""
+    """Recurring complaints, praise and subjects in the comments, as keywords counted per period and module."""
     models = Models.of(spark, data_dir)
     events = models.events_since(PREVIOUS_START)
-    return comments.comment_themes(models.feedback, events, models.window, models.much_rated)
+    return themes.comment_themes(models.feedback, events, models.window, models.much_rated)
 
 
 def _score_recent(

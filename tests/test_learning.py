@@ -5,11 +5,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from answergauge.definitions import REASON_TAGS
-from answergauge.learning import comments, queries, raking
+from answergauge.frames import stack
+from answergauge.learning import queries, raking, themes
 from answergauge.learning.shrinkage import PRIOR_LIMITS, Histogram, fit_beta_prior
 from answergauge.plans.models import Models
+from answergauge.plans.periods import PREVIOUS_START
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, at, by_key, event, plain_rows, rating, snapshot, write_data_dir
 
@@ -82,14 +85,21 @@ def test_raked_weights_are_those_that_newtons_method_finds(spark, data_dir):
     assert_same_rows(queries.raked_positive_rate(spark, data_dir), expected)
 
 
-def test_raking_by_joins_agrees_with_raking_in_memory(spark):
-    events = [
-        event(str(no), module_tag=None if no % 2 else "civile", response_latency_ms=9000 * (no % 5 == 0))
-        for no in range(300)
-    ]
-    feedback = [rating(str(no), str(no), thumbs=1 if no % 4 else -1) for no in range(299) if no % 2 or no % 3]
-    enriched = Models(snapshot(spark, events=events, feedback=feedback)).enriched
-    assert_same_rows(raking.raked_positive_rate(enriched, max_local_cells=0), raking.raked_positive_rate(enriched))
+def test_raking_converges_where_two_traits_nearly_coincide(spark):
+    def cell(week: int, module: str, role: str, n_events: int, rated_every: int):
+        return spark.range(n_events).selectExpr(
+            f"date'{at(7 * week).date()}' as week_start",
+            f"'{module}' as module_tag",
+            f"'{role}' as user_role",
+            "'pro' as plan",
+            "1000 as response_latency_ms",
+            f"int(id % {rated_every} = 0) as valid_feedback_count",
+            "0 as positive_feedback_count",
+        )
+
+    cells = [(0, "civile", "one", 30_000, 5), (1, "penale", "two", 30_000, 2), (2, "civile", "two", 1, 1)]
+    weeks = sorted(raking.raked_positive_rate(stack(cell(*values) for values in cells)).collect())
+    assert [week.weight_sum / week.valid_feedback_count for week in weeks] == pytest.approx([5, 2, 1], rel=1e-9)
 
 
 def log_likelihood(samples, alpha: float, beta: float) -> float:
@@ -211,34 +221,59 @@ def test_models_cope_with_a_single_example(spark, tmp_path):
     assert_same_rows(queries.reason_tag_suggestions(spark, data_dir), [("undated", "other", "slow")])
 
 
-def test_a_theme_is_what_several_firms_say_and_never_what_one_says(spark):
-    # Made-up comments. The shared complaint follows a long preamble, and the name is one firm's own.
-    shared = "x " * 5_000 + ". The EXPORT loses footnotes! mail jane.doe@firm.example"
-    said = [("w1", shared), ("w2", shared), ("w3", shared), *[("w1", "client Mario Rossi")] * 5]
+def themes_of(spark, said: list[tuple[str, str, int]]):
+    """The themes of some made-up comments, each given with its firm and its vote."""
     models = Models(
         snapshot(
             spark,
-            events=[event(str(no), workspace_id=firm) for no, (firm, _) in enumerate(said)],
+            events=[event(str(no), workspace_id=firm) for no, (firm, _, _) in enumerate(said)],
             feedback=[
-                rating(str(no), str(no), thumbs=-1, reason_tag=None if no else "slow", free_text=text)
-                for no, (_, text) in enumerate(said)
+                rating(str(no), str(no), thumbs=thumbs, reason_tag=None if no else "slow", free_text=text)
+                for no, (_, text, thumbs) in enumerate(said)
             ],
         )
     )
-    themes = comments.comment_themes(models.feedback, models.events, models.window)
-    assert_same_rows(themes, [("recent_4w", "civile", "export + loses", 3, 3, 2, 3)])
-
-
-def test_themes_are_counted_once_per_comment(spark, data_dir):
-    themes = by_key(queries.feedback_text_themes(spark, data_dir), "period", "module_tag", "theme")
-    events = {row["event_id"]: row for row in plain_rows("window_events", data_dir)}
-    texts = [
-        (events[row["event_id"]], row["free_text"].lower())
-        for row in plain_rows("stage_feedback", data_dir)
-        if row["free_text"] and row["event_id"] in events
-    ]
-    assert bool(themes) == bool(texts)
-    for (period, module, theme), row in themes.items():
-        own = [text for e, text in texts if (e["period"], e["module_tag"]) == (period, module)]
-        mentioning = sum(all(word in text for word in theme.split(" + ")) for text in own)
-        assert row.unexplained_count <= row.negative_count <= row.comment_count <= mentioning
+    return themes.comment_themes(models.feedback, models.events, models.window).drop("period", "module_tag")
+
+
+def test_a_theme_is_what_several_firms_say_and_never_what_one_says(spark):
+    # The shared complaint follows a long preamble, and the made-up name is one firm's own.
+    shared = "1 " * 5_000 + ". The EXPORT loses footnotes! mail jane.doe@firm.example"
+    said = [*[(firm, shared, -1) for firm in "abc"], *[("a", "client Mario Rossi", -1)] * 5, ("a", "???", -1)]
+    assert_same_rows(
+        themes_of(spark, said),
+        [
+            ("export + loses", "complaint", 3, 3, 2, 3),
+            ("mail", "complaint", 3, 3, 2, 3),
+            (themes.RARE_THEME, "neutral", 5, 5, 5, 1),
+            (themes.WORDLESS_THEME, "neutral", 1, 1, 1, 1),
+        ],
+    )
+
+
+def test_a_phrase_and_its_negation_are_different_themes_and_a_subject_is_neutral(spark):
+    comments = [("Mi convince (sul preavviso)", 1), ("Non mi convince (sul preavviso)", -1)]
+    comments += [("isn't ok", -1), ("no", -1)]
+    found = themes_of(spark, [(firm, text, thumbs) for firm in "abc" for text, thumbs in comments])
+    assert dict(found.select("theme", "tone").collect()) == {
+        "convince": "praise",
+        "not convince": "complaint",
+        "not ok": "complaint",
+        "no": "complaint",
+        "preavviso": "neutral",
+    }
+
+
+def test_every_comment_of_the_window_counts_and_at_most_once_per_theme(spark, data_dir):
+    events = {row["event_id"] for row in plain_rows("window_events", data_dir)} - {None}
+    comments = [row for row in plain_rows("stage_feedback", data_dir) if (row["free_text"] or "").strip(" ")]
+    expected = Counter(row["event_id"] for row in comments if row["event_id"] in events)
+
+    # With a module of its own for each event, the counts show what became of single comments.
+    models = Models.of(spark, data_dir)
+    apart = models.events_since(PREVIOUS_START).withColumn("module_tag", F.col("event_id"))
+    counted = Counter()
+    for row in themes.comment_themes(models.feedback, apart, models.window).collect():
+        assert row.unexplained_count <= row.negative_count <= row.comment_count <= expected[row.module_tag]
+        counted[row.module_tag] += row.comment_count
+    assert counted >= expected
