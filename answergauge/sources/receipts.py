@@ -1,26 +1,35 @@
 """Receipts: the figures of a run as one nested JSON document, made to be kept and compared.
 
 In Spark a receipt is a flat table. Its leading text columns are the path to a value, which is in
-``number_value`` or ``text_value``.
+``number_value`` or ``text_value``. The document has a list of entries under each section::
+
+    {
+      "raw_rows": [
+        {"section": "raw_rows", "metric": "events", "value": 2040},
+        {"section": "raw_rows", "metric": "users", "value": 120}
+      ]
+    }
+
+Labels come from the data and can be anything, so they are values, never keys. Each entry is a line
+that holds its whole path, so a large receipt is read in splits, and a text diff makes sense alone.
 """
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from answergauge.errors import MissingTableError
 from answergauge.sources import files
 
 VALUE_COLUMNS = ("number_value", "text_value")
 
-# JSON keys cannot be null. A key that starts with a backslash gets a second one, so that no
-# real key can be mistaken for this one.
-NULL_KEY = "\\N"
-
 _FLAGS = {"true": True, "false": False}
+_STRUCTURE_LINE = r'^(?:[{}]?|  \],?|  ".*": \[)$'
+_STRICT_AND_UNLIMITED = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
 def path_columns(receipt: DataFrame) -> list[str]:
@@ -35,50 +44,39 @@ def write_receipt(receipt: DataFrame, path: str) -> None:
     """
     levels = path_columns(receipt)
     rows = receipt.select(*levels, *VALUE_COLUMNS).orderBy(*levels).toLocalIterator()
-    document = chain(_json_object(rows, 0, len(levels)), "\n")
-    files.write_text(receipt.sparkSession, path, document, replace=True)
+    files.write_text(receipt.sparkSession, path, _document(rows, levels), replace=True)
 
 
 def read_receipt(spark: SparkSession, path: str, levels: Sequence[str]) -> DataFrame:
     """A stored receipt as a flat table, with ``levels`` as the names of its path columns."""
     if not files.exists(spark, path):
         raise MissingTableError(f"there is no receipt at {path}")
-    schema = "map<string, " * len(levels) + "variant" + ">" * len(levels)
-    rows = spark.read.text(path, wholetext=True).selectExpr(
-        f"from_json(value, '{schema}', map('mode', 'FAILFAST')) as value"
+    schema = ", ".join(f"{name} string" for name in (*levels, "value"))
+    lines = spark.read.text(path).where(~F.col("value").rlike(_STRUCTURE_LINE))
+    entries = lines.select(
+        F.from_json("value", schema, _STRICT_AND_UNLIMITED).alias("entry"),
+        F.right("value", F.lit(3)).rlike(r'"\},?$').alias("is_quoted"),
     )
-    for depth, level in enumerate(levels):
-        rows = rows.selectExpr(*levels[:depth], f"explode(value) as ({level}, value)")
-    is_text = "schema_of_variant(value) in ('STRING', 'BOOLEAN')"
-    return rows.selectExpr(
-        *[rf"regexp_replace(nullif({key}, r'{NULL_KEY}'), r'^\\', '') as {key}" for key in levels],
-        f"if({is_text}, null, try_cast(value as double)) as number_value",
-        f"if({is_text}, cast(value as string), null) as text_value",
+    is_text = "is_quoted or entry.value in ('true', 'false')"
+    return entries.selectExpr(
+        *[f"entry.{level} as {level}" for level in levels],
+        f"if({is_text}, null, double(entry.value)) as number_value",
+        f"if({is_text}, entry.value, null) as text_value",
     )
 
 
-def _json_object(rows: Iterable[Row], depth: int, levels: int) -> Iterator[str]:
+def _document(rows: Iterable[Row], levels: Sequence[str]) -> Iterator[str]:
     yield "{"
-    separator = ""
-    for key, members in groupby(rows, itemgetter(depth)):
-        yield f"{separator}\n{'  ' * (depth + 1)}{_json_key(key)}: "
-        if depth + 1 < levels:
-            yield from _json_object(members, depth + 1, levels)
-        else:
-            yield _json_value(*next(members)[levels:])
-        separator = ","
-    yield f"\n{'  ' * depth}}}"
-
-
-def _json_key(key: str | None) -> str:
-    if key is None:
-        key = NULL_KEY
-    elif key.startswith("\\"):
-        key = "\\" + key
-    return json.dumps(key, ensure_ascii=False)
-
-
-def _json_value(number: float | None, text: str | None) -> str:
+    for section_no, (section, members) in enumerate(groupby(rows, itemgetter(0))):
+        yield f"{',' if section_no else ''}\n  {json.dumps(str(section))}: ["
+        for entry_no, (*path, number, text) in enumerate(members):
+            entry = dict(zip(levels, path), value=_value(number, text))
+            yield f"{',' if entry_no else ''}\n    {json.dumps(entry, ensure_ascii=False)}"
+        yield "\n  ]"
+    yield "\n}\n"
+
+
+def _value(number: float | None, text: str | None) -> float | str | bool | None:
     if number is not None:
-        return json.dumps(int(number) if number.is_integer() else number)
-    return json.dumps(_FLAGS.get(text, text), ensure_ascii=False)
+        return int(number) if number.is_integer() else number
+    return _FLAGS.get(text, text)

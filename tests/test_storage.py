@@ -46,8 +46,10 @@ def test_of_two_concurrent_writers_the_second_fails(spark, tmp_path):
         second.publish()
 
 
-def test_a_receipt_round_trips_with_nulls_and_awkward_keys(spark, tmp_path):
+def test_a_receipt_round_trips_with_nulls_and_awkward_keys(spark, configure, tmp_path):
     rows = [
+        ("counts", "long " * 12_000, 1.0, None),
+        ("counts", 'two\r\nlines": [', None, 'ends like "}'),
         ("counts", "qualità 🙂", 3.0, None),
         ("counts", "", 0.1 + 0.2, None),
         ("counts", None, None, None),
@@ -62,8 +64,12 @@ def test_a_receipt_round_trips_with_nulls_and_awkward_keys(spark, tmp_path):
     write_receipt(literal_table(spark, rows, schema), str(path))
 
     assert path.read_text(encoding="utf-8") == first_text and "qualità 🙂" in first_text
-    assert json.loads(first_text)["labels"] == {'a"b.c': "12", "flag": True}
-    assert set(map(tuple, read_receipt(spark, str(path), ["section", "metric"]).collect())) == set(rows)
+    labels = json.loads(first_text)["labels"]
+    assert {entry["metric"]: entry["value"] for entry in labels} == {'a"b.c': "12", "flag": True}
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    stored = read_receipt(spark, str(path), ["section", "metric"])
+    assert set(map(tuple, stored.collect())) == set(rows)
+    assert stored.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
 def test_a_source_is_read_by_name_and_refused_if_it_lacks_a_column(spark, tmp_path):
