@@ -53,7 +53,7 @@ def apply_deliveries(
     def pending() -> list[tuple[dict[str, str], Tables]]:
         days = _fingerprints(incoming, table.sources)
         runs = cadence(sorted(day for day in days if applied.get(day) != days[day]))
-        batches = _batches(without_future_events(incoming), table.sources, runs) if runs else []
+        batches = _batches(without_future_events(incoming), table, runs) if runs else []
         return [({day: days[day] for day in run}, batch) for run, batch in zip(runs, batches)]
 
     _, runs = in_parallel(start, pending)
@@ -82,15 +82,16 @@ def _set_aside_future_events(deliveries: DataFrame, store: Store) -> None:
     store.append(FUTURE_EVENTS, future)
 
 
-def _batches(incoming: Tables, sources: Sequence[str], runs: list[list[str]]) -> list[Tables]:
+def _batches(incoming: Tables, table: Maintained, runs: list[list[str]]) -> list[Tables]:
     """Each run's deliveries as tables of their own, so that no run has to scan those of the others."""
-    inbox = Store(incoming[sources[0]].sparkSession)
+    inbox = table.store.workspace()
 
     def split(source: str) -> None:
+        rows = incoming[source] if table.holds_free_text else incoming[source].drop("free_text")
         names = [f"{source}_{run_no}" for run_no in range(len(runs))]
         routes = " ".join(f"when {_DAY} in {sql_list(run)} then '{name}'" for run, name in zip(runs, names))
-        routed = incoming[source].selectExpr("*", f"case {routes} end as table").dropna(subset="table")
-        inbox.write_split(source, routed, dict.fromkeys(names, incoming[source].columns))
+        routed = rows.selectExpr("*", f"case {routes} end as table").dropna(subset="table")
+        inbox.write_split(f"inbox_{source}", routed, dict.fromkeys(names, rows.columns))
 
-    in_parallel(*[partial(split, source) for source in sources])
-    return [{source: inbox.read(f"{source}_{no}") for source in sources} for no in range(len(runs))]
+    in_parallel(*[partial(split, source) for source in table.sources])
+    return [{source: inbox.read(f"{source}_{no}") for source in table.sources} for no in range(len(runs))]

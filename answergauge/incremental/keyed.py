@@ -1,14 +1,12 @@
-"""Upserts on Parquet that write in proportion to the batch, not to the table."""
+"""Merges into Parquet that cost what their batch costs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from answergauge.frames import stack
-from answergauge.operators.dedup import keep_first
-from answergauge.operators.joins import join_null_safe
-from answergauge.operators.narrowing import Narrowing, key_filter
+from answergauge.operators.joins import with_keys
+from answergauge.scratch import materialize
 from answergauge.sources.store import Store
 
 # With more change folders than this they are combined into one, or, once they have reached this
@@ -16,18 +14,22 @@ from answergauge.sources.store import Store
 MAX_CHANGE_FOLDERS = 16
 FOLD_AT_SHARE = 0.25
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
-    """A table with one row per key, held as a base and the rows that have changed since.
+    """A table with one row per key, held as a base and the versions that were added since.
 
-    Ids are random and corrections reach weeks back, so even a small batch touches nearly every
-    file. Rewriting those would cost the whole table each time; appending the changed rows does
-    not. A null key is a key like any other.
+    ``resolve`` reduces any rows to one per key, and gives the same result whether it sees them at once
+    or in turns. So a batch is appended without looking at the table, and versions meet on reading and
+    at compaction. The base is bucketed by key, so only the added versions move for that. A null key is
+    a key like any other.
     """
 
-    def __init__(self, store: Store, name: str, key: str, partition_by: str | None = None):
+    def __init__(self, store: Store, name: str, key: str, resolve: Step, partition_by: str | None = None):
         self.store = store
         self.key = key
+        self.resolve = resolve
         self.partition_by = partition_by
         # Rows that fail this condition are neither read nor kept when changes are folded in.
         self.retention = "true"
@@ -35,54 +37,46 @@ class KeyedTable:
         self._changes = f"{name}_changes"
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table afresh with these rows."""
-        self.store.write(self._base, rows, self.partition_by)
+        """Start the table afresh with these rows, one per key."""
+        self.store.write_bucketed(self._base, rows, self.key, self.partition_by)
         self.store.forget(self._changes)
 
-    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        """The current rows, or those that ``narrow`` keeps. It is applied to the base before any join."""
-        base = narrow(self._stored(self._base))
-        if self._changes not in self.store:
-            return base
-        changes = self._stored(self._changes)
-        unchanged = join_null_safe(base, changes.select(self.key), [self.key], "left_anti")
-        return stack([unchanged, narrow(self.latest(changes))])
-
-    def revisions(self) -> DataFrame:
-        """All stored rows, superseded ones included, as a plain scan. The base is ``_revision`` 0."""
-        stored = [self._stored(self._base).selectExpr("*", "0 as _revision")]
-        if self._changes in self.store:
-            stored.append(self._stored(self._changes))
-        return stack(stored)
-
-    def latest(self, revisions: DataFrame) -> DataFrame:
-        """The current row of each key among the given revisions."""
-        return keep_first(revisions, [self.key], [F.desc("_revision")]).drop("_revision")
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, one per key, and return them as stored."""
-        revision = len(self.store.folders(self._changes)) + 1 if self._changes in self.store else 1
-        numbered = rows.withColumn("_revision", F.lit(revision))
-        stored = self.store.append(self._changes, numbered, self.partition_by)
-        if revision > MAX_CHANGE_FOLDERS:
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Append versions, one per key, and return them as stored."""
+        added = self.store.append(self._changes, rows, self.partition_by)
+        if len(self.store.folders(self._changes)) > MAX_CHANGE_FOLDERS:
             self._compact()
-        return stored.drop("_revision")
+        return added
+
+    def revise(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`add`, but return the rows of those keys as they were and as they are."""
+        parts = self._parts()
+        added = self.add(rows)
+        before = materialize(self._current([with_keys(part, added, self.key) for part in parts]))
+        return before, self.resolve(stack([before, added]))
+
+    def read(self, narrow: Step = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` is applied to the scans, and must keep all versions of a key or none."""
+        return self._current([narrow(part) for part in self._parts()])
+
+    def versions(self) -> DataFrame:
+        """All stored rows, superseded ones included."""
+        return self._together(self._parts())
 
-    def merge(self, batch: DataFrame, order: Sequence[Column]) -> DataFrame:
-        """Upsert the rows of the batch that are new or come first in ``order``; return those.
+    def _parts(self) -> list[DataFrame]:
+        names = [self._base, self._changes] if self._changes in self.store else [self._base]
+        return [self.store.read(name).where(self.retention) for name in names]
 
-        The stored row wins a tie, so a row that is delivered again changes nothing.
-        """
-        candidates = stack([key_filter(batch, [self.key])(self.revisions()), batch])
-        winners = keep_first(candidates, [self.key], [*order, F.desc_nulls_last("_revision")])
-        return self.upsert(winners.where("_revision is null"))
+    def _together(self, parts: list[DataFrame]) -> DataFrame:
+        """A union of equally partitioned tables keeps that partitioning."""
+        base, *changes = parts
+        return stack([base, *(part.repartition(self.store.bucket_count(self._base), self.key) for part in changes)])
 
-    def _stored(self, name: str) -> DataFrame:
-        return self.store.read(name).where(self.retention)
+    def _current(self, parts: list[DataFrame]) -> DataFrame:
+        return self.resolve(self._together(parts)) if len(parts) > 1 else parts[0]
 
     def _compact(self) -> None:
         if self.store.size_in_bytes(self._changes) >= FOLD_AT_SHARE * self.store.size_in_bytes(self._base):
             self.create(self.read())
         else:
-            combined = self.latest(self._stored(self._changes)).withColumn("_revision", F.lit(1))
-            self.store.write(self._changes, combined, self.partition_by)
+            self.store.write(self._changes, self.resolve(self._parts()[-1]), self.partition_by)

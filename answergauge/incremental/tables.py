@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from answergauge.errors import ConfigurationError
 from answergauge.frames import stack
 from answergauge.incremental.keyed import KeyedTable
-from answergauge.operators.narrowing import key_filter
+from answergauge.operators.dedup import keep_first
+from answergauge.operators.joins import with_keys
+from answergauge.operators.skew import MAX_BUSY_KEYS, salted_lookup
 from answergauge.plans import marts, staging
 from answergauge.plans.deliveries import DIMENSIONS, arrival_order
 from answergauge.plans.enrichment import (
+    FEEDBACK_COUNTS,
     attach_context,
     attach_feedback,
     busy_parents,
@@ -27,7 +30,7 @@ from answergauge.plans.enrichment import (
 )
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
 from answergauge.plans.tallies import COPIES, roll_up
-from answergauge.scratch import checkpoint
+from answergauge.scratch import materialize
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import DELIVERY_COLUMNS, SOURCE_KEYS, SOURCES
 from answergauge.sources.store import Store
@@ -39,6 +42,8 @@ MAINTAINED_NOTE = "maintained_table"
 class Maintained(ABC):
     """A table in a store that takes in batches of raw rows. The caller publishes the store."""
 
+    holds_free_text = False
+
     def __init__(self, store: Store, name: str, sources: tuple[str, ...]):
         self.store = store
         self.name = name
@@ -70,28 +75,36 @@ class Maintained(ABC):
 
 
 class StagedSource(Maintained):
-    """One staged source. It also stores the columns that decide between versions of a record."""
+    """One staged source. It also stores the columns that decide between versions of a record.
+
+    A batch contributes its own winners without reading the table.
+    """
 
     def __init__(self, store: Store, source: str):
         super().__init__(store, f"stage_{source}", (source,))
         self.source = source
-        self.rows = KeyedTable(store, self.name, SOURCE_KEYS[source])
+        self.holds_free_text = source == "feedback"
+        self.rows = KeyedTable(store, self.name, SOURCE_KEYS[source], self._winners)
 
     def start(self, raw: Tables) -> None:
         rows = raw[self.source]
-        if self.source not in DIMENSIONS:
-            rows = staging.latest_versions(rows, self.source)
-        self.rows.create(self._clean(rows))
+        self.rows.create(self._clean(rows if self.source in DIMENSIONS else self._winners(rows)))
 
     def apply(self, batch: Tables) -> DataFrame:
-        rows = self._clean(batch[self.source])
-        is_dimension = self.source in DIMENSIONS
-        order = arrival_order() if is_dimension else staging.version_order(rows, self.source)
-        return self.rows.merge(rows, order)
+        return self.rows.add(self._winners(self._clean(batch[self.source])))
+
+    def revise(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take in more rows, and return their records as they were and as they are."""
+        return self.rows.revise(self._winners(self._clean(rows)))
 
     def read(self) -> DataFrame:
         return self.rows.read().drop("reason_tag_raw", *DELIVERY_COLUMNS)
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        if self.source in DIMENSIONS:
+            return keep_first(rows, [SOURCE_KEYS[self.source]], arrival_order())
+        return staging.latest_versions(rows, self.source)
+
     def _clean(self, rows: DataFrame) -> DataFrame:
         if self.source == "events":
             return staging.clean_events(rows)
@@ -105,43 +118,69 @@ class StagedSource(Maintained):
 
 
 class EventFacts(Maintained):
-    """Staged events with their feedback counts. No free text is stored."""
+    """Staged events with their feedback counts, stored by week. No free text is stored.
+
+    Counts are also kept by event id alone, as sums of changes. So a rating may precede its event, and a
+    much-rated event is never counted afresh.
+    """
 
-    def __init__(self, store: Store, name: str = "event_facts", partition_by: str | None = None):
+    def __init__(self, store: Store, name: str = "event_facts"):
         super().__init__(store, name, ("events", "feedback"))
         self.ratings = StagedSource(store, "feedback")
-        self.rows = KeyedTable(store, name, "event_id", partition_by)
+        self.counts = KeyedTable(store, "feedback_counts", "event_id", _summed_counts)
+        self.rows = KeyedTable(store, name, "event_id", _last_revisions, partition_by="week_start")
 
     def start(self, raw: Tables) -> None:
         self.ratings.start({"feedback": raw["feedback"].drop("free_text")})
-        counts = feedback_by_event(self.ratings.read())
-        self.rows.create(self._derive(staging.stage_events(raw["events"]), counts))
+        self.counts.create(feedback_by_event(self.ratings.read()))
+        self.rows.create(self._revision(staging.stage_events(raw["events"]), self.counts.read()))
 
     def apply(self, batch: Tables) -> DataFrame:
         return self.restate(batch)[1]
 
-    def restate(self, batch: Tables, *also_touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def restate(self, batch: Tables, changed_parents: Tables | None = None) -> tuple[DataFrame, DataFrame]:
         """Recompute the events that a batch touches, and return them as they were and as they are.
 
-        Touched are the delivered events, the events of the delivered ratings, and the events that
-        those ratings belonged to until now.
+        Touched are the delivered events, those whose counts change, and those whose value in a column is
+        among that column's ``changed_parents``. Only the weeks that hold any of them are read in full.
         """
-        ratings = batch["feedback"].drop("free_text")
-        earlier = key_filter(ratings, ["feedback_id"])(self.ratings.rows.revisions())
-        ids = stack(rows.select("event_id") for rows in (batch["events"], ratings, earlier, *also_touched))
-        touched, _ = in_parallel(
-            lambda: key_filter(self.store.write("touched_events", ids.distinct()), ["event_id"]),
-            lambda: self.ratings.apply({"feedback": ratings}),
-        )
-
-        stored = touched(self.rows.revisions())
-        versions = stack([stored.selectExpr(*staging.EVENT_COLUMNS), staging.clean_events(batch["events"])])
-        counts = feedback_by_event(self.ratings.rows.read(touched))
-        current = self._derive(staging.latest_versions(versions, "events"), counts)
-        return self.rows.latest(stored), self.rows.upsert(current)
+        recounted = self._recount(batch["feedback"].drop("free_text"))
+        ids = stack(rows.select("event_id") for rows in (batch["events"], recounted)).distinct()
+        touched = self._locate(ids, changed_parents or {})
+        weeks = [row[0] for row in touched.selectExpr("inline(weeks)").distinct().collect()]
+        week_no = F.unix_date("week_start")
+        in_weeks = week_no.isin([week for week in weeks if week is not None]) | (week_no.isNull() & (None in weeks))
+
+        before = self.rows.read(lambda rows: with_keys(rows.where(in_weeks), touched, "event_id"))
+        before = materialize(before.drop("_revision"))
+        versions = stack([before.selectExpr(*staging.EVENT_COLUMNS), staging.clean_events(batch["events"])])
+        counts = self.counts.read(lambda rows: with_keys(rows, touched, "event_id"))
+        after = self.rows.add(self._revision(staging.latest_versions(versions, "events"), counts))
+        return before, after.drop("_revision")
 
     def read(self) -> DataFrame:
-        return self.rows.read()
+        return self.rows.read().drop("_revision")
+
+    def _recount(self, ratings: DataFrame) -> DataFrame:
+        """Take in ratings, and return by how much they change the counts of which events."""
+        before, after = map(feedback_by_event, self.ratings.revise(ratings))
+        taken_back = before.withColumns({name: -F.col(name) for name in FEEDBACK_COUNTS})
+        return self.counts.add(_summed_counts(stack([taken_back, after])))
+
+    def _locate(self, ids: DataFrame, changed_parents: Tables) -> DataFrame:
+        """Each touched ``event_id`` with the ``weeks`` that hold a version of it, from one scan of ids."""
+        index = self.rows.versions().join(ids.selectExpr("*", "true as by_id"), "event_id", "left")
+        for key, parents in changed_parents.items():
+            marked = parents.selectExpr(key, f"true as by_{key}")
+            index = salted_lookup(index, marked, key, "event_id", self.store.notes["busy_parents"])
+        is_touched = " or ".join(["event_id is null", "by_id", *(f"by_{key}" for key in changed_parents)])
+        found = index.where(is_touched).selectExpr("event_id", "struct(unix_date(week_start)) as week")
+        return materialize(stack([found, ids]).groupBy("event_id").agg(F.expr("collect_set(week) as weeks")))
+
+    def _revision(self, events: DataFrame, counts: DataFrame) -> DataFrame:
+        """The table's rows for some staged events, numbered to supersede all earlier ones."""
+        self.store.notes["revision"] = self.store.notes.get("revision", 0) + 1
+        return self._derive(events, counts).withColumn("_revision", F.lit(self.store.notes["revision"]))
 
     def _derive(self, events: DataFrame, counts: DataFrame) -> DataFrame:
         return attach_feedback(events, counts)
@@ -151,29 +190,32 @@ class EnrichedEvents(EventFacts):
     """The event-level table, stored by week. Old events follow changes of their user and workspace."""
 
     def __init__(self, store: Store):
-        super().__init__(store, "enrich_events", partition_by="week_start")
+        super().__init__(store, "enrich_events")
         self.sources = SOURCES
         self.dimensions = {source: StagedSource(store, source) for source in DIMENSIONS}
 
     def start(self, raw: Tables) -> None:
-        self.store.notes["busy_parents"], *_ = in_parallel(
-            partial(busy_parents, raw["events"]),
-            *[partial(dimension.start, raw) for dimension in self.dimensions.values()],
-        )
+        starts = [partial(dimension.start, raw) for dimension in self.dimensions.values()]
+        in_parallel(partial(self._note_busy_parents, raw["events"]), *starts)
         super().start(raw)
 
     def apply(self, batch: Tables) -> DataFrame:
         """A batch may leave out a dimension that has not changed."""
-        affected = in_parallel(*[partial(self._change, source, batch) for source in DIMENSIONS if source in batch])
-        return self.restate(batch, *affected)[1]
+        delivered = [source for source in DIMENSIONS if source in batch]
+        changes = [partial(self._change, source, batch[source]) for source in delivered]
+        *changed, _ = in_parallel(*changes, partial(self._note_busy_parents, batch["events"]))
+        return self.restate(batch, {SOURCE_KEYS[source]: rows for source, rows in zip(delivered, changed)})[1]
 
-    def _change(self, source: str, batch: Tables) -> DataFrame:
-        """Apply a dimension's deliveries, and return the events of the records that really changed."""
-        dimension = self.dimensions[source]
+    def _change(self, source: str, deliveries: DataFrame) -> DataFrame:
+        """Apply a dimension's deliveries, and return the records that really changed."""
         context = user_context if source == "users" else workspace_context
-        before = context(dimension.read())
-        changed = checkpoint(context(dimension.apply(batch)).subtract(before))
-        return key_filter(changed, [SOURCE_KEYS[source]])(self.rows.revisions())
+        before, after = map(context, self.dimensions[source].revise(deliveries))
+        return materialize(after.subtract(before))
+
+    def _note_busy_parents(self, events: DataFrame) -> None:
+        """A user or workspace may turn busy at any time. The latest to have been so are remembered."""
+        busy = dict.fromkeys([*busy_parents(events), *self.store.notes.get("busy_parents", [])])
+        self.store.notes["busy_parents"] = list(busy)[: 2 * MAX_BUSY_KEYS]
 
     def _derive(self, events: DataFrame, counts: DataFrame) -> DataFrame:
         users, workspaces = (dimension.read() for dimension in self.dimensions.values())
@@ -230,3 +272,12 @@ class CurrentMart(Maintained):
         stored = self.store.write(f"{self.name}_tally", counts)
         mart = marts.from_tally(self.name, stored, window, self.workspaces.read)
         return self.store.write(self.name, mart)
+
+
+def _last_revisions(events: DataFrame) -> DataFrame:
+    return keep_first(events, ["event_id"], [F.desc("_revision")])
+
+
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    sums = counts.groupBy("event_id").agg(*[F.sum(name).alias(name) for name in FEEDBACK_COUNTS])
+    return sums.where(" or ".join(f"{name} <> 0" for name in FEEDBACK_COUNTS))

@@ -19,6 +19,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, which has each key once, and those whose key is null.
+
+    Unlike a null-safe join this one can use a bucketing by the key. So ``rows`` are not shuffled
+    whether or not Spark finds ``wanted`` small enough to broadcast.
+    """
+    marked = rows.join(wanted.selectExpr(key, "true as _is_wanted"), key, "left")
+    return marked.where(f"_is_wanted or {key} is null").select(rows.columns)
+
+
 def orphans(children: DataFrame, parents: DataFrame, key: str, busy: BusyKeys = ()) -> DataFrame:
     """Child rows whose key is null or belongs to no parent. Their first column identifies them."""
     return salted_lookup(children, parents.select(key).distinct(), key, children.columns[0], busy, "left_anti")

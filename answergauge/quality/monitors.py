@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from answergauge.frames import stack
 from answergauge.functions.times import microseconds_between
-from answergauge.operators.narrowing import key_filter
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.skew import busy_keys, salted_lookup
 from answergauge.plans.periods import PREVIOUS_START, RECENT_END, ReportingWindow
@@ -82,8 +81,8 @@ def late_arrivals(raw: Tables, incoming: Tables) -> DataFrame:
 
 def _with_lag(source: str, raw: Tables, incoming: Tables) -> DataFrame:
     key, deliveries = SOURCE_KEYS[source], incoming[source]
-    redelivered = key_filter(deliveries, [key])(raw[source].select(key))
-    known = redelivered.distinct().selectExpr(key, "true as is_known")
+    redelivered = raw[source].select(key).distinct().join(deliveries.select(key).distinct(), key)
+    known = redelivered.selectExpr(key, "true as is_known")
     return salted_lookup(deliveries, known, key, "delivery_id", busy_keys(deliveries, [key])).select(
         F.lit(source).alias("source_name"),
         F.expr("date(ingested_at) as ingested_date"),

@@ -1,7 +1,7 @@
 """Small files on whichever file system Spark is configured for."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 from pyspark.sql import SparkSession
@@ -23,12 +23,30 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, which means the same to every session."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def url_path(spark: SparkSession, path: str) -> str:
     """The absolute path, percent-encoded as in the file URLs that Spark reports."""
     file_system, target = _locate(spark, path)
     return file_system.makeQualified(target).toUri().getRawPath()
 
 
+def url_paths_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The :func:`url_path` of every file at any depth, including those that Spark's readers pass over."""
+    file_system, target = _locate(spark, folder)
+    entries = file_system.listStatusIterator(target)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isDirectory():
+            yield from url_paths_below(spark, entry.getPath().toString())
+        else:
+            yield entry.getPath().toUri().getRawPath()
+
+
 def last_matches(spark: SparkSession, pattern: str, count: int | None = None) -> list[str]:
     """The paths that match a glob pattern in alphabetical order: the last ``count``, or all."""
     file_system, target = _locate(spark, pattern)

@@ -24,6 +24,9 @@ from answergauge.errors import MissingTableError
 from answergauge.frames import literal_table, stack
 from answergauge.scratch import new_folder
 from answergauge.sources import files
+from answergauge.sources.buckets import read_buckets, write_buckets
+
+VIEWS_NOTE = "catalog_views"
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +42,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "store")
+        self._opened: dict[str, tuple[str, DataFrame]] = {}
         self.reload()
 
     def reload(self) -> None:
@@ -48,6 +52,13 @@ class Store:
         self.notes: dict[str, Any] = release.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = release.get("tables", {})
 
+    def workspace(self) -> "Store":
+        """A store for intermediate tables that may hold restricted text. It is never published.
+
+        They lie under this root, with its access rules, and count as superseded from the next release on.
+        """
+        return Store(self.spark, self.root)
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -73,11 +84,22 @@ class Store:
         """The total size of a table's files."""
         return sum(self._table(name)["folders"].values())
 
+    def bucket_count(self, name: str) -> int:
+        """The number of buckets of a table that was written with :meth:`write_bucketed`."""
+        return self._table(name)["buckets"][1]
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table in full and return it as stored."""
         self._register(name, rows.schema, self._write_folder(name, rows, partition_by), partition_by)
         return self.read(name)
 
+    def write_bucketed(self, name: str, rows: DataFrame, key: str, partition_by: str | None = None) -> None:
+        """Replace a table by one with a bucket of ``key`` per shuffle partition."""
+        folder, count = self.unused_folder(name), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        write_buckets(rows, files.qualified(self.spark, f"{self.root}/{folder}"), key, count, partition_by)
+        self._register(name, rows.schema.toNullable(), folder, partition_by)
+        self._tables[name]["buckets"] = [key, count]
+
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, which is created if need be, and return those rows as stored."""
         earlier = self._tables[name]["folders"] if name in self else {}
@@ -85,10 +107,12 @@ class Store:
         self._register(name, rows.schema, folder, partition_by, earlier)
         return self._read(name, self.folders(name)[-1:])
 
-    def write_split(self, label: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
-        """Replace several tables in one pass. Each row goes to the one its ``table`` column names.
+    def write_split(
+        self, label: str, rows: DataFrame, tables: Mapping[str, Sequence[str]], append: bool = False
+    ) -> None:
+        """Replace, or append to, several tables in one pass. Each row goes to the one its ``table`` column names.
 
-        ``tables`` gives the columns of each; one that gets no row becomes empty.
+        ``tables`` gives the columns of each; one that is replaced and gets no row becomes empty.
         """
         folder = self.unused_folder(label)
         rows.write.parquet(f"{self.root}/{folder}", partitionBy="table")
@@ -96,7 +120,8 @@ class Store:
         for name, columns in tables.items():
             part = f"{folder}/table={name}"
             written = files.exists(self.spark, f"{self.root}/{part}")
-            self._register(name, StructType([schema[c] for c in columns]), part if written else None)
+            earlier = self._tables[name]["folders"] if append and name in self else {}
+            self._register(name, StructType([schema[c] for c in columns]), part if written else None, None, earlier)
 
     def forget(self, name: str) -> None:
         """Leave a table out of the next release."""
@@ -106,6 +131,14 @@ class Store:
         """A folder, relative to the root, that no other write has used or will use."""
         return f"{label}/{self.release_no + 1:09d}-{uuid.uuid4().hex[:12]}"
 
+    def expose(self, database: str, names: Sequence[str]) -> None:
+        """From the next release on, keep a catalog view of each of these tables, so other tools find them by name.
+
+        The tables must be of the kind that :meth:`write` replaces. A view points to the files of one release.
+        """
+        self.notes[VIEWS_NOTE] = {name: f"{database}.{name}" for name in names}
+        self.spark.sql("create database if not exists identifier(:name)", {"name": database})
+
     def publish(self) -> None:
         """Show all writes to readers at once. Fails if another writer has published meanwhile."""
         release_no = self.release_no + 1
@@ -114,6 +147,10 @@ class Store:
         files.write_text(self.spark, path, [json.dumps(release)], replace=False)
         self.release_no = release_no
         log.info("published release %d under %s", release_no, self.root)
+        for name, view in self.notes.get(VIEWS_NOTE, {}).items():
+            (folder,) = self.folders(name)
+            location = files.qualified(self.spark, folder).replace("`", "``")
+            self.spark.sql(f"create or replace view {view} as select * from parquet.`{location}`")
 
     def superseded_folders(self, keep: int) -> list[str]:
         """The folders that were written before the latest ``keep`` releases and that none of them uses."""
@@ -139,10 +176,20 @@ class Store:
         reader = self.spark.read.schema(schema)
         if not folders:
             return literal_table(self.spark, [], schema.toDDL())
+        if "buckets" in table:
+            return self._read_bucketed(name, files.qualified(self.spark, folders[0]), schema)
         if table["partition_by"]:
             return stack(map(reader.parquet, folders)).selectExpr(*schema.names)
         return reader.parquet(*folders)
 
+    def _read_bucketed(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        """Opening buckets goes through the catalog, so it is done once per folder."""
+        if name not in self._opened or self._opened[name][0] != folder:
+            table = self._table(name)
+            rows = read_buckets(self.spark, folder, schema, *table["buckets"], table["partition_by"])
+            self._opened[name] = folder, rows
+        return self._opened[name][1]
+
     def _write_folder(self, label: str, rows: DataFrame, partition_by: str | None) -> str:
         """Write a new folder. Rebalancing keeps each task from adding a small file to every partition."""
         folder = self.unused_folder(label)

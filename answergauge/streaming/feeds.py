@@ -3,9 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from answergauge.scratch import new_folder
 from answergauge.sources.schemas import TABLE_COLUMNS, ddl
+from answergauge.sources.store import Store
 from answergauge.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
@@ -20,16 +21,29 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(folder).selectExpr(*columns)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, table: str, output: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table, without free text, as a stream of about ``batches`` micro-batches.
 
-    A micro-batch takes whole files, so a table of too few is first dealt out into more.
+    A micro-batch takes whole files, so a table of too few is first dealt out into more, under ``output``.
+    Each file is dealt once, so a stream that is restarted from there meets no row anew.
     """
-    folder = table_path(data_dir, table)
     rows = read_table(spark, data_dir, table).drop("free_text")
-    if len(rows.inputFiles()) < batches:
-        folder = new_folder(spark, "feed")
-        dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {batches} as hand")
-        dealt.write.parquet(folder, partitionBy="hand")
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).drop("free_text")
+    dealt, files = Store(spark, f"{output}/feeds/{table}"), rows.inputFiles()
+    folder = table_path(data_dir, table)
+    if dealt.release_no or len(files) < batches:
+        hands = [f"hand_{number}" for number in range(batches)]
+        _deal_new_files(rows, dealt, hands)
+        folders = [path.removeprefix(f"{dealt.root}/") for hand in hands for path in dealt.folders(hand)]
+        folder, files = f"{dealt.root}/{{{','.join(folders) or 'nothing'}}}", dealt.read_together(hands).inputFiles()
+    return read_feed(spark, folder, table, math.ceil(len(files) / batches)).drop("free_text")
+
+
+def _deal_new_files(rows: DataFrame, dealt: Store, hands: list[str]) -> None:
+    done = dealt.notes.get("files", [])
+    if dealt.release_no and set(rows.inputFiles()) <= set(done):
+        return
+    new = rows.where(~F.input_file_name().isin(done)) if done else rows
+    hand = F.lit(hands)[F.monotonically_increasing_id() % len(hands)]
+    dealt.write_split("hands", new.withColumn("table", hand), dict.fromkeys(hands, rows.columns), append=True)
+    dealt.notes["files"] = rows.inputFiles()
+    dealt.publish()

@@ -1,5 +1,7 @@
 """The latency target per module and hour, to see incidents as they happen."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +9,25 @@ from answergauge.definitions import SLO_MS
 from answergauge.frames import stack
 from answergauge.functions.times import hour_start
 from answergauge.incremental.tables import Maintained
-from answergauge.operators.narrowing import key_filter
+from answergauge.operators.joins import join_null_safe
 from answergauge.plans.staging import clean_events
+from answergauge.scratch import materialize
 from answergauge.sources.schemas import RAW_COLUMNS
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables
 
 RESPONSES = "responses"
+HOURS = "hours"
+
+# A week's responses are rewritten as one folder when they have more than this many.
+MAX_WEEK_FOLDERS = 8
 
 
 class HourlyLatency(Maintained):
     """Hourly figures over responses. Exact copies count once, differing versions each count.
 
-    The responses seen so far are stored by week. A copy has the time of its original, so a batch
-    is compared only with the weeks that it has rows in.
+    The figures and the responses seen so far are stored as a table per week. A copy has the time of its
+    original, so a batch reads and rewrites only the weeks that it has rows in, each kind in one scan.
     """
 
     def __init__(self, store: Store):
@@ -30,38 +37,56 @@ class HourlyLatency(Maintained):
         self.apply(raw)
 
     def apply(self, batch: Tables) -> DataFrame:
-        fresh = self.store.append(RESPONSES, self._unseen(batch["events"]), "week_start")
-        responses = clean_events(fresh).withColumn("hour_start", hour_start("created_at"))
-        counted = responses.selectExpr(
-            "hour_start",
-            "module_tag",
-            "1L as response_count",
-            "if(is_valid_latency, 1L, 0L) as valid_latency_count",
-            f"if(response_latency_ms <= {SLO_MS}, 1L, 0L) as latency_slo_count",
-            "response_latency_ms as max_latency_ms",
-        )
-        hours = stack([counted, self.read()]) if self.name in self.store else counted
-        figures = hours.groupBy("hour_start", "module_tag").agg(
-            F.expr("sum(response_count) as response_count"),
-            F.expr("sum(valid_latency_count) as valid_latency_count"),
-            F.expr("sum(latency_slo_count) as latency_slo_count"),
-            F.expr("try_divide(sum(latency_slo_count), sum(valid_latency_count)) as latency_slo_rate"),
-            F.expr("max(max_latency_ms) as max_latency_ms"),
-        )
-        return self.store.write(self.name, figures)
+        columns = list(RAW_COLUMNS["events"])
+        fresh = materialize(batch["events"].where("created_at is not null").select(columns).distinct())
+        weeks = [row[0] for row in fresh.selectExpr(_week_of("created_at")).distinct().collect()]
+        if seen := self._stored(RESPONSES, weeks):
+            copies = join_null_safe(self.store.read_together(seen), fresh, columns, "left_semi")
+            fresh = materialize(join_null_safe(fresh, copies, columns, "left_anti"))
+
+        hours = _counted(fresh)
+        if earlier := self._stored(HOURS, weeks):
+            hours = stack([hours, self.store.read_together(earlier)])
+        self._write_weeks(HOURS, _figures(hours), "hour_start", weeks, append=False)
+        self._write_weeks(RESPONSES, fresh, "created_at", weeks, append=True)
+        for name in self._stored(RESPONSES, weeks):
+            if len(self.store.folders(name)) > MAX_WEEK_FOLDERS:
+                self.store.write(name, self.store.read(name))
+        return self.store.read_together([HOURS, *self._stored(HOURS, weeks)])
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name)
+        return self.store.read_together([name for name in self.store.names() if name.startswith(HOURS)])
 
-    def _unseen(self, events: DataFrame) -> DataFrame:
-        columns = list(RAW_COLUMNS["events"])
-        dated = events.where("created_at is not null").selectExpr(
-            *columns, "trunc(date(created_at), 'week') as week_start"
-        )
-        if RESPONSES not in self.store:
-            return dated.distinct()
-        week_no = F.unix_date("week_start")
-        weeks = [row[0] for row in dated.select(week_no).distinct().collect()]
-        seen = key_filter(dated, columns)(self.store.read(RESPONSES).where(week_no.isin(weeks)))
-        copies = stack([dated, seen.selectExpr("*", "true as is_seen")]).groupBy(*dated.columns)
-        return copies.agg(F.expr("count(is_seen) as times_seen")).where("times_seen = 0").drop("times_seen")
+    def _stored(self, kind: str, weeks: Sequence[str]) -> list[str]:
+        return [name for week in weeks if (name := f"{kind}_{week}") in self.store]
+
+    def _write_weeks(self, kind: str, rows: DataFrame, time: str, weeks: Sequence[str], append: bool) -> None:
+        """The table named ``kind`` itself stays empty. It supplies the columns while there is no week."""
+        routed = rows.selectExpr("*", f"'{kind}_' || {_week_of(time)} as table").hint("rebalance", "table")
+        names = [kind, *(f"{kind}_{week}" for week in weeks)]
+        self.store.write_split(kind, routed, dict.fromkeys(names, rows.columns), append)
+
+
+def _week_of(time: str) -> str:
+    return f"string(trunc(date({time}), 'week'))"
+
+
+def _counted(responses: DataFrame) -> DataFrame:
+    return clean_events(responses).select(
+        hour_start("created_at").alias("hour_start"),
+        "module_tag",
+        F.expr("1L as response_count"),
+        F.expr("if(is_valid_latency, 1L, 0L) as valid_latency_count"),
+        F.expr(f"if(response_latency_ms <= {SLO_MS}, 1L, 0L) as latency_slo_count"),
+        F.expr("response_latency_ms as max_latency_ms"),
+    )
+
+
+def _figures(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("hour_start", "module_tag").agg(
+        F.expr("sum(response_count) as response_count"),
+        F.expr("sum(valid_latency_count) as valid_latency_count"),
+        F.expr("sum(latency_slo_count) as latency_slo_count"),
+        F.expr("try_divide(sum(latency_slo_count), sum(valid_latency_count)) as latency_slo_rate"),
+        F.expr("max(max_latency_ms) as max_latency_ms"),
+    )

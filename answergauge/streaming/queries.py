@@ -1,10 +1,13 @@
-"""The streaming jobs, run to the end over a replay of the tables in a data folder."""
+"""The streaming jobs, run to the end over a replay of the tables in a data folder.
+
+Given the ``output`` of an earlier call, each job goes on where that one stopped.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answergauge.incremental.tables import CurrentMart, EnrichedEvents, StagedSource
+from answergauge.incremental.tables import CurrentMart, EnrichedEvents, Maintained, StagedSource
 from answergauge.plans.deliveries import DIMENSIONS
 from answergauge.plans.enrichment import busy_parents
 from answergauge.plans.models import Models
@@ -18,40 +21,39 @@ from answergauge.streaming.latency import HourlyLatency
 from answergauge.streaming.sinks import catch_up
 
 
-def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean and deduplicate the event stream, letting newer versions replace older ones."""
-    return catch_up(StagedSource(Store(spark), "events"), _replays(spark, data_dir, "events"))
+    return _replay_into(StagedSource(Store(spark, output), "events"), data_dir)
 
 
-def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enriched_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join the event and feedback streams, whichever side comes first, and add their context."""
-    raw = read_snapshot(spark, data_dir)
-    streams = _replays(spark, data_dir, "events", "feedback")
-    return catch_up(EnrichedEvents(Store(spark)), streams, {source: raw[source] for source in DIMENSIONS})
+    return _replay_into(EnrichedEvents(Store(spark, output)), data_dir)
 
 
-def stream_quality_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_weekly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the weekly quality score current while events and feedback stream in."""
-    streams = _replays(spark, data_dir, "events", "feedback")
-    return catch_up(CurrentMart(Store(spark), "quality_weekly"), streams)
+    return _replay_into(CurrentMart(Store(spark, output), "quality_weekly"), data_dir)
 
 
-def stream_hourly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_latency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the latency target per module and hour on the event stream."""
-    return catch_up(HourlyLatency(Store(spark)), _replays(spark, data_dir, "events"))
+    return _replay_into(HourlyLatency(Store(spark, output)), data_dir)
 
 
-def stream_source_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_warnings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Log source warnings on each delivered event as it arrives."""
-    models = Models.of(spark, data_dir)
-    deliveries = replay(spark, data_dir, "incoming_events")
-    folder = new_folder(spark, "warnings")
+    models, folder = Models.of(spark, data_dir), output or new_folder(spark, "warnings")
+    deliveries = replay(spark, data_dir, "incoming_events", folder)
     busy = busy_parents(read_deliveries(spark, data_dir)["events"])
     warnings = alerts.source_warnings(deliveries, models.users, models.workspaces, busy)
     alerts.log_warnings(warnings, folder).awaitTermination()
     return alerts.read_warning_log(spark, folder)
 
 
-def _replays(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, DataFrame]:
-    streams = in_parallel(*[partial(replay, spark, data_dir, f"raw_{source}") for source in sources])
-    return dict(zip(sources, streams))
+def _replay_into(table: Maintained, data_dir: str) -> DataFrame:
+    spark, root = table.store.spark, table.store.root
+    streamed = [source for source in table.sources if source not in DIMENSIONS]
+    static = {source: read_snapshot(spark, data_dir)[source] for source in table.sources if source in DIMENSIONS}
+    streams = in_parallel(*[partial(replay, spark, data_dir, f"raw_{source}", root) for source in streamed])
+    return catch_up(table, dict(zip(streamed, streams)), static)

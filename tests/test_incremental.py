@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from answergauge.errors import ConfigurationError
 from answergauge.frames import literal_table
@@ -8,6 +9,7 @@ from answergauge.incremental import keyed
 from answergauge.incremental.batches import FUTURE_EVENTS, apply_deliveries
 from answergauge.incremental.keyed import KeyedTable
 from answergauge.incremental.tables import CurrentMart, EnrichedEvents, StagedSource
+from answergauge.operators.dedup import keep_first
 from answergauge.plain_sql import PlainSql
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_deliveries, read_snapshot
@@ -21,18 +23,26 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, monkeypatch, folders, sh
     monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", folders)
     monkeypatch.setattr(keyed, "FOLD_AT_SHARE", share)
 
-    def rows(mapping):
-        return literal_table(spark, list(mapping.items()), "key string, week int").coalesce(1)
+    def rows(mapping, version):
+        versioned = [(*entry, version) for entry in mapping.items()]
+        return literal_table(spark, versioned, "key string, week int, version int").coalesce(1)
+
+    def newest(versions):
+        return keep_first(versions, ["key"], [F.desc("version")])
 
     draw, expected = random.Random(5), {"a": 0, "": 0, None: 0}
-    stored = KeyedTable(Store(spark), "things", "key", partition_by="week")
-    stored.create(rows(expected))
-    for week in (1, None, 3, 4):
+    stored = KeyedTable(Store(spark), "things", "key", newest, partition_by="week")
+    stored.create(rows(expected, 0))
+    for version, week in enumerate((1, None, 3, 4), 1):
         changes = dict.fromkeys(draw.sample([*"abcde", "", None], 3), week)
-        stored.upsert(rows(changes))
+        before, after = stored.revise(rows(changes, version))
+        assert_same_rows(before.drop("version"), [(key, expected[key]) for key in {*changes, None} & expected.keys()])
         expected |= changes
-        assert_same_rows(stored.read(), expected.items())
-    assert_same_rows(stored.latest(stored.revisions()), expected.items())
+        assert_same_rows(after.drop("version"), [(key, expected[key]) for key in {*changes, None}])
+        assert_same_rows(stored.read().drop("version"), expected.items())
+    stored.add(rows({"a": 9}, -1))
+    assert_same_rows(stored.read().drop("version"), expected.items())
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_a_merge_resumes_after_a_stop_and_ignores_replays(spark, messy_dir, tmp_path, monkeypatch):
@@ -57,7 +67,8 @@ def test_a_merge_resumes_after_a_stop_and_ignores_replays(spark, messy_dir, tmp_
     future = incoming["events"].where("created_at > ingested_at + interval 1 day")
     assert not future.isEmpty()
     assert_same_rows(events.store.read(FUTURE_EVENTS), future)
-    assert events.apply({"events": incoming["events"].exceptAll(future)}).isEmpty()
+    events.apply({"events": incoming["events"].exceptAll(future)})
+    assert_same_rows(events.read(), merged)
 
 
 def test_a_day_that_gains_deliveries_is_applied_again_without_undoing_later_days(spark):

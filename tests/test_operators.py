@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from answergauge.frames import literal_table
 from answergauge.functions import proportions, scoring, times
-from answergauge.operators import narrowing
 from answergauge.operators.compare import differences
-from answergauge.operators.joins import orphans, with_share
+from answergauge.operators.joins import orphans, with_keys, with_share
 from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.ranking import top_rows, with_later_count, with_position, with_running
 from answergauge.operators.skew import busy_keys, salted_lookup
@@ -86,16 +85,12 @@ def test_a_null_key_is_an_orphan_even_if_a_parent_has_one(spark):
     assert_same_rows(orphans(children, parents, "key"), [("A",), ("",), (None,)])
 
 
-@pytest.mark.parametrize(
-    ("max_keys", "max_words", "shuffles"), [(200, 0, False), (0, 100, True), (0, 1, True)], ids=["few", "many", "full"]
-)
-def test_narrowing_is_exact_whatever_may_be_broadcast(spark, configure, monkeypatch, max_keys, max_words, shuffles):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", max_keys)
-    monkeypatch.setattr(narrowing, "MAX_BLOOM_WORDS", max_words)
+@pytest.mark.parametrize(("threshold", "shuffles"), [("1m", False), (-1, True)], ids=["few", "many"])
+def test_narrowing_is_exact_whatever_may_be_broadcast(spark, configure, threshold, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     wanted = [(None,), *[(str(number),) for number in range(0, 1000, 20)]]
     rows = literal_table(spark, [(None,), ("",), *[(str(number),) for number in range(1000)]], "key string")
-    narrowed = narrowing.key_filter(literal_table(spark, wanted * 2, "key string"), ["key"])(rows.union(rows))
+    narrowed = with_keys(rows.union(rows), literal_table(spark, wanted, "key string"), "key")
     assert ("SortMergeJoin" in executed_plan(narrowed)) == shuffles
     assert_same_rows(narrowed, wanted * 2)
 

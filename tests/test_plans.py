@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from answergauge.operators import narrowing
+from answergauge.incremental.tables import CurrentMart, StagedSource
+from answergauge.jobs.queries import load_sources
 from answergauge.operators.joins import orphans
 from answergauge.plans.models import Models
 from answergauge.reports import answers
-from tests.support import executed_plan
+from answergauge.sources.store import Store
+from answergauge.sources.tables import read_snapshot
+from answergauge.streaming import latency
+from tests.support import at, event, executed_plan, rating, snapshot
 
 
 @pytest.fixture
@@ -25,6 +30,24 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def written_plans(configure, monkeypatch):
+    """The physical plan of every Parquet write from now on."""
+    configure({"spark.sql.maxMetadataStringLength": 5000})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and table in line]
+
+
 def test_the_weekly_score_shuffles_events_once_and_reads_no_text_or_dimension(spark, small_dir, configure, as_if_large):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = executed_plan(Models.of(spark, small_dir).marts["quality_weekly"])
@@ -41,7 +64,7 @@ def test_ranking_all_workspaces_needs_no_single_partition(spark, medium_dir, as_
     assert ranked.selectExpr("spark_partition_id()").distinct().count() > 8
 
 
-def test_hot_keys_that_no_sample_foresaw_are_still_split(spark, medium_dir, as_if_large, monkeypatch):
+def test_hot_keys_that_no_sample_foresaw_are_still_split(spark, medium_dir, as_if_large):
     models = Models.of(spark, medium_dir)
     skewed = spark.range(30_000, numPartitions=8).selectExpr(
         "sha(string(id)) as event_id",
@@ -52,5 +75,49 @@ def test_hot_keys_that_no_sample_foresaw_are_still_split(spark, medium_dir, as_i
     )
     assert executed_plan(models.with_context(skewed)).count("SortMergeJoin(skew=true)") == 2
     assert "skew=true" in executed_plan(orphans(skewed, models.workspaces, "workspace_id"))
-    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", 0)
-    assert "skew=true" in executed_plan(narrowing.key_filter(skewed, ["user_id"])(skewed))
+
+
+def test_a_staged_merge_reads_nothing_and_a_read_moves_only_changes(spark, small_dir, as_if_large, written_plans):
+    events = StagedSource(Store(spark), "events")
+    events.start(read_snapshot(spark, small_dir))
+    events.apply(snapshot(spark, events=[event("new")]))
+    assert written_plans and not scans_of("stage_events", written_plans)
+
+    plan = executed_plan(events.read())
+    assert plan.count("Exchange ") == 1 and "REPARTITION_BY_NUM" in plan
+    assert "stage_events_base" not in plan.partition("Exchange ")[2]
+
+
+def test_a_mart_update_probes_ids_once_and_then_reads_only_touched_weeks(spark, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    mart = CurrentMart(Store(spark), "quality_weekly")
+    history = [event(f"week{week}", created_at=at(-7 * week)) for week in range(4)]
+    mart.start(snapshot(spark, events=history, feedback=[rating("first", "week0")]))
+    written_plans.clear()
+    mart.apply(snapshot(spark, feedback=[rating("second", "week2")]))
+
+    probe, read = scans_of("event_facts_base", written_plans)
+    assert "ReadSchema: struct<event_id:string>" in probe
+    assert re.search(r"PartitionFilters: .*unix_date\(week_start#\d+\) = 20157", read)
+    others = scans_of("stage_feedback_base", written_plans) + scans_of("feedback_counts_base", written_plans)
+    assert len(others) == 2 and all("Bucketed: true" in scan for scan in (probe, read, *others))
+
+
+def test_hourly_latency_reads_a_bounded_number_of_folders_and_keeps_other_weeks(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(latency, "MAX_WEEK_FOLDERS", 2)
+    hours, scans = latency.HourlyLatency(Store(spark)), []
+    hours.start(snapshot(spark, events=[event("old", created_at=at(-7)), event("again")]))
+    untouched = hours.store.folders("hours_2025-03-17")
+    for number in range(4):
+        written_plans.clear()
+        hours.apply(snapshot(spark, events=[event("again"), event(str(number))]))
+        scans.append(len(scans_of("", written_plans)))
+        assert not scans_of("2025-03-17", written_plans) and len(hours.store.folders("responses_2025-03-24")) <= 2
+    assert scans[2:] == scans[:2] and hours.store.folders("hours_2025-03-17") == untouched
+    assert sorted(row.response_count for row in hours.read().collect()) == [1, 5]
+    assert executed_plan(hours.read()).count("FileScan") == 1
+
+
+def test_a_load_scans_the_files_contents_once(spark, small_dir, written_plans):
+    load_sources(spark, small_dir)
+    assert len(scans_of("content:string", written_plans)) == 1

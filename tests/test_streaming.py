@@ -3,12 +3,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from answergauge.cli import MAINTAINED_TABLES, main
+from answergauge.cli import MAINTAINED_TABLES, main, named_queries
 from answergauge.plain_sql import PlainSql
 from answergauge.plans.staging import stage_events
 from answergauge.sources.store import Store
 from answergauge.streaming.alerts import read_warning_log
-from answergauge.streaming.queries import stream_stage_events
+from answergauge.streaming.queries import stream_source_warnings, stream_stage_events
 from tests.messy import messy_tables
 from tests.support import assert_matches_sql, assert_same_rows, table, write_data_dir, write_table
 
@@ -46,6 +46,32 @@ def test_a_batch_that_was_published_but_not_recorded_counts_once(spark, tmp_path
     assert_current(TABLES, "all")
 
 
+@pytest.mark.parametrize("name", ["stream_stage_events", "stream_enriched_events"])
+@pytest.mark.parametrize("is_published", [False, True])
+def test_a_query_that_stops_midway_goes_on_from_its_output(spark, tmp_path, monkeypatch, name, is_published):
+    data, output = write_data_dir(tmp_path / "data", **TABLES), str(tmp_path / "output")
+    publish = Store.publish
+
+    def stop_in_second_batch(store: Store) -> None:
+        stops = store.root == output and store.release_no == 1
+        if is_published or not stops:
+            publish(store)
+        if stops:
+            raise InterruptedError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "publish", stop_in_second_batch)
+        named_queries()[name](spark, data, output)
+    assert_matches_sql(named_queries()[name](spark, data, output), PlainSql().statement(name), data)
+    assert Store(spark, output).release_no == 3 + is_published
+
+
+def test_running_the_warning_query_again_logs_nothing_twice(spark, messy_dir, tmp_path):
+    stream_source_warnings(spark, messy_dir, str(tmp_path))
+    log = stream_source_warnings(spark, messy_dir, str(tmp_path))
+    assert_matches_sql(log, PlainSql().statement("stream_source_warnings"), messy_dir)
+
+
 def test_a_restarted_warning_log_gains_only_the_new_deliveries(spark, tmp_path):
     data, output = write_data_dir(tmp_path / "data", **TABLES), str(tmp_path / "output")
     command = ["stream-warnings", "--feeds", str(tmp_path), "--data", data, "--output", output]
@@ -58,5 +84,5 @@ def test_a_restarted_warning_log_gains_only_the_new_deliveries(spark, tmp_path):
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, monkeypatch):
     events = table(spark, "raw_events", TABLES["raw_events"])
     events.write.parquet(str(tmp_path / "raw_events.parquet"), partitionBy="is_cached")
-    monkeypatch.delattr("answergauge.streaming.feeds.new_folder")
+    monkeypatch.delattr("answergauge.streaming.feeds._deal_new_files")
     assert_same_rows(stream_stage_events(spark, str(tmp_path)), stage_events(events))
