@@ -1,5 +1,6 @@
 """Loading CSV exports into the four typed raw tables."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,14 +17,20 @@ from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables, per_source
 
 REJECTED_COLUMNS = ("file_id", "file_name", "line_number", "problem", "record")
+SKIPPED_FILES = "skipped_files"
+
+log = logging.getLogger(__name__)
 
 
 def load_files(delivery: CsvFiles, store: Store, sources: Sequence[str] = SOURCES) -> None:
     """Publish each source's typed rows as ``raw_*`` and its unreadable records as ``rejected_*``.
 
     All tables replace those of an earlier load at once, so a rerun never loads a record twice.
+    Files of a folder that cannot be loaded raise a warning and are listed as ``skipped_files``.
     """
-    cut = _cut_into_records(delivery, sources)
+    if delivery.skipped is not None and (count := store.write(SKIPPED_FILES, delivery.skipped).count()):
+        log.warning("%d files were not loaded; see the table %s under %s", count, SKIPPED_FILES, store.root)
+    cut = _cut_into_records(delivery, sources, store.workspace())
 
     def load(source: str) -> None:
         loaded, rejected = f"raw_{source}", f"rejected_{source}"
@@ -67,14 +74,13 @@ def file_outcomes(listing: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _cut_into_records(delivery: CsvFiles, sources: Sequence[str]) -> Store:
-    """A scratch store with the files' ``headers`` and each source's other records."""
-    records = delivery.records().where(f"source_name in {sql_list(sources)}")
+def _cut_into_records(delivery: CsvFiles, sources: Sequence[str], cut: Store) -> Store:
+    """Fill a workspace with the files' ``headers`` and each source's other records."""
+    records = delivery.records(cut).where(f"source_name in {sql_list(sources)}")
     tables = {
         "headers": ("file_id", "file_name", "record"),
         **dict.fromkeys(sources, ("file_id", "line_number", "record")),
     }
-    cut = Store(records.sparkSession)
     routed = records.selectExpr("*", "if(is_header, 'headers', source_name) as table")
     cut.write_split("records", routed, tables)
     return cut

@@ -1,75 +1,94 @@
 """Cutting CSV exports (RFC 4180) into records, in parallel within each file.
 
 A quoted comment may span lines, and for such files Spark's CSV reader uses one task per file. It
-also binds cells by position, whereas these exports differ in column order. Here files are read as
-lines in blocks. A line break belongs to a cell exactly if an odd number of quotes precedes it,
-and a block learns that number from a one-row summary of each earlier block of its file.
+also binds cells by position, whereas these exports differ in column order. Here files are read
+once, as lines in blocks, and a block learns what surrounds it from a one-row summary of each other
+block of its file.
+
+A line is a *mark* if it cannot lie in the middle of a record. A record spans lines from a mark that
+opens a quoted cell to the next mark, provided that one closes it. Otherwise the opening line stands
+alone and is rejected, and the lines after it are records as usual.
 """
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answergauge.frames import literal_table, stack
+from answergauge.frames import stack
+from answergauge.scratch import new_folder
 from answergauge.sources import files
 from answergauge.sources.schemas import SOURCES
+from answergauge.sources.store import Store
 
 LINES_PER_BLOCK = 200_000
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A file's source is the start of its relative path: events/march.csv, or raw_events_2025.csv.
-SOURCE_OF_PATH = rf"^(?:raw_)?({'|'.join(SOURCES)})[/._-]"
+# A file's source starts its name or a folder's, in any case: 2025/events/march.csv, or raw_events_2025.csv.
+SOURCE_OF_PATH = rf"(?:^|/)(?:raw_)?({'|'.join(SOURCES)})(?![a-z])"
+# Spark reads nothing whose name, or whose folder's name, starts like this.
+_HIDDEN_PATH = r"(?:^|/)[._]|\._COPYING_$"
+_CSV_NAME = r"(?i)\.csv(\.(gz|bz2|zst|deflate))?$"
 
-# The forms of a cell, and of the first and the last line of a record that spans lines.
+# The forms of a cell, and of the first, a middle and the last line of a record that spans lines.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 QUOTED_CELL = f'"{_INSIDE_QUOTES}"'
 CELL = f'(?:{QUOTED_CELL}|[^,"]*+)'
-_OPENS_OR_CLOSES = rf'^(?:(?:{CELL},)*+"{_INSIDE_QUOTES}|{_INSIDE_QUOTES}"(?:,{CELL})*+\r?)\z'
+_OPENING = f'(?:{CELL},)*+"{_INSIDE_QUOTES}'
+_OPENS = rf"^{_OPENING}\z"
+_CONTINUES = rf'^{_INSIDE_QUOTES}(?:",{_OPENING})?\z'
+_CLOSES = rf'^{_INSIDE_QUOTES}"(?:,{CELL})*+\r?\z'
+
+_MARK = f"""case
+    when not contains(line, '"') or line rlike r'{_CONTINUES}' then null
+    when line rlike r'{_OPENS}' then if(line rlike r'{_CLOSES}', 'either', 'opens')
+    else if(line rlike r'{_CLOSES}', 'closes', 'neither')
+end"""
+_CLOSING_MARKS = "('closes', 'either')"
 
-# What each line adds to the running counts of its file. A stray quote in mid-cell switches nothing.
-_LINE_COUNTS = {
-    "lines": "1",
-    "filled_lines": r"int(line not in ('', '\r'))",
-    "quote_switches": f"""int(
-        (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 and line rlike r'{_OPENS_OR_CLOSES}'
-    )""",
-}
+# A mark that could do either flips whether a cell is open. Any other settles it: 1 for open, 0 for not.
+_FLIPS = "int(mark <=> 'either')"
+_SETTLES = "if(mark <> 'either', int(mark = 'opens'), null)"
+_BEFORE = "rows between unbounded preceding and 1 preceding"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """A delivery of CSV files.
 
-    ``listing`` has ``file_id``, ``source_name`` and ``file_name``. ``lines`` has ``file_id``,
-    ``line``, and the ``block`` and ``sequence`` that order the lines of a file.
+    ``listing`` has ``file_id``, ``source_name`` and ``file_name``. ``lines`` has ``file_id``, ``line``,
+    a ``block`` that orders the parts of a file, and a ``sequence`` that counts up by one inside it.
+    ``skipped`` has the ``file_name`` of each file of a folder that cannot be loaded, and the ``problem``.
     """
 
     listing: DataFrame
     lines: DataFrame
+    skipped: DataFrame | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "CsvFiles":
-        """The files at any depth of a folder. A file's id is a hash of its relative path."""
+        """The files at any depth of a folder, less hidden ones that are no CSV. An id is a hash of the path."""
         text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         root = files.url_path(spark, folder).rstrip("/") + "/"
 
-        def relative(url: str) -> Column:
-            return F.substr(url, F.instr(url, root) + len(root))
+        def file_name(url: str) -> Column:
+            return F.url_decode(F.replace(F.substr(url, F.instr(url, root) + len(root)), F.lit("+"), F.lit("%2B")))
 
-        file_name = F.url_decode(F.replace(relative("url"), F.lit("+"), F.lit("%2B")))
-        listing = literal_table(spark, [(url,) for url in text.inputFiles()], "url string").select(
-            F.xxhash64(relative("url")).alias("file_id"),
-            F.regexp_extract(file_name, SOURCE_OF_PATH, 1).alias("source_name"),
-            file_name.alias("file_name"),
-        )
         lines = text.select(
-            F.xxhash64(relative("_metadata.file_path")).alias("file_id"),
+            F.xxhash64(file_name("_metadata.file_path")).alias("file_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("sequence"),
             F.col("value").alias("line"),
         )
-        return cls(listing, lines)
+        names = _list_files(spark, folder).select(file_name("url").alias("file_name"))
+        is_hidden = F.col("file_name").rlike(_HIDDEN_PATH)
+        source = F.regexp_extract(F.lower("file_name"), SOURCE_OF_PATH, 1)
+        problem = F.when(is_hidden, "hidden name").when(source == "", "no source in its path")
+        listing = names.where(~is_hidden | F.col("file_name").rlike(_CSV_NAME)).select(
+            F.xxhash64("file_name").alias("file_id"), F.when(problem.isNull(), source).alias("source_name"), "file_name"
+        )
+        return cls(listing, lines, listing.where("source_name is null").select("file_name", problem.alias("problem")))
 
     @classmethod
     def in_table(cls, source_files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> "CsvFiles":
@@ -81,50 +100,87 @@ class CsvFiles:
             lines.selectExpr("*", f"sequence div {lines_per_block} as block"),
         )
 
-    def records(self) -> DataFrame:
+    def records(self, work: Store) -> DataFrame:
         """One row per record: its file, its first ``line_number``, its text, and ``is_header``.
 
-        Empty lines between records are skipped. A quote that is never closed spoils only its
-        own line.
+        Empty lines between records are skipped. The lines are kept in ``work``, free text and all.
         """
-        file = self.listing.columns
-        opens = "quote_switches % 2 = 1 and quote_switches < file_quote_switches"
-        closes = "quote_switches % 2 = 0 and own_quote_switches = 1"
-        lines = self._counted_lines().selectExpr(
-            *file,
-            "lines as line_number",
-            "filled_lines = 1 as is_header",
-            "line as record",
-            f"if({opens} or {closes}, (quote_switches + 1) div 2, null) as span",
-        )
-        in_order = "sort_array(collect_list(struct(line_number, record))).record"
+        lines = work.write("lines", self.lines.selectExpr("*", f"{_MARK} as mark"))
+        placed = lines.join(_blocks(lines).join(self.listing, "file_id"), ["file_id", "block"])
+        placed = placed.selectExpr("*", "sequence + shift as line_number", "line as record")
+
+        file = [*self.listing.columns, "header_line"]
+        tangled = _with_spans(placed.where("has_spans"))
+        in_order = "sort_array(collect_list(struct(sequence + shift, line))).line"
         spanning = (
-            lines.where("span is not null")
-            .groupBy(*file, "span")
-            .agg(
-                F.expr("min(line_number) as line_number"),
-                F.expr("bool_or(is_header) as is_header"),
-                F.expr(rf"array_join({in_order}, '\n') as record"),
-            )
+            tangled.where("span is not null")
+            .groupBy(*file, F.col("span").alias("line_number"))
+            .agg(F.expr(rf"array_join({in_order}, '\n') as record"))
         )
-        without_cr = F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)")
-        records = stack([lines.where("span is null"), spanning]).withColumn("record", without_cr)
-        return records.where("record <> ''").drop("span")
-
-    def _counted_lines(self) -> DataFrame:
-        """The lines, each with the ``_LINE_COUNTS`` of its file up to and including itself."""
-        lines = self.lines.selectExpr("*", *[f"{n} as own_{name}" for name, n in _LINE_COUNTS.items()])
-        blocks = lines.groupBy("file_id", "block").agg(
-            *[F.expr(f"sum(own_{name}) as {name}") for name in _LINE_COUNTS]
-        )
-        offsets = blocks.join(self.listing, "file_id").selectExpr(
+        parts = (placed.where("not has_spans"), tangled.where("span is null"), spanning)
+        records = stack(part.select(*file, "line_number", "record") for part in parts).selectExpr(
             *self.listing.columns,
-            "block",
-            "sum(quote_switches) over (partition by file_id) as file_quote_switches",
-            *[f"sum({c}) over (partition by file_id order by block) - {c} as {c}" for c in _LINE_COUNTS],
-        )
-        block = Window.partitionBy("file_id", "block").orderBy("sequence")
-        so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return lines.join(offsets, ["file_id", "block"]).withColumns(
-            {name: F.sum(f"own_{name}").over(so_far) + F.col(name) for name in _LINE_COUNTS}
+            "line_number",
+            "line_number = header_line as is_header",
+            r"if(endswith(record, '\r'), left(record, length(record) - 1), record) as record",
         )
+        return records.where("record <> ''")
+
+
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``url`` of every file, streamed from the file system into a table."""
+    path = f"{new_folder(spark, 'listing')}/files.json"
+    entries = (json.dumps({"url": url}) + "\n" for url in files.url_paths_below(spark, folder))
+    files.write_text(spark, path, entries, replace=False)
+    return spark.read.json(path, "url string")
+
+
+def _with_open_cell(rows: DataFrame, order: str, at_first: str) -> DataFrame:
+    """Add ``is_open``, 1 if a cell is open before a line or block that ``settles`` and then ``flips`` that."""
+    counted = rows.selectExpr("*", f"coalesce(sum(flips) over ({order} {_BEFORE}), 0) as earlier_flips")
+    last_settled = f"last(settles - earlier_flips) ignore nulls over ({order} {_BEFORE})"
+    return counted.selectExpr("*", f"(coalesce({last_settled}, {at_first}) + earlier_flips) % 2 as is_open")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """What each block needs to know of the rest of its file. No line's text is shuffled for it."""
+    summaries = lines.groupBy("file_id", "block").agg(
+        F.expr("count(*) as n_lines"),
+        F.expr("min(sequence) as first_sequence"),
+        F.expr(r"min(sequence) filter (where line not in ('', '\r')) as first_filled"),
+        F.expr("min_by(mark, sequence) filter (where mark is not null) as first_mark"),
+        F.expr("max(sequence) filter (where mark is not null) as last_marked"),
+        F.expr("any(mark in ('opens', 'either')) is true as may_open"),
+        F.expr(f"max(struct(sequence, {_SETTLES} as value)) filter (where mark <> 'either') as settled"),
+        F.expr("collect_list(sequence) filter (where mark = 'either') as flipping"),
+    )
+    order = "partition by file_id order by block"
+    shifted = summaries.selectExpr(
+        "*",
+        "settled.value as settles",
+        "size(filter(flipping, sequence -> sequence > coalesce(settled.sequence, -1))) as flips",
+        f"coalesce(sum(n_lines) over ({order} {_BEFORE}), 0) + 1 - first_sequence as shift",
+    )
+    return _with_open_cell(shifted.drop("flipping"), order, "0").selectExpr(
+        "file_id",
+        "block",
+        "shift",
+        "is_open as starts_open",
+        "is_open = 1 or may_open as has_spans",
+        f"min(first_filled + shift) over ({order}) as header_line",
+        f"max(last_marked + shift) over ({order} {_BEFORE}) as marked_before_block",
+        f"lead(first_mark) ignore nulls over ({order}) as mark_after_block",
+    )
+
+
+def _with_spans(lines: DataFrame) -> DataFrame:
+    """Add ``span``, the first line's number, to the lines of each record that rightly spans several."""
+    order = "partition by file_id, block order by sequence"
+    next_mark = f"coalesce(lead(mark) ignore nulls over ({order}), mark_after_block)"
+    opened_at = f"coalesce(max(nvl2(mark, line_number, null)) over ({order} {_BEFORE}), marked_before_block)"
+    span = f"""case
+        when is_open = 1 and coalesce(mark, {next_mark}) in {_CLOSING_MARKS} then {opened_at}
+        when mark in ('opens', 'either') and {next_mark} in {_CLOSING_MARKS} then line_number
+    end"""
+    marked = lines.selectExpr("*", f"{_FLIPS} as flips", f"{_SETTLES} as settles")
+    return _with_open_cell(marked, order, "starts_open").selectExpr("*", f"{span} as span")

@@ -177,6 +177,36 @@ def test_stray_quotes_spoil_only_their_own_records(spark):
     assert_same_rows(loaded_tables(store)["users"].select("user_id", "role"), [("u2", "two\nlines"), ("u3", "plain")])
 
 
+def test_an_unclosed_quote_does_not_swallow_the_records_before_the_next_comment(spark):
+    plain = "".join(f"u{number},associate\n" for number in range(5_000))
+    content = f'user_id,role\nbad,"never closed\n{plain}long,"two\nlines"\nlast,partner\n'
+    delivery, store = load(spark, ("users", content), lines_per_block=700)
+    assert_same_rows(file_outcomes(delivery.listing, store).select("loaded_count", "rejected_count"), [(5_002, 1)])
+
+
+def test_garbled_files_give_the_same_records_in_any_blocks_and_lose_no_line(spark):
+    draw = random.Random(8)
+    contents = ["h\n" + "".join(draw.choices('a,""\n\n', k=80)) for _ in range(60)]
+    files = [{"file_id": no, "source_name": "", "file_name": "", "content": text} for no, text in enumerate(contents)]
+    cuts = [CsvFiles.in_table(table(spark, "source_files", files), size).records(Store(spark)) for size in (1, 4, 999)]
+    records = sorted(cuts[0].collect())
+    assert all(sorted(cut.collect()) == records for cut in cuts[1:])
+    assert "\n".join(row.record for row in records).split() == "\n".join(contents).split()
+
+
+def test_every_csv_file_of_a_folder_is_loaded_or_reported(spark, tmp_path, caplog):
+    readable = ("2025/events.csv", "Events.csv", "events/a.csv")
+    for name in (*readable, "events/_b.csv", ".old/events.csv", "x.csv", "_SUCCESS"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("event_id\ne1\n")
+    delivery, store = CsvFiles.in_folder(spark, str(tmp_path)), Store(spark)
+    load_files(delivery, store)
+    skipped = {"events/_b.csv": "hidden name", ".old/events.csv": "hidden name", "x.csv": "no source in its path"}
+    assert dict(store.read("skipped_files").collect()) == skipped and "3 files were not loaded" in caplog.text
+    loaded = dict(file_outcomes(delivery.listing, store).select("file_name", "loaded_count").collect())
+    assert loaded == dict.fromkeys(readable, 1) | dict.fromkeys(skipped, 0)
+
+
 def test_a_folder_round_trips_when_its_files_are_cut_into_many_blocks(spark, configure, tmp_path):
     # Made-up comments of nothing but awkward characters, and one very long one.
     draw = random.Random(4)
