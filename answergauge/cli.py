@@ -28,14 +28,14 @@ from answergauge.plans.marts import MARTS
 from answergauge.plans.models import HistoryModels, Models, WindowModels
 from answergauge.quality import checks, profile
 from answergauge.quality.rules import CHECKS
-from answergauge.reports.answers import north_star
+from answergauge.reports.answers import Selection, north_star, risk_queue
 from answergauge.scratch import checkpoint
 from answergauge.session import get_spark
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.receipts import read_receipt, write_receipt
 from answergauge.sources.schemas import SOURCES
 from answergauge.sources.store import Store
-from answergauge.sources.tables import read_deliveries, read_snapshot
+from answergauge.sources.tables import Tables, read_deliveries, read_snapshot
 from answergauge.streaming import alerts
 from answergauge.streaming.feeds import read_feed
 from answergauge.streaming.latency import HourlyLatency
@@ -71,6 +71,10 @@ OPTIONS = {
     "--with-deliveries": {"action": "store_true", "help": "add the incoming tables to the snapshot"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files of each source in one micro-batch"},
+    "--database": {"help": "catalog database in which views follow the published marts from now on"},
+    "--tier": {"action": "append", "help": "keep this confidence tier; default: all"},
+    "--plan": {"action": "append", "help": "keep this plan; default: all"},
+    "--country": {"action": "append", "help": "keep this country; default: all"},
     "--keep": {"type": int, "default": 3, "help": "number of latest releases that must stay readable"},
 }
 
@@ -79,12 +83,13 @@ def run_load(spark: SparkSession, args: Namespace) -> bool:
     """Load a folder of CSV exports into typed tables, setting unreadable records aside."""
     delivery, store = CsvFiles.in_folder(spark, args.files), Store(spark, args.output)
     load.load_files(delivery, store)
-    return _show(load.file_outcomes(delivery.listing, store).orderBy("rejected_count", ascending=False))
+    _show(load.file_outcomes(delivery.listing, store).orderBy("rejected_count", ascending=False))
+    return _is_empty(delivery.skipped, "skipped files")
 
 
 def run_build(spark: SparkSession, args: Namespace) -> bool:
     """Build and check the models, and publish the marts unless a check errs."""
-    store = Store(spark, args.output)
+    store = build.mart_store(spark, args.output, args.database)
     built = build.refresh(read_snapshot(spark, args.data), store, args.anchor_date)
     _show(build.build_summary(built, store))
     return not built.is_blocked
@@ -92,15 +97,19 @@ def run_build(spark: SparkSession, args: Namespace) -> bool:
 
 def run_build_from_files(spark: SparkSession, args: Namespace) -> bool:
     """Load a folder of CSV exports into OUTPUT/raw, then build, check and publish OUTPUT/marts."""
-    built = build.refresh_from_files(CsvFiles.in_folder(spark, args.files), args.output, args.anchor_date)
+    delivery = CsvFiles.in_folder(spark, args.files)
+    if not _is_empty(delivery.skipped, "skipped files"):
+        return False
+    built = build.refresh_from_files(delivery, args.output, args.anchor_date, args.database)
     _show(north_star(built.models.marts["quality_weekly"]))
     return not built.is_blocked
 
 
 def run_check(spark: SparkSession, args: Namespace) -> bool:
-    """Run the forty checks without publishing. Only errors fail, never warnings."""
-    models = HistoryModels.prepare(read_snapshot(spark, args.data), args.anchor_date)
-    models.store_marts(Store(spark))
+    """Run the forty checks on a fresh build, or on the marts stored in MARTS. Only errors fail."""
+    stored = validate.stored_marts(Store(spark, args.marts)) if args.marts else {}
+    models = HistoryModels.prepare(_current_snapshot(spark, args), args.anchor_date)
+    models.store_marts(Store(spark), stored)
     results = checks.run_checks(models.for_checks())
     _show(checks.as_report(spark, results))
     if args.list:
@@ -110,7 +119,7 @@ def run_check(spark: SparkSession, args: Namespace) -> bool:
 
 def run_profile(spark: SparkSession, args: Namespace) -> bool:
     """Profile the raw tables into a JSON receipt."""
-    models = HistoryModels.prepare(read_snapshot(spark, args.data))
+    models = HistoryModels.prepare(read_snapshot(spark, args.data), needs_window=False)
     write_receipt(profile.source_profile(models), args.receipt)
     return True
 
@@ -121,7 +130,8 @@ def run_drift(spark: SparkSession, args: Namespace) -> bool:
     raw = read_snapshot(spark, args.data)
     if args.with_deliveries:
         raw = next_snapshot(raw, read_deliveries(spark, args.data))
-    return _is_empty(validate.receipt_drift(stored, profile.source_profile(HistoryModels.prepare(raw))))
+    current = profile.source_profile(HistoryModels.prepare(raw, needs_window=False))
+    return _is_empty(validate.receipt_drift(stored, current))
 
 
 def run_validate(spark: SparkSession, args: Namespace) -> bool:
@@ -134,10 +144,8 @@ def run_validate(spark: SparkSession, args: Namespace) -> bool:
 def run_reconcile(spark: SparkSession, args: Namespace) -> bool:
     """Fail if the published marts differ from a fresh build."""
     published = validate.read_marts(Store(spark, args.marts))
-    raw = read_snapshot(spark, args.data)
-    if args.with_deliveries:
-        raw = next_snapshot(raw, without_future_events(read_deliveries(spark, args.data)))
-    return _is_empty(_saved(validate.reconcile(published, WindowModels(raw).marts), args.save))
+    fresh = WindowModels(_current_snapshot(spark, args)).marts
+    return _is_empty(_saved(validate.reconcile(published, fresh), args.save))
 
 
 def run_audit(spark: SparkSession, args: Namespace) -> bool:
@@ -155,6 +163,13 @@ def run_extracts(spark: SparkSession, args: Namespace) -> bool:
     return _show(extracts.publish_extracts(Store(spark, args.marts), Store(spark, args.output)))
 
 
+def run_risk_queue(spark: SparkSession, args: Namespace) -> bool:
+    """Rank the workspaces of chosen confidence tiers, plans and countries for outreach."""
+    health = Store(spark, args.marts).read("workspace_health")
+    queue = risk_queue(health, {"chosen": Selection(args.tier, args.plan, args.country)})
+    return _show(_saved(queue.drop("selection"), args.save).orderBy("position"))
+
+
 def run_backfill(spark: SparkSession, args: Namespace) -> bool:
     """Score workspace risk for past anchor weeks; by default for all that have enough history."""
     return _show(backfill.backfill_risk(Models.of(spark, args.data), Store(spark, args.output), args.week))
@@ -232,6 +247,14 @@ def run_show(spark: SparkSession, args: Namespace) -> bool:
     return _show(_saved(rows, args.save))
 
 
+def run_expose(spark: SparkSession, args: Namespace) -> bool:
+    """Make stored marts readable by name in a catalog database, now and after every later release."""
+    store = Store(spark, args.marts)
+    store.expose(args.database, list(validate.stored_marts(store)))
+    store.publish()
+    return True
+
+
 def run_superseded(spark: SparkSession, args: Namespace) -> bool:
     """List the folders of a store that only old releases use. Nothing is deleted."""
     print("\n".join(Store(spark, args.store).superseded_folders(args.keep)))
@@ -243,15 +266,16 @@ _PACE = ["--every", "--files-per-batch"]
 # Each command with its required and its optional options.
 COMMANDS = {
     "load": (run_load, ["--files", "--output"], []),
-    "build": (run_build, ["--data", "--output"], ["--anchor-date"]),
-    "build-from-files": (run_build_from_files, ["--files", "--output"], ["--anchor-date"]),
-    "check": (run_check, ["--data"], ["--list", "--anchor-date"]),
+    "build": (run_build, ["--data", "--output"], ["--anchor-date", "--database"]),
+    "build-from-files": (run_build_from_files, ["--files", "--output"], ["--anchor-date", "--database"]),
+    "check": (run_check, ["--data"], ["--marts", "--with-deliveries", "--list", "--anchor-date"]),
     "profile": (run_profile, ["--data", "--receipt"], []),
     "drift": (run_drift, ["--data", "--receipt"], ["--with-deliveries"]),
     "validate": (run_validate, ["--data", "--marts", "--receipt"], ["--anchor-date"]),
     "reconcile": (run_reconcile, ["--data", "--marts"], ["--with-deliveries", "--save"]),
     "audit": (run_audit, ["--data", "--output"], ["--stage", "--accept"]),
     "extracts": (run_extracts, ["--marts", "--output"], []),
+    "risk-queue": (run_risk_queue, ["--marts"], ["--tier", "--plan", "--country", "--save"]),
     "backfill": (run_backfill, ["--data", "--output"], ["--week"]),
     "update": (run_update, ["--table", "--data", "--output"], []),
     "stream": (run_stream, ["--table", "--feeds", "--output"], ["--data", *_PACE]),
@@ -259,6 +283,7 @@ COMMANDS = {
     "query": (run_query, [], ["--name", "--data", "--output", "--save"]),
     "sql": (run_sql, ["--statement"], ["--data", "--marts", "--save"]),
     "show": (run_show, ["--store"], ["--name", "--save"]),
+    "expose": (run_expose, ["--marts", "--database"], []),
     "superseded": (run_superseded, ["--store"], ["--keep"]),
 }
 
@@ -277,6 +302,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     parser = argparse.ArgumentParser(prog="answergauge", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a setting of the session")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, required, optional) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -288,12 +314,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("answergauge").setLevel(logging.INFO)
     try:
-        return 0 if args.run(spark or get_spark(), args) else 1
+        settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}
+        return 0 if args.run(spark or get_spark(settings), args) else 1
     except (JobError, AnalysisException) as error:
         print(f"answergauge: {error}", file=sys.stderr)
         return 2
 
 
+def _current_snapshot(spark: SparkSession, args: Namespace) -> Tables:
+    raw = read_snapshot(spark, args.data)
+    return next_snapshot(raw, without_future_events(read_deliveries(spark, args.data))) if args.with_deliveries else raw
+
+
 def _saved(rows: DataFrame, folder: str | None) -> DataFrame:
     if folder is None:
         return rows
@@ -306,9 +338,9 @@ def _show(rows: DataFrame) -> bool:
     return True
 
 
-def _is_empty(findings: DataFrame) -> bool:
+def _is_empty(findings: DataFrame, what: str = "differences") -> bool:
     findings = checkpoint(findings)
     if count := findings.count():
         _show(findings)
-    print(f"{count} differences")
+    print(f"{count} {what}")
     return count == 0

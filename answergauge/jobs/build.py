@@ -6,13 +6,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answergauge.frames import literal_table, stack
 from answergauge.jobs.load import load_files, loaded_tables
 from answergauge.plans.marts import MARTS
-from answergauge.plans.models import MODEL_LAYERS, HistoryModels
+from answergauge.plans.models import MODEL_LAYERS, HistoryModels, Models
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.checks import CheckResult, run_checks
 from answergauge.sources import files
@@ -47,13 +47,21 @@ class Build:
         return "blocked" if self.is_blocked else "published"
 
 
+def mart_store(spark: SparkSession, folder: str | None, database: str | None = None) -> Store:
+    """The store of the marts. Once given a ``database``, it keeps views of them there after every release."""
+    store = Store(spark, folder)
+    if database:
+        store.expose(database, list(MARTS))
+    return store
+
+
 def build_marts(models: HistoryModels, store: Store, run_no: int | None = None) -> Build:
     """Write the marts unseen, check them as written, and then publish all three or none.
 
     Afterwards ``store`` shows what readers get: the new marts, or the last good ones. The check
     report is kept beside them either way. ``run_no`` is noted in the release.
     """
-    models.register_views()
+    Models(models.raw).register_views()
     models.store_marts(store)
     build = Build(models, run_checks(models.for_checks()))
 
@@ -75,12 +83,14 @@ def refresh(raw: Tables, store: Store, anchor_date: date | None = None) -> Build
     return build_marts(HistoryModels.prepare(raw, anchor_date), store)
 
 
-def refresh_from_files(delivery: CsvFiles, folder: str, anchor_date: date | None = None) -> Build:
+def refresh_from_files(
+    delivery: CsvFiles, folder: str, anchor_date: date | None = None, database: str | None = None
+) -> Build:
     """Load CSV exports into ``raw`` and refresh ``marts`` from them. Only ``raw`` holds free text."""
     spark = delivery.lines.sparkSession
     raw = Store(spark, f"{folder}/raw")
     load_files(delivery, raw)
-    return refresh(loaded_tables(raw), Store(spark, f"{folder}/marts"), anchor_date)
+    return refresh(loaded_tables(raw), mart_store(spark, f"{folder}/marts", database), anchor_date)
 
 
 def build_summary(build: Build, store: Store) -> DataFrame:

@@ -66,9 +66,11 @@ def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.as_report(spark, checks.run_checks(models.for_checks()))
 
 
-def build_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_marts(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """The full refresh from raw tables to published marts, with the rows of each model."""
-    store = Store(spark, output)
+    store = build.mart_store(spark, output, database)
     return build.build_summary(build.refresh(read_snapshot(spark, data_dir), store), store)
 
 
@@ -103,29 +105,26 @@ def receipt_drift(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def validate_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the marts, validate them against a recomputation, and return the receipt."""
-    raw = read_snapshot(spark, data_dir)
-    store, expected = in_parallel(lambda: _publish_unchecked(raw, Store(spark, output)), lambda: recompute_marts(raw))
-    validation = validate.validate_marts(validate.read_marts(store), expected, f"{store.root}/{VALIDATION_RECEIPT}")
+    """Store trial marts, validate them against a recomputation, and write and return the receipt."""
+    raw, folder = read_snapshot(spark, data_dir), output or new_folder(spark, "validation")
+    store, expected = in_parallel(lambda: _trial_marts(raw, folder), lambda: recompute_marts(raw))
+    validation = validate.validate_marts(validate.read_marts(store), expected, f"{folder}/{VALIDATION_RECEIPT}")
     if validation.receipt is None:
         raise JobError(f"the marts differ from their recomputation in {validation.difference_count} places")
     return validation.receipt
 
 
 def reconcile_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the snapshot's marts, and list every figure that the deliveries have made stale."""
+    """Store the snapshot's marts on trial, and list every figure that the deliveries have made stale."""
     raw = read_snapshot(spark, data_dir)
     merged = next_snapshot(raw, without_future_events(read_deliveries(spark, data_dir)))
-    stores = in_parallel(
-        lambda: _publish_unchecked(raw, Store(spark, output)),
-        lambda: _publish_unchecked(merged, Store(spark)),
-    )
+    stores = in_parallel(lambda: _trial_marts(raw, output), lambda: _trial_marts(merged))
     return validate.reconcile(*map(validate.read_marts, stores))
 
 
 def publish_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the marts, publish the eight extracts from them, and list the extracts."""
-    marts = _publish_unchecked(read_snapshot(spark, data_dir), Store(spark))
+    marts = _trial_marts(read_snapshot(spark, data_dir))
     return extracts.publish_extracts(marts, Store(spark, output))
 
 
@@ -153,10 +152,12 @@ def _load_source(spark: SparkSession, data_dir: str, source: str, output: str |
 
 
 def _profile(raw: Tables) -> DataFrame:
-    return profile.source_profile(HistoryModels.prepare(raw))
+    return profile.source_profile(HistoryModels.prepare(raw, needs_window=False))
 
 
-def _publish_unchecked(raw: Tables, store: Store) -> Store:
+def _trial_marts(raw: Tables, output: str | None = None) -> Store:
+    """Marts that no check has seen. They go to a subfolder, so they never replace those that readers get."""
+    store = Store(raw["events"].sparkSession, output and f"{output}/trial_marts")
     WindowModels(raw).store_marts(store)
     store.publish()
     return store

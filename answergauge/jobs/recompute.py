@@ -211,9 +211,9 @@ class Recomputation:
 def recompute_marts(raw: Tables, anchor_date: date | None = None) -> Recomputation:
     """Work out every figure of the three marts from the raw tables."""
     spark = raw["events"].sparkSession
-    history = materialize(spark.sql(_ANSWERS, events=raw["events"], feedback=raw["feedback"]))
-    anchor_date = anchor_date or history.selectExpr("max(day)").collect()[0][0]
-    answers = spark.sql(_IN_WINDOW, {"anchor": anchor_date}, answers=history)
+    history = spark.sql(_ANSWERS, events=raw["events"], feedback=raw["feedback"])
+    anchor_date = anchor_date or raw["events"].selectExpr("max(date(created_at))").collect()[0][0]
+    answers = materialize(spark.sql(_IN_WINDOW, {"anchor": anchor_date}, answers=history))
     marts = {
         "module_weekly": spark.sql(_MODULE_WEEKLY, answers=answers),
         "quality_weekly": spark.sql(_QUALITY_WEEKLY, answers=answers),

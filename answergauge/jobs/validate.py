@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from answergauge.definitions import QUALITY_WEIGHTS
+from answergauge.errors import MissingTableError
 from answergauge.frames import stack
 from answergauge.jobs.recompute import Recomputation
 from answergauge.operators.compare import differences
@@ -42,6 +43,14 @@ def read_marts(store: Store) -> Tables:
     return {name: store.read(name) for name in MARTS}
 
 
+def stored_marts(store: Store) -> Tables:
+    """The marts that a store has: all three after a build, one if it is kept current by batches."""
+    marts = {name: store.read(name) for name in MARTS if name in store}
+    if not marts:
+        raise MissingTableError(f"no mart has been published under {store.root}")
+    return marts
+
+
 def reconcile(actual: Tables, expected: Tables) -> DataFrame:
     """Every difference between two sets of marts, with each mart's key as two text columns."""
 

@@ -133,14 +133,15 @@ class Models:
         """The given events with the number of enriched rows that each becomes."""
         return fan_out.with_copies(events, self.users, self.workspaces, self.busy)
 
-    def store_marts(self, store: Store) -> None:
-        """Write the three marts side by side, unpublished. From then on they are read as stored."""
-        facts = self.window_facts
+    def store_marts(self, store: Store, given: Tables | None = None) -> None:
+        """Write the marts that are not ``given`` side by side, unpublished. From then on they are read as stored."""
+        given = given or {}
+        facts, missing = self.window_facts, [name for name in MARTS if name not in given]
 
         def write(name: str) -> DataFrame:
             return store.write(name, self._mart(name, facts))
 
-        self.marts = dict(zip(MARTS, in_parallel(*[partial(write, name) for name in MARTS])))
+        self.marts = {**given, **dict(zip(missing, in_parallel(*[partial(write, name) for name in missing])))}
 
     def register_views(self) -> None:
         """Make the staged and enriched models queryable by name in Spark SQL."""
@@ -194,16 +195,16 @@ class WindowModels(Models):
 
 
 class HistoryModels(Models):
-    """Models for jobs that read all events several times: events and ratings are written once."""
+    """Models for jobs that read all events several times: what they read of events and ratings is written once."""
 
     @classmethod
-    def prepare(cls, raw: Tables, anchor_date: date | None = None) -> Self:
+    def prepare(cls, raw: Tables, anchor_date: date | None = None, needs_window: bool = True) -> Self:
         """Open all four sources, deduplicate, and find out whether a dimension repeats a key."""
         in_parallel(*[partial(getitem, raw, source) for source in SOURCES])
         models = cls(raw, anchor_date)
         models.repeated_keys, *_ = in_parallel(
             lambda: fan_out.has_repeated_keys(models.users, models.workspaces),
-            lambda: models.window,
+            lambda: needs_window and models.window,
             lambda: models.busy,
             lambda: models.facts,
         )
@@ -211,16 +212,16 @@ class HistoryModels(Models):
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return materialize(super().ratings)
+        return materialize(super().ratings.drop("user_id", "created_at"))
 
     @cached_property
     def facts(self) -> DataFrame:
-        staged = staging.stage_events(self.raw["events"])
+        staged = staging.stage_events(self.raw["events"]).drop("response_tokens")
         return materialize(enrichment.attach_feedback(staged, self.feedback_counts))
 
     @cached_property
     def events(self) -> DataFrame:
-        return self.facts.selectExpr(*staging.EVENT_COLUMNS)
+        return self.facts.drop("week_start", *enrichment.FEEDBACK_COUNTS)
 
     @cached_property
     def events_in_context(self) -> DataFrame:

@@ -12,10 +12,14 @@ from answergauge.frames import literal_table, stack
 from answergauge.operators.joins import orphan_groups, orphans
 from answergauge.operators.skew import BusyKeys
 from answergauge.plans.tallies import COPIES
-from answergauge.quality.rules import RULES, Rule
+from answergauge.quality.rules import Rule, all_rules
 from answergauge.session import in_parallel
+from answergauge.settings import AcceptedValues
 from answergauge.sources.tables import Tables
 
+# A multiplied event is listed in parts of at most this many copies, which different tasks produce.
+COPIES_PER_PART = 10_000
+
 
 class CheckResult(NamedTuple):
     """The outcome of one check. ``status`` is ``pass``, or else the check's severity."""
@@ -27,17 +31,23 @@ class CheckResult(NamedTuple):
     status: str
 
 
+def session_rules() -> tuple[Rule, ...]:
+    """All rules, with the labels that the active session accepts."""
+    return all_rules(AcceptedValues.of(SparkSession.active()))
+
+
 def violations(check: str, models: Tables, busy: BusyKeys = ()) -> DataFrame:
     """The offending rows of one check. No rows means a pass. ``busy`` are parent keys to spread out."""
-    return stack(_violations(rule, models, busy) for rule in RULES if rule.check == check)
+    return stack(_violations(rule, models, busy) for rule in session_rules() if rule.check == check)
 
 
-def run_checks(models: Tables, rules: Sequence[Rule] = RULES) -> list[CheckResult]:
+def run_checks(models: Tables, rules: Sequence[Rule] | None = None) -> list[CheckResult]:
     """Count the violations of every check. A failing check never stops the others.
 
     The models are scanned side by side, each once for all its rules. Only a rule that looks for a
     parent takes a scan of its own, of the key column.
     """
+    rules = session_rules() if rules is None else rules
     by_model = defaultdict(list)
     for rule in rules:
         if not rule.parent:
@@ -69,7 +79,9 @@ def _violations(rule: Rule, models: Tables, busy: BusyKeys) -> DataFrame:
     if rule.per:
         rows = _group_sizes(rows, *rule.per).where(f"row_count >= {rule.min_rows}")
     elif COPIES in rows.columns:
-        rows = rows.selectExpr("*", f"explode(sequence(1, {COPIES}))")
+        parts = rows.selectExpr("*", f"explode(sequence(0, {COPIES} - 1, {COPIES_PER_PART})) as earlier_copies")
+        in_part = f"least({COPIES} - earlier_copies, {COPIES_PER_PART})"
+        rows = parts.hint("rebalance").selectExpr("*", f"explode(sequence(1, {in_part}))")
     return rows.selectExpr(*rule.shows)
 
 

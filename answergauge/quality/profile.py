@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.definitions import MODULES, TIMEOUT_MS
+from answergauge.definitions import TIMEOUT_MS
 from answergauge.frames import stack
 from answergauge.functions.text import sql_list
 from answergauge.functions.times import iso_utc
@@ -24,6 +24,7 @@ from answergauge.plans.models import HistoryModels, Models
 from answergauge.plans.staging import latest_versions
 from answergauge.scratch import checkpoint
 from answergauge.session import in_parallel
+from answergauge.settings import AcceptedValues
 from answergauge.sources.schemas import SOURCE_KEYS, SOURCES
 from answergauge.sources.tables import Tables
 
@@ -147,7 +148,8 @@ def _latency_entries(models: Models) -> DataFrame:
 
 
 def _value_entries(models: Models) -> DataFrame:
-    is_unexpected = f"section = 'canonical_module_counts' and value not in {sql_list(MODULES)}"
+    modules = AcceptedValues.of(models.events.sparkSession).modules
+    is_unexpected = f"section = 'canonical_module_counts' and value not in {sql_list(modules)}"
     return _entries(
         value_counts(models),
         _entry("section", "value", number="row_count"),

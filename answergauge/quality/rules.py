@@ -6,19 +6,11 @@ promise of a model is an error (``check_*``) and blocks publication.
 
 from dataclasses import dataclass
 
-from answergauge.definitions import (
-    CONFIDENCE_TIERS,
-    COUNTRIES,
-    MODULES,
-    QUALITY_WEIGHTS,
-    REASON_TAGS,
-    RISK_WEIGHTS,
-    THUMBS,
-    TOLERANCE,
-)
+from answergauge.definitions import CONFIDENCE_TIERS, QUALITY_WEIGHTS, RISK_WEIGHTS, THUMBS, TOLERANCE
 from answergauge.functions.scoring import score_formula
 from answergauge.functions.text import sql_list
 from answergauge.plans.enrichment import FEEDBACK_COUNTS, TIMING_FLAGS
+from answergauge.settings import AcceptedValues
 
 
 @dataclass(frozen=True)
@@ -63,12 +55,6 @@ _OTHER_REQUIRED = (
     ("stage_users", "workspace_id"),
     ("module_weekly", "module_tag"),
 )
-_ACCEPTED_VALUES = (
-    ("stage_events", "module_tag", MODULES),
-    ("stage_feedback", "thumbs", THUMBS),
-    ("stage_workspaces", "country", COUNTRIES),
-    ("workspace_health", "risk_confidence", tuple(CONFIDENCE_TIERS)),
-)
 # The label of the failure, the figure, and its upper limit. The lower limit is 0.
 _RANGES = (
     ("module_positive_feedback_rate", "module_weekly", "positive_feedback_rate", 1),
@@ -129,18 +115,6 @@ _COLUMN_RULES = (
         )
         for model, column in (*_ID_COLUMNS.items(), *_OTHER_REQUIRED)
     ),
-    *(
-        _column_rule(
-            "check_accepted_values",
-            model,
-            column,
-            f"string({column}) as value",
-            "row_count",
-            where=f"{column} not in {sql_list(values)}",
-            per=(column,),
-        )
-        for model, column, values in _ACCEPTED_VALUES
-    ),
     _column_rule(
         "check_relationships",
         "stage_events",
@@ -256,13 +230,36 @@ _WARNINGS = (
         shows=("event_id", *TIMING_FLAGS),
         where=" or ".join(TIMING_FLAGS),
     ),
-    Rule(
+)
+
+
+def all_rules(accepted: AcceptedValues) -> tuple[Rule, ...]:
+    """The rules of all checks, given the labels that an installation accepts."""
+    labels = (
+        ("stage_events", "module_tag", accepted.modules),
+        ("stage_feedback", "thumbs", THUMBS),
+        ("stage_workspaces", "country", accepted.countries),
+        ("workspace_health", "risk_confidence", tuple(CONFIDENCE_TIERS)),
+    )
+    label_rules = [
+        _column_rule(
+            "check_accepted_values",
+            model,
+            column,
+            f"string({column}) as value",
+            "row_count",
+            where=f"{column} not in {sql_list(values)}",
+            per=(column,),
+        )
+        for model, column, values in labels
+    ]
+    unknown_reasons = Rule(
         "warn_reason_tags",
         "stage_feedback",
         shows=("feedback_id", "reason_tag"),
-        where=f"reason_tag not in {sql_list(REASON_TAGS)}",
-    ),
-)
+        where=f"reason_tag not in {sql_list(accepted.reason_tags)}",
+    )
+    return (*_COLUMN_RULES, *label_rules, *_INVARIANTS, *_WARNINGS, unknown_reasons)
+
 
-RULES = (*_COLUMN_RULES, *_INVARIANTS, *_WARNINGS)
-CHECKS = tuple(dict.fromkeys(rule.check for rule in RULES))
+CHECKS = tuple(dict.fromkeys(rule.check for rule in all_rules(AcceptedValues())))

@@ -6,7 +6,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.definitions import CONFIDENCE_TIERS, QUALITY_WEIGHTS, RISK_WEIGHTS, SLO_MS, TOP_RISK_COUNT
+from answergauge.definitions import (
+    CONFIDENCE_TIERS,
+    PERIOD_WEEKS,
+    QUALITY_WEIGHTS,
+    RISK_WEIGHTS,
+    SLO_MS,
+    TOP_RISK_COUNT,
+)
 from answergauge.frames import literal_table, stack
 from answergauge.operators.ranking import top_rows, with_position
 from answergauge.scratch import checkpoint
@@ -75,7 +82,7 @@ def north_star(quality: DataFrame) -> DataFrame:
         "feedback_coverage",
         *QUALITY_WEIGHTS,
     )
-    return with_position(weeks, ["week_start"])
+    return top_rows(weeks, ["week_start"], 2 * PERIOD_WEEKS)
 
 
 def headline_metrics(quality: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The reports, computed straight from the snapshot in a data folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.plans.models import Models
@@ -45,9 +47,11 @@ def top_risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.top_risk_signals(_mart(spark, data_dir, "workspace_health"))
 
 
-def risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outreach queue of all scored workspaces, and that of the priority accounts."""
-    return answers.risk_queue(_mart(spark, data_dir, "workspace_health"))
+def risk_queue(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, answers.Selection] = answers.SELECTIONS
+) -> DataFrame:
+    """The outreach queue of each selection; by default of all scored workspaces and of the priority accounts."""
+    return answers.risk_queue(_mart(spark, data_dir, "workspace_health"), selections)
 
 
 def workspace_facets(spark: SparkSession, data_dir: str) -> DataFrame:

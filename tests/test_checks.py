@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from answergauge.jobs.build import build_summary, refresh
 from answergauge.plain_sql import PlainSql
 from answergauge.plans.models import Models
-from answergauge.quality.checks import as_report, run_checks, violations
+from answergauge.quality.checks import as_report, run_checks, session_rules, violations
 from answergauge.quality.queries import quarantine_deliveries
-from answergauge.quality.rules import RULES
 from answergauge.scratch import checkpoint
 from answergauge.sources.schemas import SOURCES
 from answergauge.sources.store import Store
@@ -59,7 +58,7 @@ def test_healthy_models_pass_all_forty_checks(healthy):
 @pytest.mark.parametrize(("model", "column", "value", "check", "count"), FAULTS)
 def test_a_fault_is_listed_and_counted(healthy, model, column, value, check, count):
     faulty = {**healthy, model: healthy[model].withColumn(column, F.expr(value))}
-    report = run_checks(faulty, [rule for rule in RULES if rule.check == check])
+    report = run_checks(faulty, [rule for rule in session_rules() if rule.check == check])
     assert violations(check, faulty).count() == count
     assert [row.violation_count for row in report if row.status == "error"] == [count]
 

@@ -3,10 +3,12 @@
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from answergauge.cli import main
-from answergauge.jobs import build
+from answergauge.incremental.queries import incremental_module_weekly
+from answergauge.jobs import build, queries
 from answergauge.jobs.audit import Audit
 from answergauge.jobs.backfill import read_risk_history
 from answergauge.sources.store import Store, publish_table
@@ -68,10 +70,11 @@ def test_validation_writes_a_rounded_receipt_only_for_true_marts(spark, run, tmp
     assert run("extracts", "--marts", marts, "--output", tmp_path / "extracts") == 2
     run("build", "--data", data, "--output", marts)
     assert run("validate", "--data", data, "--marts", marts, "--receipt", receipt) == 0
-    figures = json.loads(receipt.read_text())
-    assert figures["product_window_comparison"]["civile"]["positive_rate_change_pp"] == -33.333
-    assert figures["quality_trend"]["2025-03-24"]["positive_feedback_rate"] == 0.666667
-    assert figures["top_raw_risk_signals"]["w1"]["risk_score"] == 16.667
+    entries = [entry for section in json.loads(receipt.read_text()).values() for entry in section]
+    figures = {(entry["section"], entry["item"], entry["metric"]): entry["value"] for entry in entries}
+    assert figures["product_window_comparison", "civile", "positive_rate_change_pp"] == -33.333
+    assert figures["quality_trend", "2025-03-24", "positive_feedback_rate"] == 0.666667
+    assert figures["top_raw_risk_signals", "w1", "risk_score"] == 16.667
     assert run("reconcile", "--data", data, "--marts", marts) == 0
     assert run("reconcile", "--data", data, "--marts", marts, "--with-deliveries") == 1
     assert Store(spark, str(marts)).release_no == 1
@@ -148,8 +151,77 @@ def test_from_a_folder_of_exports_to_extracts_and_own_sql(spark, run, tmp_path):
     assert run("build-from-files", "--files", tmp_path / "csv", "--output", tmp_path) == 0
     assert Store(spark, str(tmp_path / "raw")).read("rejected_feedback").first().problem == "unreadable thumbs"
 
+    (tmp_path / "csv" / "ratings.csv").write_text(exports["raw_feedback.csv"])
+    assert run("build-from-files", "--files", tmp_path / "csv", "--output", tmp_path) == 1
+
     marts, statement = ("--marts", tmp_path / "marts"), "select module_tag, event_count from module_weekly"
     assert run("extracts", *marts, "--output", tmp_path / "extracts") == 0
     assert Store(spark, str(tmp_path / "extracts")).read("north_star").first().quality_score == 80
     assert run("sql", *marts, "--statement", statement, "--save", tmp_path / "answer") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("civile", 1)])
+
+
+def test_an_audit_passes_with_a_huge_label_and_keeps_it_whole(spark, tmp_path):
+    label = "tag" * 20_000
+    data = data_dir(tmp_path / "data", raw_feedback=[rating("a", "old"), rating("b", "new", reason_tag=label)])
+    assert [row.status for row in queries.audit_run(spark, data, str(tmp_path)).collect()] == ["passed"] * 4
+    assert f'"{label}"' in (tmp_path / "kept_receipts" / "source_profile.json").read_text()
+
+
+def test_comments_reach_neither_the_shared_folder_nor_a_mart_store(spark, tmp_path, monkeypatch):
+    def mentions_marker(folder) -> bool:
+        files = [path for path in folder.rglob("*") if path.is_file()]
+        contents = (pq.ParquetFile(f).read().to_pylist() if f.suffix == ".parquet" else f.read_bytes() for f in files)
+        return any("made-up secret" in str(content) for content in contents)
+
+    export = 'feedback_id,event_id,thumbs,free_text\nf,new,1,"made-up secret"'
+    data = data_dir(
+        tmp_path / "data",
+        raw_feedback=[rating("a", "old", free_text="made-up secret")],
+        incoming_feedback=[delivered(1, 1, rating("e", "new", free_text="made-up secret"))],
+        source_files=[{"file_id": 1, "source_name": "feedback", "file_name": "f.csv", "content": export}],
+    )
+    monkeypatch.setattr("answergauge.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    incremental_module_weekly(spark, data, str(tmp_path / "mart"))
+    queries.build_from_files(spark, data, str(tmp_path / "build"))
+    assert mentions_marker(tmp_path / "build" / "raw") and any((tmp_path / "shared").iterdir())
+    assert not any(mentions_marker(tmp_path / folder) for folder in ("shared", "mart", "build/marts"))
+
+
+def test_trial_marts_never_replace_a_published_release(spark, run, tmp_path):
+    marts, other = tmp_path / "marts", data_dir(tmp_path / "other", raw_events=EVENTS[:2])
+    run("build", "--data", data_dir(tmp_path / "data"), "--output", marts)
+    queries.validate_marts(spark, other, str(marts))
+    queries.reconcile_marts(spark, other, str(marts))
+    assert Store(spark, str(marts)).release_no == 1 and served_events(spark, marts) == 3
+
+
+def test_catalog_views_follow_each_release_and_a_setting_admits_a_country(spark, run, tmp_path):
+    marts = tmp_path / "the marts"
+    assert run("build", "--data", data_dir(tmp_path / "data"), "--output", marts, "--database", "quality") == 0
+    french = data_dir(tmp_path / "french", raw_workspaces=[workspace("w1", country="FR")])
+    assert run("build", "--data", french, "--output", marts) == 1
+    assert spark.newSession().table("quality.workspace_health").first().country == "IT"
+
+    spark.conf.set("spark.answergauge.more_countries", "at, fr")
+    try:
+        assert run("build", "--data", french, "--output", marts) == 0
+    finally:
+        spark.conf.unset("spark.answergauge.more_countries")
+    assert spark.newSession().table("quality.workspace_health").first().country == "FR"
+
+    for country, expected in (("FR", [(1, "w1")]), ("IT", [])):
+        run("risk-queue", "--marts", marts, "--tier", "low", "--country", country, "--save", tmp_path / country)
+        assert_same_rows(spark.read.parquet(str(tmp_path / country)).select("position", "workspace_id"), expected)
+
+
+def test_a_mart_that_batches_keep_current_can_be_checked_as_stored(spark, run, tmp_path):
+    data, mart = data_dir(tmp_path / "data"), tmp_path / "mart"
+    check = ("check", "--data", data, "--marts", mart, "--with-deliveries")
+    assert run("update", "--table", "quality_weekly", "--data", data, "--output", mart) == 0
+    assert run("expose", "--marts", mart, "--database", "live") == 0
+    assert run(*check) == 0
+
+    stored = spark.table("live.quality_weekly")
+    publish_table(stored.withColumn("quality_score", stored.quality_score - 1), "quality_weekly", str(mart))
+    assert run(*check) == 1
