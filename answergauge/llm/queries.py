@@ -15,7 +15,9 @@ from answergauge.llm.jaccard import SimilarityJoin
 from answergauge.llm.length_buckets import plan_batches
 from answergauge.llm.mixing import plan_mix
 from answergauge.llm.passages import remove_repeated_passages
+from answergauge.llm.revisits import resolve_revisits
 from answergauge.llm.tokens import load_tokenizer
+from answergauge.llm.warc import read_archives
 from answergauge.llm.weak_supervision import judge_quality
 from answergauge.scratch import new_folder
 from answergauge.sources.tables import table_path
@@ -70,6 +72,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = No
     return HashIndex(spark, output).insert(read_documents(spark, data_dir)).drop("row_key")
 
 
+def restored_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The not-modified revisits in a folder of WARC files, each with the response that it stands for."""
+    return resolve_revisits(read_archives(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of texts that are linked by sharing 85% of their four-word shingles."""
     join = SimilarityJoin(read_documents(spark, data_dir), width=4, percent=85)

@@ -2,6 +2,7 @@ import duckdb
 import pytest
 
 from answergauge.llm import queries
+from answergauge.llm.__main__ import main
 from answergauge.plain_sql import PlainSql
 from tests.support import assert_same_rows
 
@@ -14,3 +15,9 @@ def test_a_query_matches_its_sql(spark, medium_dir, name):
     result = getattr(queries, name)(spark, medium_dir)
     assert result.columns == [column[0] for column in cursor.description]
     assert_same_rows(result, cursor.fetchall())
+
+
+def test_the_command_line_saves_a_result_and_keeps_the_index(spark, small_dir, tmp_path):
+    main(["exact_duplicates", "--data", small_dir, "--save", f"{tmp_path}/result", "--output", str(tmp_path)], spark)
+    assert spark.read.parquet(f"{tmp_path}/result").count() == queries.read_documents(spark, small_dir).count()
+    assert list(tmp_path.glob("pages/*/page=1/*.parquet"))
