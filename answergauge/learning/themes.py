@@ -8,7 +8,7 @@ from answergauge.definitions import REASON_TAGS
 from answergauge.functions.text import sql_list
 from answergauge.learning.comments import WORD
 from answergauge.operators.dedup import keep_first
-from answergauge.operators.skew import BusyKeys, busy_keys, salted_lookup
+from answergauge.operators.skew import MAX_BUSY_KEYS, BusyKeys, salted_lookup
 from answergauge.plans.periods import ReportingWindow
 from answergauge.scratch import materialize
 
@@ -49,21 +49,14 @@ def comment_themes(
     legal subjects and courtesies. ``unexplained_count`` is the negative comments that no specific reason
     tag accounts for: a complaint with many of those is a candidate for a new tag. Languages are not merged.
     """
-    answers = events.select("event_id", "workspace_id", "module_tag", window.period())
+    answers = materialize(events.select("event_id", "workspace_id", "module_tag", window.period()))
     written = feedback.where("trim(free_text) <> ''")
-    mentions = materialize(_candidates(salted_lookup(written, answers, "event_id", "feedback_id", much_rated, "inner")))
-
-    usual = mentions.selectExpr("coalesce(avg(int(is_negative)), 0)").first()[0]
-    negative_share = F.avg(F.col("is_negative").cast("int"))
-    tone = F.when(negative_share >= (1 + usual) / 2, "complaint").when(negative_share <= usual / 2, "praise")
-    themes = (
-        mentions.where("theme is not null")
-        .groupBy("theme")
-        .agg(F.expr("count(distinct workspace_id) as spread"), tone.alias("tone"))
-        .where(f"spread >= {min_workspaces}")
-    )
+    # The mentions are worked out twice instead of stored, as they hold every word of the comments.
+    mentions = _candidates(salted_lookup(written, answers, "event_id", "feedback_id", much_rated, "inner"))
+    themes = _widespread(mentions, min_workspaces)
+    commonest = themes.orderBy(F.desc("uses")).limit(MAX_BUSY_KEYS).select(F.hash("theme")).collect()
     clauses = keep_first(
-        salted_lookup(mentions, themes, "theme", "feedback_id", busy_keys(mentions, ["theme"])),
+        salted_lookup(mentions, themes, "theme", "feedback_id", [row[0] for row in commonest]),
         ["feedback_id", "clause_no"],
         [F.isnull("spread"), F.col("theme").contains(" + ").desc(), F.desc("spread"), F.asc("theme")],
     )
@@ -84,6 +77,16 @@ def comment_themes(
     )
 
 
+def _widespread(mentions: DataFrame, min_workspaces: int) -> DataFrame:
+    """The themes of enough firms. One has a tone if its votes lie halfway or more from the usual to unanimous."""
+    counts = ("count(distinct workspace_id) as spread", "count(*) as uses", "count_if(is_negative) as negative_uses")
+    used = mentions.where("theme is not null").groupBy("theme").agg(*map(F.expr, counts))
+    themes = materialize(used.where(f"spread >= {min_workspaces}"))
+    usual = themes.selectExpr("coalesce(sum(negative_uses) / sum(uses), 0)").first()[0]
+    share = F.col("negative_uses") / F.col("uses")
+    return themes.withColumn("tone", F.when(share >= (1 + usual) / 2, "complaint").when(share <= usual / 2, "praise"))
+
+
 def _candidates(comments: DataFrame) -> DataFrame:
     """One row per clause of a comment and ``theme`` that it could count for; null if it has no word."""
     specific_tags = [tag for tag in REASON_TAGS if tag != "other"]

@@ -95,7 +95,8 @@ class Store:
 
     def write_bucketed(self, name: str, rows: DataFrame, key: str, partition_by: str | None = None) -> None:
         """Replace a table by one with a bucket of ``key`` per shuffle partition."""
-        folder, count = self.unused_folder(name), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        folder, count = self.unused_folder(name), min(int(self.spark.conf.get(setting)) for setting in limits)
         write_buckets(rows, files.qualified(self.spark, f"{self.root}/{folder}"), key, count, partition_by)
         self._register(name, rows.schema.toNullable(), folder, partition_by)
         self._tables[name]["buckets"] = [key, count]
