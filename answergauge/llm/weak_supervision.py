@@ -82,10 +82,8 @@ class LabelModel:
         good = bad = np.zeros(len(counts))
         previous = -np.inf
         while True:
-            on_good = _smoothed(good @ ayes, good @ noes, PRIOR_ACCURACY_ON_GOOD)
-            # An objection must never count in a document's favour.
-            on_bad = np.maximum(_smoothed(bad @ noes, bad @ ayes, PRIOR_ACCURACY_ON_BAD), 1 - on_good)
-            share = _smoothed(good.sum(), bad.sum(), PRIOR_GOOD_SHARE)
+            on_good, on_bad = _accuracies(good @ ayes, good @ noes, bad @ ayes, bad @ noes)
+            share = (good.sum() + PRIOR_DOCUMENTS * PRIOR_GOOD_SHARE) / (good.sum() + bad.sum() + PRIOR_DOCUMENTS)
 
             if_good = np.log(share) + ayes @ np.log(on_good) + noes @ np.log1p(-on_good)
             if_bad = np.log1p(-share) + noes @ np.log(on_bad) + ayes @ np.log1p(-on_bad)
@@ -117,5 +115,15 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
     return judged.withColumn("is_good", (F.col("quality_probability") >= threshold) & (F.col("n_words") > 0))
 
 
-def _smoothed(hits: np.ndarray, misses: np.ndarray, prior: float) -> np.ndarray:
-    return (hits + PRIOR_DOCUMENTS * prior) / (hits + misses + PRIOR_DOCUMENTS)
+def _accuracies(
+    good_ayes: np.ndarray, good_noes: np.ndarray, bad_ayes: np.ndarray, bad_noes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable accuracies on good and on bad documents, given the expected votes on each.
+
+    An objection must never count in a document's favour, so a rule that seems worse than chance gets no say.
+    """
+    right_on_good = good_ayes + PRIOR_DOCUMENTS * PRIOR_ACCURACY_ON_GOOD
+    wrong_on_bad = bad_ayes + PRIOR_DOCUMENTS * (1 - PRIOR_ACCURACY_ON_BAD)
+    n_good, n_bad = good_ayes + good_noes + PRIOR_DOCUMENTS, bad_ayes + bad_noes + PRIOR_DOCUMENTS
+    aye_share = (right_on_good + wrong_on_bad) / (n_good + n_bad)
+    return np.maximum(right_on_good / n_good, aye_share), 1 - np.minimum(wrong_on_bad / n_bad, aye_share)
