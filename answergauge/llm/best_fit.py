@@ -30,13 +30,16 @@ from answergauge.llm.shared_files import create, open_input
 from answergauge.llm.tables import total, write_table
 from answergauge.llm.tokens import TOKENIZED_BYTES, Tokenizer
 
-_MANIFEST = "shard long, file string, n_sequences long, n_segments long, n_tokens long"
+_MANIFEST = "shard long, first_row long, file string, n_sequences long, n_tokens long"
 _SEQUENCES = (
     "shard long, row long, input_ids array<int>, position_ids array<int>, cu_seqlens array<int>, "
     "doc_ids array<long>, doc_offsets array<long>"
 )
 _TOKENS_PER_BATCH = 1 << 19
 
+# Only identical rows can crowd a shard. Beyond this many times its intended size it is packed in several files.
+_CROWDED = 4
+
 
 class CapacityTree:
     """The open sequences by free room. Each node of the segment tree holds the largest room below it."""
@@ -106,13 +109,15 @@ def write_packed(
         for part in text_slices(batches, TOKENIZED_BYTES):
             yield _segments(part["doc_id"], encode(part["text"]), length)
 
-    def pack(segments: pa.Table) -> pa.Table:
-        shard = segments["shard"][0].as_py()
-        arrays = _packed_arrays(segments, length, tokenizer)
-        name = f"shards/{shard:08d}-{uuid.uuid4().hex[:12]}.npz"
-        _save(f"{folder}/{name}", arrays)
-        sizes = len(arrays["input_ids"]), len(segments), int(segments["size"].to_numpy().sum())
-        return pa.table([[value] for value in (shard, name, *sizes)], [c.split()[0] for c in _MANIFEST.split(", ")])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_row = 0
+        for segments in _pools(batches, _CROWDED * shard_bytes):
+            shard, arrays = segments["shard"][0].as_py(), _packed_arrays(segments, length, tokenizer)
+            entry = {"shard": shard, "first_row": first_row, "file": f"shards/{shard:08d}-{uuid.uuid4().hex}.npz"}
+            _save(f"{folder}/{entry['file']}", arrays)
+            sizes = {"n_sequences": len(arrays["input_ids"]), "n_tokens": segments["size"].to_numpy().sum()}
+            yield pa.RecordBatch.from_pylist([entry | sizes])
+            first_row += sizes["n_sequences"]
 
     segments = rows.mapInArrow(split, "doc_id long, doc_offset long, size long, ids binary")
     shards = segments.withColumn("shard", F.pmod(F.xxhash64("doc_id", "doc_offset", "ids"), F.lit(n_shards)))
@@ -127,7 +132,7 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
     def load(batches: Batches) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with open_input(f"{folder}/{entry['file']}") as stream, np.load(stream) as arrays:
-                yield from _sequences(entry["shard"], dict(arrays))
+                yield from _sequences(entry["shard"], entry["first_row"], dict(arrays))
 
     manifest = _manifest(spark, folder)
     n_shards = manifest.selectExpr("coalesce(max(shard), 0) + 1").first()[0]
@@ -153,6 +158,17 @@ def _segments(doc_ids: pa.Array, tokens: Ragged, length: int) -> pa.RecordBatch:
     )
 
 
+def _pools(batches: Batches, max_bytes: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) > max_bytes:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _packed_arrays(segments: pa.Table, length: int, tokenizer: Tokenizer) -> dict[str, np.ndarray]:
     segments = segments.sort_by([("size", "descending"), *((c, "ascending") for c in ("doc_id", "doc_offset", "ids"))])
     sequence = np.array(best_fit(segments["size"].to_pylist(), length))
@@ -187,7 +203,7 @@ def _save(path: str, arrays: Mapping[str, np.ndarray]) -> None:
                 np.save(target, array)
 
 
-def _sequences(shard: int, arrays: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _sequences(shard: int, first_row: int, arrays: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     n_segments = arrays["n_segments"]
     n_rows, length = arrays["input_ids"].shape
     per_segment = {
@@ -201,4 +217,4 @@ def _sequences(shard: int, arrays: Mapping[str, np.ndarray]) -> Iterator[pa.Reco
             for name in ("input_ids", "position_ids")
         }
         lists = {name: column.take(rows) for name, column in per_segment.items()}
-        yield pa.record_batch({"shard": np.full(len(rows), shard), "row": rows, **matrices, **lists})
+        yield pa.record_batch({"shard": np.full(len(rows), shard), "row": first_row + rows, **matrices, **lists})

@@ -89,6 +89,13 @@ def test_packing_does_not_depend_on_partitioning(spark, tmp_path, tokenizer):
     assert packings[0] == packings[1]
 
 
+def test_a_shard_crowded_with_identical_rows_is_packed_in_several_files(spark, configure, tmp_path, tokenizer):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    docs = documents(spark, [(None, "the same")] * 1000)
+    assert write_packed(docs, str(tmp_path), tokenizer, 30, shard_bytes=500).count() == 10
+    assert sorted(packed.row for packed in read_packed(spark, str(tmp_path)).collect()) == list(range(100))
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path, tokenizer):
     assert write_packed(documents(spark, []), str(tmp_path), tokenizer).collect() == []
     assert read_packed(spark, str(tmp_path)).collect() == []
