@@ -3,18 +3,15 @@
 import base64
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from answergauge.errors import ConfigurationError
-from answergauge.llm.arrays import Ragged, text_bytes
-from answergauge.llm.documents import text
+from answergauge.llm.arrays import Ragged, nest, offsets_of, text_bytes
+from answergauge.llm.words import is_space
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -24,8 +21,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Merging takes quadratic time, so a longer run without a space is encoded in parts. It still decodes exactly.
 LONGEST_RUN = 10_000
-REMEMBERED_RUNS = 1 << 17
-TOKENIZED_BYTES = 4 << 20
+TOKENIZED_BYTES = 12 << 20
 
 
 class Tokenizer:
@@ -45,29 +41,19 @@ class Tokenizer:
     def encoder(self) -> Callable[[pa.Array], Ragged]:
         """A function from texts to their ids, each followed by the end id. Make one per task.
 
-        No token continues from a visible character into a space. Texts are cut there into runs, and each
-        distinct run is encoded once.
+        No token continues from a visible character into white space, or from a letter into anything else.
+        Texts are cut at such places into runs, and each distinct run is encoded once.
         """
-        encode = self.encoding().encode_ordinary
+        encoding = self.encoding()
+        token_bytes = np.array([len(token) for token in encoding.decode_tokens_bytes(range(self.end_id))])
 
-        @lru_cache(REMEMBERED_RUNS)
-        def encode_short(run: str) -> list[int]:
-            return encode(run)
-
-        def encode_run(run: str) -> list[int]:
-            if len(run) <= 32:
-                return encode_short(run)
-            return [id_ for start in range(0, len(run), LONGEST_RUN) for id_ in encode(run[start : start + LONGEST_RUN])]
-
-        def encode_texts(texts: pa.Array) -> Ragged:
+        def encode(texts: pa.Array) -> Ragged:
             runs, text_bounds = _runs(texts)
-            distinct = runs.dictionary.to_numpy(zero_copy_only=False)
-            encoded = Ragged.of(pa.array(map(encode_run, distinct), pa.list_(pa.from_numpy_dtype(self.dtype))))
-            ids = encoded.take(runs.indices.to_numpy())
-            bounds = ids.offsets[text_bounds]
-            return Ragged(np.insert(ids.values, bounds[1:], self.end_id), np.diff(bounds) + 1)
+            ids = _encode_runs(runs.dictionary, encoding, token_bytes, self.dtype).take(runs.indices)
+            bounds = ids.offsets.to_numpy()[text_bounds].astype(np.int64)
+            return Ragged(np.insert(ids.flatten().to_numpy(), bounds[1:], self.end_id), np.diff(bounds) + 1)
 
-        return encode_texts
+        return encode
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -79,18 +65,38 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return Tokenizer(Path(path).read_bytes())
 
 
-def encodable_text() -> Column:
-    """The text, empty for a null and with the replacement character for bytes that are not UTF-8."""
-    return F.make_valid_utf8(text()).alias("text")
-
-
 def _runs(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The runs of all texts, and where each text's runs begin."""
     data = text_bytes(texts)
-    before = data.values[:-1]
-    is_cut = np.zeros(len(data.values) + 1, bool)
-    is_cut[1:-1] = (data.values[1:] == ord(" ")) & (before > ord(" ")) & (before <= ord("~"))
+    byte = data.values
+    is_letter = (byte | 0x20) - ord("a") < 26
+    is_cut = np.zeros(len(byte) + 1, bool)
+    is_cut[1:-1] = _ends_visible(byte)[:-1] & is_space(byte[1:]) | is_letter[:-1] & ~is_letter[1:] & (byte[1:] < 0x80)
     is_cut[data.offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     runs = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values))
     return runs.dictionary_encode(), np.searchsorted(cuts, data.offsets)
+
+
+def _ends_visible(byte: np.ndarray) -> np.ndarray:
+    """Whether a byte ends a character from ``!`` to ``~`` or from U+00C0 to U+07FF, none of which is white space."""
+    ends_visible = byte - ord("!") <= ord("~") - ord("!")
+    ends_visible[1:] |= byte[:-1] - 0xC3 <= 0xDF - 0xC3
+    return ends_visible
+
+
+def _encode_runs(runs: pa.Array, encoding: tiktoken.Encoding, token_bytes: np.ndarray, dtype: np.dtype) -> pa.ListArray:
+    """The ids of each run. Those from white space to a visible character stay apart even if encoded in one go."""
+    data = text_bytes(runs)
+    stays_apart = is_space(data.values[data.offsets[:-1]]) & _ends_visible(data.values)[data.offsets[1:] - 1]
+    stays_apart &= data.lengths <= LONGEST_RUN
+
+    joined = text_bytes(runs.filter(stays_apart))
+    ids = np.array(encoding.encode_ordinary(joined.values.tobytes().decode()), dtype)
+    in_one_go = nest(ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), joined.offsets)))
+    one_by_one = [
+        [id_ for at in range(0, len(run), LONGEST_RUN) for id_ in encoding.encode_ordinary(run[at : at + LONGEST_RUN])]
+        for run in runs.filter(~stays_apart).to_pylist()
+    ]
+    places = np.where(stays_apart, np.cumsum(stays_apart), len(in_one_go) + np.cumsum(~stays_apart)) - 1
+    return pa.concat_arrays([in_one_go, pa.array(one_by_one, in_one_go.type)]).take(places)
