@@ -13,10 +13,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from answergauge.llm.arrays import Batches, Ragged, nest, run_bounds
+from answergauge.llm.words import scrambled
 
 BLOCK_BYTES = 3 << 20
 BLOCKS_PER_RANGE = 2
@@ -41,8 +42,15 @@ def map_with_counts(
     """
     n_blocks = n_bytes // BLOCK_BYTES + 1
     n_ranges = n_blocks // BLOCKS_PER_RANGE + 1
+    dealt = (
+        texts.mapInArrow(_without_repeats, texts.schema)
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
+        .repartition("block")
+        .dropDuplicates(["block", "key"])
+    )
 
-    def blocks():
+    def blocks() -> GroupedData:
+        """Fresh aliases let the blocks meet what was derived from them. Spark still shuffles them only once."""
         return dealt.select(*[F.col(name).alias(name) for name in dealt.columns]).groupBy("block")
 
     def ask(block: pa.Table) -> pa.Table:
@@ -55,12 +63,6 @@ def map_with_counts(
         rows = pa.concat_batches(block.to_batches())
         return finish(rows, lambda found: counts[repeated.get_indexer(_shortened(found, n_ranges))])
 
-    dealt = (
-        texts.mapInArrow(_without_repeats, texts.schema)
-        .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
-        .repartition("block")
-        .dropDuplicates(["block", "key"])
-    )
     questions = blocks().applyInArrow(ask, "hash_range long, block long, keys array<int>, counts array<int>")
     answers = questions.groupBy("hash_range").applyInArrow(_answers, "block long, keys array<long>, counts array<long>")
     return blocks().cogroup(answers.groupBy("block")).applyInArrow(hear, schema)
@@ -73,8 +75,8 @@ def _without_repeats(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _shortened(fingerprints: np.ndarray, n_ranges: int) -> np.ndarray:
-    """The range in the high half and the fingerprint's own low half."""
-    high = (fingerprints >> 32) * np.uint64(n_ranges) >> 32
+    """The range in the high half and the fingerprint's own low half. Minima of hashes are spread evenly too."""
+    high = (scrambled(fingerprints) >> 32) * np.uint64(n_ranges) >> 32
     return (high << 32 | fingerprints & 0xFFFFFFFF).view(np.int64)
 
 
