@@ -67,6 +67,16 @@ class SimilarityJoin:
         alone = self._postings().withColumn("root", F.col("node"))
         return self._similar(_pairs_across_components(alone))
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles`` and ``n_links``, the number of other rows that it links with."""
+        members, links = stored(self.members(), "row"), stored(self.links().select("node", "other_node"))
+        sizes = members.where("n_shingles > 0").groupBy("node").count()
+        both_ways = links.union(links.select("other_node", "node"))
+        partners = spread_join(both_ways, sizes.toDF("other_node", "count"), "other_node", "node")
+        counts = partners.select("node", "count").union(sizes).groupBy("node").agg(F.expr("sum(count) - 1 as n_links"))
+        counted = spread_join(members, counts, "node", "row", "left").fillna({"n_links": 0})
+        return counted.select("doc_id", "n_shingles", "n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``is_first`` and ``row_key``.
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -51,8 +52,8 @@ def test_components_and_links_match_brute_force(spark, monkeypatch, width, perce
     join = SimilarityJoin(documents(spark, rows), width, percent, fragments)
 
     sets = [shingles(text, width) for _, text in rows]
-    expected = []
-    for node, group in enumerate(groups_of(len(rows), linked(sets, percent))):
+    links, expected = linked(sets, percent), []
+    for node, group in enumerate(groups_of(len(rows), links)):
         first = min(group, key=lambda member: (rows[member][0] is None, rows[member][0] or 0, member))
         expected.append((rows[node][0], len(sets[node]), rows[first][0], node == first))
     assert_same_rows(join.components().drop("row_key"), expected)
@@ -60,8 +61,8 @@ def test_components_and_links_match_brute_force(spark, monkeypatch, width, perce
     distinct = [shingles(text, width) for text in {text or "" for _, text in rows}]
     overlaps = [(len(distinct[i] & distinct[j]), len(distinct[i] | distinct[j])) for i, j in linked(distinct, percent)]
     assert_same_rows(join.links().select("overlap", "union_size"), overlaps)
-    members = join.members().collect()
-    assert len(members) == len(rows) and len({member.node for member in members}) == len(distinct)
+    degrees = Counter(node for link in links for node in link)
+    assert_same_rows(join.link_counts(), [(id_, len(sets[node]), degrees[node]) for node, (id_, _) in enumerate(rows)])
 
 
 def test_a_pair_exactly_on_the_threshold_links(spark):
