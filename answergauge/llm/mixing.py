@@ -5,11 +5,12 @@ is certain; the fraction is an inclusion probability. In the *flight*, those pro
 walk in the null space of two constraints, the source's expected words and its expected documents. Every
 step ends on a face of the unit cube, deciding a document without changing either total or any
 expectation. Blocks of a source fly separately, and what they leave undecided flies on together. The
-*landing* is then about two documents per source: it gives up the document total, and last the word total.
+*landing* is then about two documents per source, and takes the corner nearest to the word total.
 """
 
 import random
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ def plan_mix(
     exceeds ``max_epochs`` times its source; the excess is shared among the others by weight.
 
     Returns per row ``doc_id``, its ``size`` in words, ``source_size``, ``target``, the words ``taken``, the
-    number of ``copies`` and ``row_key``. A source misses its target by less than one of its documents. A null
+    number of ``copies`` and ``row_key``. A source misses its target by at most half a document. A null
     or blank text has size 0, and a source of nothing else is not taken. Repeated rows are drawn separately.
     The result depends on the rows and the ``seed``, not on their partitioning.
     """
@@ -73,17 +74,14 @@ def mix_sources(
     return take_rows(docs, plan_mix(docs, weights, budget, max_epochs, seed), "copies")
 
 
-def fly(sizes: Sequence[int], chances: Sequence[float], n_constraints: int, rng: random.Random) -> list[float]:
-    """Move chances to 0 or 1 until at most ``n_constraints`` are left between.
-
-    Two constraints keep both the sum of the chances and their sum weighted by size, one keeps the latter.
-    """
+def fly(sizes: Sequence[int], chances: Sequence[float], rng: random.Random) -> list[float]:
+    """Move chances to 0 or 1 until at most two are left between, keeping their sum and their sum weighted by size."""
     chances, flying = list(chances), []
     for unit, chance in enumerate(chances):
         if 0 < chance < 1:
             flying.append(unit)
-        if len(flying) > n_constraints:
-            direction = _null_vector([sizes[each] for each in flying])
+        if len(flying) > _N_CONSTRAINTS:
+            direction = _null_vector(*(sizes[each] for each in flying))
             moving = [(each, speed) for each, speed in zip(flying, direction) if speed]
             forward = min(((speed > 0) - chances[each]) / speed for each, speed in moving)
             backward = min((chances[each] - (speed < 0)) / speed for each, speed in moving)
@@ -95,14 +93,21 @@ def fly(sizes: Sequence[int], chances: Sequence[float], n_constraints: int, rng:
     return chances
 
 
-def _null_vector(sizes: list[int]) -> list[int]:
-    """A direction that the constraints do not see, for one unit more than there are constraints."""
-    match sizes:
-        case [a, b, c]:
-            return [1, -1, 0] if a == b else [b - c, c - a, a - b]
-        case [a, b]:
-            return [1, -1] if a == b else [b, -a]
-    return [1]
+def land(sizes: Sequence[int], chances: Sequence[float]) -> list[float]:
+    """Round the few chances that a flight has left, as near as can be to the expected words, then documents."""
+    undecided = [unit for unit, chance in enumerate(chances) if 0 < chance < 1]
+
+    def imbalance(corner: tuple[float, ...]) -> tuple[float, float]:
+        moves = {unit: taken - chances[unit] for unit, taken in zip(undecided, corner)}
+        return abs(sum(sizes[unit] * move for unit, move in moves.items())), abs(sum(moves.values()))
+
+    landed = dict(zip(undecided, min(product((0.0, 1.0), repeat=len(undecided)), key=imbalance)))
+    return [landed.get(unit, chance) for unit, chance in enumerate(chances)]
+
+
+def _null_vector(a: int, b: int, c: int) -> list[int]:
+    """A direction for three documents of these sizes that changes neither their number nor their words."""
+    return [1, -1, 0] if a == b else [b - c, c - a, a - b]
 
 
 def _with_weights(sources: DataFrame, weights: SourceWeights) -> DataFrame:
@@ -143,9 +148,10 @@ def _fly_blocks(units: DataFrame, width: int, seed: int, lands: bool) -> DataFra
     def fly_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
         rng = random.Random(f"{seed}:{width}:{block['position'][0]}")
-        sizes, chances = block["size"].to_pylist(), block["chance"].to_pylist()
-        for n_constraints in range(_N_CONSTRAINTS, -1, -1) if lands else [_N_CONSTRAINTS]:
-            chances = fly(sizes, chances, n_constraints, rng)
+        sizes = block["size"].to_pylist()
+        chances = fly(sizes, block["chance"].to_pylist(), rng)
+        if lands:
+            chances = land(sizes, chances)
         return block.drop_columns(["block", "chance"]).append_column("chance", pa.array(chances, pa.float64()))
 
     blocks = units.selectExpr("*", f"(position - 1) div {width} as block").groupBy("source_no", "block")

@@ -5,7 +5,7 @@ from itertools import cycle
 import pytest
 
 from answergauge.llm import mixing
-from answergauge.llm.mixing import fly, mix_sources, plan_mix
+from answergauge.llm.mixing import fly, land, mix_sources, plan_mix
 from answergauge.llm.queries import MIX
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows
@@ -25,22 +25,23 @@ def brute_force_targets(sizes):
             del weights[source]
 
 
-def test_the_flight_keeps_both_totals_and_the_landing_keeps_expectations():
+def test_the_flight_keeps_both_totals_and_all_expectations_and_the_landing_is_near():
     rng = random.Random(0)
     sizes = sorted([0, 0, 7, 7, 7, *(rng.randrange(500) for _ in range(15))], reverse=True)
     chances, n_draws, drawn = [rng.random() for _ in sizes], 3000, [0.0] * len(sizes)
     for _ in range(n_draws):
-        flown = fly(sizes, chances, 2, rng)
+        flown = fly(sizes, chances, rng)
         assert sum(0 < chance < 1 for chance in flown) <= 2
         assert sum(flown) == pytest.approx(sum(chances))
         assert sum(map(float.__mul__, flown, sizes)) == pytest.approx(sum(map(float.__mul__, chances, sizes)))
-        landed = fly(sizes, fly(sizes, flown, 1, rng), 0, rng)
-        assert set(landed) <= {0, 1}
-        drawn = list(map(float.__add__, drawn, landed))
+        landed = land(sizes, flown)
+        missed = sum(size * (taken - chance) for size, taken, chance in zip(sizes, landed, chances))
+        assert set(landed) <= {0, 1} and abs(missed) <= max(sizes) / 2
+        drawn = list(map(float.__add__, drawn, flown))
     assert [count / n_draws for count in drawn] == pytest.approx(chances, abs=0.035)
 
 
-def test_each_source_misses_its_target_by_less_than_a_document_however_it_is_partitioned(spark, monkeypatch):
+def test_each_source_misses_its_target_by_at_most_half_a_document_however_it_is_partitioned(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 16)
     rng, names = random.Random(4), ["web"] * 9 + ["Books", "code", "code", "", "￿", "🙂", None]
     rows = [(id_, prose(id_, rng.randrange(90)), rng.choice(names)) for id_ in range(900)]
@@ -56,7 +57,7 @@ def test_each_source_misses_its_target_by_less_than_a_document_however_it_is_par
     assert_same_rows([row[:4] for row in plans[0]], expected)
     for source, target in targets.items():
         own = [row for row in plans[0] if source_of[row.doc_id] == source]
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         assert abs(sum(row.copies for row in own) - len(own) * target / max(sizes[source], 1)) < 2
         assert all(row.copies in (0, 1, 2) and row.taken == row.copies * row.size for row in own)
 
