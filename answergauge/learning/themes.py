@@ -26,6 +26,8 @@ CLAUSE_BREAK = r'[.,;:!?¡¿()"\n]+| - '
 
 # A theme is shown only if this many firms have used its words, so it points to none of them.
 MIN_THEME_WORKSPACES = 3
+# A theme without a tone is a legal subject if one module has this share of its uses.
+SUBJECT_SHARE = 0.8
 # Where a comment counts that has no such theme.
 RARE_THEME = "(rare wording)"
 WORDLESS_THEME = "(no words)"
@@ -45,9 +47,10 @@ def comment_themes(
     Each clause counts for its most widespread pair of neighbouring keywords or, failing that, single
     keyword, with ``not`` in front if it is negated. Every comment that is not blank counts at least once.
 
-    ``tone`` tells a ``complaint`` and ``praise``, which go with the vote, from ``neutral`` themes such as
-    legal subjects and courtesies. ``unexplained_count`` is the negative comments that no specific reason
-    tag accounts for: a complaint with many of those is a candidate for a new tag. Languages are not merged.
+    ``tone`` tells a ``complaint`` and ``praise``, which go with the vote, from ``neutral`` remarks. A
+    ``subject`` only says what the question was about, so it counts for comments that say nothing else.
+    ``unexplained_count`` is the negative comments that no specific reason tag accounts for: a complaint
+    with many of those is a candidate for a new tag. Languages are not merged.
     """
     answers = materialize(events.select("event_id", "workspace_id", "module_tag", window.period()))
     written = feedback.where("trim(free_text) <> ''")
@@ -61,11 +64,12 @@ def comment_themes(
         [F.isnull("spread"), F.col("theme").contains(" + ").desc(), F.desc("spread"), F.asc("theme")],
     )
     comments = clauses.groupBy(*_COMMENT).agg(
-        F.expr("collect_set(struct(theme, tone)) filter (where spread is not null) as shown"),
+        F.expr("collect_set(struct(theme, tone)) filter (where tone <> 'subject') as remarks"),
+        F.expr("collect_set(struct(theme, tone)) filter (where tone = 'subject') as subjects"),
         F.expr(f"if(count(theme) > 0, '{RARE_THEME}', '{WORDLESS_THEME}') as otherwise"),
     )
     return (
-        comments.selectExpr("*", "inline_outer(shown)")
+        comments.selectExpr("*", "inline_outer(if(size(remarks) > 0, remarks, subjects))")
         .withColumns({"theme": F.coalesce("theme", "otherwise"), "tone": F.coalesce("tone", F.lit("neutral"))})
         .groupBy("period", "module_tag", "theme", "tone")
         .agg(
@@ -80,11 +84,18 @@ def comment_themes(
 def _widespread(mentions: DataFrame, min_workspaces: int) -> DataFrame:
     """The themes of enough firms. One has a tone if its votes lie halfway or more from the usual to unanimous."""
     counts = ("count(distinct workspace_id) as spread", "count(*) as uses", "count_if(is_negative) as negative_uses")
-    used = mentions.where("theme is not null").groupBy("theme").agg(*map(F.expr, counts))
+    sets = mentions.where("theme is not null").groupingSets([["theme"], ["theme", "module_tag"]], "theme", "module_tag")
+    counted = sets.agg(*map(F.expr, counts), F.expr("if(grouping_id() = 0, count(*), 0) as uses_in_one_module"))
+    used = counted.groupBy("theme").agg(*[F.max(name).alias(name) for name in counted.columns[2:]])
     themes = materialize(used.where(f"spread >= {min_workspaces}"))
     usual = themes.selectExpr("coalesce(sum(negative_uses) / sum(uses), 0)").first()[0]
     share = F.col("negative_uses") / F.col("uses")
-    return themes.withColumn("tone", F.when(share >= (1 + usual) / 2, "complaint").when(share <= usual / 2, "praise"))
+    tone = (
+        F.when(share >= (1 + usual) / 2, "complaint")
+        .when(share <= usual / 2, "praise")
+        .when(F.col("uses_in_one_module") >= SUBJECT_SHARE * F.col("uses"), "subject")
+    )
+    return themes.withColumn("tone", tone.otherwise("neutral"))
 
 
 def _candidates(comments: DataFrame) -> DataFrame:

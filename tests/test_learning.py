@@ -251,17 +251,13 @@ def test_a_theme_is_what_several_firms_say_and_never_what_one_says(spark):
     )
 
 
-def test_a_phrase_and_its_negation_are_different_themes_and_a_subject_is_neutral(spark):
+def test_a_phrase_and_its_negation_are_different_themes_and_a_subject_counts_only_alone(spark):
     comments = [("Mi convince (sul preavviso)", 1), ("Non mi convince (sul preavviso)", -1)]
-    comments += [("isn't ok", -1), ("no", -1)]
+    comments += [("isn't ok", -1), ("no", -1), ("sul preavviso", 1)]
     found = themes_of(spark, [(firm, text, thumbs) for firm in "abc" for text, thumbs in comments])
-    assert dict(found.select("theme", "tone").collect()) == {
-        "convince": "praise",
-        "not convince": "complaint",
-        "not ok": "complaint",
-        "no": "complaint",
-        "preavviso": "neutral",
-    }
+    complaints = [(theme, "complaint", 3) for theme in ("not convince", "not ok", "no")]
+    expected = [("convince", "praise", 3), ("preavviso", "subject", 3), *complaints]
+    assert_same_rows(found.select("theme", "tone", "comment_count"), expected)
 
 
 def test_every_comment_of_the_window_counts_and_at_most_once_per_theme(spark, data_dir):
