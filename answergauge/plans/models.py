@@ -227,6 +227,12 @@ class HistoryModels(Models):
     def events_in_context(self) -> DataFrame:
         return self.enriched
 
+    def register_views(self) -> None:
+        """The views have all columns, so they read the raw tables."""
+        complete = Models(self.raw)
+        complete.busy, complete.users, complete.workspaces = self.busy, self.users, self.workspaces
+        complete.register_views()
+
     def _facts_in_window(self) -> DataFrame:
         first_day = self.window.day(PREVIOUS_START)
         return self.facts.where(f"event_date between {first_day} and {self.window.anchor}")
