@@ -9,7 +9,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from importlib import import_module
 
@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.errors import ConfigurationError, JobError
 from answergauge.incremental.batches import apply_deliveries
-from answergauge.incremental.tables import MAINTAINED_NOTE, CurrentMart, EnrichedEvents, Maintained, StagedSource
-from answergauge.jobs import backfill, build, extracts, load, validate
+from answergauge.incremental.stored import KEYED_MODELS, read_models
+from answergauge.incremental.tables import MAINTAINED_NOTE, CurrentMart, Maintained
+from answergauge.jobs import backfill, build, extracts, load, retention, serve, validate
 from answergauge.jobs.audit import STAGES, Audit
 from answergauge.jobs.recompute import recompute_marts
+from answergauge.jobs.refresh import Refresh
 from answergauge.plans.deliveries import DIMENSIONS, next_snapshot, without_future_events
 from answergauge.plans.enrichment import busy_parents
 from answergauge.plans.marts import MARTS
@@ -33,7 +35,6 @@ from answergauge.scratch import checkpoint
 from answergauge.session import get_spark
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.receipts import read_receipt, write_receipt
-from answergauge.sources.schemas import SOURCES
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables, read_deliveries, read_snapshot
 from answergauge.streaming import alerts
@@ -45,8 +46,7 @@ SHOWN_ROWS = 50
 QUERY_PACKAGES = ("plans", "reports", "quality", "jobs", "incremental", "streaming", "learning")
 
 MAINTAINED_TABLES: dict[str, Callable[[Store], Maintained]] = {
-    **{f"stage_{source}": partial(StagedSource, source=source) for source in SOURCES},
-    "enrich_events": EnrichedEvents,
+    **KEYED_MODELS,
     **{name: partial(CurrentMart, name=name) for name in MARTS},
     "hourly_latency": HourlyLatency,
 }
@@ -58,6 +58,9 @@ OPTIONS = {
     "--output": {"help": "folder that the job publishes into"},
     "--marts": {"help": "folder with the published marts; never changed"},
     "--store": {"help": "folder that a job has published into"},
+    "--models": {"action": "append", "help": "folder with stored models; repeat it if they lie in several"},
+    "--keep-models": {"action": "store_true", "help": "from now on also store the models behind the marts"},
+    "--cutoff": {"type": datetime.fromisoformat, "help": "comments from before this time expire; UTC by default"},
     "--receipt": {"help": "path of the JSON receipt"},
     "--save": {"help": "new folder for the whole result as Parquet"},
     "--table": {"choices": list(MAINTAINED_TABLES)},
@@ -71,7 +74,7 @@ OPTIONS = {
     "--with-deliveries": {"action": "store_true", "help": "add the incoming tables to the snapshot"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files of each source in one micro-batch"},
-    "--database": {"help": "catalog database in which views follow the published marts from now on"},
+    "--database": {"help": "catalog database in which readers find the published marts by name"},
     "--tier": {"action": "append", "help": "keep this confidence tier; default: all"},
     "--plan": {"action": "append", "help": "keep this plan; default: all"},
     "--country": {"action": "append", "help": "keep this country; default: all"},
@@ -105,6 +108,15 @@ def run_build_from_files(spark: SparkSession, args: Namespace) -> bool:
     return not built.is_blocked
 
 
+def run_refresh(spark: SparkSession, args: Namespace) -> bool:
+    """Screen new and held deliveries, apply the good ones to OUTPUT/staged, check, and publish OUTPUT/marts."""
+    refresh = Refresh(spark, args.output, args.database, keep_models=args.keep_models)
+    refresh.start(read_snapshot(spark, args.data))
+    refresh.run(read_deliveries(spark, args.data))
+    _show(refresh.report().orderBy("run_no", ascending=False))
+    return not refresh.is_blocked
+
+
 def run_check(spark: SparkSession, args: Namespace) -> bool:
     """Run the forty checks on a fresh build, or on the marts stored in MARTS. Only errors fail."""
     stored = validate.stored_marts(Store(spark, args.marts)) if args.marts else {}
@@ -117,6 +129,14 @@ def run_check(spark: SparkSession, args: Namespace) -> bool:
     return all(result.status != "error" for result in results)
 
 
+def run_check_stored(spark: SparkSession, args: Namespace) -> bool:
+    """Run the forty checks on all eight models as they are stored, rebuilding none. Only errors fail."""
+    models = read_models([Store(spark, folder) for folder in args.models])
+    results = checks.check_stored(models, read_snapshot(spark, args.data))
+    _show(checks.as_report(spark, results))
+    return all(result.status != "error" for result in results)
+
+
 def run_profile(spark: SparkSession, args: Namespace) -> bool:
     """Profile the raw tables into a JSON receipt."""
     models = HistoryModels.prepare(read_snapshot(spark, args.data), needs_window=False)
@@ -165,7 +185,10 @@ def run_extracts(spark: SparkSession, args: Namespace) -> bool:
 
 def run_risk_queue(spark: SparkSession, args: Namespace) -> bool:
     """Rank the workspaces of chosen confidence tiers, plans and countries for outreach."""
-    health = Store(spark, args.marts).read("workspace_health")
+    if bool(args.marts) == bool(args.database):
+        raise ConfigurationError("pass either --marts or --database")
+    mart = "workspace_health"
+    health = Store(spark, args.marts).read(mart) if args.marts else serve.served_mart(spark, args.database, mart)
     queue = risk_queue(health, {"chosen": Selection(args.tier, args.plan, args.country)})
     return _show(_saved(queue.drop("selection"), args.save).orderBy("position"))
 
@@ -255,6 +278,20 @@ def run_expose(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def run_register(spark: SparkSession, args: Namespace) -> bool:
+    """Name the three published marts in a catalog database as they are now, without writing to their store."""
+    serve.register_marts(Store(spark, args.marts), args.database)
+    return _show(serve.served_figures(spark, args.database))
+
+
+def run_erase_comments(spark: SparkSession, args: Namespace) -> bool:
+    """Erase expired comments and those of deleted users from stored raw feedback. Fails while older copies remain."""
+    users = next_snapshot(read_snapshot(spark, args.data), read_deliveries(spark, args.data))["users"]
+    remaining = retention.enforce_retention(Store(spark, args.store), users, args.cutoff)
+    print("\n".join(remaining))
+    return not remaining
+
+
 def run_superseded(spark: SparkSession, args: Namespace) -> bool:
     """List the folders of a store that only old releases use. Nothing is deleted."""
     print("\n".join(Store(spark, args.store).superseded_folders(args.keep)))
@@ -266,16 +303,18 @@ _PACE = ["--every", "--files-per-batch"]
 # Each command with its required and its optional options.
 COMMANDS = {
     "load": (run_load, ["--files", "--output"], []),
-    "build": (run_build, ["--data", "--output"], ["--anchor-date", "--database"]),
+    "build": (run_build, ["--data", "--output"], ["--anchor-date", "--database", "--keep-models"]),
     "build-from-files": (run_build_from_files, ["--files", "--output"], ["--anchor-date", "--database"]),
+    "refresh": (run_refresh, ["--data", "--output", "--database"], ["--keep-models"]),
     "check": (run_check, ["--data"], ["--marts", "--with-deliveries", "--list", "--anchor-date"]),
+    "check-stored": (run_check_stored, ["--data", "--models"], []),
     "profile": (run_profile, ["--data", "--receipt"], []),
     "drift": (run_drift, ["--data", "--receipt"], ["--with-deliveries"]),
     "validate": (run_validate, ["--data", "--marts", "--receipt"], ["--anchor-date"]),
     "reconcile": (run_reconcile, ["--data", "--marts"], ["--with-deliveries", "--save"]),
     "audit": (run_audit, ["--data", "--output"], ["--stage", "--accept"]),
     "extracts": (run_extracts, ["--marts", "--output"], []),
-    "risk-queue": (run_risk_queue, ["--marts"], ["--tier", "--plan", "--country", "--save"]),
+    "risk-queue": (run_risk_queue, [], ["--marts", "--database", "--tier", "--plan", "--country", "--save"]),
     "backfill": (run_backfill, ["--data", "--output"], ["--week"]),
     "update": (run_update, ["--table", "--data", "--output"], []),
     "stream": (run_stream, ["--table", "--feeds", "--output"], ["--data", *_PACE]),
@@ -284,6 +323,8 @@ COMMANDS = {
     "sql": (run_sql, ["--statement"], ["--data", "--marts", "--save"]),
     "show": (run_show, ["--store"], ["--name", "--save"]),
     "expose": (run_expose, ["--marts", "--database"], []),
+    "register": (run_register, ["--marts", "--database"], []),
+    "erase-comments": (run_erase_comments, ["--store", "--data", "--cutoff"], []),
     "superseded": (run_superseded, ["--store"], ["--keep"]),
 }
 

@@ -16,7 +16,7 @@ from answergauge.sources.tables import Tables
 
 FUTURE_EVENTS = "future_dated_events"
 
-_DAY = "string(date(ingested_at))"
+ARRIVAL_DAY = "string(date(ingested_at))"
 
 # Groups the pending days, oldest first, into the runs that apply them.
 Cadence = Callable[[list[str]], list[list[str]]]
@@ -51,7 +51,7 @@ def apply_deliveries(
             store.publish()
 
     def pending() -> list[tuple[dict[str, str], Tables]]:
-        days = _fingerprints(incoming, table.sources)
+        days = day_fingerprints(incoming, table.sources)
         runs = cadence(sorted(day for day in days if applied.get(day) != days[day]))
         batches = _batches(without_future_events(incoming), table, runs) if runs else []
         return [({day: days[day] for day in run}, batch) for run, batch in zip(runs, batches)]
@@ -66,10 +66,10 @@ def apply_deliveries(
     return table.read()
 
 
-def _fingerprints(incoming: Tables, sources: Sequence[str]) -> dict[str, str]:
+def day_fingerprints(incoming: Tables, sources: Sequence[str]) -> dict[str, str]:
     """For each day of arrival, text that changes when its set of deliveries does."""
     deliveries = stack(
-        incoming[source].selectExpr(f"{_DAY} as day", f"xxhash64('{source}', delivery_id) as digest")
+        incoming[source].selectExpr(f"{ARRIVAL_DAY} as day", f"xxhash64('{source}', delivery_id) as digest")
         for source in sources
     )
     return dict(deliveries.groupBy("day").agg(F.expr("count(*) || ':' || bit_xor(digest)")).collect())
@@ -89,7 +89,7 @@ def _batches(incoming: Tables, table: Maintained, runs: list[list[str]]) -> list
     def split(source: str) -> None:
         rows = incoming[source] if table.holds_free_text else incoming[source].drop("free_text")
         names = [f"{source}_{run_no}" for run_no in range(len(runs))]
-        routes = " ".join(f"when {_DAY} in {sql_list(run)} then '{name}'" for run, name in zip(runs, names))
+        routes = " ".join(f"when {ARRIVAL_DAY} in {sql_list(run)} then '{name}'" for run, name in zip(runs, names))
         routed = rows.selectExpr("*", f"case {routes} end as table").dropna(subset="table")
         inbox.write_split(f"inbox_{source}", routed, dict.fromkeys(names, rows.columns))
 

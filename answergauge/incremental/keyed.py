@@ -36,6 +36,10 @@ class KeyedTable:
         self._base = f"{name}_base"
         self._changes = f"{name}_changes"
 
+    def exists(self) -> bool:
+        """Whether the store has this table."""
+        return self._base in self.store
+
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with these rows, one per key."""
         self.store.write_bucketed(self._base, rows, self.key, self.partition_by)
@@ -56,7 +60,7 @@ class KeyedTable:
         return before, self.resolve(stack([before, added]))
 
     def read(self, narrow: Step = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` is applied to the scans, and must keep all versions of a key or none."""
+        """The current rows. ``narrow`` is applied to the scans. It may drop a key, but not change its outcome."""
         return self._current([narrow(part) for part in self._parts()])
 
     def versions(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from answergauge.errors import ConfigurationError
 from answergauge.frames import stack
-from answergauge.incremental.keyed import KeyedTable
+from answergauge.incremental.keyed import KeyedTable, Step
 from answergauge.operators.dedup import keep_first
 from answergauge.operators.joins import with_keys
 from answergauge.operators.skew import MAX_BUSY_KEYS, salted_lookup
@@ -97,8 +97,8 @@ class StagedSource(Maintained):
         """Take in more rows, and return their records as they were and as they are."""
         return self.rows.revise(self._winners(self._clean(rows)))
 
-    def read(self) -> DataFrame:
-        return self.rows.read().drop("reason_tag_raw", *DELIVERY_COLUMNS)
+    def read(self, narrow: Step = lambda rows: rows) -> DataFrame:
+        return self.rows.read(narrow).drop("reason_tag_raw", *DELIVERY_COLUMNS)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         if self.source in DIMENSIONS:

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from answergauge.frames import literal_table, stack
 from answergauge.jobs.load import load_files, loaded_tables
 from answergauge.plans.marts import MARTS
-from answergauge.plans.models import MODEL_LAYERS, HistoryModels
+from answergauge.plans.models import MODEL_LAYERS, HistoryModels, Models
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.checks import CheckResult, run_checks
+from answergauge.quality.rules import Rule
 from answergauge.sources import files
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables
 
 CHECK_REPORT_FILE = "latest_check_report.json"
+KEEPS_MODELS_NOTE = "keeps_models"
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +31,7 @@ log = logging.getLogger(__name__)
 class Build:
     """The models of a finished build, published or not, and the results of its checks."""
 
-    models: HistoryModels
+    models: Models
     checks: list[CheckResult]
 
     def checks_with(self, status: str) -> list[CheckResult]:
@@ -47,15 +49,22 @@ class Build:
         return "blocked" if self.is_blocked else "published"
 
 
-def mart_store(spark: SparkSession, folder: str | None, database: str | None = None) -> Store:
-    """The store of the marts. Once given a ``database``, it keeps views of them there after every release."""
+def mart_store(
+    spark: SparkSession, folder: str | None, database: str | None = None, keep_models: bool = False
+) -> Store:
+    """The store of the marts. Once given a ``database``, it keeps views of them there after every release.
+
+    Once told to ``keep_models``, every release also has the models that its marts were made from.
+    """
     store = Store(spark, folder)
     if database:
         store.expose(database, list(MARTS))
+    if keep_models:
+        store.notes[KEEPS_MODELS_NOTE] = True
     return store
 
 
-def build_marts(models: HistoryModels, store: Store, run_no: int | None = None) -> Build:
+def build_marts(models: Models, store: Store, run_no: int | None = None, rules: Sequence[Rule] | None = None) -> Build:
     """Write the marts unseen, check them as written, and then publish all three or none.
 
     Afterwards ``store`` shows what readers get: the new marts, or the last good ones. The check
@@ -63,7 +72,7 @@ def build_marts(models: HistoryModels, store: Store, run_no: int | None = None)
     """
     models.register_views()
     models.store_marts(store)
-    build = Build(models, run_checks(models.for_checks()))
+    build = Build(models, run_checks(models.for_checks(), rules))
 
     report = json.dumps([check._asdict() for check in build.checks], indent=2)
     files.write_text(store.spark, f"{store.root}/{CHECK_REPORT_FILE}", [report], replace=True)
@@ -73,6 +82,8 @@ def build_marts(models: HistoryModels, store: Store, run_no: int | None = None)
     if build.is_blocked:
         store.reload()
     else:
+        if store.notes.get(KEEPS_MODELS_NOTE):
+            models.store_details(store)
         store.notes["run_no"] = run_no
         store.publish()
     return build

@@ -1,23 +1,27 @@
 """The jobs over a data folder, each returning its own report.
 
 Results go under ``output``, or into a new folder below ``spark.checkpoint.dir`` if none is given.
+Likewise, the jobs that serve marts by name use a new catalog database unless they are given one.
 """
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answergauge.errors import JobError
-from answergauge.jobs import backfill, build, extracts, load, validate
+from answergauge.frames import literal_table
+from answergauge.jobs import backfill, build, extracts, load, retention, serve, validate
 from answergauge.jobs.audit import PROFILE_RECEIPT, VALIDATION_RECEIPT, Audit
 from answergauge.jobs.recompute import recompute_marts
-from answergauge.plans.deliveries import appended, next_snapshot, without_future_events
+from answergauge.jobs.refresh import Refresh
+from answergauge.plans.deliveries import appended, backlog_and_latest, next_snapshot, without_future_events
 from answergauge.plans.models import HistoryModels, Models, WindowModels
 from answergauge.quality import checks, profile
 from answergauge.scratch import new_folder
 from answergauge.session import in_parallel
+from answergauge.settings import AcceptedValues
 from answergauge.sources.csv_records import CsvFiles
 from answergauge.sources.receipts import read_receipt, write_receipt
 from answergauge.sources.store import Store
@@ -88,6 +92,43 @@ def publish_last_known_good(spark: SparkSession, data_dir: str, output: str | No
     return build.refresh_in_turn(snapshots, Store(spark, output))
 
 
+def serve_marts(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Build and name the marts, and list the columns that readers find under the names; none if blocked."""
+    database = database or serve.new_database()
+    if build.refresh(read_snapshot(spark, data_dir), build.mart_store(spark, output, database)).is_blocked:
+        return literal_table(spark, [], serve.LISTING_SCHEMA)
+    return serve.list_columns(spark, database)
+
+
+def refresh_from_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str | None = None,
+    more_countries: Sequence[str] = ("PT", "NL"),
+    more_modules: Sequence[str] = ("famiglia",),
+) -> DataFrame:
+    """Publish from the snapshot, then from the screened backlog, then from the latest day, and report each run."""
+    accepted = AcceptedValues.of(spark).plus(countries=more_countries, modules=more_modules)
+    refresh = Refresh(spark, output or new_folder(spark, "refresh"), database or serve.new_database(), accepted)
+    refresh.start(read_snapshot(spark, data_dir))
+    for run_no, deliveries in enumerate(backlog_and_latest(read_deliveries(spark, data_dir)), start=1):
+        refresh.run(deliveries, run_no)
+    return refresh.report()
+
+
+def apply_text_retention(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = datetime(2025, 2, 1)
+) -> DataFrame:
+    """Store all feedback, erase the comments of deleted users and those before the cut-off, and return the table."""
+    raw, incoming, store = read_snapshot(spark, data_dir), read_deliveries(spark, data_dir), Store(spark, output)
+    retention.store_feedback(raw["feedback"], incoming["feedback"], store)
+    retention.enforce_retention(store, next_snapshot(raw, incoming)["users"], cutoff)
+    return store.read(retention.FEEDBACK_TABLE)
+
+
 def source_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the four raw tables, write the JSON receipt, and return its figures."""
     receipt = _profile(read_snapshot(spark, data_dir))

@@ -31,6 +31,16 @@ def without_future_events(incoming: Tables) -> Tables:
     return per_source(screened)
 
 
+def backlog_and_latest(incoming: Tables) -> tuple[Tables, Tables]:
+    """The deliveries from before the last day on which any source delivered, and those of that day."""
+    day = F.expr("unix_date(date(ingested_at))")
+    last_day = stack(rows.select("ingested_at") for rows in incoming.values()).agg(F.max(day)).first()[0]
+    return (
+        per_source(lambda source: incoming[source].where(day < F.lit(last_day))),
+        per_source(lambda source: incoming[source].where(day == F.lit(last_day))),
+    )
+
+
 def appended(raw: Tables, incoming: Tables) -> Tables:
     """The snapshot with every delivery appended. Changed users and workspaces then repeat."""
     return per_source(lambda source: stack([raw[source], incoming[source].drop(*DELIVERY_COLUMNS)]))

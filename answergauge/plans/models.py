@@ -143,6 +143,16 @@ class Models:
 
         self.marts = {**given, **dict(zip(missing, in_parallel(*[partial(write, name) for name in missing])))}
 
+    def store_details(self, store: Store) -> None:
+        """Write the staged and enriched models with all their columns but free text, unpublished."""
+        full = Models(self.raw)
+        staged = zip(SOURCES, (full.events, full.ratings, full.users, full.workspaces))
+        full.events, full.ratings, full.users, full.workspaces = in_parallel(
+            *[partial(store.write, f"stage_{source}", rows) for source, rows in staged]
+        )
+        full.busy = self.busy
+        store.write("enrich_events", full.enriched)
+
     def register_views(self) -> None:
         """Make the staged and enriched models queryable by name in Spark SQL."""
         views = {
@@ -168,6 +178,8 @@ class Models:
             "stage_workspaces": lambda: self.workspaces,
             "enrich_events": lambda: self.enriched,
             "event_timing": lambda: self.events_in_context,
+            "source_workspaces": lambda: self.workspaces,
+            "known_events": lambda: self.raw["events"],
             **{name: partial(getitem, self.marts, name) for name in MARTS},
         }
         if self.repeated_keys:

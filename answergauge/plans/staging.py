@@ -119,3 +119,9 @@ def stage_workspaces(raw: DataFrame, *carried: str) -> DataFrame:
 def event_dates(raw: DataFrame) -> DataFrame:
     """The ``event_date`` of each staged event, from two columns and without a sort."""
     return raw.groupBy("event_id").agg(F.expr("date(max(created_at)) as event_date"))
+
+
+def event_users(raw: DataFrame) -> DataFrame:
+    """The ``user_id`` and ``event_date`` of each staged event. The user breaks ties first, so three columns decide."""
+    latest = latest_versions(raw.select("event_id", "user_id", "created_at"), "events")
+    return latest.selectExpr("user_id", "date(created_at) as event_date")

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from answergauge.frames import literal_table, stack
 from answergauge.operators.joins import orphan_groups, orphans
 from answergauge.operators.skew import BusyKeys
+from answergauge.plans.staging import stage_workspaces
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.rules import Rule, all_rules
 from answergauge.session import in_parallel
@@ -65,6 +67,24 @@ def run_checks(models: Tables, rules: Sequence[Rule] | None = None) -> list[Chec
     ]
 
 
+def check_stored(models: Tables, raw: Tables) -> list[CheckResult]:
+    """Run every check on the eight models as they are stored. Only the two warnings about sources read ``raw``.
+
+    Stored models may have drifted apart, so an enriched event's user is looked up instead of trusting its flag.
+    """
+    read = {
+        **models,
+        "raw_events": raw["events"],
+        "raw_feedback": raw["feedback"],
+        "source_workspaces": stage_workspaces(raw["workspaces"]),
+        "known_events": models["stage_events"],
+        "event_timing": models["enrich_events"],
+    }
+    by_lookup = {"where": "user_id is not null", "parent": ("stage_users", "user_id")}
+    rules = [replace(rule, **by_lookup) if rule.check == "check_relationships" else rule for rule in session_rules()]
+    return run_checks(read, rules)
+
+
 def as_report(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
     """The results as a table."""
     schema = "check_name string, target string, severity string, violation_count bigint, status string"

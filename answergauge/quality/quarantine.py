@@ -3,18 +3,19 @@
 Defects that only warn, such as a negative latency, never hold a delivery back.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.definitions import COUNTRIES, MODULES
 from answergauge.frames import stack
 from answergauge.operators.skew import busy_keys, salted_lookup
 from answergauge.plans.deliveries import IS_FUTURE_DATED
 from answergauge.plans.staging import clean_country, clean_module
 from answergauge.session import in_parallel
+from answergauge.settings import AcceptedValues
 from answergauge.sources.schemas import SOURCES
 from answergauge.sources.store import Store
 from answergauge.sources.tables import Tables
@@ -29,11 +30,13 @@ class Screen(NamedTuple):
 
 
 def quarantine_deliveries(raw: Tables, incoming: Tables, store: Store) -> DataFrame:
-    """Publish each source as ``accepted_*`` and ``quarantined_*``, and list the broken rules.
+    """Publish each source as ``accepted_*`` and ``quarantined_*``, and list the broken rules."""
+    labels = AcceptedValues.of(store.spark)
 
-    One pass writes both tables, so every delivery lands in exactly one of them.
-    """
-    in_parallel(*[partial(_sort_out, source, raw, incoming, store) for source in SOURCES])
+    def known_users() -> DataFrame:
+        return stack([raw["users"], incoming["users"]])
+
+    in_parallel(*[partial(sort_out, source, incoming[source], known_users, labels, store) for source in SOURCES])
     store.publish()
     return stack(
         store.read(f"quarantined_{source}").selectExpr(
@@ -43,14 +46,14 @@ def quarantine_deliveries(raw: Tables, incoming: Tables, store: Store) -> DataFr
     )
 
 
-def _screens(source: str) -> list[Screen]:
+def _screens(source: str, labels: AcceptedValues) -> list[Screen]:
     if source == "events":
         return [
             Screen("null_event_id", F.isnull("event_id")),
             Screen("null_user_id", F.isnull("user_id")),
             Screen("unknown_user", F.expr("user_id is not null and has_user is null"), "user_id"),
             Screen("null_module", F.isnull("module_tag")),
-            Screen("unknown_module", ~clean_module().isin(*MODULES), "module_tag"),
+            Screen("unknown_module", ~clean_module().isin(*labels.modules), "module_tag"),
             Screen("future_event", F.expr(IS_FUTURE_DATED)),
         ]
     if source == "feedback":
@@ -60,20 +63,24 @@ def _screens(source: str) -> list[Screen]:
         ]
     if source == "users":
         return [Screen("null_workspace_id", F.isnull("workspace_id"))]
-    return [Screen("unknown_country", ~clean_country().isin(*COUNTRIES), "country")]
+    return [Screen("unknown_country", ~clean_country().isin(*labels.countries), "country")]
 
 
-def _sort_out(source: str, raw: Tables, incoming: Tables, store: Store) -> None:
-    deliveries = incoming[source]
+def sort_out(
+    source: str, deliveries: DataFrame, known_users: Callable[[], DataFrame], labels: AcceptedValues, store: Store
+) -> None:
+    """Write a source's deliveries as ``accepted_*`` and, with their ``broken_rules``, as ``quarantined_*``.
+
+    One pass writes both tables, so every delivery lands in exactly one of them. Only events need ``known_users``.
+    """
     columns = deliveries.columns
     if source == "events":
-        users = stack(tables["users"].select("user_id") for tables in (raw, incoming)).distinct()
-        known = users.selectExpr("*", "true as has_user")
+        known = known_users().select("user_id").distinct().selectExpr("*", "true as has_user")
         deliveries = salted_lookup(deliveries, known, "user_id", "delivery_id", busy_keys(deliveries, ["user_id"]))
 
     findings = [
         F.when(is_broken, F.expr(f"struct('{rule}' as rule, string({shown or 'null'}) as raw_value)"))
-        for rule, is_broken, shown in _screens(source)
+        for rule, is_broken, shown in _screens(source, labels)
     ]
     accepted, quarantined = f"accepted_{source}", f"quarantined_{source}"
     judged = deliveries.withColumn("broken_rules", F.array_compact(F.array(*findings))).selectExpr(

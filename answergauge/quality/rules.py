@@ -199,7 +199,7 @@ _WARNINGS = (
     ),
     Rule(
         "warn_missing_country",
-        "stage_workspaces",
+        "source_workspaces",
         shows=("workspace_id",),
         where="coalesce(country_raw, '') = ''",
     ),
@@ -222,7 +222,7 @@ _WARNINGS = (
         "warn_orphan_feedback",
         "stage_feedback",
         shows=("feedback_id", "event_id"),
-        parent=("raw_events", "event_id"),
+        parent=("known_events", "event_id"),
     ),
     Rule(
         "warn_temporal",

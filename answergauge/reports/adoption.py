@@ -1,11 +1,13 @@
-"""Who uses the product, and who has stopped."""
+"""Who uses the product, who keeps using it, and who has stopped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answergauge.frames import stack
+from answergauge.functions.times import week_start
 from answergauge.operators.skew import BusyKeys, salted_lookup
 from answergauge.plans.periods import ReportingWindow
+from answergauge.scratch import checkpoint
 
 SEGMENT = ("country", "plan", "firm_size_bucket")
 
@@ -38,6 +40,33 @@ def segment_adoption(events: DataFrame, workspaces: DataFrame, busy: BusyKeys =
     )
 
 
+def adoption_cohorts(events: DataFrame, window: ReportingWindow) -> DataFrame:
+    """How many of the users who began in each week ask questions in each later week that has any activity.
+
+    Events are reduced to one row per user and week before the shuffle, so the busiest user is no larger than
+    the calendar. So is the list of weeks, from which a cohort's idle weeks are filled in with zeros.
+    """
+    dated = events.where("user_id is not null and event_date is not null")
+    user_weeks = dated.groupBy("user_id", week_start("event_date").alias("week_start")).count()
+    in_cohorts = user_weeks.withColumn("cohort_week", F.min("week_start").over(Window.partitionBy("user_id")))
+    active = checkpoint(
+        in_cohorts.groupBy("cohort_week", "week_start").agg(F.expr("count(*) as users"), F.expr("sum(count) as events"))
+    )
+    weeks = active.agg(F.collect_set("week_start")).scalar()
+    cohorts = active.where("week_start = cohort_week").selectExpr("cohort_week", "users as cohort_user_count")
+    calendar = cohorts.withColumn("weeks", weeks).withColumn("week_start", F.explode("weeks")).drop("weeks")
+    return calendar.where("week_start >= cohort_week").join(active, ["cohort_week", "week_start"], "left").selectExpr(
+        "cohort_week",
+        "week_start",
+        "int(datediff(week_start, cohort_week) div 7) as week_no",
+        "cohort_user_count",
+        "coalesce(users, 0) as active_user_count",
+        "coalesce(events, 0) as event_count",
+        "coalesce(users, 0) / cohort_user_count as retention_rate",
+        f"date_add(week_start, 6) <= {window.anchor} as is_calendar_complete_week",
+    )
+
+
 def silent_workspaces(facts: DataFrame, workspaces: DataFrame, window: ReportingWindow) -> DataFrame:
     """Workspaces active in the previous period only. They have no risk score, so no queue has them."""
     silent = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.plans.models import Models
 from answergauge.plans.periods import PREVIOUS_START, RECENT_END, RECENT_START
+from answergauge.plans.staging import event_users
 from answergauge.plans.tallies import tally
 from answergauge.reports import adoption, answers, comparisons, diagnostics, sharing, sketches
 from answergauge.sources.store import publish_table
@@ -126,6 +127,12 @@ def segment_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption.segment_adoption(models.events_since(RECENT_START), models.workspaces, models.busy)
 
 
+def adoption_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each starting week still ask questions in each later week, over the whole history."""
+    models = Models.of(spark, data_dir)
+    return adoption.adoption_cohorts(event_users(models.raw["events"]), models.window)
+
+
 def silent_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workspaces that stopped using the product, and so have no risk score."""
     models = Models.of(spark, data_dir)

@@ -1,6 +1,7 @@
 """What an installation may change without editing the library."""
 
-from dataclasses import dataclass, fields
+from collections.abc import Sequence
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ SETTING_PREFIX = "spark.answergauge."
 
 @dataclass(frozen=True)
 class AcceptedValues:
-    """The labels that the checks accept."""
+    """The labels that the screening of deliveries and the checks accept."""
 
     modules: tuple[str, ...] = MODULES
     countries: tuple[str, ...] = COUNTRIES
@@ -20,9 +21,13 @@ class AcceptedValues:
     @classmethod
     def of(cls, spark: SparkSession) -> "AcceptedValues":
         """The agreed labels and those that the session adds, as in ``spark.answergauge.more_countries=FR,AT``."""
+        kinds = [field.name for field in fields(cls)]
+        return cls().plus(**{kind: spark.conf.get(f"{SETTING_PREFIX}more_{kind}", "").split(",") for kind in kinds})
+
+    def plus(self, **added: Sequence[str]) -> "AcceptedValues":
+        """These labels and some more, in any case, as in ``plus(countries=["fr"])``."""
         accepted = {}
-        for field in fields(cls):
-            added = spark.conf.get(f"{SETTING_PREFIX}more_{field.name}", "")
-            cleaned = added.upper() if field.name == "countries" else added.lower()
-            accepted[field.name] = (*field.default, *filter(None, map(str.strip, cleaned.split(","))))
-        return cls(**accepted)
+        for kind, labels in added.items():
+            fold = str.upper if kind == "countries" else str.lower
+            accepted[kind] = (*getattr(self, kind), *filter(None, (fold(label.strip()) for label in labels)))
+        return replace(self, **accepted)

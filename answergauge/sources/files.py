@@ -90,6 +90,12 @@ def write_text(spark: SparkSession, path: str, pieces: Iterable[str], *, replace
         raise ConcurrentWriteError(f"another job has written {path} meanwhile")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job has made itself."""
+    file_system, target = _locate(spark, folder)
+    file_system.delete(target, True)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

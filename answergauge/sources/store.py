@@ -7,7 +7,7 @@ folders to read::
     <root>/releases/000000007.json
     <root>/<table>/000000007-<random>/part-*.parquet
 
-Readers follow the highest release. Nothing is ever deleted here, so a reader can finish on an
+Readers follow the highest release. Publishing deletes nothing, so a reader can finish on an
 older release; :meth:`Store.superseded_folders` tells an operator what may go.
 """
 
@@ -28,6 +28,8 @@ from answergauge.sources.buckets import read_buckets, write_buckets
 
 VIEWS_NOTE = "catalog_views"
 
+_ANY_WRITE = f"{'[0-9]' * 9}-*"
+
 log = logging.getLogger(__name__)
 
 
@@ -43,6 +45,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "store")
         self._opened: dict[str, tuple[str, DataFrame]] = {}
+        self._own_folders: list[tuple[str, str]] = []
         self.reload()
 
     def reload(self) -> None:
@@ -137,8 +140,15 @@ class Store:
 
         The tables must be of the kind that :meth:`write` replaces. A view points to the files of one release.
         """
-        self.notes[VIEWS_NOTE] = {name: f"{database}.{name}" for name in names}
-        self.spark.sql("create database if not exists identifier(:name)", {"name": database})
+        self.notes[VIEWS_NOTE] = {name: view_name(database, name) for name in names}
+        self._create_database(database)
+
+    def register_views(self, database: str, names: Sequence[str]) -> None:
+        """Name these tables in the catalog as they are now, without a release. All must exist."""
+        definitions = [self._view_definition(view_name(database, name), name) for name in names]
+        self._create_database(database)
+        for definition in definitions:
+            self.spark.sql(definition)
 
     def publish(self) -> None:
         """Show all writes to readers at once. Fails if another writer has published meanwhile."""
@@ -149,19 +159,37 @@ class Store:
         self.release_no = release_no
         log.info("published release %d under %s", release_no, self.root)
         for name, view in self.notes.get(VIEWS_NOTE, {}).items():
-            (folder,) = self.folders(name)
-            location = files.qualified(self.spark, folder).replace("`", "``")
-            self.spark.sql(f"create or replace view {view} as select * from parquet.`{location}`")
+            self.spark.sql(self._view_definition(view, name))
 
     def superseded_folders(self, keep: int) -> list[str]:
         """The folders that were written before the latest ``keep`` releases and that none of them uses."""
         releases = self._releases(max(keep, 1))
         oldest_kept = min((release["release_no"] for release in releases), default=0)
         mentioned = json.dumps(releases)
-        written = files.last_matches(self.spark, f"{self.root}/*/{'[0-9]' * 9}-*")
+        written = files.last_matches(self.spark, f"{self.root}/*/{_ANY_WRITE}")
         names = {path: path.rpartition("/")[2] for path in written}
         return [path for path, name in names.items() if int(name[:9]) < oldest_kept and name not in mentioned]
 
+    def other_versions(self, name: str) -> list[str]:
+        """The folders with an earlier or abandoned version of a table."""
+        in_use = {files.qualified(self.spark, folder) for folder in self.folders(name)}
+        patterns = (f"{self.root}/{name}/{_ANY_WRITE}", f"{self.root}/*/{_ANY_WRITE}/table={name}")
+        return [path for pattern in patterns for path in files.last_matches(self.spark, pattern) if path not in in_use]
+
+    def remove_own_versions(self, name: str) -> None:
+        """Remove the versions of a table that this very object wrote, and that a release has replaced since."""
+        in_use = json.dumps([self._tables, self._releases(1)])
+        for table, folder in self._own_folders:
+            if table == name and folder not in in_use:
+                files.remove(self.spark, f"{self.root}/{folder}")
+
+    def _create_database(self, database: str) -> None:
+        self.spark.sql("create database if not exists identifier(:name)", {"name": database})
+
+    def _view_definition(self, view: str, name: str) -> str:
+        (folder,) = self.folders(name)
+        return f"create or replace view {view} as select * from parquet.{_quoted(files.qualified(self.spark, folder))}"
+
     def _releases(self, count: int) -> list[dict[str, Any]]:
         paths = files.last_matches(self.spark, f"{self.root}/releases/*.json", count)
         return [json.loads(files.read_text(self.spark, path)) for path in paths]
@@ -197,6 +225,7 @@ class Store:
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        self._own_folders.append((label, folder))
         return folder
 
     def _register(
@@ -217,6 +246,15 @@ class Store:
         }
 
 
+def view_name(database: str, table: str) -> str:
+    """The catalog name of a table's view, as SQL spells it. ``database`` may begin with its catalog."""
+    return ".".join(map(_quoted, [*database.split("."), table]))
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
+
+
 def publish_table(rows: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Replace one published table under ``root`` and return it as stored."""
     store = Store(rows.sparkSession, root)
