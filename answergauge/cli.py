@@ -92,7 +92,7 @@ def run_load(spark: SparkSession, args: Namespace) -> bool:
 
 def run_build(spark: SparkSession, args: Namespace) -> bool:
     """Build and check the models, and publish the marts unless a check errs."""
-    store = build.mart_store(spark, args.output, args.database)
+    store = build.mart_store(spark, args.output, args.database, args.keep_models)
     built = build.refresh(read_snapshot(spark, args.data), store, args.anchor_date)
     _show(build.build_summary(built, store))
     return not built.is_blocked

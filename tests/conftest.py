@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from answergauge.cli import main
 from answergauge.session import SESSION_SETTINGS
 from tests.messy import messy_tables
 from tests.support import write_data_dir
@@ -25,6 +26,12 @@ def spark(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def run(spark):
+    """Run a command as an operator would, and return its exit status."""
+    return lambda *arguments: main([str(argument) for argument in arguments], spark)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""

@@ -131,6 +131,18 @@ def by_key(result: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def mentions(folder: Path, text: str) -> bool:
+    """Whether any file below the folder holds the text."""
+    files = [path for path in folder.rglob("*") if path.is_file()]
+    contents = (pq.ParquetFile(f).read().to_pylist() if f.suffix == ".parquet" else f.read_bytes() for f in files)
+    return any(text in str(content) for content in contents)
+
+
+def stop(*_):
+    """Stands in for the step at which a job is interrupted."""
+    raise KeyboardInterrupt
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan after running it."""
     result.collect()

@@ -3,25 +3,18 @@
 import json
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 
-from answergauge.cli import main
 from answergauge.incremental.queries import incremental_module_weekly
 from answergauge.jobs import build, queries
 from answergauge.jobs.audit import Audit
 from answergauge.jobs.backfill import read_risk_history
 from answergauge.sources.store import Store, publish_table
-from tests.support import assert_same_rows, at, delivered, event, rating, user, workspace, write_data_dir
+from tests.support import assert_same_rows, at, delivered, event, mentions, rating, stop, user, workspace, write_data_dir
 
 EVENTS = [event("old", created_at=at(-30), response_latency_ms=7), event("new"), event("slow", response_latency_ms=-1)]
 
 
-@pytest.fixture
-def run(spark):
-    return lambda *arguments: main([str(argument) for argument in arguments], spark)
-
-
 def data_dir(folder, **changes) -> str:
     """A small snapshot that only warns, with some of its tables replaced."""
     tables = {
@@ -38,10 +31,6 @@ def served_events(spark, folder) -> int:
     return sum(week.event_count for week in Store(spark, str(folder)).read("quality_weekly").collect())
 
 
-def stop(*_):
-    raise KeyboardInterrupt
-
-
 def test_the_last_good_marts_outlive_a_blocked_and_a_stopped_build(spark, run, tmp_path, monkeypatch):
     marts = tmp_path / "marts"
     assert run("build", "--data", data_dir(tmp_path / "good"), "--output", marts) == 0
@@ -169,11 +158,6 @@ def test_an_audit_passes_with_a_huge_label_and_keeps_it_whole(spark, tmp_path):
 
 
 def test_comments_reach_neither_the_shared_folder_nor_a_mart_store(spark, tmp_path, monkeypatch):
-    def mentions_marker(folder) -> bool:
-        files = [path for path in folder.rglob("*") if path.is_file()]
-        contents = (pq.ParquetFile(f).read().to_pylist() if f.suffix == ".parquet" else f.read_bytes() for f in files)
-        return any("made-up secret" in str(content) for content in contents)
-
     export = 'feedback_id,event_id,thumbs,free_text\nf,new,1,"made-up secret"'
     data = data_dir(
         tmp_path / "data",
@@ -184,8 +168,8 @@ def test_comments_reach_neither_the_shared_folder_nor_a_mart_store(spark, tmp_pa
     monkeypatch.setattr("answergauge.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
     incremental_module_weekly(spark, data, str(tmp_path / "mart"))
     queries.build_from_files(spark, data, str(tmp_path / "build"))
-    assert mentions_marker(tmp_path / "build" / "raw") and any((tmp_path / "shared").iterdir())
-    assert not any(mentions_marker(tmp_path / folder) for folder in ("shared", "mart", "build/marts"))
+    assert mentions(tmp_path / "build" / "raw", "made-up secret") and any((tmp_path / "shared").iterdir())
+    assert not any(mentions(tmp_path / folder, "made-up secret") for folder in ("shared", "mart", "build/marts"))
 
 
 def test_trial_marts_never_replace_a_published_release(spark, run, tmp_path):
