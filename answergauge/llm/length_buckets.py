@@ -9,12 +9,13 @@ from collections import deque
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answergauge.frames import literal_table
-from answergauge.llm.arrays import Batches, text_slices
+from answergauge.llm.arrays import Batches, nest, text_slices
 from answergauge.llm.documents import doc_id, valid_text
 from answergauge.llm.tables import stored
 from answergauge.llm.tokens import TOKENIZED_BYTES, Tokenizer
@@ -40,8 +41,7 @@ def plan_batches(
     - ``batch_id``, ``slot``: its batch, counted from 0 over all buckets, and its row in it. A batch has at
       most ``batch_tokens`` tokens with padding, and only a bucket's last one has room for another row.
     """
-    if n_buckets < 1 or not 0 < max_length <= batch_tokens:
-        raise ValueError("n_buckets must be positive, and max_length between 1 and batch_tokens")
+    _check_limits(n_buckets, max_length, batch_tokens)
 
     def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
@@ -49,24 +49,45 @@ def plan_batches(
             yield pa.record_batch({"doc_id": part["doc_id"], "length": encode(part["text"]).lengths})
 
     lengths = docs.select(doc_id(), valid_text()).mapInArrow(measure, "doc_id long, length long")
-    stretches = lengths.selectExpr("*", f"explode(sequence(0, length - 1, {max_length})) as doc_offset")
-    sequences = stored(
-        stretches.selectExpr("doc_id", "doc_offset", f"least(length - doc_offset, {max_length}) as n_tokens"), "row"
-    )
-    histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    layout = literal_table(
-        docs.sparkSession,
-        list(_layout(histogram, optimal_boundaries(histogram, n_buckets), batch_tokens)),
-        "n_tokens long, bucket int, padded_length long, batch_size long, first_position long, first_batch long",
-    )
-    identity = ["doc_id", "doc_offset", "n_tokens"]
-    order = ["bucket", F.xxhash64(F.lit(seed), *identity), *identity, "row"]
-    return with_position(sequences.join(F.broadcast(layout), "n_tokens"), order).selectExpr(
-        *identity,
+    return _placed(stored(_stretches(lengths, max_length), "row"), n_buckets, batch_tokens, seed).drop("row")
+
+
+def padded_batches(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    n_buckets: int = 16,
+    max_length: int = 8192,
+    batch_tokens: int = 65536,
+    seed: int = 0,
+) -> DataFrame:
+    """The batches of :func:`plan_batches` as a trainer loads them, one row each. Odd rows fare as they do there.
+
+    Returns ``batch_id``, ``bucket``, the matrix ``input_ids``, padded with the end id to the bucket's boundary,
+    and for each of its rows the ``lengths`` before padding, ``doc_ids`` and ``doc_offsets``. Sequences are placed
+    without their ids, and no group is larger than ``batch_tokens``.
+    """
+    _check_limits(n_buckets, max_length, batch_tokens)
+
+    def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
+        encode = tokenizer.encoder()
+        for part in text_slices(batches, TOKENIZED_BYTES):
+            tokens = encode(part["text"])
+            ids = nest(tokens.values.astype(np.int32), tokens.lengths)
+            yield pa.record_batch({"doc_id": part["doc_id"], "length": tokens.lengths, "ids": ids})
+
+    tokenized = docs.select(doc_id(), valid_text()).mapInArrow(tokenize, "doc_id long, length long, ids array<int>")
+    stretches = _stretches(tokenized, max_length, f"slice(ids, int(doc_offset) + 1, {max_length}) as ids")
+    sequences = stored(stretches.withColumn("content", F.xxhash64("ids")), "row")
+    placed = _placed(sequences.drop("ids"), n_buckets, batch_tokens, seed).join(sequences.select("row", "ids"), "row")
+    members = F.expr("sort_array(collect_list(struct(slot, doc_id, doc_offset, n_tokens, ids))) as members")
+    padding = f"array_repeat({tokenizer.end_id}, int(padded_length) - size(ids))"
+    return placed.groupBy("batch_id", "bucket", "padded_length").agg(members).selectExpr(
+        "batch_id",
         "bucket",
-        "padded_length",
-        "first_batch + (position - first_position) div batch_size as batch_id",
-        "(position - first_position) % batch_size as slot",
+        f"transform(members.ids, ids -> concat(ids, {padding})) as input_ids",
+        "members.n_tokens as lengths",
+        "members.doc_id as doc_ids",
+        "members.doc_offset as doc_offsets",
     )
 
 
@@ -102,6 +123,37 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
     return sorted(lengths[j] for j in ends if j)
 
 
+def _check_limits(n_buckets: int, max_length: int, batch_tokens: int) -> None:
+    if n_buckets < 1 or not 0 < max_length <= batch_tokens:
+        raise ValueError("n_buckets must be positive, and max_length between 1 and batch_tokens")
+
+
+def _stretches(lengths: DataFrame, max_length: int, *carried: str) -> DataFrame:
+    """Cut each document's ``length`` into sequences. ``carried`` is the SQL of further columns."""
+    starts = lengths.selectExpr("*", f"explode(sequence(0, length - 1, {max_length})) as doc_offset")
+    return starts.selectExpr("doc_id", "doc_offset", f"least(length - doc_offset, {max_length}) as n_tokens", *carried)
+
+
+def _placed(sequences: DataFrame, n_buckets: int, batch_tokens: int, seed: int) -> DataFrame:
+    """The bucket, batch and slot of each ``row`` of stored sequences. Their columns break ties, in order."""
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    layout = literal_table(
+        sequences.sparkSession,
+        list(_layout(histogram, optimal_boundaries(histogram, n_buckets), batch_tokens)),
+        "n_tokens long, bucket int, padded_length long, batch_size long, first_position long, first_batch long",
+    )
+    identity = ["doc_id", "doc_offset", "n_tokens"]
+    order = ["bucket", F.xxhash64(F.lit(seed), *identity), *sequences.columns]
+    return with_position(sequences.join(F.broadcast(layout), "n_tokens"), order).selectExpr(
+        *identity,
+        "bucket",
+        "padded_length",
+        "first_batch + (position - first_position) div batch_size as batch_id",
+        "(position - first_position) % batch_size as slot",
+        "row",
+    )
+
+
 def _layout(histogram: Mapping[int, int], boundaries: list[int], batch_tokens: int) -> Iterator[tuple[int, ...]]:
     """Per length: its bucket, and where that bucket's sequences and batches begin."""
     first_position, first_batch, shorter = 1, 0, 0

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from answergauge.llm.length_buckets import optimal_boundaries, plan_batches
+from answergauge.llm.length_buckets import optimal_boundaries, padded_batches, plan_batches
 from answergauge.llm.tokens import load_tokenizer
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows
@@ -46,5 +46,24 @@ def test_batches_hold_every_token_within_the_budget(spark):
         assert len(taken) == 1000 // padded_length or (batch_id + 1, padded_length) not in slots
 
 
+def test_padded_batches_follow_the_plan_and_hold_every_id(spark):
+    tokenizer, rows = load_tokenizer(), [(id_, prose(id_, id_ % 150)) for id_ in range(200)] + odd_rows(20_000)
+    rows += [(7, word) for word in ("the", "and", "for", "you")]
+    batches, again = (padded_batches(documents(spark, rows, n), tokenizer, 5, 200, 1000).collect() for n in (1, 6))
+    assert_same_rows(batches, again)
+
+    places, stretches = [], []
+    for batch in batches:
+        for slot, (ids, n, id_, at) in enumerate(zip(batch.input_ids, batch.lengths, batch.doc_ids, batch.doc_offsets)):
+            assert set(ids[n:]) <= {tokenizer.end_id}
+            places.append((id_, at, n, batch.bucket, len(ids), batch.batch_id, slot))
+            stretches.append((id_, at, ids[:n]))
+    assert_same_rows(plan_batches(documents(spark, rows), tokenizer, 5, 200, 1000), places)
+    encoded = tokenizer.encoder()(pa.array([text or "" for _, text in rows])).to_arrow().to_pylist()
+    expected = [(id_, at, ids[at : at + 200]) for (id_, _), ids in zip(rows, encoded) for at in range(0, len(ids), 200)]
+    assert_same_rows(stretches, expected)
+
+
 def test_no_documents_give_no_batches(spark):
     assert plan_batches(documents(spark, []), load_tokenizer()).collect() == []
+    assert padded_batches(documents(spark, []), load_tokenizer()).collect() == []
