@@ -10,7 +10,18 @@ from answergauge.jobs import build, queries
 from answergauge.jobs.audit import Audit
 from answergauge.jobs.backfill import read_risk_history
 from answergauge.sources.store import Store, publish_table
-from tests.support import assert_same_rows, at, delivered, event, mentions, rating, stop, user, workspace, write_data_dir
+from tests.support import (
+    assert_same_rows,
+    at,
+    delivered,
+    event,
+    mentions,
+    rating,
+    stop,
+    user,
+    workspace,
+    write_data_dir,
+)
 
 EVENTS = [event("old", created_at=at(-30), response_latency_ms=7), event("new"), event("slow", response_latency_ms=-1)]
 

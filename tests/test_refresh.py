@@ -25,8 +25,8 @@ SNAPSHOT = {
 
 def outcomes(refresh: Refresh) -> list[tuple]:
     refresh.store.reload()
-    report = refresh.report().orderBy("run_no")
-    return [tuple(r) for r in report.select("accepted_count", "held_count", "run_status", "served_event_count").collect()]
+    runs = refresh.report().orderBy("run_no").collect()
+    return [(run.accepted_count, run.held_count, run.run_status, run.served_event_count) for run in runs]
 
 
 def test_the_last_run_serves_a_full_build_of_the_accepted_deliveries(spark, small_dir, tmp_path):
@@ -84,7 +84,8 @@ def test_held_deliveries_are_released_once_they_pass_and_none_is_taken_twice(spa
 
 def test_a_stopped_run_is_finished_and_a_blocked_one_keeps_its_deliveries(spark, run, tmp_path, monkeypatch):
     # A week without a rating has no score, which is an error.
-    data = write_data_dir(tmp_path / "data", **SNAPSHOT, incoming_events=[delivered(1, 8, event("e", created_at=at(8)))])
+    unrated = delivered(1, 8, event("e", created_at=at(8)))
+    data = write_data_dir(tmp_path / "data", **SNAPSHOT, incoming_events=[unrated])
     refresh = Refresh(spark, str(tmp_path / "out"), "resumed", keep_models=True)
     refresh.start(read_snapshot(spark, data))
     stores = ("--models", tmp_path / "out" / "staged", "--models", tmp_path / "out" / "marts")

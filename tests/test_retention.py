@@ -61,7 +61,7 @@ def test_erased_text_is_left_in_no_file_and_a_second_pass_changes_nothing(spark,
     assert Store(spark, output).release_no == 2
 
 
-def test_a_stopped_job_resumes_and_names_the_version_that_it_may_not_remove(spark, run, data, tmp_path, monkeypatch, capsys):
+def test_a_stopped_job_resumes_and_lists_the_versions_of_other_runs(spark, run, data, tmp_path, monkeypatch, capsys):
     output = str(tmp_path / "feedback")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(retention, "erase_comments", stop)

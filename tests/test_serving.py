@@ -33,10 +33,11 @@ def test_the_listing_describes_every_column_of_the_three_marts(spark, small_dir)
     expected = []
     for mart in MARTS:
         rows = plain_rows(mart, small_dir)
+        anchor = rows[0]["dataset_anchor_date"]
         for position, column in enumerate(rows[0], start=1):
             values = [row[column] for row in rows if row[column] is not None]
             assert types[mart, column] in TYPE_NAMES[type(values[0])]
-            expected.append((mart, column, position, len(rows), len(rows) - len(values), rows[0]["dataset_anchor_date"]))
+            expected.append((mart, column, position, len(rows), len(rows) - len(values), anchor))
     assert len(expected) == 67
     assert_same_rows(listing.drop("data_type"), expected)
 
