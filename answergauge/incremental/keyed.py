@@ -24,13 +24,25 @@ class KeyedTable:
     or in turns. So a batch is appended without looking at the table, and versions meet on reading and
     at compaction. The base is bucketed by key, so only the added versions move for that. A null key is
     a key like any other.
+
+    With ``bucket_changes`` the added versions are bucketed too, and reading moves nothing. That takes a file per
+    bucket and batch, so it suits tables that get large batches or are read many times between them.
     """
 
-    def __init__(self, store: Store, name: str, key: str, resolve: Step, partition_by: str | None = None):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        key: str,
+        resolve: Step,
+        partition_by: str | None = None,
+        bucket_changes: bool = False,
+    ):
         self.store = store
         self.key = key
         self.resolve = resolve
         self.partition_by = partition_by
+        self.bucket_changes = bucket_changes
         # Rows that fail this condition are neither read nor kept when changes are folded in.
         self.retention = "true"
         self._base = f"{name}_base"
@@ -47,7 +59,7 @@ class KeyedTable:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Append versions, one per key, and return them as stored."""
-        added = self.store.append(self._changes, rows, self.partition_by)
+        added = self._append(rows)
         if len(self.store.folders(self._changes)) > MAX_CHANGE_FOLDERS:
             self._compact()
         return added
@@ -67,6 +79,14 @@ class KeyedTable:
         """All stored rows, superseded ones included."""
         return self._together(self._parts())
 
+    def _append(self, rows: DataFrame) -> DataFrame:
+        """Changes keep the layout that they were begun in until they are compacted."""
+        is_bucketed = self.store.is_bucketed(self._changes) if self._changes in self.store else self.bucket_changes
+        if is_bucketed:
+            count = self.store.bucket_count(self._base)
+            return self.store.append_bucketed(self._changes, rows, self.key, count, self.partition_by)
+        return self.store.append(self._changes, rows, self.partition_by)
+
     def _parts(self) -> list[DataFrame]:
         names = [self._base, self._changes] if self._changes in self.store else [self._base]
         return [self.store.read(name).where(self.retention) for name in names]
@@ -74,6 +94,8 @@ class KeyedTable:
     def _together(self, parts: list[DataFrame]) -> DataFrame:
         """A union of equally partitioned tables keeps that partitioning."""
         base, *changes = parts
+        if changes and self.store.is_bucketed(self._changes):
+            return stack(parts)
         return stack([base, *(part.repartition(self.store.bucket_count(self._base), self.key) for part in changes)])
 
     def _current(self, parts: list[DataFrame]) -> DataFrame:
@@ -83,4 +105,6 @@ class KeyedTable:
         if self.store.size_in_bytes(self._changes) >= FOLD_AT_SHARE * self.store.size_in_bytes(self._base):
             self.create(self.read())
         else:
-            self.store.write(self._changes, self.resolve(self._parts()[-1]), self.partition_by)
+            combined = self.resolve(self._parts()[-1])
+            self.store.forget(self._changes)
+            self._append(combined)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from answergauge.errors import MissingTableError
 from answergauge.incremental.tables import MAINTAINED_NOTE, EnrichedEvents, StagedSource
 from answergauge.plans import enrichment, fan_out, staging
-from answergauge.plans.models import MODEL_LAYERS, WindowModels
+from answergauge.plans.models import MODEL_LAYERS, LinkedModels
 from answergauge.plans.periods import ReportingWindow
-from answergauge.scratch import materialize
+from answergauge.scratch import materialize, materialize_by
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import SOURCES
 from answergauge.sources.store import Store
@@ -23,7 +23,7 @@ KEYED_MODELS: dict[str, Callable[[Store], StagedSource | EnrichedEvents]] = {
 }
 
 
-class StagedModels(WindowModels):
+class StagedModels(LinkedModels):
     """The models that follow from four stored staged tables. Nothing is cleaned again.
 
     ``raw`` is read only by the warnings about the sources themselves.
@@ -44,7 +44,13 @@ class StagedModels(WindowModels):
 
     @cached_property
     def feedback_counts(self) -> DataFrame:
-        return materialize(super().feedback_counts)
+        return materialize_by(super().feedback_counts, "event_id")
+
+    @cached_property
+    def window_facts(self) -> DataFrame:
+        """Written once for the three marts, without the columns that none of them reads."""
+        unread = ("event_id", "user_id", "created_at", "response_tokens", "module_tag_raw", "response_latency_ms_raw")
+        return materialize(super().window_facts.drop(*unread))
 
     def events_since(self, offset: int) -> DataFrame:
         """Older versions are left out at the scan: they lose to any version that is kept."""
@@ -53,7 +59,7 @@ class StagedModels(WindowModels):
 
     def for_checks(self) -> Tables:
         as_delivered = staging.stage_workspaces(self.raw["workspaces"])
-        return {**super().for_checks(), "known_events": self.events, "source_workspaces": as_delivered}
+        return {**super().for_checks(), "source_workspaces": as_delivered}
 
     def store_details(self, store: Store) -> None:
         """Write the enriched events; the staged models are stored already."""

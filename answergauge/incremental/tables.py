@@ -80,11 +80,11 @@ class StagedSource(Maintained):
     A batch contributes its own winners without reading the table.
     """
 
-    def __init__(self, store: Store, source: str):
+    def __init__(self, store: Store, source: str, bucket_changes: bool = False):
         super().__init__(store, f"stage_{source}", (source,))
         self.source = source
         self.holds_free_text = source == "feedback"
-        self.rows = KeyedTable(store, self.name, SOURCE_KEYS[source], self._winners)
+        self.rows = KeyedTable(store, self.name, SOURCE_KEYS[source], self._winners, bucket_changes=bucket_changes)
 
     def start(self, raw: Tables) -> None:
         rows = raw[self.source]

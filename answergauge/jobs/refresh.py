@@ -63,7 +63,7 @@ class Refresh:
         self.database = database
         self.accepted = accepted or AcceptedValues.of(spark)
         self.store = Store(spark, f"{folder}/staged")
-        self.tables = {source: StagedSource(self.store, source) for source in SOURCES}
+        self.tables = {source: StagedSource(self.store, source, bucket_changes=True) for source in SOURCES}
         self._open_marts = partial(build.mart_store, spark, f"{folder}/marts", database, keep_models)
 
     @property

@@ -1,5 +1,6 @@
 """All models over one set of raw tables, each defined when it is first needed."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property, partial
 from operator import getitem
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.operators.skew import BusyKeys, busy_keys
 from answergauge.plans import enrichment, fan_out, marts, staging
+from answergauge.plans.links import ParentLinks
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
 from answergauge.scratch import materialize
@@ -170,6 +172,9 @@ class Models:
 
         With repeated keys, multiplied events appear once with their number of ``copies``.
         """
+        return LazyTables(self._check_openers())
+
+    def _check_openers(self) -> dict[str, Callable[[], DataFrame]]:
         openers = {
             **{f"raw_{source}": partial(getitem, self.raw, source) for source in SOURCES},
             "stage_events": lambda: self.events,
@@ -187,7 +192,7 @@ class Models:
             openers["event_timing"] = lambda: fan_out.early_copies(
                 self.events, self.users, self.workspaces, self.busy
             )
-        return LazyTables(openers)
+        return openers
 
     def _facts_in_window(self) -> DataFrame:
         return enrichment.attach_feedback(self.events_since(PREVIOUS_START), self.feedback_counts)
@@ -206,6 +211,33 @@ class WindowModels(Models):
         return materialize(super().window_facts.drop(*audit_columns))
 
 
+class LinkedModels(Models):
+    """Models whose events are cheap to read again. The checks leave them in place and bring the parents to them."""
+
+    @cached_property
+    def links(self) -> ParentLinks:
+        """The users and workspaces whose events need a closer look."""
+        return ParentLinks(self.events, self.users, self.workspaces, self.busy)
+
+    def with_copies(self, events: DataFrame) -> DataFrame:
+        return self.links.with_copies(events)
+
+    def _check_openers(self) -> dict[str, Callable[[], DataFrame]]:
+        return super()._check_openers() | {
+            "enrich_events": lambda: self.with_copies(self.facts),
+            "event_timing": self._early_events,
+            "known_events": lambda: self.events,
+            "stage_events_per_user_id": lambda: self.links.irregular["user_id"],
+            "stage_events_per_workspace_id": lambda: self.links.irregular["workspace_id"],
+        }
+
+    def _early_events(self) -> DataFrame:
+        early = self.links.early(self.events)
+        if self.repeated_keys:
+            return fan_out.early_copies(early, self.users, self.workspaces, self.busy)
+        return self.with_context(early)
+
+
 class HistoryModels(Models):
     """Models for jobs that read all events several times: what they read of events and ratings is written once."""
 

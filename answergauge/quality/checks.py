@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from answergauge.frames import literal_table, stack
 from answergauge.operators.joins import orphan_groups, orphans
 from answergauge.operators.skew import BusyKeys
+from answergauge.plans.marts import MARTS
 from answergauge.plans.staging import stage_workspaces
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.rules import Rule, all_rules
@@ -47,15 +48,18 @@ def run_checks(models: Tables, rules: Sequence[Rule] | None = None) -> list[Chec
     """Count the violations of every check. A failing check never stops the others.
 
     The models are scanned side by side, each once for all its rules. Only a rule that looks for a
-    parent takes a scan of its own, of the key column.
+    parent or for repeated keys takes a scan of its own, of the key columns.
     """
     rules = session_rules() if rules is None else rules
-    by_model = defaultdict(list)
+    by_model, scans = defaultdict(list), []
     for rule in rules:
-        if not rule.parent:
+        if rule.parent:
+            scans.append(partial(_count_orphans, rule, _suspects_per_key(rule, models), models[rule.parent[0]]))
+        elif rule.min_rows > 1 and rule.model not in MARTS:
+            scans.append(partial(_count_repeats, rule, models[rule.model]))
+        else:
             by_model[models[rule.model]].append(rule)
-    scans = [partial(_count_in_one_scan, model, its_rules) for model, its_rules in by_model.items()]
-    scans += [partial(_count_orphans, rule, models) for rule in rules if rule.parent]
+    scans += [partial(_count_in_one_scan, model, its_rules) for model, its_rules in by_model.items()]
     found = sum(in_parallel(*scans), Counter())
 
     checks = defaultdict(int)
@@ -122,10 +126,23 @@ def _count_in_one_scan(model: DataFrame, rules: Sequence[Rule]) -> Counter[Rule]
     return Counter({rules[rule_no]: count for rule_no, count in counts.collect()})
 
 
-def _count_orphans(rule: Rule, models: Tables) -> Counter[Rule]:
-    """Suspects are counted per key first, so the join sees each key once."""
-    parent, key = rule.parent
-    unmatched = orphan_groups(_group_sizes(models[rule.model].where(rule.where), key), models[parent], key)
+def _count_repeats(rule: Rule, model: DataFrame) -> Counter[Rule]:
+    """Grouping by the key itself moves no row of a model that is bucketed by it."""
+    groups = _group_sizes(model.where(rule.where), *rule.per)
+    return Counter({rule: groups.where(f"row_count >= {rule.min_rows}").count()})
+
+
+def _suspects_per_key(rule: Rule, models: Tables) -> DataFrame:
+    """The models may have these counts ready, as ``<model>_per_<key>``, for all keys that could lack a parent."""
+    _, key = rule.parent
+    if (counted := f"{rule.model}_per_{key}") in models and rule.where in ("true", f"{key} is not null"):
+        return models[counted].where(rule.where)
+    return _group_sizes(models[rule.model].where(rule.where), key)
+
+
+def _count_orphans(rule: Rule, suspects: DataFrame, parents: DataFrame) -> Counter[Rule]:
+    """Suspects come counted per key, so the join sees each key once."""
+    unmatched = orphan_groups(suspects, parents, rule.parent[1])
     return Counter({rule: unmatched.selectExpr("coalesce(sum(row_count), 0)").first()[0]})
 
 

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from answergauge.errors import ConfigurationError
+from answergauge.sources import files
+from answergauge.sources.buckets import PARQUET_CODEC, read_buckets, usual_bucket_count, write_buckets
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,5 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, for rows that are unique on ``key``. Grouping or joining by it then moves none."""
+    spark = rows.sparkSession
+    folder, count = files.qualified(spark, new_folder(spark, "table")), usual_bucket_count(spark)
+    write_buckets(rows, folder, key, count, None)
+    return read_buckets(spark, folder, rows.schema.toNullable(), key, count, None)

@@ -13,12 +13,21 @@ from pyspark.sql.types import StructType
 
 from answergauge.functions.text import sql_literal
 
+# Most bytes of a table are ids, which Snappy hardly shrinks.
+PARQUET_CODEC = "zstd"
+
+
+def usual_bucket_count(spark: SparkSession) -> int:
+    """One bucket per shuffle partition, so rows that were just grouped by the key are written where they are."""
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    return min(int(spark.conf.get(setting)) for setting in limits)
+
 
 def write_buckets(rows: DataFrame, folder: str, key: str, count: int, partition_by: str | None) -> None:
     """Write a new folder with one file per bucket and partition."""
     with _passing_name(rows.sparkSession) as name:
         writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
-        writer.saveAsTable(name, format="parquet", partitionBy=partition_by, path=folder)
+        writer.saveAsTable(name, format="parquet", partitionBy=partition_by, path=folder, compression=PARQUET_CODEC)
 
 
 def read_buckets(
@@ -35,7 +44,10 @@ def read_buckets(
             f"create table {name} ({schema.toDDL()}) using parquet {partitioning} "
             f"clustered by ({key}) into {count} buckets location {sql_literal(folder)}"
         )
-        return spark.table(name).select(*schema.names)
+        # A union pairs the buckets of its tables only if they are not bare scans, hence a filter that keeps every
+        # row, and only if their columns do not carry the table's name, which ``toDF`` takes off.
+        rows = spark.table(name).where(f"{key} is null or {key} = {key}")
+        return rows.select(*schema.names).toDF(*schema.names)
 
 
 @contextmanager

@@ -24,7 +24,7 @@ from answergauge.errors import MissingTableError
 from answergauge.frames import literal_table, stack
 from answergauge.scratch import new_folder
 from answergauge.sources import files
-from answergauge.sources.buckets import read_buckets, write_buckets
+from answergauge.sources.buckets import PARQUET_CODEC, read_buckets, usual_bucket_count, write_buckets
 
 VIEWS_NOTE = "catalog_views"
 
@@ -44,7 +44,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "store")
-        self._opened: dict[str, tuple[str, DataFrame]] = {}
+        self._opened: dict[str, dict[str, DataFrame]] = {}
         self._own_folders: list[tuple[str, str]] = []
         self.reload()
 
@@ -87,6 +87,10 @@ class Store:
         """The total size of a table's files."""
         return sum(self._table(name)["folders"].values())
 
+    def is_bucketed(self, name: str) -> bool:
+        """Whether a table is stored in buckets."""
+        return "buckets" in self._table(name)
+
     def bucket_count(self, name: str) -> int:
         """The number of buckets of a table that was written with :meth:`write_bucketed`."""
         return self._table(name)["buckets"][1]
@@ -98,11 +102,19 @@ class Store:
 
     def write_bucketed(self, name: str, rows: DataFrame, key: str, partition_by: str | None = None) -> None:
         """Replace a table by one with a bucket of ``key`` per shuffle partition."""
-        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-        folder, count = self.unused_folder(name), min(int(self.spark.conf.get(setting)) for setting in limits)
+        self.forget(name)
+        self.append_bucketed(name, rows, key, usual_bucket_count(self.spark), partition_by)
+
+    def append_bucketed(
+        self, name: str, rows: DataFrame, key: str, count: int, partition_by: str | None = None
+    ) -> DataFrame:
+        """Like :meth:`append`, for a table whose folders all have ``count`` buckets of ``key``."""
+        earlier = self._tables[name]["folders"] if name in self else {}
+        folder = self.unused_folder(name)
         write_buckets(rows, files.qualified(self.spark, f"{self.root}/{folder}"), key, count, partition_by)
-        self._register(name, rows.schema.toNullable(), folder, partition_by)
+        self._register(name, rows.schema.toNullable(), folder, partition_by, earlier)
         self._tables[name]["buckets"] = [key, count]
+        return self._read(name, self.folders(name)[-1:])
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, which is created if need be, and return those rows as stored."""
@@ -119,7 +131,7 @@ class Store:
         ``tables`` gives the columns of each; one that is replaced and gets no row becomes empty.
         """
         folder = self.unused_folder(label)
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy="table")
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy="table", compression=PARQUET_CODEC)
         schema = rows.schema
         for name, columns in tables.items():
             part = f"{folder}/table={name}"
@@ -206,25 +218,27 @@ class Store:
         if not folders:
             return literal_table(self.spark, [], schema.toDDL())
         if "buckets" in table:
-            return self._read_bucketed(name, files.qualified(self.spark, folders[0]), schema)
+            return stack(self._read_bucketed(name, folder, schema) for folder in folders)
         if table["partition_by"]:
             return stack(map(reader.parquet, folders)).selectExpr(*schema.names)
         return reader.parquet(*folders)
 
     def _read_bucketed(self, name: str, folder: str, schema: StructType) -> DataFrame:
         """Opening buckets goes through the catalog, so it is done once per folder."""
-        if name not in self._opened or self._opened[name][0] != folder:
-            table = self._table(name)
-            rows = read_buckets(self.spark, folder, schema, *table["buckets"], table["partition_by"])
-            self._opened[name] = folder, rows
-        return self._opened[name][1]
+        in_use = self.folders(name)
+        opened = {path: rows for path, rows in self._opened.get(name, {}).items() if path in in_use}
+        if folder not in opened:
+            table, location = self._table(name), files.qualified(self.spark, folder)
+            opened[folder] = read_buckets(self.spark, location, schema, *table["buckets"], table["partition_by"])
+            self._opened[name] = opened
+        return opened[folder]
 
     def _write_folder(self, label: str, rows: DataFrame, partition_by: str | None) -> str:
         """Write a new folder. Rebalancing keeps each task from adding a small file to every partition."""
         folder = self.unused_folder(label)
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by, compression=PARQUET_CODEC)
         self._own_folders.append((label, folder))
         return folder
 
