@@ -20,11 +20,14 @@ from answergauge.operators.skew import MAX_BUSY_KEYS, salted_lookup
 from answergauge.plans import marts, staging
 from answergauge.plans.deliveries import DIMENSIONS, arrival_order
 from answergauge.plans.enrichment import (
+    CONTEXT_COLUMNS,
     FEEDBACK_COUNTS,
-    attach_context,
     attach_feedback,
     busy_parents,
     feedback_by_event,
+    flag_context,
+    look_up_context,
+    update_context,
     user_context,
     workspace_context,
 )
@@ -124,16 +127,16 @@ class EventFacts(Maintained):
     much-rated event is never counted afresh.
     """
 
-    def __init__(self, store: Store, name: str = "event_facts"):
+    def __init__(self, store: Store, name: str = "event_facts", bucket_changes: bool = False):
         super().__init__(store, name, ("events", "feedback"))
         self.ratings = StagedSource(store, "feedback")
         self.counts = KeyedTable(store, "feedback_counts", "event_id", _summed_counts)
-        self.rows = KeyedTable(store, name, "event_id", _last_revisions, partition_by="week_start")
+        self.rows = KeyedTable(store, name, "event_id", _last_revisions, "week_start", bucket_changes)
 
     def start(self, raw: Tables) -> None:
         self.ratings.start({"feedback": raw["feedback"].drop("free_text")})
         self.counts.create(feedback_by_event(self.ratings.read()))
-        self.rows.create(self._revision(staging.stage_events(raw["events"]), self.counts.read()))
+        self.rows.create(self._revision(staging.raw_events(raw["events"]), self.counts.read()))
 
     def apply(self, batch: Tables) -> DataFrame:
         return self.restate(batch)[1]
@@ -152,11 +155,8 @@ class EventFacts(Maintained):
         in_weeks = week_no.isin([week for week in weeks if week is not None]) | (week_no.isNull() & (None in weeks))
 
         before = self.rows.read(lambda rows: with_keys(rows.where(in_weeks), touched, "event_id"))
-        before = materialize(before.drop("_revision"))
-        versions = stack([before.selectExpr(*staging.EVENT_COLUMNS), staging.clean_events(batch["events"])])
         counts = self.counts.read(lambda rows: with_keys(rows, touched, "event_id"))
-        after = self.rows.add(self._revision(staging.latest_versions(versions, "events"), counts))
-        return before, after.drop("_revision")
+        return self._supersede(before.drop("_revision"), batch["events"], counts, ids, changed_parents or {})
 
     def read(self) -> DataFrame:
         return self.rows.read().drop("_revision")
@@ -177,20 +177,31 @@ class EventFacts(Maintained):
         found = index.where(is_touched).selectExpr("event_id", "struct(unix_date(week_start)) as week")
         return materialize(stack([found, ids]).groupBy("event_id").agg(F.expr("collect_set(week) as weeks")))
 
-    def _revision(self, events: DataFrame, counts: DataFrame) -> DataFrame:
-        """The table's rows for some staged events, numbered to supersede all earlier ones."""
+    def _supersede(
+        self, before: DataFrame, events: DataFrame, counts: DataFrame, ids: DataFrame, changed_parents: Tables
+    ) -> tuple[DataFrame, DataFrame]:
+        """The earlier rows are written down, since a mart reads them again to take them back."""
+        before = materialize(before)
+        return before, self._add_versions(before, events, counts)
+
+    def _add_versions(self, before: DataFrame, events: DataFrame, counts: DataFrame) -> DataFrame:
+        versions = stack(map(staging.raw_events, (before, events)))
+        return self.rows.add(self._revision(versions, counts)).drop("_revision")
+
+    def _revision(self, versions: DataFrame, counts: DataFrame) -> DataFrame:
+        """The table's rows for some raw events, numbered to supersede all earlier ones."""
         self.store.notes["revision"] = self.store.notes.get("revision", 0) + 1
-        return self._derive(events, counts).withColumn("_revision", F.lit(self.store.notes["revision"]))
+        return self._derive(versions, counts).withColumn("_revision", F.lit(self.store.notes["revision"]))
 
-    def _derive(self, events: DataFrame, counts: DataFrame) -> DataFrame:
-        return attach_feedback(events, counts)
+    def _derive(self, versions: DataFrame, counts: DataFrame) -> DataFrame:
+        return attach_feedback(staging.stage_events(versions), counts)
 
 
 class EnrichedEvents(EventFacts):
     """The event-level table, stored by week. Old events follow changes of their user and workspace."""
 
     def __init__(self, store: Store):
-        super().__init__(store, "enrich_events")
+        super().__init__(store, "enrich_events", bucket_changes=True)
         self.sources = SOURCES
         self.dimensions = {source: StagedSource(store, source) for source in DIMENSIONS}
 
@@ -217,10 +228,23 @@ class EnrichedEvents(EventFacts):
         busy = dict.fromkeys([*busy_parents(events), *self.store.notes.get("busy_parents", [])])
         self.store.notes["busy_parents"] = list(busy)[: 2 * MAX_BUSY_KEYS]
 
-    def _derive(self, events: DataFrame, counts: DataFrame) -> DataFrame:
+    def _supersede(
+        self, before: DataFrame, events: DataFrame, counts: DataFrame, ids: DataFrame, changed_parents: Tables
+    ) -> tuple[DataFrame, DataFrame]:
+        """An event that is touched only through a parent stays in its bucket and is handed the change."""
+        if not changed_parents:
+            return before, self._add_versions(before, events, counts)
+        derived = self._add_versions(with_keys(before, ids, "event_id"), events, counts)
+        others = before.dropna(subset="event_id").join(ids, "event_id", "left_anti")
+        updated = update_context(others, changed_parents, self.store.notes["busy_parents"])
+        stored = self.rows.add(updated.withColumn("_revision", F.lit(self.store.notes["revision"])))
+        return before, stack([derived, stored.drop("_revision")])
+
+    def _derive(self, versions: DataFrame, counts: DataFrame) -> DataFrame:
+        """Context comes first, so one last shuffle picks the versions, meets the counts and fills the buckets."""
         users, workspaces = (dimension.read() for dimension in self.dimensions.values())
-        busy = self.store.notes["busy_parents"]
-        return attach_context(attach_feedback(events, counts), users, workspaces, busy)
+        looked_up = look_up_context(versions, users, workspaces, self.store.notes["busy_parents"])
+        return flag_context(attach_feedback(staging.stage_events(looked_up, *CONTEXT_COLUMNS), counts))
 
 
 class CurrentMart(Maintained):

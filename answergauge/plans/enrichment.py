@@ -1,5 +1,7 @@
 """The event-level table: staged events with their feedback counts and context, without free text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ FEEDBACK_COUNTS = {
 }
 
 WORKSPACE_CONTEXT = ("country", "plan", "firm_size_bucket", "signup_date")
+CONTEXT_COLUMNS = (
+    "user_role",
+    "user_created_at",
+    "is_deleted_user",
+    *WORKSPACE_CONTEXT,
+    "is_missing_user",
+    "is_missing_workspace",
+)
 
 # Each flag is null when one of the two times is unknown.
 TIMING_FLAGS = {
@@ -72,10 +82,31 @@ def workspace_context(workspaces: DataFrame) -> DataFrame:
 
 def attach_context(events: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()) -> DataFrame:
     """Add user and workspace context, and flag broken links and impossible times."""
+    return flag_context(look_up_context(events, users, workspaces, busy))
+
+
+def look_up_context(events: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()) -> DataFrame:
+    """Add the ``CONTEXT_COLUMNS`` to raw or staged events, for :func:`flag_context` to finish."""
     joined = salted_lookup(events, user_context(users), "user_id", "event_id", busy)
     joined = salted_lookup(joined, workspace_context(workspaces), "workspace_id", "event_id", busy)
-    return joined.selectExpr(
-        *events.columns,
+    return joined.select(*events.columns, *CONTEXT_COLUMNS)
+
+
+def update_context(enriched: DataFrame, changed_parents: Mapping[str, DataFrame], busy: BusyKeys = ()) -> DataFrame:
+    """Give enriched events the new context of some users or workspaces, which come by key column."""
+    columns = enriched.columns
+    for key, parents in changed_parents.items():
+        context = [name for name in parents.columns if name != key]
+        joined = salted_lookup(enriched, parents.select(key, F.struct(*context).alias("_new")), key, "event_id", busy)
+        updated = {name: F.expr(f"if(_new is null, {name}, _new.{name})") for name in context}
+        enriched = joined.withColumns(updated).select(columns)
+    return flag_context(enriched.drop(*TIMING_FLAGS))
+
+
+def flag_context(events: DataFrame) -> DataFrame:
+    """Put the context of staged events after their other columns, and set its flags."""
+    return events.selectExpr(
+        *[name for name in events.columns if name not in CONTEXT_COLUMNS],
         "user_role",
         "user_created_at",
         "is_deleted_user",

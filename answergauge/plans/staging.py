@@ -69,6 +69,12 @@ def clean_events(raw: DataFrame, *carried: str) -> DataFrame:
     return raw.withColumns(cleaned).selectExpr(*EVENT_COLUMNS, *carried)
 
 
+def raw_events(events: DataFrame, *carried: str) -> DataFrame:
+    """Undo :func:`clean_events`. The raw form is the narrower one to shuffle."""
+    columns = [f"{c}_raw as {c}" if f"{c}_raw" in events.columns else c for c in RAW_COLUMNS["events"]]
+    return events.selectExpr(*columns, *carried)
+
+
 def clean_feedback(raw: DataFrame, *carried: str) -> DataFrame:
     """Valid thumbs and normalised reason tags. The comment is passed on only if ``raw`` has it."""
     is_valid = f"thumbs in {sql_list(THUMBS)}"
@@ -87,9 +93,9 @@ def clean_feedback(raw: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
+def stage_events(raw: DataFrame, *carried: str) -> DataFrame:
     """One clean row per event, whether or not its user and workspace are known."""
-    return clean_events(latest_versions(raw, "events"))
+    return clean_events(latest_versions(raw, "events"), *carried)
 
 
 def stage_feedback(raw: DataFrame) -> DataFrame:

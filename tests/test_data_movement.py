@@ -6,11 +6,23 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from answergauge.incremental import keyed
-from answergauge.incremental.tables import StagedSource
+from answergauge.incremental.tables import EnrichedEvents, StagedSource
 from answergauge.jobs.refresh import Refresh
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_snapshot
-from tests.support import assert_same_rows, at, event, executed_plan, rating, snapshot, user, workspace, write_data_dir
+from tests.support import (
+    assert_same_rows,
+    at,
+    delivered,
+    event,
+    executed_plan,
+    rating,
+    snapshot,
+    table,
+    user,
+    workspace,
+    write_data_dir,
+)
 
 EVENTS = 40_000
 USERS = 10_000
@@ -81,3 +93,18 @@ def test_bucketed_changes_meet_their_base_without_a_shuffle(spark, configure, mo
         assert "Exchange" not in executed_plan(events.read())
         assert_same_rows(events.read().select("event_id", "created_at"), [(name, at(day)) for name in ids])
         assert len(events.read().collect()) == len(ids)
+
+
+def test_stored_enriched_events_move_once_to_their_user_and_once_to_their_bucket(spark, raw):
+    enriched = EnrichedEvents(Store(spark))
+    assert event_shuffles(spark, lambda: enriched.start(raw)) == 2
+    enriched.apply(snapshot(spark, events=[event("e0", user_id="unknown", created_at=at(7))], users=[], workspaces=[]))
+    assert "Exchange" not in executed_plan(enriched.read().where("is_missing_user"))
+    moved = enriched.read().where("event_id = 'e0'").select("week_start", "is_missing_user", "valid_feedback_count")
+    assert_same_rows(moved, [(at(7).date(), True, 1)])
+
+    changed = delivered(1, 1, workspace("w1", plan=None, signup_date=at(1).date()))
+    batch = {**snapshot(spark, users=[]), "workspaces": table(spark, "incoming_workspaces", [changed])}
+    assert event_shuffles(spark, lambda: enriched.apply(batch)) == 0
+    contexts = enriched.read().groupBy("plan", "is_before_workspace_signup", "user_role").count()
+    assert_same_rows(contexts, [(None, True, "associate", EVENTS - 1), (None, False, None, 1)])
