@@ -33,7 +33,7 @@ from answergauge.plans.enrichment import (
 )
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
 from answergauge.plans.tallies import COPIES, roll_up
-from answergauge.scratch import materialize
+from answergauge.scratch import materialize, materialize_by
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import DELIVERY_COLUMNS, SOURCE_KEYS, SOURCES
 from answergauge.sources.store import Store
@@ -129,9 +129,10 @@ class EventFacts(Maintained):
 
     def __init__(self, store: Store, name: str = "event_facts", bucket_changes: bool = False):
         super().__init__(store, name, ("events", "feedback"))
-        self.ratings = StagedSource(store, "feedback")
-        self.counts = KeyedTable(store, "feedback_counts", "event_id", _summed_counts)
+        self.ratings = StagedSource(store, "feedback", bucket_changes)
+        self.counts = KeyedTable(store, "feedback_counts", "event_id", _summed_counts, bucket_changes=bucket_changes)
         self.rows = KeyedTable(store, name, "event_id", _last_revisions, "week_start", bucket_changes)
+        self._keep_ids = partial(materialize_by, key="event_id") if bucket_changes else materialize
 
     def start(self, raw: Tables) -> None:
         self.ratings.start({"feedback": raw["feedback"].drop("free_text")})
@@ -148,14 +149,14 @@ class EventFacts(Maintained):
         among that column's ``changed_parents``. Only the weeks that hold any of them are read in full.
         """
         recounted = self._recount(batch["feedback"].drop("free_text"))
-        ids = stack(rows.select("event_id") for rows in (batch["events"], recounted)).distinct()
+        ids = self._keep_ids(stack(rows.select("event_id") for rows in (batch["events"], recounted)).distinct())
         touched = self._locate(ids, changed_parents or {})
         weeks = [row[0] for row in touched.selectExpr("inline(weeks)").distinct().collect()]
         week_no = F.unix_date("week_start")
         in_weeks = week_no.isin([week for week in weeks if week is not None]) | (week_no.isNull() & (None in weeks))
 
         before = self.rows.read(lambda rows: with_keys(rows.where(in_weeks), touched, "event_id"))
-        counts = self.counts.read(lambda rows: with_keys(rows, touched, "event_id"))
+        counts = self.counts.read(lambda rows: with_keys(rows, touched, "event_id", ids))
         return self._supersede(before.drop("_revision"), batch["events"], counts, ids, changed_parents or {})
 
     def read(self) -> DataFrame:
@@ -168,14 +169,14 @@ class EventFacts(Maintained):
         return self.counts.add(_summed_counts(stack([taken_back, after])))
 
     def _locate(self, ids: DataFrame, changed_parents: Tables) -> DataFrame:
-        """Each touched ``event_id`` with the ``weeks`` that hold a version of it, from one scan of ids."""
+        """Each touched ``event_id`` that is stored, with the ``weeks`` that hold it, from one scan of ids."""
         index = self.rows.versions().join(ids.selectExpr("*", "true as by_id"), "event_id", "left")
         for key, parents in changed_parents.items():
             marked = parents.selectExpr(key, f"true as by_{key}")
             index = salted_lookup(index, marked, key, "event_id", self.store.notes["busy_parents"])
         is_touched = " or ".join(["event_id is null", "by_id", *(f"by_{key}" for key in changed_parents)])
         found = index.where(is_touched).selectExpr("event_id", "struct(unix_date(week_start)) as week")
-        return materialize(stack([found, ids]).groupBy("event_id").agg(F.expr("collect_set(week) as weeks")))
+        return self._keep_ids(found.groupBy("event_id").agg(F.expr("collect_set(week) as weeks")))
 
     def _supersede(
         self, before: DataFrame, events: DataFrame, counts: DataFrame, ids: DataFrame, changed_parents: Tables

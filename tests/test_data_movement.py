@@ -108,3 +108,11 @@ def test_stored_enriched_events_move_once_to_their_user_and_once_to_their_bucket
     assert event_shuffles(spark, lambda: enriched.apply(batch)) == 0
     contexts = enriched.read().groupBy("plan", "is_before_workspace_signup", "user_role").count()
     assert_same_rows(contexts, [(None, True, "associate", EVENTS - 1), (None, False, None, 1)])
+
+
+def test_a_batch_of_new_events_moves_its_ids_once_and_its_rows_twice(spark, raw):
+    enriched = EnrichedEvents(Store(spark))
+    enriched.start({**raw, "events": raw["events"].limit(1)})
+    batch = {source: raw[source] for source in ("events", "feedback")}
+    assert event_shuffles(spark, lambda: enriched.apply(batch)) == 3
+    assert_same_rows(enriched.read().selectExpr("count(*)", "sum(valid_feedback_count)"), [(EVENTS, 1)])
