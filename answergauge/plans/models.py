@@ -13,7 +13,7 @@ from answergauge.plans import enrichment, fan_out, marts, staging
 from answergauge.plans.links import ParentLinks
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
-from answergauge.scratch import materialize
+from answergauge.scratch import materialize, materialize_by
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import SOURCES
 from answergauge.sources.store import Store
@@ -238,7 +238,7 @@ class LinkedModels(Models):
         return self.with_context(early)
 
 
-class HistoryModels(Models):
+class HistoryModels(LinkedModels):
     """Models for jobs that read all events several times: what they read of events and ratings is written once."""
 
     @classmethod
@@ -256,12 +256,12 @@ class HistoryModels(Models):
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return materialize(super().ratings.drop("user_id", "created_at"))
+        return materialize_by(super().ratings.drop("user_id", "created_at"), "feedback_id")
 
     @cached_property
     def facts(self) -> DataFrame:
         staged = staging.stage_events(self.raw["events"]).drop("response_tokens")
-        return materialize(enrichment.attach_feedback(staged, self.feedback_counts))
+        return materialize_by(enrichment.attach_feedback(staged, self.feedback_counts), "event_id")
 
     @cached_property
     def events(self) -> DataFrame:

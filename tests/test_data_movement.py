@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from answergauge.incremental import keyed
 from answergauge.incremental.tables import EnrichedEvents, StagedSource
+from answergauge.jobs import build
 from answergauge.jobs.refresh import Refresh
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_snapshot
@@ -116,3 +117,10 @@ def test_a_batch_of_new_events_moves_its_ids_once_and_its_rows_twice(spark, raw)
     batch = {source: raw[source] for source in ("events", "feedback")}
     assert event_shuffles(spark, lambda: enriched.apply(batch)) == 3
     assert_same_rows(enriched.read().selectExpr("count(*)", "sum(valid_feedback_count)"), [(EVENTS, 1)])
+
+
+def test_a_build_counts_the_events_of_a_repeated_user_without_moving_them(spark, raw):
+    repeated, builds = {**raw, "users": raw["users"].union(raw["users"].where("user_id = 'u0'"))}, []
+    assert event_shuffles(spark, lambda: builds.append(build.refresh(repeated, Store(spark)))) == 2
+    errors = {check.target: check.violation_count for check in builds[0].checks_with("error")}
+    assert errors == {"stage_users.user_id": 1, "enrich_events.event_id": EVENTS // 50}
