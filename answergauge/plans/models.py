@@ -82,6 +82,12 @@ class Models:
         """Staged feedback without free text. Everything after staging reads this."""
         return staging.stage_feedback(self.raw["feedback"].drop("free_text"))
 
+    @cached_property
+    def audited_ratings(self) -> DataFrame:
+        """The ratings, each also with its reason as it was spelled."""
+        latest = staging.latest_versions(self.raw["feedback"].drop("free_text"), "feedback")
+        return staging.clean_feedback(latest.selectExpr("*", "reason_tag as reason_tag_raw"), "reason_tag_raw")
+
     @cached_property
     def users(self) -> DataFrame:
         """Staged users."""
@@ -254,9 +260,13 @@ class HistoryModels(LinkedModels):
         )
         return models
 
+    @cached_property
+    def audited_ratings(self) -> DataFrame:
+        return materialize_by(super().audited_ratings.drop("user_id", "created_at"), "feedback_id")
+
     @cached_property
     def ratings(self) -> DataFrame:
-        return materialize_by(super().ratings.drop("user_id", "created_at"), "feedback_id")
+        return self.audited_ratings.drop("reason_tag_raw")
 
     @cached_property
     def facts(self) -> DataFrame:

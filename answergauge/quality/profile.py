@@ -21,7 +21,6 @@ from answergauge.operators.percentiles import exact_percentiles
 from answergauge.operators.ranking import with_position
 from answergauge.plans.enrichment import attach_context
 from answergauge.plans.models import HistoryModels, Models
-from answergauge.plans.staging import latest_versions
 from answergauge.scratch import checkpoint
 from answergauge.session import in_parallel
 from answergauge.settings import AcceptedValues
@@ -64,12 +63,14 @@ def profile_values(models: Models) -> DataFrame:
 
 def profile_relationships(models: Models) -> DataFrame:
     """One row of counts of broken and unusual links between the sources."""
-    return _with_orphan_count(_evaluate(_link_findings(models, _linked(models, models.facts))))
+    linked = _linked(models, models.facts)
+    return _with_orphan_count(_evaluate(_link_findings(models, linked, linked)))
 
 
 def profile_temporal(models: Models) -> DataFrame:
     """One row: the events that precede their user or workspace, and the events' time span."""
-    return _evaluate(_time_findings(_linked(models, models.events)))
+    linked = _linked(models, models.events)
+    return _evaluate(_time_findings(linked, linked))
 
 
 def profile_latency(events: DataFrame) -> DataFrame:
@@ -93,8 +94,8 @@ def value_counts(models: Models) -> DataFrame:
     modules = models.events.selectExpr(
         "module_tag_raw as raw_module_values", "module_tag as canonical_module_counts"
     )
-    ratings = latest_versions(models.raw["feedback"].drop("free_text"), "feedback").selectExpr(
-        "string(thumbs) as thumbs_values", "coalesce(reason_tag, '<null>') as reason_tag_values"
+    ratings = models.audited_ratings.selectExpr(
+        "string(thumbs_raw) as thumbs_values", "coalesce(reason_tag_raw, '<null>') as reason_tag_values"
     )
     values = stack(labels.unpivot([], None, "section", "value") for labels in (modules, ratings))
     return values.dropna().groupBy("section", "value").agg(F.expr("count(*) as row_count"))
@@ -130,9 +131,10 @@ def _key_entries(models: Models) -> DataFrame:
     )
 
 
-def _finding_entries(models: Models) -> DataFrame:
-    linked = _linked(models, models.facts)
-    asked = {**_value_findings(models), **_link_findings(models, linked), **_time_findings(linked)}
+def _finding_entries(models: HistoryModels) -> DataFrame:
+    facts = models.facts
+    linked = _linked(models, models.links.noteworthy(facts))
+    asked = {**_value_findings(models), **_link_findings(models, facts, linked), **_time_findings(facts, linked)}
     findings = _with_orphan_count(_evaluate(asked))
     times = {"first_event_at": "min", "last_event_at": "max"}
     return _entries(
@@ -176,14 +178,15 @@ def _value_findings(models: Models) -> Findings:
     }
 
 
-def _link_findings(models: Models, linked: DataFrame) -> Findings:
+def _link_findings(models: Models, facts: DataFrame, linked: DataFrame) -> Findings:
+    """``linked`` has the context of at least those ``facts`` that lack a workspace or have a deleted user."""
     unknown_homes = orphan_groups(models.users.groupBy("workspace_id").count(), models.workspaces, "workspace_id")
     return {
         "all_feedback": (models.ratings, "count(*)"),
-        "matched_feedback": (linked, "coalesce(sum(feedback_record_count), 0)"),
+        "matched_feedback": (facts, "coalesce(sum(feedback_record_count), 0)"),
         "users_with_missing_workspace": (unknown_homes, "coalesce(sum(count), 0)"),
         "events_with_missing_workspace": (linked, "count_if(is_missing_workspace)"),
-        "events_with_multiple_feedback": (linked, "count_if(feedback_record_count > 1)"),
+        "events_with_multiple_feedback": (facts, "count_if(feedback_record_count > 1)"),
         "events_from_deleted_users": (linked, "count_if(is_deleted_user)"),
     }
 
@@ -194,14 +197,15 @@ def _with_orphan_count(findings: DataFrame) -> DataFrame:
     return counted.drop("all_feedback", "matched_feedback")
 
 
-def _time_findings(linked: DataFrame) -> Findings:
+def _time_findings(events: DataFrame, linked: DataFrame) -> Findings:
+    """``linked`` has the context of at least those ``events`` that precede their user or workspace."""
     either = "is_before_user_created_at or is_before_workspace_signup"
     return {
         "events_before_user_created_at": (linked, "count_if(is_before_user_created_at)"),
         "events_before_workspace_signup": (linked, "count_if(is_before_workspace_signup)"),
         "events_with_temporal_warning": (linked, f"count_if({either})"),
-        "first_event_at": (linked, "min(created_at)"),
-        "last_event_at": (linked, "max(created_at)"),
+        "first_event_at": (events, "min(created_at)"),
+        "last_event_at": (events, "max(created_at)"),
     }
 
 

@@ -9,6 +9,8 @@ from answergauge.incremental import keyed
 from answergauge.incremental.tables import EnrichedEvents, StagedSource
 from answergauge.jobs import build
 from answergauge.jobs.refresh import Refresh
+from answergauge.plans.models import HistoryModels
+from answergauge.quality import profile
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_snapshot
 from tests.support import (
@@ -124,3 +126,11 @@ def test_a_build_counts_the_events_of_a_repeated_user_without_moving_them(spark,
     assert event_shuffles(spark, lambda: builds.append(build.refresh(repeated, Store(spark)))) == 2
     errors = {check.target: check.violation_count for check in builds[0].checks_with("error")}
     assert errors == {"stage_users.user_id": 1, "enrich_events.event_id": EVENTS // 50}
+
+
+def test_a_profile_shuffles_only_the_ids_of_prepared_events_and_stages_no_rating_again(spark, raw):
+    models = HistoryModels.prepare(raw, needs_window=False)
+    assert event_shuffles(spark, lambda: profile.source_profile(models)) == 1
+    reasons = profile.value_counts(models).where("section = 'reason_tag_values'")
+    assert "Window" not in executed_plan(reasons)
+    assert_same_rows(reasons.drop("section"), [(" Slow", 1)])
