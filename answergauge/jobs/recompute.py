@@ -22,12 +22,16 @@ from answergauge.definitions import (
 from answergauge.scratch import materialize
 from answergauge.sources.tables import Tables
 
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
 
 def _winner(*columns: str) -> str:
-    """SQL for the newest row of a group, then the one with the smallest values, as a struct."""
-    age = "timestamp_ntz'1970-01-01 00:00:00' - created_at"
-    fields = ", ".join(f"{value} is null, {value}" for value in (age, *columns))
-    return f"min(struct({fields}, created_at))"
+    """SQL for the newest row of a group, then the one with the smallest values, as a struct.
+
+    Its time is held only as its ``age`` at ``_EPOCH``, so that it is shuffled once.
+    """
+    fields = ", ".join(f"{column} is null, {column}" for column in columns)
+    return f"min(struct(created_at is null, {_EPOCH} - created_at as age, {fields}))"
 
 
 def _label(column: str) -> str:
@@ -70,7 +74,7 @@ votes as (
     group by v.event_id
 )
 select
-    date(e.created_at) as day,
+    date({_EPOCH} - e.age) as day,
     e.workspace_id,
     case {_label("e.module_tag")} {_SYNONYMS} else {_label("e.module_tag")} end as module_tag,
     case when e.response_latency_ms >= 0 then e.response_latency_ms end as latency,

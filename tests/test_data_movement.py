@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from answergauge.incremental import keyed
 from answergauge.incremental.tables import EnrichedEvents, StagedSource
 from answergauge.jobs import build
+from answergauge.jobs.audit import Audit
 from answergauge.jobs.refresh import Refresh
 from answergauge.plans.models import HistoryModels
 from answergauge.quality import profile
@@ -134,3 +135,9 @@ def test_a_profile_shuffles_only_the_ids_of_prepared_events_and_stages_no_rating
     reasons = profile.value_counts(models).where("section = 'reason_tag_values'")
     assert "Window" not in executed_plan(reasons)
     assert_same_rows(reasons.drop("section"), [(" Slow", 1)])
+
+
+def test_an_audit_shuffles_events_once_per_implementation_and_their_ids_twice(spark, raw, crowded_dir, tmp_path):
+    audit, outcomes = Audit(spark, crowded_dir, str(tmp_path)), []
+    assert event_shuffles(spark, lambda: outcomes.extend([audit.profile(), audit.build(), audit.validate()])) == 4
+    assert outcomes == [(True, 0)] * 3
