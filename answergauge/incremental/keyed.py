@@ -94,7 +94,7 @@ class KeyedTable:
     def _together(self, parts: list[DataFrame]) -> DataFrame:
         """A union of equally partitioned tables keeps that partitioning."""
         base, *changes = parts
-        if changes and self.store.is_bucketed(self._changes):
+        if self._changes in self.store and self.store.is_bucketed(self._changes):
             return stack(parts)
         return stack([base, *(part.repartition(self.store.bucket_count(self._base), self.key) for part in changes)])
 
