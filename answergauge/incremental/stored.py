@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from answergauge.errors import MissingTableError
+from answergauge.functions.times import week_start
 from answergauge.incremental.tables import MAINTAINED_NOTE, EnrichedEvents, StagedSource
 from answergauge.plans import enrichment, fan_out, staging
 from answergauge.plans.models import MODEL_LAYERS, LinkedModels
@@ -52,6 +53,15 @@ class StagedModels(LinkedModels):
         unread = ("event_id", "user_id", "created_at", "response_tokens", "module_tag_raw", "response_latency_ms_raw")
         return materialize(super().window_facts.drop(*unread))
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """Events travel to their parents in raw form. What follows from that is derived on arrival."""
+        narrow = staging.raw_events(self.facts, *enrichment.FEEDBACK_COUNTS)
+        looked_up = enrichment.look_up_context(narrow, self.users, self.workspaces, self.busy)
+        cleaned = staging.clean_events(looked_up, *enrichment.FEEDBACK_COUNTS, *enrichment.CONTEXT_COLUMNS)
+        dated = cleaned.withColumn("week_start", week_start("event_date"))
+        return enrichment.flag_context(dated.select(*self.facts.columns, *enrichment.CONTEXT_COLUMNS))
+
     def events_since(self, offset: int) -> DataFrame:
         """Older versions are left out at the scan: they lose to any version that is kept."""
         recent = self._event_versions.read(lambda rows: self.window.since(rows, offset))

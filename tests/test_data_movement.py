@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from answergauge.incremental import keyed
+from answergauge.incremental.stored import StagedModels
 from answergauge.incremental.tables import EnrichedEvents, StagedSource
 from answergauge.jobs import build
 from answergauge.jobs.audit import Audit
 from answergauge.jobs.refresh import Refresh
-from answergauge.plans.models import HistoryModels
+from answergauge.plans.models import HistoryModels, Models
 from answergauge.quality import profile
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_snapshot
@@ -141,3 +142,15 @@ def test_an_audit_shuffles_events_once_per_implementation_and_their_ids_twice(sp
     audit, outcomes = Audit(spark, crowded_dir, str(tmp_path)), []
     assert event_shuffles(spark, lambda: outcomes.extend([audit.profile(), audit.build(), audit.validate()])) == 4
     assert outcomes == [(True, 0)] * 3
+
+
+def test_stored_events_are_enriched_without_shuffling_what_can_be_derived(spark, raw, written_plans):
+    staged = {source: StagedSource(Store(spark), source) for source in raw}
+    for stored in staged.values():
+        stored.start(raw)
+    store = Store(spark)
+    StagedModels(staged, raw).store_details(store)
+    after_the_lookup, shuffle, before_it = written_plans[-1].partition("Exchange hashpartitioning(user_id")
+    assert shuffle and "week_start" in after_the_lookup and "week_start" not in before_it
+    enriched, expected = store.read("enrich_events"), Models(raw).enriched
+    assert enriched.dtypes == expected.dtypes and enriched.count() == EVENTS and enriched.exceptAll(expected).isEmpty()
