Share the scans of the events when refreshing the marts

Symptom: Each run of refresh_from_deliveries scanned the staged events eleven times and picked their latest versions nine times over.
Evidence: On sf0.01 with 3 executors it had read 921,073 rows in 310 stages when it hit the 1500 MB driver limit, with its last run unfinished. The window, the busy keys, both parent lookups and each event rule set had a scan of their own.
Fix: One sum per user and workspace now gives the links, the window and the busy keys. One scan finds the suspects for all row and timing rules, one serves both unique keys, and one aggregation counts the row rules of all models. Orphan ratings come from the stored counts per event.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3775 -> 3443 s, shuffle 5.95 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 24.29 -> 14.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 14608 -> 11372 s, shuffle 36.13 -> 39.22 GB, spill 0.00 -> 0.00 GB, read 138.62 -> 79.63 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 4010 -> 3084 s, shuffle 5.70 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 23.91 -> 13.94 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from answergauge.errors import MissingTableError
 from answergauge.functions.times import week_start
 from answergauge.incremental.tables import MAINTAINED_NOTE, EnrichedEvents, StagedSource
+from answergauge.operators.skew import BusyKeys
 from answergauge.plans import enrichment, fan_out, staging
 from answergauge.plans.models import MODEL_LAYERS, LinkedModels
 from answergauge.plans.periods import ReportingWindow
@@ -35,14 +36,18 @@ class StagedModels(LinkedModels):
         self._event_versions = staged["events"].rows
         self.events, self.feedback, self.users, self.workspaces = (staged[source].read() for source in SOURCES)
         self.ratings = staged["feedback"].read(lambda rows: rows.drop("free_text"))
-        versions = self._event_versions.versions()
-        self.window, self.busy, self.repeated_keys, _ = in_parallel(
-            lambda: ReportingWindow.of(versions),
-            lambda: enrichment.busy_parents(versions),
-            lambda: fan_out.has_repeated_keys(self.users, self.workspaces),
-            lambda: self.feedback_counts,
+        self.repeated_keys, _ = in_parallel(
+            lambda: fan_out.has_repeated_keys(self.users, self.workspaces), lambda: self.feedback_counts
         )
 
+    @cached_property
+    def window(self) -> ReportingWindow:
+        return ReportingWindow.of(self._event_versions.versions())
+
+    @cached_property
+    def busy(self) -> BusyKeys:
+        return enrichment.busy_parents(self._event_versions.versions())
+
     @cached_property
     def feedback_counts(self) -> DataFrame:
         return materialize_by(super().feedback_counts, "event_id")
@@ -67,14 +72,20 @@ class StagedModels(LinkedModels):
         recent = self._event_versions.read(lambda rows: self.window.since(rows, offset))
         return recent.where(f"event_date <= {self.window.anchor}")
 
-    def for_checks(self) -> Tables:
-        as_delivered = staging.stage_workspaces(self.raw["workspaces"])
-        return {**super().for_checks(), "source_workspaces": as_delivered}
-
     def store_details(self, store: Store) -> None:
         """Write the enriched events; the staged models are stored already."""
         store.write("enrich_events", self.enriched)
 
+    def _check_openers(self) -> dict[str, Callable[[], DataFrame]]:
+        """Ratings are counted per event already, and any stored version of an event shows that it is known."""
+        return super()._check_openers() | {
+            "source_workspaces": lambda: staging.stage_workspaces(self.raw["workspaces"]),
+            "known_events": self._event_versions.versions,
+            "stage_feedback_per_event_id": lambda: self.feedback_counts.selectExpr(
+                "event_id", "feedback_record_count as row_count"
+            ),
+        }
+
 
 def read_models(stores: Sequence[Store]) -> Tables:
     """All eight models as stored. Fails at once, naming every model that none of the stores has.

@@ -14,7 +14,7 @@ from answergauge.jobs.load import load_files, loaded_tables
 from answergauge.plans.marts import MARTS
 from answergauge.plans.models import MODEL_LAYERS, HistoryModels, Models
 from answergauge.plans.tallies import COPIES
-from answergauge.quality.checks import CheckResult, run_checks
+from answergauge.quality.checks import CheckResult, check_models
 from answergauge.quality.rules import Rule
 from answergauge.sources import files
 from answergauge.sources.csv_records import CsvFiles
@@ -72,7 +72,7 @@ def build_marts(models: Models, store: Store, run_no: int | None = None, rules:
     """
     models.register_views()
     models.store_marts(store)
-    build = Build(models, run_checks(models.for_checks(), rules))
+    build = Build(models, check_models(models, rules))
 
     report = json.dumps([check._asdict() for check in build.checks], indent=2)
     files.write_text(store.spark, f"{store.root}/{CHECK_REPORT_FILE}", [report], replace=True)

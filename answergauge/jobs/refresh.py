@@ -154,7 +154,8 @@ class Refresh:
     def _close_run(self, taken_in: Tables) -> None:
         """Build, check and publish the marts. The warnings about sources concern the rows ``taken_in``."""
         run, marts = self.runs[-1], self._open_marts()
-        built = build.build_marts(StagedModels(self.tables, taken_in), marts, run["run_no"], all_rules(self.accepted))
+        models = StagedModels(self.tables, taken_in).link()
+        built = build.build_marts(models, marts, run["run_no"], all_rules(self.accepted))
         if marts.release_no:
             if built.is_blocked:
                 serve.register_marts(marts, self.database)

@@ -15,14 +15,19 @@ SALTS = 512
 BusyKeys = Sequence[int]
 
 
-def busy_keys(rows: DataFrame, columns: Sequence[str]) -> BusyKeys:
+def busy_keys(rows: DataFrame, columns: Sequence[str], size: str | None = None) -> BusyKeys:
     """The most frequent values of the columns. ``rows`` should be cheap to read, such as a scan.
 
-    The sample only finds the keys to spread. Every row still takes part in the join.
+    The sample only finds the keys to spread. Every row still takes part in the join. Rows that are
+    counted per value already name the column with that ``size``, and need no sample.
     """
-    sampled = rows.select(*columns).sample(SAMPLE_FRACTION, seed=0)
-    counts = sampled.select(F.explode(F.array(*map(F.hash, columns))).alias("key")).groupBy("key").count()
-    busy = counts.where(f"count >= {MIN_BUSY_ROWS * SAMPLE_FRACTION}")
+    keys = F.explode(F.array(*map(F.hash, columns))).alias("key")
+    if size:
+        busy = rows.where(f"{size} >= {MIN_BUSY_ROWS}").select(keys, F.col(size).alias("count"))
+        busy = busy.where("key <> hash(null)")
+    else:
+        counts = rows.select(*columns).sample(SAMPLE_FRACTION, seed=0).select(keys).groupBy("key").count()
+        busy = counts.where(f"count >= {MIN_BUSY_ROWS * SAMPLE_FRACTION}")
     return [row.key for row in busy.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS).collect()]
 
 

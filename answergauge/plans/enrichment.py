@@ -53,9 +53,9 @@ def attach_feedback(events: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def busy_parents(events: DataFrame) -> BusyKeys:
+def busy_parents(events: DataFrame, size: str | None = None) -> BusyKeys:
     """The users and workspaces with the most events, whose rows the joins below spread out."""
-    return busy_keys(events, ["user_id", "workspace_id"])
+    return busy_keys(events, ["user_id", "workspace_id"], size)
 
 
 def attach_workspace(events: DataFrame, workspaces: DataFrame, busy: BusyKeys = ()) -> DataFrame:

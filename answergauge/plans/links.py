@@ -10,37 +10,50 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answergauge.operators.skew import BusyKeys, salted_lookup
+from answergauge.frames import stack
+from answergauge.operators.skew import salted_lookup
+from answergauge.plans.enrichment import busy_parents
+from answergauge.plans.periods import ReportingWindow
 from answergauge.plans.tallies import COPIES
 from answergauge.scratch import materialize
 from answergauge.session import in_parallel
 
+_KEYS = ("user_id", "workspace_id")
 _IS_EARLY = "created_at < user_id_latest or event_date < workspace_id_latest"
 
 
 class ParentLinks:
     """The ``irregular`` parents of staged events: missing, repeated, deleted, or younger than one of their events.
 
-    Each comes with the ``row_count`` of its events. The methods take any subset of the same events.
+    Each comes with the ``row_count`` of its events. The same scan of the events tells which parents are
+    ``busy`` and where the reporting window ends. The methods take any subset of these events.
     """
 
-    def __init__(self, events: DataFrame, users: DataFrame, workspaces: DataFrame, busy: BusyKeys):
-        accounts = users.selectExpr("user_id", "created_at as since", "is_deleted")
-        firms = workspaces.selectExpr("workspace_id", "signup_date as since", "false as is_deleted")
-        found = in_parallel(
-            partial(_irregular_parents, events, "created_at", accounts, "user_id"),
-            partial(_irregular_parents, events, "event_date", firms, "workspace_id"),
+    def __init__(self, events: DataFrame, users: DataFrame, workspaces: DataFrame):
+        self._sums = materialize(_sums_per_parent(events, users, workspaces))
+        self.busy, *found = in_parallel(
+            partial(busy_parents, self._sums, size="row_count"),
+            partial(_irregular_parents, self._sums, "first_event_at", "user_id"),
+            partial(_irregular_parents, self._sums, "date(first_event_at)", "workspace_id"),
         )
-        self.irregular = dict(zip(("user_id", "workspace_id"), found))
-        self.busy = busy
+        self.irregular = dict(zip(_KEYS, found))
 
-    def with_copies(self, events: DataFrame) -> DataFrame:
-        """Add to each event the number of enriched rows it becomes, and ``is_missing_user``."""
-        return self._marked(events).selectExpr(
-            *events.columns,
+    def window(self) -> ReportingWindow:
+        """The window that ends with the latest event."""
+        return ReportingWindow.of(self._sums.selectExpr("cast(last_event_date as timestamp_ntz) as created_at"))
+
+    def with_copies(self, events: DataFrame, early_or: str | None = None) -> DataFrame:
+        """Add to each event the number of enriched rows it becomes, and ``is_missing_user``.
+
+        Given a condition as ``early_or``, only the events that meet it and the :meth:`early` ones are kept.
+        """
+        counted = self._marked(events).selectExpr(
+            "*",
             "user_id_rows = 0 as is_missing_user",
             f"greatest(user_id_rows, 1) * greatest(workspace_id_rows, 1) as {COPIES}",
         )
+        kept = counted.where(f"{_IS_EARLY} or {early_or}") if early_or else counted
+        return kept.select(*events.columns, "is_missing_user", COPIES)
 
     def early(self, events: DataFrame) -> DataFrame:
         """The events that precede some row of their user or workspace."""
@@ -58,18 +71,35 @@ class ParentLinks:
         return events
 
 
-def _irregular_parents(events: DataFrame, time: str, parents: DataFrame, key: str) -> DataFrame:
-    used = events.groupBy(key).agg(F.expr("count(*) as row_count"), F.expr(f"min({time}) as earliest"))
-    known = parents.groupBy(key).agg(
-        F.expr("count(*) as parent_rows"), F.expr("max(since) as latest"), F.expr("bool_or(is_deleted) as is_deleted")
+def _sums_per_parent(events: DataFrame, users: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """One row per user and per workspace that events refer to. ``key`` tells which of the two it is."""
+    links = "stack(2, 'user_id', user_id, 'workspace_id', workspace_id) as (key, id)"
+    used = events.selectExpr(links, "created_at").groupBy("key", "id").agg(
+        F.expr("count(*) as row_count"),
+        F.expr("min(created_at) as first_event_at"),
+        F.expr("max(date(created_at)) filter (where key = 'workspace_id') as last_event_date"),
+    )
+    accounts = users.selectExpr("'user_id' as key", "user_id as id", "created_at", "is_deleted")
+    firms = workspaces.selectExpr("'workspace_id' as key", "workspace_id as id", "signup_date", "false as is_deleted")
+    known = stack([accounts, firms]).groupBy("key", "id").agg(
+        F.expr("count(*) as parent_rows"),
+        F.expr("max(created_at) as user_id_latest"),
+        F.expr("max(signup_date) as workspace_id_latest"),
+        F.expr("bool_or(is_deleted) as is_deleted"),
     )
-    irregular = used.join(known, key, "left").where("not parent_rows <=> 1 or earliest < latest or is_deleted")
+    ids = {key: F.expr(f"if(key = '{key}', id, null)") for key in _KEYS}
+    return used.join(known, ["key", "id"], "left").withColumns(ids).drop("id")
+
+
+def _irregular_parents(sums: DataFrame, earliest: str, key: str) -> DataFrame:
+    is_younger = f"{earliest} < {key}_latest"
+    irregular = sums.where(f"key = '{key}'").where(f"not parent_rows <=> 1 or {is_younger} or is_deleted")
     return materialize(
         irregular.selectExpr(
             key,
             "row_count",
             f"coalesce(parent_rows, 0) as {key}_rows",
-            f"if(earliest < latest, latest, null) as {key}_latest",
+            f"if({is_younger}, {key}_latest, null) as {key}_latest",
             f"is_deleted as {key}_deleted",
         )
     )

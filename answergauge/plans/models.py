@@ -1,8 +1,8 @@
 """All models over one set of raw tables, each defined when it is first needed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from operator import getitem
 from typing import Self
 
@@ -13,6 +13,7 @@ from answergauge.plans import enrichment, fan_out, marts, staging
 from answergauge.plans.links import ParentLinks
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
+from answergauge.plans.tallies import COPIES
 from answergauge.scratch import materialize, materialize_by
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import SOURCES
@@ -180,6 +181,13 @@ class Models:
         """
         return LazyTables(self._check_openers())
 
+    def with_suspects(self, condition: str, columns: Collection[str]) -> Tables:
+        """Like :meth:`for_checks`, for rules on single events that fail none but those that meet ``condition``.
+
+        Models that gain by it add these events as ``<model>_suspects``, with the ``columns`` that the rules read.
+        """
+        return self.for_checks()
+
     def _check_openers(self) -> dict[str, Callable[[], DataFrame]]:
         openers = {
             **{f"raw_{source}": partial(getitem, self.raw, source) for source in SOURCES},
@@ -223,22 +231,43 @@ class LinkedModels(Models):
     @cached_property
     def links(self) -> ParentLinks:
         """The users and workspaces whose events need a closer look."""
-        return ParentLinks(self.events, self.users, self.workspaces, self.busy)
+        return ParentLinks(self.events, self.users, self.workspaces)
+
+    def link(self) -> Self:
+        """Find the links now, and take the window and the busy keys from their scan instead of one scan each."""
+        self.busy = self.links.busy
+        if not self._anchor_date:
+            self.window = self.links.window()
+        return self
 
     def with_copies(self, events: DataFrame) -> DataFrame:
         return self.links.with_copies(events)
 
+    def with_suspects(self, condition: str, columns: Collection[str]) -> Tables:
+        """One scan finds the suspects among staged events, enriched events and their times. They are few as a rule."""
+        timing = ("event_id", "user_id", "workspace_id", "created_at", "event_date")
+        facts = self.facts.select([name for name in self.facts.columns if name in (*timing, *columns)])
+        suspects = materialize(self.links.with_copies(facts, early_or=condition))
+        narrowed = {
+            "stage_events_suspects": lambda: suspects.drop(COPIES),
+            "enrich_events_suspects": lambda: suspects,
+            "event_timing": lambda: self._early_events(suspects.select(*timing)),
+        }
+        return LazyTables(self._check_openers() | narrowed)
+
     def _check_openers(self) -> dict[str, Callable[[], DataFrame]]:
+        counted = cache(lambda: self.with_copies(self.facts))
         return super()._check_openers() | {
-            "enrich_events": lambda: self.with_copies(self.facts),
-            "event_timing": self._early_events,
+            "enrich_events": counted,
+            "stage_events_with_copies": counted,
+            "event_timing": lambda: self._early_events(self.events),
             "known_events": lambda: self.events,
             "stage_events_per_user_id": lambda: self.links.irregular["user_id"],
             "stage_events_per_workspace_id": lambda: self.links.irregular["workspace_id"],
         }
 
-    def _early_events(self) -> DataFrame:
-        early = self.links.early(self.events)
+    def _early_events(self, events: DataFrame) -> DataFrame:
+        early = self.links.early(events)
         if self.repeated_keys:
             return fan_out.early_copies(early, self.users, self.workspaces, self.busy)
         return self.with_context(early)

@@ -1,7 +1,8 @@
 """Running the checks: listing one check's violations, or counting those of all at once."""
 
+import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from answergauge.frames import literal_table, stack
 from answergauge.operators.joins import orphan_groups, orphans
 from answergauge.operators.skew import BusyKeys
 from answergauge.plans.marts import MARTS
+from answergauge.plans.models import Models
 from answergauge.plans.staging import stage_workspaces
 from answergauge.plans.tallies import COPIES
 from answergauge.quality.rules import Rule, all_rules
@@ -48,18 +50,26 @@ def run_checks(models: Tables, rules: Sequence[Rule] | None = None) -> list[Chec
     """Count the violations of every check. A failing check never stops the others.
 
     The models are scanned side by side, each once for all its rules. Only a rule that looks for a
-    parent or for repeated keys takes a scan of its own, of the key columns.
+    parent or for repeated keys takes a scan of its own, of the key columns. The models may spare scans by
+    offering a model's ``_suspects``, or its rows ``_with_copies``, which are those of another model too.
     """
     rules = session_rules() if rules is None else rules
-    by_model, scans = defaultdict(list), []
+
+    def offered(rule: Rule, form: str) -> DataFrame:
+        name = f"{rule.model}_{form}"
+        return models[name if name in models else rule.model]
+
+    by_model, by_key, scans = defaultdict(list), defaultdict(dict), []
     for rule in rules:
         if rule.parent:
             scans.append(partial(_count_orphans, rule, _suspects_per_key(rule, models), models[rule.parent[0]]))
         elif rule.min_rows > 1 and rule.model not in MARTS:
-            scans.append(partial(_count_repeats, rule, models[rule.model]))
+            by_key[offered(rule, "with_copies"), rule.where, rule.per][rule] = _size(models[rule.model])
         else:
-            by_model[models[rule.model]].append(rule)
-    scans += [partial(_count_in_one_scan, model, its_rules) for model, its_rules in by_model.items()]
+            by_model[offered(rule, "suspects")].append(rule)
+    scans += [partial(_count_repeats, model.where(where), per, sizes) for (model, where, per), sizes in by_key.items()]
+    if by_model:
+        scans.append(partial(_count_in_one_scan, by_model))
     found = sum(in_parallel(*scans), Counter())
 
     checks = defaultdict(int)
@@ -71,6 +81,16 @@ def run_checks(models: Tables, rules: Sequence[Rule] | None = None) -> list[Chec
     ]
 
 
+def check_models(models: Models, rules: Sequence[Rule] | None = None) -> list[CheckResult]:
+    """Run the checks on a build, whose staged and enriched events are searched together for all rules on rows."""
+    rules = session_rules() if rules is None else rules
+    on_events = [rule for rule in rules if rule.model in ("stage_events", "enrich_events")]
+    on_rows = [rule for rule in on_events if not rule.parent and rule.min_rows <= 1]
+    condition = " or ".join(f"({rule.where})" for rule in on_rows) or "false"
+    names = {name.lower() for rule in on_rows for name in re.findall(r"\w+", " ".join([rule.where, *rule.per]))}
+    return run_checks(models.with_suspects(condition, names), rules)
+
+
 def check_stored(models: Tables, raw: Tables) -> list[CheckResult]:
     """Run every check on the eight models as they are stored. Only the two warnings about sources read ``raw``.
 
@@ -109,27 +129,37 @@ def _violations(rule: Rule, models: Tables, busy: BusyKeys) -> DataFrame:
     return rows.selectExpr(*rule.shows)
 
 
-def _count_in_one_scan(model: DataFrame, rules: Sequence[Rule]) -> Counter[Rule]:
-    """Emit each row once per rule that suspects it, and let one aggregation count for all rules."""
-
-    def per_rule(expressions: Sequence[str]) -> str:
-        return f"case rule_no {' '.join(f'when {no} then {sql}' for no, sql in enumerate(expressions))} end"
-
-    suspected = ", ".join(f"if({rule.where}, {no}, null)" for no, rule in enumerate(rules))
-    suspects = model.selectExpr("*", f"explode(array({suspected})) as rule_no").where("rule_no is not null")
-    group_keys = [
-        per_rule([f"string({rule.per[index]})" if index < len(rule.per) else "null" for rule in rules])
-        for index in range(max(len(rule.per) for rule in rules))
-    ]
-    found = per_rule([f"int(row_count >= {rule.min_rows})" if rule.per else "row_count" for rule in rules])
-    counts = _group_sizes(suspects, "rule_no", *group_keys).groupBy("rule_no").agg(F.expr(f"sum({found})"))
+def _count_in_one_scan(by_model: Mapping[DataFrame, Sequence[Rule]]) -> Counter[Rule]:
+    """Emit each row once per rule that suspects it, and let one aggregation count for all rules of all models."""
+    rules = [rule for its_rules in by_model.values() for rule in its_rules]
+    keys = [f"key_{index}" for index in range(max(len(rule.per) for rule in rules))]
+
+    def per_rule(expressions: Mapping[Rule, str]) -> str:
+        cases = " ".join(f"when {rules.index(rule)} then {sql}" for rule, sql in expressions.items())
+        return f"case rule_no {cases} end"
+
+    def suspects(model: DataFrame, its_rules: Sequence[Rule]) -> DataFrame:
+        suspected = ", ".join(f"if({rule.where}, {rules.index(rule)}, null)" for rule in its_rules)
+        rows = model.selectExpr("*", f"explode(array({suspected})) as rule_no").where("rule_no is not null")
+        values = [
+            per_rule({rule: f"string({rule.per[index] if index < len(rule.per) else 'null'})" for rule in its_rules})
+            for index in range(len(keys))
+        ]
+        copies = COPIES if COPIES in model.columns else "1L"
+        return rows.selectExpr("rule_no", *values, copies).toDF("rule_no", *keys, COPIES)
+
+    groups = _group_sizes(stack(suspects(*scanned) for scanned in by_model.items()), "rule_no", *keys)
+    found = per_rule({rule: f"int(row_count >= {rule.min_rows})" if rule.per else "row_count" for rule in rules})
+    counts = groups.groupBy("rule_no").agg(F.expr(f"sum({found})"))
     return Counter({rules[rule_no]: count for rule_no, count in counts.collect()})
 
 
-def _count_repeats(rule: Rule, model: DataFrame) -> Counter[Rule]:
-    """Grouping by the key itself moves no row of a model that is bucketed by it."""
-    groups = _group_sizes(model.where(rule.where), *rule.per)
-    return Counter({rule: groups.where(f"row_count >= {rule.min_rows}").count()})
+def _count_repeats(rows: DataFrame, keys: Sequence[str], sizes: Mapping[Rule, str]) -> Counter[Rule]:
+    """Grouping by the key itself moves no row of a model that is bucketed by it. Each rule has its own group size."""
+    repeated = [F.expr(f"{size} >= {rule.min_rows} as repeated_{no}") for no, (rule, size) in enumerate(sizes.items())]
+    groups = rows.groupBy(*map(F.expr, keys)).agg(*repeated)
+    counts = groups.selectExpr(*[f"count_if(repeated_{no})" for no in range(len(sizes))]).first()
+    return Counter(dict(zip(sizes, counts)))
 
 
 def _suspects_per_key(rule: Rule, models: Tables) -> DataFrame:
@@ -147,5 +177,8 @@ def _count_orphans(rule: Rule, suspects: DataFrame, parents: DataFrame) -> Count
 
 
 def _group_sizes(rows: DataFrame, *keys: str) -> DataFrame:
-    size = f"sum({COPIES})" if COPIES in rows.columns else "count(*)"
-    return rows.groupBy(*map(F.expr, keys)).agg(F.expr(f"{size} as row_count"))
+    return rows.groupBy(*map(F.expr, keys)).agg(F.expr(f"{_size(rows)} as row_count"))
+
+
+def _size(rows: DataFrame) -> str:
+    return f"sum({COPIES})" if COPIES in rows.columns else "count(*)"

@@ -5,17 +5,29 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from answergauge.incremental.stored import StagedModels
+from answergauge.incremental.tables import StagedSource
 from answergauge.jobs.build import build_summary, refresh
 from answergauge.plain_sql import PlainSql
 from answergauge.plans.models import Models
-from answergauge.quality.checks import as_report, run_checks, session_rules, violations
+from answergauge.quality.checks import as_report, check_models, run_checks, session_rules, violations
 from answergauge.quality.queries import quarantine_deliveries
 from answergauge.scratch import checkpoint
 from answergauge.sources.schemas import SOURCES
 from answergauge.sources.store import Store
 from answergauge.sources.tables import read_deliveries, read_snapshot
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, event, rating, snapshot, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    event,
+    rating,
+    snapshot,
+    user,
+    workspace,
+    write_data_dir,
+)
 
 # The model, the column and its wrong value, then the check that must notice and in how many rows.
 FAULTS = [
@@ -75,6 +87,33 @@ def test_counting_multiplied_events_gives_what_producing_them_would(spark, tmp_p
         assert_matches_sql(result, PlainSql().statement(name), data_dir)
 
 
+@pytest.mark.parametrize("repeats", [1, 2])
+def test_shared_scans_count_odd_rows_as_the_plain_models_do(spark, repeats):
+    # Made-up defects: null and repeated ids, a user and a workspace with one id, early and undated events.
+    events = [
+        event(None, user_id=None, workspace_id=None, module_tag=None),
+        event("undated", created_at=None, module_tag="unheard of"),
+        event("early", user_id="both", workspace_id="both", response_latency_ms=-1),
+        event("corrected", user_id="unknown", response_latency_ms=-1),
+    ]
+    later = [event("corrected", workspace_id="unknown", created_at=at(1)), event("new", user_id="unknown")]
+    raw = snapshot(
+        spark,
+        events=events + later,
+        feedback=[rating(None, None), rating("a", "lost"), rating("b", "lost"), rating("c", "new"), rating("c", "new")],
+        users=[user("u1"), *[user("both", created_at=at(0.5 - no)) for no in range(repeats)]],
+        workspaces=[workspace("w1"), *[workspace("both", signup_date=at(no).date()) for no in range(repeats)]],
+    )
+    staged = {source: StagedSource(Store(spark), source, bucket_changes=True) for source in SOURCES}
+    for stored in staged.values():
+        stored.start({**raw, "events": snapshot(spark, events=events)["events"]})
+    staged["events"].apply(snapshot(spark, events=later))
+
+    models, plain = StagedModels(staged, raw).link(), Models(raw, repeated_keys=repeats > 1)
+    assert models.window == plain.window
+    assert check_models(models) == run_checks(plain.for_checks())
+
+
 def test_every_delivery_is_either_accepted_or_quarantined_even_after_a_rerun(spark, messy_dir, tmp_path):
     for _ in range(2):
         quarantine_deliveries(spark, messy_dir, str(tmp_path))

@@ -11,6 +11,7 @@ from answergauge.incremental.tables import EnrichedEvents, StagedSource
 from answergauge.jobs import build
 from answergauge.jobs.audit import Audit
 from answergauge.jobs.refresh import Refresh
+from answergauge.plans.links import ParentLinks
 from answergauge.plans.models import HistoryModels, Models
 from answergauge.quality import profile
 from answergauge.sources.store import Store
@@ -67,6 +68,16 @@ def written_plans(monkeypatch):
 
 def event_shuffles(spark, job) -> int:
     """The number of the job's stages that shuffle at least a row per event."""
+    return sum(stage.shuffleWriteRecords() >= EVENTS for stage in stages_of(spark, job))
+
+
+def event_scans(spark, job) -> int:
+    """The number of times that the job reads a row per event."""
+    return sum(stage.inputRecords() // EVENTS for stage in stages_of(spark, job))
+
+
+def stages_of(spark, job) -> list:
+    """Run the job, and return what Spark has counted for each of its stages."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", tag)
     try:
@@ -78,7 +89,7 @@ def event_shuffles(spark, job) -> int:
     stages = {stage for job_id in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job_id).stageIds}
     known = [stage for stage in stages if tracker.getStageInfo(stage)]
     assert known
-    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() >= EVENTS for stage in known)
+    return [statuses.lastStageAttempt(stage) for stage in known]
 
 
 def test_a_refresh_shuffles_its_events_only_to_stage_them_and_to_count_redelivered_ids(spark, raw, tmp_path):
@@ -87,6 +98,19 @@ def test_a_refresh_shuffles_its_events_only_to_stage_them_and_to_count_redeliver
     assert refresh.runs[0]["served_event_count"] == EVENTS
 
 
+def test_a_refresh_shares_the_scans_of_its_events(spark, raw, tmp_path):
+    refresh = Refresh(spark, str(tmp_path), "scanned")
+    as_delivered, as_staged, in_the_window = 2, 5, 3
+    assert event_scans(spark, lambda: refresh.start(raw)) <= as_delivered + as_staged + in_the_window
+
+
+def test_the_sums_per_parent_tell_the_busy_keys_and_the_window(spark, raw):
+    models = Models(raw)
+    links = ParentLinks(models.events, models.users, models.workspaces)
+    assert links.busy == [spark.sql("select hash('w1')").first()[0]]
+    assert links.window() == models.window
+
+
 def test_bucketed_changes_meet_their_base_without_a_shuffle(spark, configure, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
     monkeypatch.setattr(keyed, "FOLD_AT_SHARE", 1000)
