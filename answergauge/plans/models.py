@@ -13,7 +13,7 @@ from answergauge.plans import enrichment, fan_out, marts, staging
 from answergauge.plans.links import ParentLinks
 from answergauge.plans.marts import MARTS
 from answergauge.plans.periods import PREVIOUS_START, ReportingWindow
-from answergauge.plans.tallies import COPIES
+from answergauge.plans.tallies import COPIES, roll_up
 from answergauge.scratch import materialize, materialize_by
 from answergauge.session import in_parallel
 from answergauge.sources.schemas import SOURCES
@@ -233,10 +233,10 @@ class LinkedModels(Models):
         """The users and workspaces whose events need a closer look."""
         return ParentLinks(self.events, self.users, self.workspaces)
 
-    def link(self) -> Self:
+    def link(self, needs_window: bool = True) -> Self:
         """Find the links now, and take the window and the busy keys from their scan instead of one scan each."""
         self.busy = self.links.busy
-        if not self._anchor_date:
+        if needs_window and not self._anchor_date:
             self.window = self.links.window()
         return self
 
@@ -278,14 +278,11 @@ class HistoryModels(LinkedModels):
 
     @classmethod
     def prepare(cls, raw: Tables, anchor_date: date | None = None, needs_window: bool = True) -> Self:
-        """Open all four sources, deduplicate, and find out whether a dimension repeats a key."""
+        """Open all four sources, deduplicate, link, and find out whether a dimension repeats a key."""
         in_parallel(*[partial(getitem, raw, source) for source in SOURCES])
         models = cls(raw, anchor_date)
-        models.repeated_keys, *_ = in_parallel(
-            lambda: fan_out.has_repeated_keys(models.users, models.workspaces),
-            lambda: needs_window and models.window,
-            lambda: models.busy,
-            lambda: models.facts,
+        models.repeated_keys, _ = in_parallel(
+            lambda: fan_out.has_repeated_keys(models.users, models.workspaces), lambda: models.link(needs_window)
         )
         return models
 
@@ -310,6 +307,17 @@ class HistoryModels(LinkedModels):
     def events_in_context(self) -> DataFrame:
         return self.enriched
 
+    def store_marts(self, store: Store, given: Tables | None = None) -> None:
+        """The weekly score is rolled up from the modules' tally, which spares it a scan of the events."""
+        if not given:
+            modules = materialize(MARTS["module_weekly"].tally(self.window_facts))
+            tallies = {"module_weekly": modules, "quality_weekly": roll_up(modules, MARTS["quality_weekly"].grain)}
+            given = {
+                name: store.write(name, marts.from_tally(name, counts, self.window, lambda: self.workspaces))
+                for name, counts in tallies.items()
+            }
+        super().store_marts(store, given)
+
     def register_views(self) -> None:
         """The views have all columns, so they read the raw tables."""
         complete = Models(self.raw)

@@ -9,7 +9,7 @@ from answergauge.incremental.stored import StagedModels
 from answergauge.incremental.tables import StagedSource
 from answergauge.jobs.build import build_summary, refresh
 from answergauge.plain_sql import PlainSql
-from answergauge.plans.models import Models
+from answergauge.plans.models import HistoryModels, Models
 from answergauge.quality.checks import as_report, check_models, run_checks, session_rules, violations
 from answergauge.quality.queries import quarantine_deliveries
 from answergauge.scratch import checkpoint
@@ -114,6 +114,28 @@ def test_shared_scans_count_odd_rows_as_the_plain_models_do(spark, repeats):
     assert check_models(models) == run_checks(plain.for_checks())
 
 
+@pytest.mark.parametrize(
+    "events",
+    [
+        [],
+        [event("undated", created_at=None)],
+        [
+            event(None, workspace_id=None, module_tag=None, response_latency_ms=None, created_at=at(8)),
+            event("twice", created_at=at(-100)),
+            event("twice", module_tag="penale"),
+            event("slow", response_latency_ms=9000),
+        ],
+    ],
+)
+def test_a_build_of_odd_events_has_the_window_and_the_weekly_score_of_the_plain_models(spark, events):
+    raw = snapshot(spark, events=events, feedback=[rating("f", "twice")], users=[user("u1"), user("u1")])
+    models, plain = HistoryModels.prepare(raw), Models(raw, repeated_keys=True)
+    models.store_marts(Store(spark))
+    assert models.window == plain.window
+    assert models.marts["quality_weekly"].dtypes == plain.marts["quality_weekly"].dtypes
+    assert_same_rows(models.marts["quality_weekly"], plain.marts["quality_weekly"])
+
+
 def test_every_delivery_is_either_accepted_or_quarantined_even_after_a_rerun(spark, messy_dir, tmp_path):
     for _ in range(2):
         quarantine_deliveries(spark, messy_dir, str(tmp_path))

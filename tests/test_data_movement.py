@@ -154,6 +154,11 @@ def test_a_build_counts_the_events_of_a_repeated_user_without_moving_them(spark,
     assert errors == {"stage_users.user_id": 1, "enrich_events.event_id": EVENTS // 50}
 
 
+def test_a_build_takes_its_window_busy_keys_and_weekly_score_from_sums_that_it_has(spark, raw):
+    as_delivered, as_staged = 2, 6
+    assert event_scans(spark, lambda: build.refresh(raw, Store(spark))) <= as_delivered + as_staged
+
+
 def test_a_profile_shuffles_only_the_ids_of_prepared_events_and_stages_no_rating_again(spark, raw):
     models = HistoryModels.prepare(raw, needs_window=False)
     assert event_shuffles(spark, lambda: profile.source_profile(models)) == 1
