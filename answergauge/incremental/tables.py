@@ -156,7 +156,7 @@ class EventFacts(Maintained):
         in_weeks = week_no.isin([week for week in weeks if week is not None]) | (week_no.isNull() & (None in weeks))
 
         before = self.rows.read(lambda rows: with_keys(rows.where(in_weeks), touched, "event_id"))
-        counts = self.counts.read(lambda rows: with_keys(rows, touched, "event_id", ids))
+        counts = self.counts.read(lambda rows: with_keys(rows, ids, "event_id"))
         return self._supersede(before.drop("_revision"), batch["events"], counts, ids, changed_parents or {})
 
     def read(self) -> DataFrame:
@@ -232,9 +232,13 @@ class EnrichedEvents(EventFacts):
     def _supersede(
         self, before: DataFrame, events: DataFrame, counts: DataFrame, ids: DataFrame, changed_parents: Tables
     ) -> tuple[DataFrame, DataFrame]:
-        """An event that is touched only through a parent stays in its bucket and is handed the change."""
+        """An event that is touched only through a parent stays in its bucket and is handed the change.
+
+        The earlier rows are then written down, so that one scan of the table serves both kinds of change.
+        """
         if not changed_parents:
             return before, self._add_versions(before, events, counts)
+        before = materialize_by(before, "event_id")
         derived = self._add_versions(with_keys(before, ids, "event_id"), events, counts)
         others = before.dropna(subset="event_id").join(ids, "event_id", "left_anti")
         updated = update_context(others, changed_parents, self.store.notes["busy_parents"])

@@ -19,16 +19,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, key: str, *more: DataFrame) -> DataFrame:
-    """The rows whose key is null or occurs in ``wanted`` or ``more`` tables, each of which has a key once.
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or occurs in ``wanted``, which has each key once.
 
     Unlike a null-safe join this one can use a bucketing by the key. So ``rows`` are not shuffled
     whether or not Spark finds ``wanted`` small enough to broadcast.
     """
-    marked, marks = rows, {f"_is_wanted_{no}": keys for no, keys in enumerate((wanted, *more))}
-    for mark, keys in marks.items():
-        marked = marked.join(keys.selectExpr(key, f"true as {mark}"), key, "left")
-    return marked.where(" or ".join([*marks, f"{key} is null"])).select(rows.columns)
+    marked = rows.join(wanted.selectExpr(key, "true as _is_wanted"), key, "left")
+    return marked.where(f"_is_wanted or {key} is null").select(rows.columns)
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str, busy: BusyKeys = ()) -> DataFrame:

@@ -139,6 +139,17 @@ def test_stored_enriched_events_move_once_to_their_user_and_once_to_their_bucket
     assert_same_rows(contexts, [(None, True, "associate", EVENTS - 1), (None, False, None, 1)])
 
 
+def test_a_batch_with_a_changed_user_scans_the_stored_ids_once_and_the_stored_rows_once(spark, raw):
+    enriched = EnrichedEvents(Store(spark))
+    enriched.start(raw)
+    batch = {
+        **snapshot(spark, events=[event("e0", created_at=at(1))], workspaces=[]),
+        "users": table(spark, "incoming_users", [delivered(1, 1, user("u7", role="partner"))]),
+    }
+    assert event_scans(spark, lambda: enriched.apply(batch)) <= 2
+    assert enriched.read().where("user_role = 'partner'").count() == EVENTS // 50
+
+
 def test_a_batch_of_new_events_moves_its_ids_once_and_its_rows_twice(spark, raw):
     enriched = EnrichedEvents(Store(spark))
     enriched.start({**raw, "events": raw["events"].limit(1)})

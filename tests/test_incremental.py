@@ -125,6 +125,24 @@ def test_enriched_events_follow_moved_feedback_moved_events_and_changed_users(sp
     assert enriched.apply({**snapshot(spark), "users": sent_again}).isEmpty()
 
 
+def test_null_and_repeated_ids_keep_their_counts_when_their_user_changes(spark):
+    enriched = EnrichedEvents(Store(spark))
+    events = [event(None), event("undated", created_at=None), event("twice"), event("twice")]
+    feedback = [rating(None, None), rating("a", "undated"), rating("b", "twice")]
+    enriched.start(snapshot(spark, events=events, feedback=feedback))
+    enriched.apply(
+        {
+            "events": table(spark, "raw_events", [event("twice", created_at=at(7))] * 2),
+            "feedback": table(spark, "raw_feedback", [rating("c", None)] * 2),
+            "users": table(spark, "incoming_users", [delivered(1, 1, user("u1", role="partner"))]),
+        }
+    )
+    assert_same_rows(
+        enriched.read().select("event_id", "week_start", "valid_feedback_count", "user_role"),
+        [(None, at(0).date(), 0, "partner"), ("undated", None, 1, "partner"), ("twice", at(7).date(), 1, "partner")],
+    )
+
+
 def test_a_mart_starts_without_an_anchor_and_loses_emptied_and_expired_groups(spark):
     mart = CurrentMart(Store(spark), "module_weekly")
     mart.start(snapshot(spark, events=[event("undated", created_at=None)], feedback=[rating("f", "revived")]))
